@@ -1,0 +1,122 @@
+"""Models of travellers: segments, and where to fly next."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from airside.functions.draws import DEFAULT_SEED
+from airside.learning.features import DEFAULT_CUTOFF, departs_before
+from airside.model import HUB, PERSON, ROUTE
+from airside.operators.joins import lookup, union_all
+from airside.operators.ordered import number_rows
+from airside.operators.ranking import top_per_key
+from airside.reporting import report
+from airside.scratch import stage
+from airside.sources.dataset import read_tables
+from airside.views import distinct_flights, persons, trips
+
+HABITS = ["flights", "destinations", "hub_share"]
+
+# A home airport's own figures outweigh the whole network's once it has this many travellers.
+PRIOR_TRAVELLERS = 200
+
+
+def segment_travellers(
+    spark: SparkSession, data_dir: str, segments: int = 5, hub: str = HUB, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Cluster travellers by how many flights and destinations they have, and how much they use the hub.
+
+    Most travellers have the same habits as countless others, so k-means runs on the distinct habits weighted by
+    their travellers. The objective is the same, and the iterations never touch the large table.
+    """
+    tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
+    at_hub = F.array_contains(F.array(*ROUTE), hub)
+    travellers = stage(
+        lookup(trips(tickets), distinct_flights(flights, *ROUTE), "flight_id")
+        .groupBy(PERSON)
+        .agg(
+            F.count("*").alias("flights"),
+            F.count_distinct("destination_airport").alias("destinations"),
+            (F.count_if(at_hub) / F.count("*")).alias("hub_share"),
+        )
+    )
+    habits = stage(travellers.groupBy(HABITS).agg(F.count("*").alias("travellers")))
+    segmented = _cluster(habits, segments, seed)
+
+    centre = ((F.sum(F.col(name) * F.col("travellers")) / F.sum("travellers")).alias(name) for name in HABITS)
+    for segment in sorted(segmented.groupBy("segment").agg(F.sum("travellers").alias("size"), *centre).collect()):
+        report("traveller segment", **segment.asDict())
+    return lookup(travellers, segmented.select(*HABITS, "segment"), HABITS)
+
+
+def _cluster(habits: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Add a ``segment``, from coordinates scaled to variance 1 over all travellers."""
+    weight = F.col("travellers")
+    coordinates = [F.log1p("flights"), F.log1p("destinations"), F.col("hub_share")]
+    variances = (F.sum(x * x * weight) / F.sum(weight) - (F.sum(x * weight) / F.sum(weight)) ** 2 for x in coordinates)
+    points, *spreads = habits.agg(F.count("*"), *variances).first()
+    if points < 2:
+        return habits.withColumn("segment", F.lit(0))
+    scaled = (x / spread**0.5 if spread > 1e-12 else F.lit(0.0) for x, spread in zip(coordinates, spreads))
+    placed = habits.withColumn("features", array_to_vector(F.array(*scaled)))
+    return KMeans(k=segments, seed=seed, weightCol="travellers", predictionCol="segment").fit(placed).transform(placed)
+
+
+def recommend_destinations(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, places: int = 5
+) -> DataFrame:
+    """Recommend airports that each traveller has not flown to, from where similar travellers flew before the cutoff.
+
+    Travellers are similar if they share a home, the airport they use most. ``score`` is the share of them who
+    visited the airport, drawn towards the share of all travellers where they are few.
+    """
+    tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
+    routed = distinct_flights(flights, "departure_airport", F.col("destination_airport").alias("airport"), "departure_time")
+    legs = lookup(trips(tickets), routed.where(F.isnotnull("airport")), "flight_id")
+    usage = stage(_airport_usage(legs.where(departs_before(cutoff))))
+    visits = usage.where("visited").select(*PERSON, "airport")
+    travellers = stage(
+        usage.groupBy(PERSON).agg(
+            F.max(F.struct("uses", "airport")).airport.alias("home"), F.count_if("visited").alias("visits")
+        )
+    )
+
+    # A traveller's best new airports are among the home's best, after as many more as they have visited.
+    depth = F.col("visits") + places
+    rankings = _rankings_by_home(lookup(visits, travellers, PERSON), travellers.withColumn("depth", depth))
+    shortlists = travellers.withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
+    unvisited = lookup(shortlists, rankings, ["home", "rank"]).join(visits, [*PERSON, "airport"], "left_anti")
+    recommended = stage(top_per_key(unvisited, PERSON, ["rank"], places).select(*PERSON, "place", "airport", "score"))
+
+    taken_up = recommended.join(legs.where(~departs_before(cutoff)), [*PERSON, "airport"], "left_semi")
+    report("recommendations on the later period", travellers=travellers.count(), hits=persons(taken_up).count())
+    return recommended
+
+
+def _airport_usage(legs: DataFrame) -> DataFrame:
+    """How often each person ``uses`` each airport at either end of a leg, and whether they ``visited`` it."""
+    ends = legs.select(*PERSON, F.posexplode(F.array("departure_airport", "airport")).alias("arrives", "airport"))
+    return (
+        ends.where(F.isnotnull("airport"))
+        .groupBy(*PERSON, "airport")
+        .agg(F.count("*").alias("uses"), (F.max("arrives") == 1).alias("visited"))
+    )
+
+
+def _rankings_by_home(visits: DataFrame, travellers: DataFrame) -> DataFrame:
+    """Each home's airports with their ``score`` and ``rank``, complete down to its travellers' greatest ``depth``.
+
+    An airport that nobody from a home has visited ranks by overall popularity, so only the most popular ones
+    need to be added to those that its travellers did visit.
+    """
+    local = stage(visits.groupBy("home", "airport").agg(F.count("*").alias("visitors")))
+    overall = local.groupBy("airport").agg((F.sum("visitors") / travellers.count()).alias("popularity"))
+    popular = number_rows(overall, [F.desc("popularity"), "airport"], "rank")
+    homes = travellers.groupBy("home").agg(F.count("*").alias("residents"), F.max("depth").alias("depth"))
+    fallbacks = homes.select("home", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
+    options = union_all([local, lookup(fallbacks, popular, "rank")]).groupBy("home", "airport").agg(F.sum("visitors").alias("visitors"))
+    score = (F.zeroifnull("visitors") + PRIOR_TRAVELLERS * F.col("popularity")) / (F.col("residents") + PRIOR_TRAVELLERS)
+    scored = lookup(lookup(options, popular.drop("rank"), "airport"), homes, "home").select("home", "airport", score.alias("score"))
+    # A home's window holds each airport once.
+    return scored.withColumn("rank", F.row_number().over(Window.partitionBy("home").orderBy(F.desc("score"), "airport")))

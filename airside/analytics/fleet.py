@@ -8,7 +8,7 @@ from airside.model import ROUTE
 from airside.operators.joins import flag_matches
 from airside.operators.ordered import OrderedGroups, earlier_max, previous, running_count
 from airside.sources.dataset import read_table, read_tables
-from airside.views import fleet_with_seats, flown_flights
+from airside.views import flown_flights, read_fleet
 
 DAYS_PER_YEAR = 365.25
 
@@ -60,8 +60,8 @@ def aircraft_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_reconciliation(spark: SparkSession, data_dir: str, ages_on: str = "2025-03-01") -> DataFrame:
     """Compare each airline's declared fleet with the register, with its seats, mean age and idle aircraft."""
-    airlines, aircraft, models, flights = read_tables(spark, data_dir, "airlines", "aircraft", "airplane_models", "flights")
-    fleet = fleet_with_seats(aircraft.where(F.isnotnull("airline_name")), models)
+    airlines, flights = read_tables(spark, data_dir, "airlines", "flights")
+    fleet = read_fleet(spark, data_dir).where(F.isnotnull("airline_name"))
     age_days = F.date_diff(calendar_date(ages_on), "manufactured_date")
     registers = (
         flag_matches(fleet, flights, "aircraft_id", "flies")

@@ -75,27 +75,32 @@ def _with_busiest_flight(tickets: DataFrame) -> DataFrame:
 def contact_tracing(spark: SparkSession, data_dir: str, airline: str = "Velmora Skyways") -> DataFrame:
     """Trace exposure from one airline's staff through shared and adjacent seats, forward in time.
 
-    Returns each person reached with the earliest arrival that exposed them. Each round goes from the newly
-    exposed to the distinct seats around theirs and on to those seats' holders, never from person to person.
+    Returns each person reached with the earliest arrival that exposed them. Each step goes from the seats that
+    have just become contagious to the holders of the seats around them, never from person to person. A seat
+    becomes contagious only once.
     """
     staff, tickets, flights = read_tables(spark, data_dir, "staff", "tickets", "flights")
     seats = stage(lookup(tickets.where(all_present(*TICKET)), flown_flights(flights), "flight_id"))
     # A source has no time of exposure, and null sorts before every time.
-    unexposed = F.struct(F.lit(None).cast("timestamp_ntz").alias("exposed_at"), F.lit(None).cast("string").alias("flight_id"))
-    sources = persons(staff.where(F.col("airline_name") == airline)).withColumns({"exposure": unexposed, "changed": F.lit(True)})
-
-    def spread(exposed: DataFrame, _round_no: int) -> DataFrame:
-        since = F.col("exposure.exposed_at")
-        carriers = lookup(seats, exposed.where("changed"), PERSON).where(since.isNull() | (since <= F.col("departure_time")))
-        around = carriers.select("flight_id", _seats_at(-1, 0, 1).alias("seat_no")).distinct()
-        exposure = F.struct(F.col("arrival_time").alias("exposed_at"), "flight_id")
-        contacts = lookup(seats, around, SEAT, "left_semi").select(*PERSON, exposure.alias("exposure"))
-        known = exposed.select(*PERSON, "exposure", since.alias("known_since"))
-        earliest = F.min("exposure")
-        return (
-            union_all([known, contacts])
-            .groupBy(PERSON)
-            .agg(earliest.alias("exposure"), (~earliest.exposed_at.eqNullSafe(F.min("known_since"))).alias("changed"))
-        )
-
-    return until_settled(sources, spread).select(*PERSON, "exposure.*").where(F.isnotnull("exposed_at"))
+    no_time = F.lit(None).cast("timestamp_ntz")
+    always = F.struct(no_time.alias("exposed_at"), F.lit("").alias("flight_id"))
+    sources = persons(staff.where(F.col("airline_name") == airline))
+    start = sources.withColumns({"exposure": always, "formerly": no_time, "changed": F.lit(True)})
+    exposed = until_settled(start, lambda state, _step: _spread(state, seats))
+    return exposed.select(*PERSON, "exposure.*").where(F.isnotnull("exposed_at"))
+
+
+def _spread(exposed: DataFrame, seats: DataFrame) -> DataFrame:
+    """Pass exposure on over the flights between each changed person's time of exposure and their former one."""
+    since, departure = F.col("exposure.exposed_at"), F.col("departure_time")
+    outside = (departure < since) | (departure >= F.col("formerly"))
+    carriers = lookup(seats, exposed.where("changed"), PERSON).where(~outside.eqNullSafe(True))
+    around = stage(carriers.select("flight_id", _seats_at(-1, 0, 1).alias("seat_no")).distinct())
+    exposure = F.struct(F.col("arrival_time").alias("exposed_at"), "flight_id")
+    contacts = lookup(seats, around, SEAT, "left_semi").select(*PERSON, exposure.alias("exposure"))
+    return (
+        union_all([exposed.select(*PERSON, "exposure", since.alias("formerly")), contacts])
+        .groupBy(PERSON)
+        .agg(F.min("exposure").alias("exposure"), F.min("formerly").alias("formerly"))
+        .withColumn("changed", ~since.eqNullSafe(F.col("formerly")))
+    )

@@ -37,8 +37,8 @@ def fewest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_arrival(spark: SparkSession, data_dir: str, start: str = HUB, start_time: str = "2025-01-15") -> DataFrame:
     """Find how early, and then in how few legs, each airport can be reached on the actual timetable.
 
-    Round k boards every flight that can be caught at the airports improved in the round before, so it knows the
-    earliest arrivals within k legs. Ties stay with the earlier round.
+    Step k boards every flight that can be caught at the airports improved in the step before, so it knows the
+    earliest arrivals within k legs. Ties stay with the earlier step.
     """
     flights = read_table(spark, data_dir, "flights").where(F.col("departure_time") >= clock_time(start_time))
     timetable = stage(flown_legs(flights).drop("flight_id"))

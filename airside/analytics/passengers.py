@@ -10,7 +10,7 @@ from airside.operators.joins import lookup
 from airside.operators.ranking import top_per_key
 from airside.scratch import stage
 from airside.sources.dataset import read_tables
-from airside.views import distinct_flights, not_cancelled, persons, trips, with_airline
+from airside.views import distinct_flights, not_cancelled, persons, trips, with_aircraft
 
 ADULT_AGE = 18
 SENIOR_AGE = 65
@@ -19,7 +19,7 @@ SENIOR_AGE = 65
 def top_flyers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Rank each airline's most frequent passengers by their trips on flights that were not cancelled."""
     tickets, flights, aircraft = read_tables(spark, data_dir, "tickets", "flights", "aircraft")
-    operated = with_airline(distinct_flights(flights.where(not_cancelled()), "aircraft_id"), aircraft)
+    operated = with_aircraft(distinct_flights(flights.where(not_cancelled()), "aircraft_id"), aircraft)
     flown = lookup(trips(tickets), operated.where(F.isnotnull("airline_name")), "flight_id")
     counts = flown.groupBy("airline_name", *PERSON).agg(F.count("*").alias("trips"))
     leaders = top_per_key(counts, ["airline_name"], [F.desc("trips"), *PERSON], places)
@@ -51,7 +51,7 @@ def staff_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     staff, tickets, flights, aircraft = read_tables(spark, data_dir, "staff", "tickets", "flights", "aircraft")
     employment = [*PERSON, "airline_name"]
     employees = staff.where(all_present(*employment)).select(employment).distinct()
-    carriers = with_airline(distinct_flights(flights, "aircraft_id"), aircraft)
+    carriers = with_aircraft(distinct_flights(flights, "aircraft_id"), aircraft)
     staff_trips = lookup(trips(lookup(tickets, persons(employees), PERSON, "left_semi")), carriers, "flight_id")
     by_carrier = stage(staff_trips.groupBy(employment).agg(F.count("*").alias("trips")))
     by_person = by_carrier.groupBy(PERSON).agg(

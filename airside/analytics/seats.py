@@ -7,15 +7,15 @@ from airside.functions.columns import all_present
 from airside.model import PERSON, TICKET
 from airside.operators.joins import lookup
 from airside.sources.dataset import read_table, read_tables
-from airside.views import distinct_flights, with_aircraft, with_passenger_counts
+from airside.views import distinct_flights, read_fleet, with_aircraft, with_passenger_counts
 
 
 def flight_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each flight's passengers with its aircraft's seats, and flag overbooking."""
-    flights, tickets, aircraft, models = read_tables(spark, data_dir, "flights", "tickets", "aircraft", "airplane_models")
-    loads = with_aircraft(with_passenger_counts(distinct_flights(flights, "aircraft_id"), tickets), aircraft, models)
+    flights, tickets = read_tables(spark, data_dir, "flights", "tickets")
+    equipped = with_aircraft(distinct_flights(flights, "aircraft_id"), read_fleet(spark, data_dir))
     seats, passengers = F.col("seats_qty"), F.col("passengers")
-    return loads.select(
+    return with_passenger_counts(equipped, tickets).select(
         "flight_id",
         "airline_name",
         seats.alias("seats"),
@@ -28,7 +28,8 @@ def flight_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 def seat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the seats sold to several persons, which the ticket key allows, and name the least as the keeper."""
     tickets = read_table(spark, data_dir, "tickets").where(all_present(*TICKET)).distinct()
-    seats = tickets.groupBy("flight_id", "seat_no").agg(F.count("*").alias("holders"), F.min(F.struct(*PERSON)).alias("keeper"))
+    keeper = F.min(F.struct(*PERSON)).alias("keeper")
+    seats = tickets.groupBy("flight_id", "seat_no").agg(F.count("*").alias("holders"), keeper)
     return seats.where(F.col("holders") > 1).select(
         "flight_id",
         "seat_no",
@@ -44,9 +45,9 @@ def free_seat_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     A block is the gap before a taken seat or before the end of the cabin. The window sees each seat of a
     flight at most once, so the aircraft's size bounds it however many tickets the flight has.
     """
-    flights, tickets, aircraft, models = read_tables(spark, data_dir, "flights", "tickets", "aircraft", "airplane_models")
+    flights, tickets = read_tables(spark, data_dir, "flights", "tickets")
     seat, capacity = F.col("seat_no"), F.col("seats_qty")
-    cabins = with_aircraft(distinct_flights(flights, "aircraft_id"), aircraft, models).where(capacity > 0)
+    cabins = with_aircraft(distinct_flights(flights, "aircraft_id"), read_fleet(spark, data_dir)).where(capacity > 0)
     sold = tickets.select("flight_id", "seat_no").distinct()
     taken = lookup(sold, cabins, "flight_id").where(seat.between(1, capacity)).select("flight_id", "seat_no")
     bounds = taken.union(cabins.select("flight_id", capacity.cast("long") + 1))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,5 +18,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     group, so stopping a stream cancels them; a failure is raised once all of them have ended.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as threads:
-        futures = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -1,14 +1,14 @@
-"""Strict decoding of JSON payloads without a schema."""
+"""Strict decoding of JSON payloads. Only top-level keys count, and of a repeated key the last value."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airside.functions.columns import ColumnOrName, all_of
+from airside.functions.columns import ColumnOrName
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+JSON_FLOAT = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # The type of a JSON value by its first character, once strings are marked; the rest are numbers.
@@ -16,20 +16,47 @@ STRING_MARK = "s"
 TYPE_BY_INITIAL = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def parse_object(payload: ColumnOrName) -> Column:
-    """A generator of exactly one value per row: what ``JsonObject`` needs to read the payload.
+def computed_once(**columns: Column) -> Column:
+    """Select these columns through a one-row generator.
 
-    ``from_json`` ignores text after the first value, so the payload is parsed as the head of an array
-    that must end right behind it. Being a generator keeps Catalyst from copying the parse into
-    every filter and column that depends on it.
+    Catalyst copies an ordinary column's expression into every filter that uses it, which would parse a
+    payload many times over. It moves nothing across a generator.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
-    return F.explode(F.array(F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)))
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
-def quote_numbers(payload: ColumnOrName, key: str) -> Column:
-    """Turn numbers under a key, in any case, into strings, so that they are decoded as written."""
-    return F.regexp_replace(payload, rf'("(?i:{key})"\s*:\s*)({JSON_NUMBER})', '$1"$2"')
+def parse_record(payload: ColumnOrName, keys: Iterable[str]) -> Column:
+    """A struct with the text under each of the keys, in exactly that case; null unless the payload is an object."""
+    return _parse_object(payload, f"struct<{', '.join(f'{key}: string' for key in keys)}>")
+
+
+def parse_members(payload: ColumnOrName) -> Column:
+    """Every ``key`` with its ``value`` as text, last one first; null unless the payload is an object."""
+    return F.reverse(F.map_entries(_parse_object(payload, "map<string, string>")))
+
+
+def _parse_object(payload: ColumnOrName, schema: str) -> Column:
+    """``from_json`` alone ignores text after the first value, and keeps the rest of an object with a broken string.
+
+    So the payload heads an array that must end right behind it, inside a record that shows whether anything failed.
+    """
+    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"items array<{schema}>, corrupt string", STRICT_JSON)
+
+    def is_intact(record: Column) -> Column:
+        return record.corrupt.isNull() & (F.size(record.items) == 2) & F.get(record.items, 1).isNull()
+
+    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0).items, 0)
+
+
+def value_under(key: Column, keys: Column, values: Column) -> Column:
+    """The value at the place of the key's first occurrence; null if it has none."""
+    return F.get(values, (F.array_position(keys, key) - 1).cast("int"))
+
+
+def quote_floats(payload: ColumnOrName, key_pattern: str) -> Column:
+    """Turn fractional numbers under a key into strings, so that they are decoded as written."""
+    return F.regexp_replace(payload, rf'("{key_pattern}"\s*:\s*)({JSON_FLOAT})', '$1"$2"')
 
 
 def mark_strings(payload: ColumnOrName) -> Column:
@@ -39,37 +66,7 @@ def mark_strings(payload: ColumnOrName) -> Column:
 
 def marked_type(value: ColumnOrName) -> Column:
     """The JSON type of a value decoded from a payload that went through ``mark_strings``."""
-    types = F.create_map(*(F.lit(part) for pair in TYPE_BY_INITIAL.items() for part in pair))
-    known = F.try_element_at(types, F.substring(value, 1, 1))
-    return F.when(F.isnull(value), "null").otherwise(F.coalesce(known, F.lit("number")))
-
-
-class JsonObject:
-    """The top-level members of a payload, from the column that ``parse_object`` made.
-
-    Values are text. A key that holds null is present, and of a repeated key the last value counts.
-    """
-
-    def __init__(self, parsed: str, ignore_case: bool = False):
-        members = F.when((F.size(parsed) == 2) & F.get(parsed, 1).isNull(), F.get(parsed, 0))
-        self.is_object = members.isNotNull()
-        self.keys = F.reverse(F.map_keys(members))
-        self._values = F.reverse(F.map_values(members))
-        self._ignore_case = ignore_case
-        if ignore_case:
-            self.keys = F.transform(self.keys, lambda key: F.lower(key))
-
-    def has(self, key: str) -> Column:
-        """Whether the key is present; false where the payload is no object."""
-        return F.coalesce(F.array_contains(self.keys, self._spelled(key)), F.lit(False))
-
-    def has_all(self, keys: Iterable[str]) -> Column:
-        """Whether every one of the keys is present."""
-        return all_of(self.has(key) for key in keys)
-
-    def get(self, key: str | Column) -> Column:
-        """The key's value; null where it is absent or holds null."""
-        return F.get(self._values, (F.array_position(self.keys, self._spelled(key)) - 1).cast("int"))
-
-    def _spelled(self, key: str | Column) -> Column:
-        return F.lower(F.lit(key)) if self._ignore_case else F.lit(key)
+    kind = F.when(F.isnull(value), "null")
+    for initial, name in TYPE_BY_INITIAL.items():
+        kind = kind.when(F.startswith(value, F.lit(initial)), name)
+    return kind.otherwise("number")

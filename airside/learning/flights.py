@@ -1,5 +1,6 @@
 """Predictions for single flights. Each model is fitted before a cutoff and judged on the flights after it."""
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -7,77 +8,80 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.functions.columns import all_present
 from airside.learning.features import DEFAULT_CUTOFF, departs_before, with_features
 from airside.operators.joins import lookup
 from airside.reporting import report
-from airside.scratch import stage
+from airside.scratch import new_folder, stage
 from airside.sources.dataset import read_tables
-from airside.views import plain_status, with_aircraft, with_passenger_counts
+from airside.views import plain_status, read_fleet, with_aircraft, with_passenger_counts
 
 # The L2 penalty in units of rows, so that it matters less as the history grows.
 PRIOR_WEIGHT = 10.0
 MAX_ITERATIONS = 30
 TOLERANCE = 1e-4
 
+DAYS_PER_DECADE = 3652.5
 TYPICAL_AGE_DECADES = 1.5
 # Loads above this come from tickets parked on a flight, not from demand for it.
 HIGHEST_CREDIBLE_LOAD = 1.5
 
 
-def predict_disruption(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def predict_disruption(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, model_dir: str | None = None
+) -> DataFrame:
     """Learn which flights end up cancelled or delayed, and give each later flight its probability.
 
     This is a logistic regression on airports, airline, model, weekday, hour and the aircraft's age.
     """
     flights, aircraft = read_tables(spark, data_dir, "flights", "aircraft")
-    known = flights.where(F.isnotnull("flight_status") & F.isnotnull("departure_time")).distinct()
-    decades = F.date_diff(F.col("departure_time").cast("date"), "manufactured_date") / 3652.5
-    described = with_features(
-        lookup(known, aircraft, "aircraft_id", "left"),
-        hours_after_noon=(F.hour("departure_time") - 12) / 12,
+    known = flights.where(all_present("flight_status", "departure_time")).distinct()
+    decades = F.date_diff(F.col("departure_time").cast("date"), "manufactured_date") / DAYS_PER_DECADE
+    examples = with_features(
+        stage(lookup(known, aircraft, "aircraft_id", "left")),
+        time_of_day=(F.hour("departure_time") - 12) / 12,
         aircraft_age=F.when(decades >= 0, decades - TYPICAL_AGE_DECADES),
-    )
-    disrupted = plain_status().isin("cancelled", "delayed")
-    examples = described.withColumns({"disrupted": disrupted, "label": disrupted.cast("double")})
-    training, later = stage(examples.where(departs_before(cutoff)).select("label", "features")), examples.where(~departs_before(cutoff))
+    ).withColumn("label", plain_status().isin("cancelled", "delayed").cast("double"))
+    training, later = examples.where(departs_before(cutoff)), examples.where(~departs_before(cutoff))
 
     size, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if 0 < positives < size:
-        model = LogisticRegression(**_solver_settings(size)).fit(training)
+        model = _fit_and_save(LogisticRegression(**_solver_settings(size)), training, model_dir)
         later = model.transform(later).withColumn("probability", vector_to_array("probability")[1])
     else:
         later = later.withColumn("probability", F.lit((positives + 1) / (size + 2)))
-    scored = stage(later.select("flight_id", "disrupted", "probability", "label"))
+    scored = stage(later.select("flight_id", "label", "probability"))
 
-    quality = scored.agg(
-        F.count("*").alias("flights"), F.avg("label").alias("disrupted_share"), F.avg("probability").alias("mean_probability")
-    ).first()
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored) if quality.flights else None
-    report("disruption model on the later period", **quality.asDict(), area_under_roc=auc)
-    return scored.drop("label")
+    count, share, mean = scored.agg(F.count("*"), F.avg("label"), F.avg("probability")).first()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored) if count else None
+    report("disruption model", flights=count, disrupted_share=share, mean_probability=mean, area_under_roc=auc)
+    return scored.select("flight_id", (F.col("label") > 0).alias("disrupted"), "probability")
 
 
-def predict_flight_passengers(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def predict_flight_passengers(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, model_dir: str | None = None
+) -> DataFrame:
     """Learn how many passengers a flight draws, and predict it for each later flight.
 
     A ridge regression learns the share of seats that is filled. Where the seats are unknown, the median
     passengers of the training flights stand in for them.
     """
-    flights, tickets, aircraft, models = read_tables(spark, data_dir, "flights", "tickets", "aircraft", "airplane_models")
+    flights, tickets = read_tables(spark, data_dir, "flights", "tickets")
     dated = flights.where(F.isnotnull("departure_time")).distinct()
-    facts = stage(with_aircraft(with_passenger_counts(dated, tickets), aircraft, models))
-    size, median = facts.where(departs_before(cutoff)).agg(F.count("*"), F.percentile_approx("passengers", 0.5)).first()
+    facts = stage(with_aircraft(with_passenger_counts(dated, tickets), read_fleet(spark, data_dir)))
+    earlier = departs_before(cutoff)
+    size, median = facts.where(earlier).agg(F.count("*"), F.percentile_approx("passengers", 0.5)).first()
 
     seats = F.greatest(F.coalesce("seats_qty", F.lit(median)), F.lit(0))
     load = F.least(F.col("passengers") / seats, F.lit(HIGHEST_CREDIBLE_LOAD))
     examples = with_features(facts, status=plain_status())
-    training = examples.where(departs_before(cutoff) & (seats > 0)).select(load.alias("label"), "features")
-    later = examples.where(~departs_before(cutoff))
+    training, later = examples.where(earlier & (seats > 0)).withColumn("label", load), examples.where(~earlier)
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         later = later.withColumn("prediction", F.lit(highest or 0.0))
     else:
-        later = LinearRegression(solver="l-bfgs", **_solver_settings(size)).fit(training).transform(later)
+        regression = LinearRegression(solver="l-bfgs", **_solver_settings(size))
+        later = _fit_and_save(regression, training, model_dir).transform(later)
     predicted = seats * F.greatest("prediction", F.lit(0.0))
     scored = stage(later.select("flight_id", "passengers", predicted.alias("predicted")))
 
@@ -86,10 +90,18 @@ def predict_flight_passengers(spark: SparkSession, data_dir: str, cutoff: str =
         F.avg(F.abs(F.col("passengers") - F.col("predicted"))).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("passengers") - F.lit(median))).alias("error_of_the_median"),
     )
-    report("passenger model on the later period", **quality.first().asDict())
+    report("passenger model", **quality.first().asDict())
     return scored
 
 
+def _fit_and_save(estimator: Estimator, training: DataFrame, model_dir: str | None) -> Model:
+    """Returns the saved copy, which is what others would load and has no summary to drag into each task."""
+    model, path = estimator.fit(training), model_dir or new_folder(training.sparkSession, "model")
+    model.save(path)
+    return type(model).load(path)
+
+
 def _solver_settings(training_rows: int) -> dict[str, object]:
     """Features stay unscaled, so that the penalty shrinks rare categories most."""
-    return {"regParam": PRIOR_WEIGHT / training_rows, "standardization": False, "maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
+    penalty = PRIOR_WEIGHT / training_rows
+    return {"regParam": penalty, "standardization": False, "maxIter": MAX_ITERATIONS, "tol": TOLERANCE}

@@ -1,51 +1,49 @@
-"""Graph algorithms as rounds of joins and aggregations over edges with the columns ``src`` and ``dst``."""
+"""Graph algorithms as repeated joins and aggregations over edges with the columns ``src`` and ``dst``."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.operators.joins import lookup, union_all
+from airside.operators.joins import join_null_safe, lookup, union_all
+from airside.operators.ordered import number_rows
 from airside.scratch import stage
 
-RANK_STEPS_PER_ROUND = 6
+RANK_STEPS_PER_CHECK = 7
 RANK_MOMENTUM = 1.25
+WORD_BITS = 64
 
 
 def until_settled(state: DataFrame, advance: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Apply ``advance`` to the state and the round's number, from 1, until no row is ``changed``."""
-    state, round_no = stage(state), 0
+    """Apply ``advance`` to the state and the step's number, from 1, until no row is ``changed``."""
+    state, step = stage(state), 0
     while not state.where("changed").isEmpty():
-        round_no += 1
-        state = stage(advance(state, round_no))
+        step += 1
+        state = stage(advance(state, step))
     return state.drop("changed")
 
 
-def _greatest(rows: DataFrame, column: str) -> float:
-    return rows.agg(F.max(column)).first()[0] or 0
-
-
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node``'s PageRank ``score`` over edges with a ``weight``, within a relative ``tolerance``.
 
     Nodes without outgoing edges share their score evenly. That only rescales the solution of
-    ``rank = 1 + damping * inflow``, so this system is solved and normalised once. A residual of at most r
-    on every node bounds each rank's relative error by r, which makes the stopping rule a guarantee.
-    Momentum nearly halves the steps on networks flown in both directions; it is dropped if it does not pay.
+    ``rank = 1 + damping * inflow``, so this system is solved and normalised once. A residual of at most r on
+    every node bounds each rank's relative error by r, which makes the stopping rule a guarantee. Momentum nearly
+    halves the steps on networks flown in both directions; it is dropped as soon as it does not pay.
     """
-    links = stage(_rank_links(edges, damping))
+    links = stage(_rank_links(stage(edges), damping))
     size, weight = links.agg(F.count_if("own"), F.sum("weight")).first()
-    by_traffic = 1 + F.sum("weight") * size * damping / (1 - damping) / (weight or 1)
+    by_traffic = 1 + F.sum("weight") * (size * damping / (1 - damping) / (weight or 1))
     ranks = links.groupBy(F.col("dst").alias("src")).agg(by_traffic.alias("rank"), by_traffic.alias("last_rank"))
-    momentum, residual = RANK_MOMENTUM, float("inf")
+    node, update = F.col("dst").alias("src"), _rank_update(RANK_MOMENTUM)
+    residual, total = float("inf"), None
     while residual > tolerance / (2 + tolerance):
-        for _ in range(RANK_STEPS_PER_ROUND):
-            ranks = _rank_step(links, ranks, momentum)
-        ranks = stage(ranks)
-        before, residual = residual, _greatest(ranks, "residual")
-        if residual > before * damping**RANK_STEPS_PER_ROUND:
-            momentum = 1.0
-    total = ranks.agg(F.sum("last_rank")).first()[0]
+        for _ in range(RANK_STEPS_PER_CHECK):
+            ranks = join_null_safe(ranks, links, "src", "inner").groupBy(node).agg(*update)
+        ranks, before = stage(ranks), residual
+        residual, total = ranks.agg(F.zeroifnull(F.max("residual")), F.sum("last_rank")).first()
+        if residual > before * damping**RANK_STEPS_PER_CHECK:
+            update = _rank_update(momentum=1.0)
     return ranks.select(F.col("src").alias("node"), (F.col("last_rank") / (total or 1)).alias("score"))
 
 
@@ -58,46 +56,61 @@ def _rank_links(edges: DataFrame, damping: float) -> DataFrame:
     return union_all([shares.drop("outgoing"), own])
 
 
-def _rank_step(links: DataFrame, ranks: DataFrame, momentum: float) -> DataFrame:
+def _rank_update(momentum: float) -> list[Column]:
+    """Aggregates over a node's incoming links: its next rank, its current one, and the current one's residual."""
     target = 1 + F.sum(F.col("share") * F.col("rank"))
     current, last = (F.sum(F.when(F.col("own"), F.col(name))) for name in ("rank", "last_rank"))
-    return (
-        lookup(links, ranks, "src", "right")
-        .groupBy(F.col("dst").alias("src"))
-        .agg(
-            (momentum * target + (1 - momentum) * last).alias("rank"),
-            current.alias("last_rank"),
-            F.abs(target - current).alias("residual"),
-        )
-    )
+    return [
+        (momentum * target + (1 - momentum) * last).alias("rank"),
+        current.alias("last_rank"),
+        F.abs(target - current).alias("residual"),
+    ]
 
 
 def hop_counts(edges: DataFrame) -> DataFrame:
     """The fewest ``hops`` from ``src`` to ``dst`` for all pairs of different nodes that a path links.
 
-    All sources are searched breadth first at once. The farthest pairs are extended by one edge while the
-    search is shallow, then by known paths a quarter as long as they are, so deep graphs take few rounds.
+    All sources are searched breadth first at once, with 64 of them sharing a row as the bits of a word (Then et
+    al., "The More the Merrier", 2014). So the steps shuffle a 64th of the pairs, which are spelled out only once.
     """
-    direct = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    known = newest = stage(direct.withColumn("hops", F.lit(1)))
-    depth = 1
-    while not newest.where(F.col("hops") == depth).isEmpty():
-        stride = max(1, depth // 4)
-        farthest = newest.where(F.col("hops") == depth).select("src", F.col("dst").alias("via"))
-        onward = known.where(F.col("hops") <= stride).withColumnRenamed("src", "via")
-        reached = lookup(farthest, onward, "via").where(F.col("src") != F.col("dst"))
-        shortest = reached.groupBy("src", "dst").agg((F.min("hops") + depth).alias("hops"))
-        newest = stage(shortest.join(known, ["src", "dst"], "left_anti"))
-        known, depth = known.unionByName(newest), depth + stride
-    return known
+    links = stage(edges.select("src", "dst").distinct())
+    numbered = number_rows(links.select("src").distinct(), ["src"], "number")
+    bit = (F.col("number") % WORD_BITS).cast("int").alias("bit")
+    sources = numbered.select("src", F.floor(F.col("number") / WORD_BITS).alias("word"), bit)
+    own_bit = F.expr("shiftleft(1L, bit)")
+    start = sources.withColumns({"seen": own_bit, "fresh": own_bit, "changed": F.lit(True)}).drop("bit")
+    no_levels = F.array().cast("array<struct<hops: int, bits: bigint>>")
+    searched = until_settled(start.withColumn("levels", no_levels), lambda state, hops: _search_on(state, links, hops))
+    return (
+        searched.select(F.col("src").alias("dst"), "word", F.inline("levels"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+        .where(F.getbit("bits", "bit") == 1)
+        .join(sources, ["word", "bit"], "left")
+        .select("src", "dst", "hops")
+    )
+
+
+def _search_on(state: DataFrame, links: DataFrame, hops: int) -> DataFrame:
+    """Pass each node's ``fresh`` sources along its edges. ``levels`` gains an entry only with a new bit."""
+    frontier = state.where("changed").select("src", "word", "fresh")
+    passed = lookup(frontier, links, "src").select(F.col("dst").alias("src"), "word", "fresh")
+    seen, fresh = (F.zeroifnull(F.bit_or(name)) for name in ("seen", "fresh"))
+    merged = union_all([state.drop("fresh", "changed"), passed]).groupBy("src", "word").agg(
+        seen.bitwiseOR(fresh).alias("seen"),
+        fresh.bitwiseAND(F.bitwise_not(seen)).alias("fresh"),
+        F.ifnull(F.first("levels", ignorenulls=True), F.array()).alias("levels"),
+    )
+    changed = F.col("fresh") != 0
+    extended = F.array_append("levels", F.struct(F.lit(hops).alias("hops"), F.col("fresh").alias("bits")))
+    return merged.withColumns({"levels": F.when(changed, extended).otherwise(F.col("levels")), "changed": changed})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node``, other than the least of its component, with that least node as ``root``.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The rounds grow with the logarithm of a chain's length, the edges never
-    multiply, and no node's neighbours are collected.
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). The steps grow with the logarithm of a chain's length, the edges never multiply, and no node's
+    neighbours are collected.
     """
     edges = stage(_pointing_down(edges))
     while not _forms_stars(edges):

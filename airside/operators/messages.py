@@ -4,14 +4,14 @@ Flights and tickets travel on one topic without a type tag. An object with the k
 a flight and one with ``Passport_No`` a ticket; the wide messages of old senders are both.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.clock import minute_text, readable_time
 from airside.functions.columns import all_of, all_present, as_json
-from airside.functions.payloads import JsonObject, parse_object, quote_numbers
+from airside.functions.payloads import computed_once, parse_members, parse_record, quote_floats, value_under
 from airside.functions.text import whole_number
 from airside.model import FLIGHTS, TICKET
 
@@ -40,21 +40,49 @@ BRANCHES = ("none", "flight", "ticket")
 ROUTES = ("flight", "ticket", "both", "unrouted", "not_object")
 
 
-def decode(messages: DataFrame, ignore_case: bool = False) -> tuple[DataFrame, JsonObject]:
-    """Parse each payload once. Returns the messages, and the object to select their members with."""
-    parsed = messages.withColumn("_parsed", parse_object(quote_numbers("payload", "Seat_No")))
-    return parsed, JsonObject("_parsed", ignore_case)
+def decode(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Add ``record``, a struct with the text under each key, which is null unless the payload is a JSON object."""
+    record = parse_record(quote_floats("payload", "Seat_No"), keys)
+    # Only a payload that spells out a null can have a key that its record does not show.
+    listed_keys = F.when(F.col("payload").contains("null"), F.json_object_keys("payload"))
+    return messages.select("*", computed_once(record=record, _listed_keys=listed_keys))
 
 
-def typed_value(record: JsonObject, key: str) -> Column:
-    """The key's value as a time, a seat number or text; null where it is unreadable."""
-    text = record.get(key)
-    return READERS[key](text) if key in READERS else text
+def decode_any_case(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Add ``record`` like ``decode``, matching the keys whatever their case."""
+    members = F.col("_members")
+    parsed = messages.select("*", computed_once(_members=parse_members(quote_floats("payload", "(?i:seat_no)"))))
+    folded = parsed.select(
+        *messages.columns, computed_once(_keys=F.transform(members.key, lambda key: F.lower(key)), _values=members.value)
+    )
+    texts = (value_under(F.lit(key.lower()), F.col("_keys"), F.col("_values")).alias(key) for key in keys)
+    return folded.select(*messages.columns, computed_once(record=F.when(F.isnotnull("_keys"), F.struct(*texts))))
+
+
+def text_value(key: str) -> Column:
+    """The text under a key of a decoded message; null where the key is absent or holds null."""
+    return F.col(f"record.{key}")
+
+
+def typed_value(key: str) -> Column:
+    """The value under a key of a decoded message as a time, a seat number or text; null where it is unreadable."""
+    return READERS[key](text_value(key)) if key in READERS else text_value(key)
+
+
+def with_typed_values(decoded: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Add each key's ``typed_value`` as a column."""
+    converted = computed_once(**{key.lower(): typed_value(key) for key in keys if key in READERS})
+    return decoded.select("*", converted, *(text_value(key).alias(key.lower()) for key in keys if key not in READERS))
 
 
-def all_readable(record: JsonObject, keys: tuple[str, ...]) -> Column:
-    """Whether each time and seat among the keys is null or readable."""
-    return all_of(record.get(key).isNull() | typed_value(record, key).isNotNull() for key in keys if key in READERS)
+def all_readable(keys: Iterable[str]) -> Column:
+    """After ``with_typed_values``: whether each time and seat among the keys is null or was readable."""
+    return all_of(text_value(key).isNull() | F.isnotnull(key.lower()) for key in keys if key in READERS)
+
+
+def _has_key(key: str) -> Column:
+    holds_null = F.isnotnull("record") & F.array_contains("_listed_keys", key)
+    return text_value(key).isNotNull() | holds_null.eqNullSafe(True)
 
 
 def may_be_flight() -> Column:
@@ -62,24 +90,36 @@ def may_be_flight() -> Column:
     return F.col("payload").contains(FLIGHT_MARKER) | F.col("payload").contains("\\u")
 
 
+def _kinds() -> list[Column]:
+    return [
+        F.isnotnull("record").alias("is_object"),
+        _has_key(FLIGHT_MARKER).alias("is_flight"),
+        _has_key(TICKET_MARKER).alias("is_ticket"),
+    ]
+
+
+def classify(messages: DataFrame, *keys: str) -> DataFrame:
+    """Add ``is_object``, ``is_flight``, ``is_ticket`` and the text under the given keys, checking nothing."""
+    decoded = decode(messages, dict.fromkeys([FLIGHT_MARKER, TICKET_MARKER, *keys]))
+    return decoded.select(*messages.columns, *_kinds(), *(text_value(key).alias(key.lower()) for key in keys))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the kinds, the typed values and the faults of each message. No row is dropped.
+    """Add what ``classify`` does, all typed values, and the faults of each message. No row is dropped.
 
-    ``flight_fault`` and ``ticket_fault`` are ``missing_key`` or ``bad_value`` for a malformed message
-    of that kind, else null. Catalyst prunes whatever a caller does not select.
+    ``flight_fault`` and ``ticket_fault`` are ``missing_key`` or ``bad_value`` for a malformed message of that
+    kind, else null.
     """
-    decoded, record = decode(messages)
+    present = {key: _has_key(key) for key in WIDE_KEYS}
 
     def fault(marker: str, keys: tuple[str, ...]) -> Column:
-        found = F.when(~record.has_all(keys), "missing_key").when(~all_readable(record, keys), "bad_value")
-        return F.when(record.has(marker), found)
+        complete = all_of(present[key] for key in keys)
+        return F.when(present[marker], F.when(~complete, "missing_key").when(~all_readable(keys), "bad_value"))
 
-    return decoded.select(
+    return with_typed_values(decode(messages, WIDE_KEYS), WIDE_KEYS).select(
         *messages.columns,
-        record.is_object.alias("is_object"),
-        record.has(FLIGHT_MARKER).alias("is_flight"),
-        record.has(TICKET_MARKER).alias("is_ticket"),
-        *(typed_value(record, key).alias(key.lower()) for key in WIDE_KEYS),
+        *_kinds(),
+        *(key.lower() for key in WIDE_KEYS),
         fault(FLIGHT_MARKER, FLIGHT_KEYS).alias("flight_fault"),
         fault(TICKET_MARKER, TICKET_KEYS).alias("ticket_fault"),
     )
@@ -91,7 +131,7 @@ def parse_flights(messages: DataFrame) -> DataFrame:
 
 
 def route() -> Column:
-    """Where a parsed message goes: ``flight``, ``ticket``, ``both``, ``unrouted`` or ``not_object``."""
+    """Where a classified message goes: ``flight``, ``ticket``, ``both``, ``unrouted`` or ``not_object``."""
     return (
         F.when(~F.col("is_object"), "not_object")
         .when(F.col("is_flight") & F.col("is_ticket"), "both")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import ColumnOrName, column_of
 from airside.operators.joins import join_null_safe
-from airside.scratch import materialize
+from airside.scratch import stage
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -57,27 +57,21 @@ def earlier_max(value: ColumnOrName) -> Running:
 
 def previous(*columns: str) -> Running:
     """A struct with these columns of the row before; null on a group's first row."""
-    return earlier_max(F.struct(_POSITION, *columns))
+    return earlier_max(F.struct(_SLICE, _POSITION, *columns))
 
 
 class OrderedGroups:
     """Rows sorted by group and then by an order that has no ties within a group.
 
-    Slice boundaries come from sampling, so the sorted rows are checkpointed when this is built:
-    every later read, and every retry, sees the same slices.
+    Slice boundaries come from sampling, so the sorted rows are staged when this is built: every later read, and
+    every retry, sees the same slices.
     """
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]):
         self._group = list(group)
         sliced = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-        self._rows = materialize(
-            sliced.withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
-        )
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows themselves, in order across and within partitions."""
-        return self._rows.drop(_SLICE, _POSITION)
+        position = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_SLICE)
+        self._rows = stage(sliced.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
 
     @property
     def size(self) -> int:
@@ -87,23 +81,25 @@ class OrderedGroups:
     def numbered(self, name: str, start: int = 1) -> DataFrame:
         """Number all rows without gaps, across groups. This needs no further shuffle."""
         offsets = F.from_json(F.lit(json.dumps(self._offsets)), "array<long>")
-        number = offsets[F.col(_SLICE)] + F.col(_POSITION).bitwiseAND(_PLACE_IN_SLICE) + start
-        return self._rows.withColumn(name, number).drop(_SLICE, _POSITION)
+        return self._rows.withColumn(name, offsets[F.col(_SLICE)] + F.col(_POSITION) + start).drop(_SLICE, _POSITION)
 
     def scan(self, **columns: Running) -> DataFrame:
         """Add a column for each running value."""
-        return self._scan(self._rows, columns).drop(_SLICE, _POSITION)
+        return self._scan(self._rows, columns, self._carried(self._spanning, columns)).drop(_SLICE, _POSITION)
 
     def runs(self, name: str, compared: Sequence[str], continues: Callable[[Column], Column]) -> DataFrame:
         """Number each group's runs from 1.
 
-        ``continues`` gets the ``compared`` columns of the row before as a struct, and tells whether the
-        current row belongs to the same run.
+        ``continues`` gets the ``compared`` columns of the row before as a struct, and tells whether the current
+        row belongs to the same run.
         """
         before = F.col("_before")
-        paired = self._scan(self._rows, {"_before": previous(*compared)})
-        starts_run = F.when(before.isNotNull() & continues(before), 0).otherwise(1)
-        return self._scan(paired, {name: running_sum(starts_run)}).drop("_before", _SLICE, _POSITION)
+        pairing = {"_before": previous(*compared)}
+        counting = {name: running_sum(F.when(before.isNotNull() & continues(before), 0).otherwise(1))}
+        last_rows = self._carried(self._spanning, pairing)
+        earlier_runs = self._carried(self._scan(self._spanning, pairing, last_rows), counting)
+        paired = self._scan(self._rows, pairing, last_rows)
+        return self._scan(paired, counting, earlier_runs).drop("_before", _SLICE, _POSITION)
 
     @cached_property
     def _offsets(self) -> list[int]:
@@ -111,25 +107,17 @@ class OrderedGroups:
         sizes = dict(self._rows.groupBy(_SLICE).count().collect())
         return list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
 
-    def _scan(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        part = [_SLICE, *self._group]
-        in_slice = Window.partitionBy(*part).orderBy(_POSITION)
-        local = rows.withColumns(
-            {
-                name: running.aggregate(running.value).over(
-                    in_slice.rowsBetween(Window.unboundedPreceding, running.last_row)
-                )
-                for name, running in columns.items()
-            }
-        )
-        # Only a slice's first group can have begun earlier, so this has at most one row per slice.
-        carried = F.broadcast(self._carried(rows, columns))
-        combined = {name: running.combine(F.col(name), F.col("_carried")[name]) for name, running in columns.items()}
-        return join_null_safe(local, carried, part, "left").withColumns(combined).drop("_carried")
-
-    def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
-        """For each group that continues into a slice, the aggregates of its rows in earlier slices."""
-        summaries = rows.groupBy(_SLICE, *self._group).agg(
+    @property
+    def _spanning(self) -> DataFrame:
+        """The rows of the groups that may span slices: those that open one, so at most one group per slice."""
+        if not self._group:
+            return self._rows
+        opening = self._rows.where((F.col(_POSITION) == 0) & (F.col(_SLICE) > 0)).select(self._group)
+        return join_null_safe(self._rows, F.broadcast(opening), self._group, "left_semi")
+
+    def _carried(self, spanning: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """For each slice that a group continues into, one row with the aggregates of that group's earlier rows."""
+        summaries = spanning.groupBy(_SLICE, *self._group).agg(
             *(running.aggregate(running.value).alias(name) for name, running in columns.items())
         )
         earlier = Window.partitionBy(*self._group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -137,6 +125,17 @@ class OrderedGroups:
         carried = F.when(F.count(_SLICE).over(earlier) > 0, totals)
         return summaries.select(_SLICE, *self._group, carried.alias("_carried")).where(F.isnotnull("_carried"))
 
+    def _scan(self, rows: DataFrame, columns: dict[str, Running], carried: DataFrame) -> DataFrame:
+        part = [_SLICE, *self._group]
+        in_slice = Window.partitionBy(*part).orderBy(_POSITION)
+        within, combined = {}, {}
+        for name, running in columns.items():
+            so_far = in_slice.rowsBetween(Window.unboundedPreceding, running.last_row)
+            within[name] = running.aggregate(running.value).over(so_far)
+            combined[name] = running.combine(F.col(name), F.col("_carried")[name])
+        joined = join_null_safe(rows.withColumns(within), F.broadcast(carried), part, "left")
+        return joined.withColumns(combined).drop("_carried")
+
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows 1..N in the given order."""

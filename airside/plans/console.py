@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from airside.scratch import materialize
+from airside.scratch import checkpoint
 from airside.sources.dataset import read_table, table_names
 
 TROUBLED_HUB_DEPARTURES = "departure_airport = 'SYD' AND (flight_status = 'Delayed' OR arrival_time <= departure_time)"
@@ -83,7 +83,7 @@ class Console:
         The result is computed on the cluster before this returns, so a failure on some row is reported too.
         """
         try:
-            return Answer(rows=materialize(self.spark.sql(statement, parameters and dict(parameters))))
+            return Answer(rows=checkpoint(self.spark.sql(statement, parameters and dict(parameters))))
         except PySparkException as failure:
             return Answer(error=str(failure))
         except Py4JJavaError as failure:

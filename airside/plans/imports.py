@@ -3,7 +3,7 @@
 Refused rows go to the store's quarantine with their reason, and importing a file again adds nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,23 +20,27 @@ from airside.sources.files import Folder
 from airside.sources.store import Store
 
 
-def import_file(store: Store, entity: Entity, path: str) -> DataFrame:
-    """Import one file by column position, whatever its header says, and return its rows' outcomes.
+def import_file(store: Store, entity: Entity, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Import one file, whatever its header says, and return its rows' outcomes.
 
-    Of rival rows for one key, the best equipped airport wins, and the person who is first by name.
+    Fields are taken by position, as the entity's columns or as the ``columns`` named. Of rival rows for one key,
+    the best equipped airport wins, and the person who is first by name.
     """
     preferences = {
         PEOPLE.name: nulls_last("last_name", "first_name", "dob"),
         AIRPORTS.name: [F.desc_nulls_last("runway_count"), *nulls_last("airport_name", "country")],
     }
-    fields = read_csv(store.spark, path, dict.fromkeys(entity.columns, "string"))
+    fields = read_csv(store.spark, path, dict.fromkeys(columns or entity.columns, "string"))
     return load_rows(store, entity, fields, preferences.get(entity.name, ()))
 
 
-def import_table(spark: SparkSession, table: str, csv: str, store_dir: str) -> DataFrame:
-    """Import one file into the store's table of that name, and return the table."""
+def import_table(spark: SparkSession, table: str, csv: str, store_dir: str, columns: str | None = None) -> DataFrame:
+    """Import one file into the store's table of that name, and return the table.
+
+    ``columns`` names the file's fields, separated by commas, if they are not in the table's order.
+    """
     store, entity = Store(spark, store_dir), ENTITIES[table]
-    import_file(store, entity, csv)
+    import_file(store, entity, csv, columns.split(",") if columns else None)
     return store.table(entity).read().select(*entity.columns)
 
 

@@ -14,6 +14,10 @@ from airside.views import large_airports, site_runways
 
 UNKNOWN_TIMEZONE = "TBD"
 
+# The headers that public airport lists use, which the raw files may have instead of the dataset's names.
+SHORT_CODE_HEADERS = {"type": "airport_type", "name": "airport_name"}
+SHORT_SITE_HEADERS = {"id": "site_id"}
+
 
 def runway_counts(codes: DataFrame, sites: DataFrame, runways: DataFrame) -> DataFrame:
     """The ``runway_count`` of each large airport, once for each site with its ``iata_code``; null without one."""
@@ -33,7 +37,7 @@ def as_airports(rows: DataFrame) -> DataFrame:
 
 def write_large_airports(spark: SparkSession, codes_csv: str, target: str) -> DataFrame:
     """Reduce the raw code file to the large airports that have a usable code."""
-    kept = large_airports(read_csv(spark, codes_csv))
+    kept = large_airports(_raw_codes(spark, codes_csv))
     return write_csv(kept.select("airport_type", "airport_name", "iso_country", "iata_code"), target)
 
 
@@ -58,8 +62,15 @@ def write_countries(spark: SparkSession, countries_csv: str, target: str) -> Dat
     return write_csv(countries.where(F.isnotnull("iso3")).select("iso3", "country"), target)
 
 
-def _raw_files(spark: SparkSession, codes_csv: str, sites_csv: str, runways_csv: str) -> list[DataFrame]:
-    def with_site_number(path: str, column: str) -> DataFrame:
-        return read_csv(spark, path).withColumn(column, F.col(column).try_cast("decimal(38,0)"))
+def _raw_codes(spark: SparkSession, codes_csv: str) -> DataFrame:
+    return read_csv(spark, codes_csv).withColumnsRenamed(SHORT_CODE_HEADERS)
 
-    return [read_csv(spark, codes_csv), with_site_number(sites_csv, "site_id"), with_site_number(runways_csv, "airport_ref")]
+
+def _raw_files(spark: SparkSession, codes_csv: str, sites_csv: str, runways_csv: str) -> list[DataFrame]:
+    """Site numbers are compared as numbers, since tools write a column with gaps like ``7.0``."""
+    sites, runways = read_csv(spark, sites_csv).withColumnsRenamed(SHORT_SITE_HEADERS), read_csv(spark, runways_csv)
+    return [
+        _raw_codes(spark, codes_csv),
+        sites.withColumn("site_id", F.col("site_id").try_cast("decimal(20,0)")),
+        runways.withColumn("airport_ref", F.col("airport_ref").try_cast("decimal(20,0)")),
+    ]

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from airside.concurrency import concurrently
 from airside.functions.clock import readable_time, seconds_between
-from airside.functions.payloads import STRING_MARK, JsonObject, mark_strings, marked_type, parse_object
+from airside.functions.payloads import STRING_MARK, computed_once, mark_strings, marked_type, parse_members, value_under
 from airside.operators.joins import union_all
-from airside.operators.messages import TIME_KEYS, decode
+from airside.operators.messages import TIME_KEYS, decode, text_value
 from airside.operators.ordered import OrderedGroups, running_max
 from airside.sources.csv_files import read_csv
 from airside.sources.dataset import read_table
@@ -44,14 +44,13 @@ def column_fill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which top-level keys and JSON types senders use, and since when, to expose schema drift."""
     messages = read_table(spark, data_dir, "messages").distinct()
-    record = JsonObject("parsed")
-    members = F.transform(
-        F.array_distinct(record.keys), lambda key: F.struct(key.alias("key"), record.get(key).alias("value"))
-    )
-    parsed = messages.select("publish_time", parse_object(mark_strings("payload")).alias("parsed"))
+    parsed = messages.select("publish_time", computed_once(members=parse_members(mark_strings("payload"))))
+    keys, values = F.col("members.key"), F.col("members.value")
     key_name = F.substr("key", F.lit(len(STRING_MARK) + 1))
     return (
-        parsed.select("publish_time", F.inline(members))
+        parsed.select("publish_time", keys.alias("keys"), values.alias("values"))
+        .withColumn("key", F.explode(F.array_distinct("keys")))
+        .withColumn("value", value_under(F.col("key"), F.col("keys"), F.col("values")))
         .groupBy(key_name.alias("key_name"), marked_type("value").alias("value_type"))
         .agg(
             F.count("*").alias("messages"),
@@ -63,8 +62,8 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_spelling_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how senders spell times, with each digit as 9, and how many of each spelling are readable."""
-    decoded, record = decode(read_table(spark, data_dir, "messages").distinct())
-    texts = decoded.select(*(record.get(key).alias(key) for key in TIME_KEYS)).unpivot([], list(TIME_KEYS), "key_name", "text")
+    decoded = decode(read_table(spark, data_dir, "messages").distinct(), TIME_KEYS)
+    texts = decoded.select(*(text_value(key).alias(key) for key in TIME_KEYS)).unpivot([], list(TIME_KEYS), "key_name", "text")
     return (
         texts.where(F.isnotnull("text"))
         .select("key_name", F.regexp_replace("text", r"\d", "9").alias("spelling"), readable_time("text").alias("time"))

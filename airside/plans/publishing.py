@@ -1,6 +1,6 @@
 """Publishing flights and tickets to the topic as JSON."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.clock import iso_text
@@ -26,22 +26,20 @@ def publish_flights(topic: Topic, flights: DataFrame, tickets: DataFrame) -> Dat
     """
     flight_rows = flights.select("flight_id", F.lit("flight").alias("kind"), encode(FLIGHT_KEYS).alias("payload"))
     ticket_rows = lookup(tickets, flights, "flight_id", "left_semi").select(*TICKET, F.lit("ticket").alias("kind"))
-    ordered = OrderedGroups(union_all([flight_rows, ticket_rows]), ["flight_id"], nulls_last("kind", "seat_no", *PERSON))
+    order = nulls_last("kind", "seat_no", *PERSON)
+    ordered = OrderedGroups(union_all([flight_rows, ticket_rows]), ["flight_id"], order)
     # Tickets are encoded after the sort, so that their four short values are shuffled rather than their JSON.
     payload = F.ifnull("payload", encode(TICKET_KEYS)).alias("payload")
-    topic.publish(ordered.rows.select("flight_id", payload))
+    topic.publish(ordered.numbered("position").select("flight_id", "position", payload))
     numbered = ordered.scan(place=running_count())
     return numbered.select("flight_id", (F.col("place") - 1).alias("seq"), "kind", *PERSON, "seat_no", payload)
 
 
 def publish_wide(topic: Topic, flights: DataFrame, tickets: DataFrame) -> None:
     """Publish the old wide form: one message per ticket that repeats its flight's values."""
-
-    def millisecond_text(time: str) -> Column:
-        return F.concat(iso_text(time, decimals=3), F.lit("Z"))
-
-    spelled = flights.withColumns({time: millisecond_text(time) for time in TIMES})
-    topic.publish(lookup(tickets, spelled, "flight_id").select("flight_id", encode(WIDE_KEYS, F.col).alias("payload")))
+    spelled = flights.withColumns({time: F.concat(iso_text(time, decimals=3), F.lit("Z")) for time in TIMES})
+    message = {"position": F.monotonically_increasing_id() + 1, "payload": encode(WIDE_KEYS, spell_time=F.col)}
+    topic.publish(lookup(tickets, spelled, "flight_id").withColumns(message))
 
 
 def publish_messages(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:

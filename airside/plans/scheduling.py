@@ -17,7 +17,7 @@ from airside.plans.publishing import publish_flights
 from airside.scratch import new_folder, stage
 from airside.sources.dataset import read_table, read_tables
 from airside.sources.topics import FolderTopic
-from airside.views import distinct_flights, fleet_with_seats, known_airports, persons, with_aircraft
+from airside.views import distinct_flights, known_airports, persons, read_fleet, with_aircraft
 
 # The share of flights in each status, and how far each share may be off for a single flight.
 STATUS_WEIGHTS = {"Cancelled": 0.05, "Delayed": 0.10, "Boarding": 0.175, "Landed": 0.175, "En Route": 0.50}
@@ -44,6 +44,14 @@ def _noisy_weights(seed: int, weights: Mapping[str, float]) -> dict[str, Column]
     return {status: F.greatest(F.lit(0.0), weight + _noise(seed, status)) for status, weight in weights.items()}
 
 
+def _drawn_span(seed: int, purpose: str, unit: timedelta, most: int) -> Column:
+    return F.lit(unit) * _draws(seed).integer(purpose, 1, most)
+
+
+def _drawn_duration(seed: int) -> Column:
+    return _drawn_span(seed, "duration", timedelta(hours=1), MAX_HOURS)
+
+
 def drawn_status(seed: int, weights: Mapping[str, float] = STATUS_WEIGHTS) -> Column:
     """A status for each ``flight_id``, drawn by weights that are perturbed afresh for each flight."""
     return _draws(seed).weighted("status", _noisy_weights(seed, weights))
@@ -69,22 +77,18 @@ def drawn_times(base: Column, seed: int) -> tuple[Column, Column]:
     A landed flight arrives at that time, one en route within minutes of it, a delayed one leaves hours later,
     and any other within minutes.
     """
-
-    def drawn(purpose: str, unit: timedelta, most: int) -> Column:
-        return F.lit(unit) * _draws(seed).integer(purpose, 1, most)
-
-    minutes = drawn("minutes", timedelta(minutes=1), MAX_MINUTES)
-    hours, duration = (drawn(purpose, timedelta(hours=1), MAX_HOURS) for purpose in ("hours", "duration"))
-    status = F.col("flight_status")
-    departure = base + F.when(status.isin("Landed", "En Route"), -hours).when(status == "Delayed", hours).otherwise(minutes)
-    arrival = F.when(status == "Landed", base).when(status == "En Route", base + minutes).otherwise(departure + duration)
+    minutes = _drawn_span(seed, "minutes", timedelta(minutes=1), MAX_MINUTES)
+    hours = _drawn_span(seed, "hours", timedelta(hours=1), MAX_HOURS)
+    landed, en_route, delayed = (F.col("flight_status") == status for status in ("Landed", "En Route", "Delayed"))
+    departure = base + F.when(landed | en_route, -hours).when(delayed, hours).otherwise(minutes)
+    arrival = F.when(landed, base).when(en_route, base + minutes).otherwise(departure + _drawn_duration(seed))
     return departure, arrival
 
 
-def with_drawn_aircraft(flights: DataFrame, aircraft: DataFrame, models: DataFrame, seed: int) -> DataFrame:
+def with_drawn_aircraft(flights: DataFrame, fleet: DataFrame, seed: int) -> DataFrame:
     """Add an aircraft drawn from the fleet, with its model and seats."""
-    fleet = fleet_with_seats(aircraft.select("aircraft_id", "model_id"), models)
-    return Pool(fleet, ["aircraft_id"], seed).draw_one(flights, _draws(seed), "aircraft")
+    pool = Pool(fleet.select("aircraft_id", "model_id", "seats_qty"), ["aircraft_id"], seed)
+    return pool.draw_one(flights, _draws(seed), "aircraft")
 
 
 def drawn_tickets(flights: DataFrame, people: DataFrame, seed: int) -> DataFrame:
@@ -128,10 +132,19 @@ def derive_schedule(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     return based.withColumns({"new_departure": departure, "new_arrival": arrival})
 
 
+def scatter_schedule(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, days: int = 7) -> DataFrame:
+    """Move each departure to a drawn second of the ``days`` up to it, and the arrival to whole hours after that."""
+    flights = distinct_flights(read_table(spark, data_dir, "flights"), F.col("departure_time").alias("base_time"))
+    second = timedelta(seconds=1)
+    earlier_by = F.lit(second) * _draws(seed).integer("earlier by", 0, timedelta(days=days) // second)
+    departure = F.col("base_time") - earlier_by
+    return flights.withColumns({"new_departure": departure, "new_arrival": departure + _drawn_duration(seed)})
+
+
 def assign_aircraft(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Give each flight an aircraft drawn from the fleet, with its model and seats."""
-    flights, aircraft, models = read_tables(spark, data_dir, "flights", "aircraft", "airplane_models")
-    return with_drawn_aircraft(distinct_flights(flights), aircraft, models, seed)
+    flights = distinct_flights(read_table(spark, data_dir, "flights"))
+    return with_drawn_aircraft(flights, read_fleet(spark, data_dir), seed)
 
 
 def assign_airport_pair(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -143,21 +156,20 @@ def assign_airport_pair(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 
 def fill_flights(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fill every seat of every flight with different persons drawn from the passenger file."""
-    flights, aircraft, models, people = read_tables(spark, data_dir, "flights", "aircraft", "airplane_models", "people")
-    return drawn_tickets(with_aircraft(distinct_flights(flights, "aircraft_id"), aircraft, models), people, seed)
+    flights, people = read_tables(spark, data_dir, "flights", "people")
+    equipped = with_aircraft(distinct_flights(flights, "aircraft_id"), read_fleet(spark, data_dir))
+    return drawn_tickets(equipped, people, seed)
 
 
 def publish_drawn_traffic(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, hub: str = HUB, topic_dir: str | None = None
 ) -> DataFrame:
     """Redraw every flight from its status to its passengers and publish it, as a load test for the streams."""
-    history, codes, aircraft, models, people = read_tables(
-        spark, data_dir, "flights", "airport_codes", "aircraft", "airplane_models", "people"
-    )
+    history, codes, people = read_tables(spark, data_dir, "flights", "airport_codes", "people")
     flights = distinct_flights(history, "departure_time").withColumn("flight_status", drawn_status(seed))
     departure, arrival = drawn_times(F.col("departure_time"), seed)
     flights = flights.withColumns({"departure_time": departure, "arrival_time": arrival})
     flights = with_hub_route(flights, known_airports(codes), hub, seed)
-    flights = stage(with_drawn_aircraft(flights, aircraft, models, seed))
+    flights = stage(with_drawn_aircraft(flights, read_fleet(spark, data_dir), seed))
     topic = FolderTopic(spark, topic_dir or new_folder(spark, "topic"))
     return publish_flights(topic, flights.select(*FLIGHTS.columns), drawn_tickets(flights, people, seed))

@@ -7,11 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airside.sources.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether every task runs inside the process that started the session."""
@@ -33,32 +38,50 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
+    """A path that nothing else uses, in this application's part of the shared folder."""
     return f"{shared_folder(spark)}/airside-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and checkpoint them, keeping their partitions and their order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once as Parquet.
+    """Compute the rows once, as Parquet in the shared folder, and cut their lineage.
 
-    Unlike a checkpoint, the result has a known size. Loops use it so that a small frontier is
-    joined without shuffling the large side, and so that size estimates do not compound.
+    Unlike a checkpoint, the result is compressed, prunable and of known size. So a loop can join a small
+    frontier without shuffling the large side, and its size estimates do not compound.
     """
-    folder = new_folder(rows.sparkSession, "staged")
+    spark, temporary = rows.sparkSession, _temporary_folder.get()
+    folder = f"{temporary}/{uuid.uuid4().hex}" if temporary else new_folder(spark, "staged")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for rows that Parquet might not hold, such as those with two columns of one name."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Stage into a new folder for the length of a block, and remove that folder afterwards."""
+    folder = new_folder(spark, "temporary")
+    token = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        file_system, path = locate(spark, folder)
+        file_system.delete(path, True)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while several writes read them; lineage stays intact."""
+    """Keep the rows on the executors for a block, with their lineage intact.
+
+    The cache is filled first, so that writes which run side by side do not each compute it.
+    """
     rows.persist()
     try:
+        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -6,9 +6,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.checkpoint.compress": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -26,6 +28,7 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(settings=local | (settings or {}))

@@ -2,7 +2,7 @@
 
 import re
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,13 +11,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 class Folder:
     """A folder of small marker files, addressed by paths relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path: JavaClass = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._root = locate(spark, self.path)
+        _, self._root_pattern = locate(spark, escape_glob(self.path))
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""
@@ -26,7 +32,7 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match the pattern."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
+        found = self._files.globStatus(self._root_pattern.suffix(f"/{pattern}")) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def create(self, name: str, text: str = "") -> None:
@@ -46,4 +52,4 @@ class Folder:
             stream.close()
 
     def _child(self, name: str) -> JavaObject:
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._root.suffix(f"/{name}")

@@ -1,22 +1,21 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-Each write goes to a new folder, ``version=N``, and counts only once a marker file names its kind. So
-readers never see half a write, a failed job leaves the earlier table intact, and no file is ever
-overwritten or removed. A table has one writer at a time.
+Each write goes to a new folder, ``version=N``, and counts only once a marker file names its kind. So readers
+never see half a write, a failed job leaves the earlier table intact, and no file is ever overwritten or
+removed. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airside.functions.columns import ColumnOrName, all_of
+from airside.functions.columns import all_of
 from airside.model import ddl
 from airside.operators.joins import join_null_safe, union_all
 from airside.operators.ranking import first_per_key
-from airside.scratch import cached
 from airside.sources.files import Folder
 
 DEFINITION = "_table.json"
@@ -35,15 +34,20 @@ def span_of(rows: DataFrame, *columns: str, margin: int | timedelta | None = Non
     conditions = []
     for name, ends in zip(columns, bounds):
         low, high = (F.lit(end).cast(rows.schema[name].dataType) for end in ends)
-        conditions.append(F.col(name).between(low - margin, high + margin) if margin else F.col(name).between(low, high))
+        if margin:
+            low, high = low - margin, high + margin
+        conditions.append(F.col(name).between(low, high))
     return all_of(conditions)
 
 
 class Table:
     """A table under a fixed schema, created at ``path`` if it is absent.
 
-    ``arrival_order`` names columns that follow from the key and grow as rows arrive, such as a message's
-    id and day. Looking up a batch's keys then reads only that stretch of the table, not its history.
+    ``precedence`` orders the rows written for one key, like ``["publish_time DESC"]``. The first counts, and the
+    latest write wins a tie.
+
+    ``arrival_order`` names columns that follow from the key and grow as rows arrive, such as a message's id and
+    day. Looking up a batch's keys then reads only that stretch of the table, not its history.
     """
 
     def __init__(
@@ -52,11 +56,12 @@ class Table:
         path: str,
         columns: Mapping[str, str],
         key: Sequence[str] = (),
+        precedence: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         arrival_order: Sequence[str] = (),
     ):
         self.spark = spark
-        self.columns, self.key = dict(columns), list(key)
+        self.columns, self.key, self.precedence = dict(columns), list(key), list(precedence)
         self.partition_by, self.arrival_order = list(partition_by), list(arrival_order)
         self._folder = Folder(spark, path)
         self.path = self._folder.path
@@ -74,14 +79,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        return self._current(F.lit(True))
+        versions = self._live_versions()
+        return self._resolve(self._scan(list(versions)), versions)
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in the key, or in the columns ``on``."""
-        on = list(on or self.key)
-        ranged = [name for name in self.arrival_order if name in (rows.columns if on == self.key else on)]
-        nearby = span_of(rows, *ranged) if ranged and not self.is_new else F.lit(True)
-        return join_null_safe(self._current(nearby), rows.select(on).distinct(), on, "left_semi")
+        """The stored rows that agree with one of ``rows`` in the key, or in its columns ``on``."""
+        on, versions = list(on or self.key), self._live_versions()
+        stored = self._scan(list(versions))
+        if versions:
+            ranged = [name for name in self.arrival_order if name in (rows.columns if on == self.key else on)]
+            nearby = stored.where(span_of(rows, *ranged)) if ranged else stored
+            stored = join_null_safe(nearby, rows.select(on).distinct(), on, "left_semi")
+        return self._resolve(stored, versions)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows unchecked, and return them as stored. Absent columns become null."""
@@ -96,45 +105,31 @@ class Table:
         return self.append(rows if self.is_new else join_null_safe(rows, self.matching(rows), self.key, "left_anti"))
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """In one step, store the rows over those with their keys and drop the other keys in ``remove``."""
-        if self.is_new:
-            self.append(rows)
-            return
-        removals = [] if remove is None else [self._conform(remove).withColumn(_REMOVED, F.lit(True))]
-        self._commit(union_all([self._conform(rows), *removals]), UPSERT)
-
-    def remove(self, rows: DataFrame) -> None:
-        """Drop the stored rows that have the key of one of the rows."""
-        if not rows.isEmpty():
-            self.upsert(rows.limit(0), remove=rows)
-
-    def merge(self, rows: DataFrame, prefer: Sequence[ColumnOrName]) -> None:
-        """For each key keep what comes first in ``prefer``, of the rows and the stored one; that wins ties."""
-        offers = first_per_key(self._conform(rows), self.key, prefer)
+        """In one step, offer the rows for their keys and drop the other keys in ``remove``.
+
+        This reads nothing, so it costs what the rows cost however large the table is. Readers settle rival rows
+        until the table is compacted. Unless the table has a precedence, the rows must be unique in the key.
+        """
+        rows = self._conform(rows)
+        if self.precedence:
+            rows = first_per_key(rows, self.key, self._order())
         if self.is_new:
-            self.append(offers)
-            return
-        with cached(offers), cached(self.matching(offers)) as stored:
-            rivals = union_all([stored, offers.withColumn("_offered", F.lit(True))])
-            winners = first_per_key(rivals, self.key, [*prefer, "_offered"]).where("_offered")
-            if join_null_safe(winners, stored, self.key, "left_semi").isEmpty():
-                self.append(winners)
-            else:
-                self.upsert(winners)
+            self._commit(rows, APPEND)
+        elif remove is None:
+            self._commit(rows, UPSERT)
+        else:
+            self._commit(union_all([rows, self._conform(remove).withColumn(_REMOVED, F.lit(True))]), UPSERT)
 
     def compact(self) -> list[str]:
         """Rewrite the table as one version of well-sized files. Returns the folders it no longer needs."""
-        self.replace(self.read().hint("rebalance"))
+        rows, order = self.read(), self.arrival_order
+        self.replace(rows.sort(order) if order and not self.partition_by else rows.hint("rebalance"))
         live = {f"{_VERSION}={number}" for number in self._live_versions()}
         return [f"{self.path}/{name}" for name in self._folder.glob(f"{_VERSION}=*") if name not in live]
 
     def _create_if_absent(self) -> None:
-        definition = {
-            "columns": self.columns,
-            "key": self.key,
-            "partition_by": self.partition_by,
-            "arrival_order": self.arrival_order,
-        }
+        parts = ("columns", "key", "precedence", "partition_by", "arrival_order")
+        definition = {part: getattr(self, part) for part in parts}
         if not self._folder.exists(DEFINITION):
             self._folder.create(DEFINITION, json.dumps(definition))
         elif json.loads(self._folder.read(DEFINITION)) != definition:
@@ -146,6 +141,9 @@ class Table:
             *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self.columns.items())
         )
 
+    def _order(self) -> list[Column]:
+        return [F.desc(term.split()[0]) if term.endswith(" DESC") else F.asc(term) for term in self.precedence]
+
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         number = 1 + max(map(_number_of, self._folder.glob(f"{_VERSION}=*")), default=0)
         if self.partition_by:
@@ -164,19 +162,17 @@ class Table:
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
         schema = ddl({**self.columns, _REMOVED: "boolean", _VERSION: "long"})
         if not numbers:
-            return self.spark.read.schema(schema).parquet().limit(0)
+            return self.spark.createDataFrame([], schema).limit(0)
         folders = [f"{self.path}/{_VERSION}={number}" for number in numbers]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _current(self, nearby: Column) -> DataFrame:
-        versions = self._live_versions()
-        rows = self._scan(list(versions)).where(nearby)
-        upserts = [number for number, kind in versions.items() if kind == UPSERT]
-        if upserts:
-            changed = self._scan(upserts).where(nearby).groupBy(self.key).agg(F.max(_VERSION).alias("_changed_in"))
-            rows = join_null_safe(rows.where(F.isnull(_REMOVED)), changed, self.key, "left")
-            rows = rows.where(F.isnull("_changed_in") | (F.col(_VERSION) >= F.col("_changed_in")))
-        return rows.select(*self.columns)
+    def _resolve(self, written: DataFrame, versions: Mapping[int, str]) -> DataFrame:
+        """The row that counts for each key. A key has at most one row per version, which bounds the window."""
+        if UPSERT in versions.values():
+            removed_in = F.max(F.when(F.col(_REMOVED), F.col(_VERSION))).over(Window.partitionBy(self.key))
+            standing = written.withColumn("_stands", F.col(_VERSION) > F.zeroifnull(removed_in)).where("_stands")
+            written = first_per_key(standing, self.key, [*self._order(), F.desc(_VERSION)])
+        return written.select(*self.columns)
 
 
 def _number_of(folder: str) -> int:

@@ -18,7 +18,7 @@ class Topic(Protocol):
     """What the publishers and the streams need of a topic."""
 
     def publish(self, rows: DataFrame) -> None:
-        """Send the ``payload`` of each row, keeping each ``flight_id``'s rows in order."""
+        """Send each row's ``payload``. Rows also have a ``flight_id``, and a unique ``position`` from 1 up."""
 
     def subscribe(self) -> DataFrame:
         """The messages as a stream."""
@@ -33,12 +33,12 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def publish(self, rows: DataFrame) -> None:
-        """Append the payloads under ids that rise in the order of the rows."""
+        """Append the payloads under ids that rise with their position."""
         last_id = None
         if "messages" in table_names(self.spark, self.data_dir):
             last_id = self.read().agg(F.max("message_id")).first()[0]
         rows.select(
-            (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("message_id"),
+            (F.col("position") + (last_id or 0)).alias("message_id"),
             clock_time(datetime.now(UTC).replace(tzinfo=None)).alias("publish_time"),
             "payload",
         ).write.parquet(f"{self.data_dir}/messages.parquet", mode="append")
@@ -62,8 +62,9 @@ class KafkaTopic:
     messages_per_batch: int = 50_000_000
 
     def publish(self, rows: DataFrame) -> None:
-        """Send the payloads, keyed by flight."""
-        records = rows.select(F.col("flight_id").alias("key"), F.col("payload").alias("value"))
+        """Send the payloads keyed by flight. Each task keeps its order; the streams tolerate any other."""
+        in_order = rows.sortWithinPartitions("position")
+        records = in_order.select(F.col("flight_id").alias("key"), F.col("payload").alias("value"))
         records.write.format("kafka").options(**{"kafka.bootstrap.servers": self.servers}, topic=self.name).save()
 
     def subscribe(self) -> DataFrame:

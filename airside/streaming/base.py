@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airside.reporting import report
-from airside.scratch import new_folder
+from airside.scratch import new_folder, temporary_staging
 from airside.sources.tables import Table
 
 PROGRESS_POLL_SECONDS = 5
@@ -22,6 +22,8 @@ PROGRESS_POLL_SECONDS = 5
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in one folder. Reuse the folder to resume it."""
 
+    source_table = "messages"
+
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
@@ -56,12 +58,19 @@ class MessageJob(StreamJob):
 
     @abstractmethod
     def process(self, messages: DataFrame) -> None:
-        """Apply a batch of distinct messages, any of which may have been applied before."""
+        """Apply a batch of distinct messages, any of which may have been applied before.
+
+        Each evaluation of ``messages`` reads the source again, so what is needed twice must be cached or staged.
+        """
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         """Count the deliveries and hand each batch to ``process``."""
         observed = source.observe("messages processed", F.count("*").alias("deliveries"))
-        return observed.writeStream.foreachBatch(lambda batch, _batch_id: self.process(batch.distinct()))
+        return observed.writeStream.foreachBatch(self._apply)
+
+    def _apply(self, batch: DataFrame, _batch_id: int) -> None:
+        with temporary_staging(self.spark):
+            self.process(batch.distinct())
 
     def table(self, name: str, columns: Mapping[str, str], key: Sequence[str], **layout: Sequence[str]) -> Table:
         """One of the job's own tables, created if it is absent."""

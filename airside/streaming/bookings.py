@@ -14,35 +14,28 @@ from airside.functions.clock import seconds_between, slot_of, slot_start
 from airside.functions.columns import all_present
 from airside.model import PERSON
 from airside.operators.joins import lookup, union_all
-from airside.operators.messages import ENVELOPE, parse_messages
+from airside.operators.messages import ENVELOPE, classify
 from airside.operators.ordered import OrderedGroups, running_max, running_sum
-from airside.scratch import cached
-from airside.sources.dataset import read_tables, stream_table
+from airside.scratch import cached, stage
+from airside.sources.dataset import stream_table
 from airside.sources.tables import span_of
 from airside.streaming.base import MessageJob
-from airside.views import fleet_with_seats
+from airside.views import read_fleet, with_aircraft
 
 WINDOW_LENGTH = timedelta(hours=1)
 WINDOW_SLIDE = timedelta(minutes=15)
+SLIDES_PER_WINDOW = WINDOW_LENGTH // WINDOW_SLIDE
 SESSION_GAP = timedelta(minutes=10)
 STATUS_LOOKBACK = timedelta(hours=6)
 
 TIME = "timestamp_ntz"
 
 
-def ticket_windows(tickets: DataFrame) -> DataFrame:
-    """The ticket messages and their different flights, per sliding window and citizenship.
-
-    Messages are counted per slide first, so only those counts are multiplied by the windows they belong to.
-    """
-    slides = tickets.groupBy(slot_of("publish_time", WINDOW_SLIDE).alias("slide"), "citizenship", "flight_id").count()
-    first_slides = F.sequence(F.col("slide") - (WINDOW_LENGTH // WINDOW_SLIDE - 1), "slide")
-    return (
-        slides.withColumn("first_slide", F.explode(first_slides))
-        .groupBy("first_slide", "citizenship")
-        .agg(F.sum("count").alias("tickets"), F.count_distinct("flight_id").alias("flights"))
-        .select(slot_start("first_slide", WINDOW_SLIDE).alias("window_start"), "citizenship", "tickets", "flights")
-    )
+def windows_of(slides: DataFrame) -> DataFrame:
+    """Repeat each row for the windows that contain its ``slide``, with their ``window_start``."""
+    first_slides = F.sequence(F.col("slide") - (SLIDES_PER_WINDOW - 1), "slide")
+    windowed = slides.withColumn("slide", F.explode(first_slides))
+    return windowed.withColumn("window_start", slot_start("slide", WINDOW_SLIDE)).drop("slide")
 
 
 def merge_sessions(spans: DataFrame) -> DataFrame:
@@ -103,20 +96,29 @@ def overbooking_alerts(passengers: DataFrame, cabins: DataFrame) -> DataFrame:
 
 
 class TicketWindows(MessageJob):
-    """Keeps the rate of ticket messages by citizenship, in sliding one-hour ``windows``."""
+    """Keeps the ticket messages and their different flights by citizenship, in sliding one-hour ``windows``.
+
+    Messages are counted per slide first, so only those counts are multiplied by the windows they belong to.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.tickets = self.message_table("tickets", {"publish_time": TIME, "citizenship": "string", "flight_id": "string"})
+        self.log = self.message_table("log", {"slide": "bigint", "citizenship": "string", "flight_id": "string"})
         columns = {"window_start": TIME, "citizenship": "string", "tickets": "bigint", "flights": "bigint"}
-        self.windows = self.table("windows", columns, ["window_start", "citizenship"], arrival_order=["window_start"])
+        self.windows = self.table("windows", columns, ["window_start", "citizenship"])
 
     def process(self, messages: DataFrame) -> None:
-        tickets = parse_messages(messages).where(F.col("is_ticket") & F.isnotnull("citizenship"))
-        with cached(tickets.select(*self.tickets.columns)) as arrived:
-            self.tickets.insert_new(arrived)
-            nearby = self.tickets.read().where(span_of(arrived, "publish_time", margin=WINDOW_LENGTH))
-            self.windows.upsert(ticket_windows(nearby).join(ticket_windows(arrived), self.windows.key, "left_semi"))
+        tickets = classify(messages, "Citizenship", "Flight_ID").where(F.col("is_ticket") & F.isnotnull("citizenship"))
+        slid = tickets.withColumn("slide", slot_of("publish_time", WINDOW_SLIDE))
+        with cached(slid.select(*self.log.columns)) as arrived:
+            self.log.insert_new(arrived)
+            nearby = self.log.read().where(span_of(arrived, "slide", margin=SLIDES_PER_WINDOW - 1))
+            counts = windows_of(nearby.groupBy("slide", "citizenship", "flight_id").count())
+            if not self.windows.is_new:
+                touched = windows_of(arrived.select("slide", "citizenship").distinct())
+                counts = lookup(counts, touched, self.windows.key, "left_semi")
+            totals = F.sum("count").alias("tickets"), F.count_distinct("flight_id").alias("flights")
+            self.windows.upsert(counts.groupBy(self.windows.key).agg(*totals))
 
 
 class BookingSessions(MessageJob):
@@ -124,26 +126,28 @@ class BookingSessions(MessageJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.tickets = self.message_table("tickets", {"publish_time": TIME, "flight_id": "string", "slot": "bigint"})
+        self.log = self.message_table("log", {"publish_time": TIME, "flight_id": "string", "slot": "bigint"})
         span = {"flight_id": "string", "session_start": TIME, "session_end": TIME, "tickets": "bigint"}
         self.slots = self.table("slots", {**span, "slot": "bigint"}, ["flight_id", "slot"])
         self.sessions = self.table("sessions", span, ["flight_id", "session_start"])
 
     def process(self, messages: DataFrame) -> None:
-        tickets = parse_messages(messages).where(F.col("is_ticket") & F.isnotnull("flight_id"))
+        tickets = classify(messages, "Flight_ID").where(F.col("is_ticket") & F.isnotnull("flight_id"))
         slotted = tickets.withColumn("slot", slot_of("publish_time", SESSION_GAP))
-        with cached(slotted.select(*self.tickets.columns)) as arrived:
-            self.tickets.insert_new(arrived)
-            nearby = self.tickets.read().where(span_of(arrived, "slot"))
-            spans = nearby.groupBy(self.slots.key).agg(
+        with cached(slotted.select(*self.log.columns)) as arrived:
+            self.log.insert_new(arrived)
+            touched = stage(arrived.select(self.slots.key).distinct())
+        in_slots = lookup(self.log.read().where(span_of(touched, "slot")), touched, self.slots.key, "left_semi")
+        self.slots.upsert(
+            in_slots.groupBy(self.slots.key).agg(
                 F.min("publish_time").alias("session_start"),
                 F.max("publish_time").alias("session_end"),
                 F.count("*").alias("tickets"),
             )
-            self.slots.upsert(spans.join(arrived.select(self.slots.key).distinct(), self.slots.key, "left_semi"))
-            sessions = merge_sessions(self.slots.matching(arrived, ["flight_id"]))
-            fused = self.sessions.matching(arrived, ["flight_id"]).join(sessions, self.sessions.key, "left_anti")
-            self.sessions.upsert(sessions, remove=fused)
+        )
+        sessions = merge_sessions(self.slots.matching(touched, ["flight_id"]))
+        fused = self.sessions.matching(touched, ["flight_id"]).join(sessions, self.sessions.key, "left_anti")
+        self.sessions.upsert(sessions, remove=fused)
 
 
 class TicketStatusJoin(MessageJob):
@@ -151,53 +155,58 @@ class TicketStatusJoin(MessageJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        flight = {"flight_id": "string", "flight_status": "string"}
-        self.events = self.message_table("events", {"publish_time": TIME, **flight, "is_flight": "boolean", "is_ticket": "boolean"})
-        self.matches = self.message_table(
-            "matches", {"flight_id": "string", "flight_message_id": "bigint", "flight_status": "string", "lag_seconds": "double"}
-        )
+        event = {"flight_status": "string", "is_flight": "boolean", "is_ticket": "boolean"}
+        self.log = self.message_table("log", {"publish_time": TIME, "flight_id": "string", **event})
+        match = {"flight_message_id": "bigint", "flight_status": "string", "lag_seconds": "double"}
+        self.matches = self.message_table("matches", {"flight_id": "string", **match})
 
     def process(self, messages: DataFrame) -> None:
-        events = parse_messages(messages).where((F.col("is_flight") | F.col("is_ticket")) & F.isnotnull("flight_id"))
-        with cached(events.select(*self.events.columns)) as arrived:
-            self.events.insert_new(arrived)
-            time = F.col("publish_time")
-            # A flight message can change the matches of the hours after it, and those look as far back.
-            reach = arrived.groupBy("flight_id").agg(
-                F.min(time).alias("since"), F.max(F.when(F.col("is_flight"), time + STATUS_LOOKBACK).otherwise(time)).alias("until")
-            )
-            nearby = self.events.read().where(span_of(arrived, "publish_time", margin=STATUS_LOOKBACK))
-            needed = lookup(nearby, reach, "flight_id").where(time.between(F.col("since") - STATUS_LOOKBACK, F.col("until")))
-            self.matches.upsert(status_at_booking(needed.withColumn("is_ticket", F.col("is_ticket") & (time >= F.col("since")))))
+        named = classify(messages, "Flight_ID", "Flight_Status").where(F.isnotnull("flight_id"))
+        with cached(named.where(F.col("is_flight") | F.col("is_ticket")).select(*self.log.columns)) as arrived:
+            self.log.insert_new(arrived)
+            self.matches.upsert(status_at_booking(self.log.read() if self.matches.is_new else self._around(arrived)))
+
+    def _around(self, arrived: DataFrame) -> DataFrame:
+        """The logged tickets whose match the new events can change, and the flight messages those look back to."""
+        time, since = F.col("publish_time"), F.col("since")
+        until = F.when(F.col("is_flight"), time + STATUS_LOOKBACK).otherwise(time)
+        reach = arrived.groupBy("flight_id").agg(F.min(time).alias("since"), F.max(until).alias("until"))
+        nearby = self.log.read().where(span_of(arrived, "publish_time", margin=STATUS_LOOKBACK))
+        needed = lookup(nearby, reach, "flight_id").where(time.between(since - STATUS_LOOKBACK, F.col("until")))
+        return needed.withColumn("is_ticket", F.col("is_ticket") & (time >= since))
 
 
 class OverbookingAlerts(MessageJob):
     """Keeps one row in ``alerts`` for each flight with more passengers than its first named aircraft has seats.
 
-    ``fleet`` gives the ``seats_qty`` of each ``aircraft_id``.
+    Aircraft and their models are read from the dataset or store at ``registers_dir``, afresh for each batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, *, fleet: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, registers_dir: str):
         super().__init__(spark, folder)
-        self._cabins = fleet.where(F.col("seats_qty") >= 0).select("aircraft_id", F.col("seats_qty").alias("seats"))
-        self.aircraft = self.table("aircraft", {"flight_id": "string", "aircraft_id": "string", "message_id": "bigint"}, ["flight_id"])
-        on_board = ["flight_id", *PERSON]
-        self.passengers = self.table("passengers", {**dict.fromkeys(on_board, "string"), "joined_at": TIME}, on_board)
-        self.alerts = self.table(
-            "alerts", {"flight_id": "string", "seats": "int", "passengers": "bigint", "alert_time": TIME}, ["flight_id"]
-        )
+        self._registers_dir = registers_dir
+        named = {"flight_id": "string", "aircraft_id": "string", "message_id": "bigint"}
+        self.aircraft = self.table("aircraft", named, ["flight_id"], precedence=["message_id"])
+        aboard = dict.fromkeys(["flight_id", *PERSON], "string")
+        self.passengers = self.table("passengers", {**aboard, "joined_at": TIME}, [*aboard], precedence=["joined_at"])
+        alert = {"flight_id": "string", "seats": "int", "passengers": "bigint", "alert_time": TIME}
+        self.alerts = self.table("alerts", alert, ["flight_id"])
 
     def process(self, messages: DataFrame) -> None:
-        parsed = parse_messages(messages).where(F.isnotnull("flight_id")).withColumnRenamed("publish_time", "joined_at")
-        with cached(parsed.select("is_flight", "aircraft_id", "message_id", *self.passengers.columns)) as arrived:
-            concurrently(
+        classified = classify(messages, "Flight_ID", "Aircraft_ID", "Passport_No", "Citizenship")
+        named = classified.where(F.isnotnull("flight_id")).withColumnRenamed("publish_time", "joined_at")
+        with cached(named.select("is_flight", "aircraft_id", "message_id", *self.passengers.columns)) as arrived:
+            touched, *_ = concurrently(
                 self.spark,
-                lambda: self.aircraft.merge(arrived.where(F.col("is_flight") & F.isnotnull("aircraft_id")), ["message_id"]),
-                lambda: self.passengers.merge(arrived.where(all_present(*PERSON)), ["joined_at"]),
+                lambda: stage(arrived.select("flight_id").distinct()),
+                lambda: self.aircraft.upsert(arrived.where(F.col("is_flight") & F.isnotnull("aircraft_id"))),
+                lambda: self.passengers.upsert(arrived.where(all_present(*PERSON))),
             )
-            cabins = lookup(self.aircraft.matching(arrived), self._cabins, "aircraft_id").select("flight_id", "seats")
-            alerts = overbooking_alerts(self.passengers.matching(arrived, ["flight_id"]), cabins)
-            self.alerts.upsert(alerts, remove=self.alerts.matching(arrived).join(alerts, "flight_id", "left_anti"))
+        fleet = read_fleet(self.spark, self._registers_dir)
+        equipped = with_aircraft(self.aircraft.matching(touched), fleet).where(F.col("seats_qty") >= 0)
+        cabins = equipped.select("flight_id", F.col("seats_qty").alias("seats"))
+        alerts = overbooking_alerts(self.passengers.matching(touched, ["flight_id"]), cabins)
+        self.alerts.upsert(alerts, remove=self.alerts.matching(touched).join(alerts, "flight_id", "left_anti"))
 
 
 def stream_ticket_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -223,7 +232,6 @@ def stream_ticket_flight_join(spark: SparkSession, data_dir: str, folder: str |
 
 def stream_overbooking_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raise an alert for each flight on the topic that gets more passengers than its aircraft has seats."""
-    fleet = fleet_with_seats(*read_tables(spark, data_dir, "aircraft", "airplane_models"))
-    job = OverbookingAlerts(spark, folder, fleet=fleet)
+    job = OverbookingAlerts(spark, folder, registers_dir=data_dir)
     job.drain(stream_table(spark, data_dir, "messages"))
     return job.alerts.read()

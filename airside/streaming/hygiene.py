@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from airside.functions.clock import clock_time, slot_of
 from airside.model import ddl
 from airside.operators.joins import labels, union_all
-from airside.operators.messages import BRANCHES, ROUTES, parse_messages, rejects, route
-from airside.scratch import cached
+from airside.operators.messages import BRANCHES, PUBLISH_ORDER, ROUTES, classify, parse_messages, rejects, route
+from airside.scratch import cached, stage
 from airside.sources.dataset import COLUMNS, stream_table
 from airside.sources.files import Folder
 from airside.streaming.base import MessageJob, StreamJob
@@ -29,7 +29,8 @@ class Quarantine(MessageJob):
         self.quarantine = self.quarantine_table()
 
     def process(self, messages: DataFrame) -> None:
-        self.quarantine.insert_new(rejects(parse_messages(messages), BRANCHES, keyed=True))
+        with cached(rejects(parse_messages(messages), BRANCHES, keyed=True)) as failed:
+            self.quarantine.insert_new(failed)
 
 
 class BacklogSkipper(MessageJob):
@@ -43,7 +44,8 @@ class BacklogSkipper(MessageJob):
     def __init__(self, spark: SparkSession, folder: str | None = None, cutoff: str = "1970-01-01"):
         super().__init__(spark, folder)
         self.messages = self.message_table("messages", MESSAGE_COLUMNS)
-        cutoffs, name = Folder(spark, f"{self.folder}/cutoffs"), datetime.fromisoformat(cutoff).strftime(self.CUTOFF_FORMAT)
+        cutoffs = Folder(spark, f"{self.folder}/cutoffs")
+        name = datetime.fromisoformat(cutoff).strftime(self.CUTOFF_FORMAT)
         if not cutoffs.exists(name):
             cutoffs.create(name)
         self.cutoff = max(datetime.strptime(name, self.CUTOFF_FORMAT) for name in cutoffs.glob("[0-9]*"))
@@ -53,7 +55,8 @@ class BacklogSkipper(MessageJob):
         return super().writer(source.observe("backlog skipped", F.count_if(stale).alias("discarded")).where(~stale))
 
     def process(self, messages: DataFrame) -> None:
-        self.messages.insert_new(messages)
+        with cached(messages):
+            self.messages.insert_new(messages)
 
 
 class RetryFilter(MessageJob):
@@ -64,28 +67,35 @@ class RetryFilter(MessageJob):
     a payload repeats. A late message can turn a kept one into a retry, which is then withdrawn.
     """
 
-    SLOT = ["digest", "slot"]
-
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        columns = {"digest": "binary", "slot": "bigint", **MESSAGE_COLUMNS, "last_time": "timestamp_ntz", "is_retry": "boolean"}
-        self.slots = self.table("messages", columns, self.SLOT, arrival_order=["slot"])
+        key = {"digest": "binary", "slot": "bigint"}
+        columns = {**key, **MESSAGE_COLUMNS, "last_time": "timestamp_ntz", "is_retry": "boolean"}
+        self.slots = self.table("messages", columns, [*key], arrival_order=["slot"])
 
     def process(self, messages: DataFrame) -> None:
         # A null payload repeats nothing, so it is given a digest of its own.
         digest = F.ifnull(F.unhex(F.sha2("payload", 256)), F.col("message_id").cast("string").cast("binary"))
         placed = {"digest": digest, "slot": slot_of("publish_time", RETRY_WINDOW), "last_time": F.col("publish_time")}
-        with cached(messages.withColumns(placed)) as arrived:
-            touched = arrived.select(self.SLOT)
-            stored = self.slots.matching(touched.union(touched.withColumn("slot", F.col("slot") + 1)))
-            first = F.min(F.struct("publish_time", "message_id", "payload"))
-            slots = union_all([arrived, stored]).groupBy(self.SLOT).agg(first.alias("first"), F.max("last_time").alias("last_time"))
-            with cached(slots):
-                earlier = self.slots.matching(slots.withColumn("slot", F.col("slot") - 1))
-                ends = union_all([slots, earlier]).groupBy("digest", (F.col("slot") + 1).alias("slot"))
-                judged = slots.join(ends.agg(F.max("last_time").alias("time_before")), self.SLOT, "left")
-                is_retry = (F.col("first.publish_time") <= F.col("time_before") + RETRY_WINDOW).eqNullSafe(True)
-                self.slots.upsert(judged.select(*self.SLOT, "first.*", "last_time", is_retry.alias("is_retry")))
+        slots = stage(self._fold(messages.withColumns(placed)))
+        if not self.slots.is_new:
+            same_or_next = self.slots.matching(slots.union(self._shifted(slots, 1)))
+            slots = stage(self._fold(union_all([slots, same_or_next])))
+
+        before = self._shifted(union_all([slots, self.slots.matching(self._shifted(slots, -1))]), 1)
+        ends = before.groupBy(self.slots.key).agg(F.max("last_time").alias("time_before"))
+        is_retry = (F.col("publish_time") <= F.col("time_before") + RETRY_WINDOW).eqNullSafe(True)
+        self.slots.upsert(slots.join(ends, self.slots.key, "left").withColumn("is_retry", is_retry))
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """One row per payload and slot, with its first message and its ``last_time``."""
+        first = F.min(F.struct(*PUBLISH_ORDER, "payload")).alias("first")
+        folded = rows.groupBy(self.slots.key).agg(first, F.max("last_time").alias("last_time"))
+        return folded.select(*self.slots.key, "first.*", "last_time")
+
+    @staticmethod
+    def _shifted(rows: DataFrame, slots: int) -> DataFrame:
+        return rows.withColumn("slot", F.col("slot") + slots)
 
     def cleaned(self) -> DataFrame:
         """The messages that are no retry."""
@@ -96,18 +106,18 @@ class TrafficMonitor(StreamJob):
     """Passes every delivery on unchanged, filed under its route, and reports each batch's traffic by route."""
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        routed = parse_messages(source).select(*MESSAGE_COLUMNS, route().alias("route"))
+        routed = classify(source).select(*MESSAGE_COLUMNS, route().alias("route"))
         counts = (F.count_if(F.col("route") == name).alias(name) for name in ROUTES)
         observed = routed.observe("deliveries by route", *counts, _payload_bytes())
         return observed.writeStream.format("parquet").option("path", f"{self.folder}/messages")
 
     def totals(self) -> DataFrame:
         """Each route's deliveries, bytes and latest publish time over all runs, unused routes included."""
-        passed_on = self.spark.read.schema(ddl({**MESSAGE_COLUMNS, "route": "string"})).parquet(f"{self.folder}/messages")
-        return (
-            union_all([labels(self.spark, "route", ROUTES), passed_on])
-            .groupBy("route")
-            .agg(F.count("message_id").alias("deliveries"), _payload_bytes(), F.max("publish_time").alias("last_publish_time"))
+        schema = ddl({**MESSAGE_COLUMNS, "route": "string"})
+        passed_on = self.spark.read.schema(schema).parquet(f"{self.folder}/messages")
+        by_route = union_all([labels(self.spark, "route", ROUTES), passed_on]).groupBy("route")
+        return by_route.agg(
+            F.count("message_id").alias("deliveries"), _payload_bytes(), F.max("publish_time").alias("last_publish_time")
         )
 
 
@@ -118,6 +128,8 @@ def _payload_bytes() -> Column:
 class AirportEventFeed(StreamJob):
     """Turns each row of a stream of flights into a departure and an arrival event as it is read."""
 
+    source_table = "flights"
+
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return airport_events(source).writeStream.format("parquet").option("path", f"{self.folder}/events")
 

@@ -4,12 +4,13 @@ The histories are never checked and repeat rows. Flights with one id are copies
 selection of their columns is unique in ``flight_id`` once it is made distinct.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.columns import ColumnOrName, all_present, nulls_last
 from airside.model import PERSON, ROUTE
 from airside.operators.joins import lookup
+from airside.sources.dataset import read_tables
 
 LARGE_AIRPORT = "large_airport"
 UNUSABLE_CODES = ["", "0"]
@@ -69,19 +70,15 @@ def airport_events(flights: DataFrame) -> DataFrame:
     return stacked.select("airport", "event", "flight_id", "event_time")
 
 
-def with_airline(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """Add the ``airline_name`` of each flight's aircraft; null where it is not found."""
-    return lookup(flights, aircraft.select("aircraft_id", "airline_name"), "aircraft_id", "left")
-
-
-def fleet_with_seats(aircraft: DataFrame, models: DataFrame) -> DataFrame:
-    """Add the ``seats_qty`` of each aircraft's model; null where it is not found."""
+def read_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dataset's aircraft with the ``seats_qty`` of their model; null where it is not found."""
+    aircraft, models = read_tables(spark, data_dir, "aircraft", "airplane_models")
     return lookup(aircraft, models.select("model_id", "seats_qty"), "model_id", "left")
 
 
-def with_aircraft(flights: DataFrame, aircraft: DataFrame, models: DataFrame) -> DataFrame:
-    """Add the register's columns and the seats of each flight's aircraft."""
-    return lookup(flights, fleet_with_seats(aircraft, models), "aircraft_id", "left")
+def with_aircraft(flights: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Add the fleet's columns for each flight's aircraft; null where it is not found."""
+    return lookup(flights, fleet, "aircraft_id", "left")
 
 
 def persons(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.clock import minutes_between
+from airside.functions.clock import date_of, minutes_between
 from airside.functions.columns import all_present
 from airside.model import PERSON, ROUTE
 from airside.operators.joins import lookup
@@ -29,7 +29,7 @@ def approx_distinct_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     The totals are unions of the weekly sketches, so the tickets are read once and never multiplied.
     """
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
-    day = F.col("departure_time").cast("date")
+    day = date_of("departure_time")
     dated = flights.where(all_present("departure_airport", "departure_time"))
     weeks = distinct_flights(dated, "departure_airport", F.date_sub(day, F.weekday(day)).alias("week_start"))
     return (
@@ -58,8 +58,8 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.01
     those are then counted, so the countless rare passports are never shuffled.
     """
     tickets = read_table(spark, data_dir, "tickets")
-    candidates = tickets.freqItems(HITTER_COLUMNS, share / 2).first()
-    kept = (F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in zip(HITTER_COLUMNS, candidates))
+    candidates = dict(zip(HITTER_COLUMNS, tickets.freqItems(HITTER_COLUMNS, share / 2).first()))
+    kept = (F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in candidates.items())
     return (
         tickets.select(*kept)
         .unpivot([], HITTER_COLUMNS, "column_name", "key_value")
@@ -74,7 +74,9 @@ def approx_passenger_overlap(spark: SparkSession, data_dir: str, airports: int =
     """Estimate how many departing passengers each two of the busiest airports have together and in common."""
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
     departures = distinct_flights(flights, F.col("departure_airport").alias("airport")).where(F.isnotnull("airport"))
-    busiest = first_rows(departures.groupBy("airport").count(), [F.desc("count"), "airport"], airports, "place").drop("count")
+    ranked = first_rows(departures.groupBy("airport").count(), [F.desc("count"), "airport"], airports, "place")
+    busiest = stage(ranked.drop("count"))
+    # The broadcast has at most ``airports`` rows. Adding them below gives an empty sketch to those without tickets.
     passengers = lookup(_hashed_holders(tickets), departures.join(F.broadcast(busiest), "airport"), "flight_id")
     sketches = stage(
         passengers.unionByName(busiest, allowMissingColumns=True)

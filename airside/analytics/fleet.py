@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.clock import calendar_date, in_seconds, minutes_between
+from airside.functions.clock import calendar_date, date_of, in_seconds, minutes_between
 from airside.model import ROUTE
 from airside.operators.joins import flag_matches
 from airside.operators.ordered import OrderedGroups, earlier_max, previous, running_count
 from airside.sources.dataset import read_table, read_tables
-from airside.views import flown_flights, read_fleet
+from airside.views import TIMES, flown_flights, read_fleet
 
 DAYS_PER_YEAR = 365.25
 
@@ -16,8 +16,8 @@ DAYS_PER_YEAR = 365.25
 def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain each aircraft's flown flights to show turnaround times, broken chains and double bookings."""
     flights = read_table(spark, data_dir, "flights").where(F.isnotnull("aircraft_id"))
-    legs = OrderedGroups(flown_flights(flights, "aircraft_id", *ROUTE), ["aircraft_id"], ["departure_time", "flight_id"])
-    chained = legs.scan(
+    legs = flown_flights(flights, "aircraft_id", *ROUTE)
+    chained = OrderedGroups(legs, ["aircraft_id"], ["departure_time", "flight_id"]).scan(
         leg_no=running_count(),
         before=previous("flight_id", "destination_airport", "arrival_time"),
         busy_until=earlier_max("arrival_time"),
@@ -37,7 +37,7 @@ def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each aircraft's time in the air on each calendar day; overlapping flights count once."""
     flights = read_table(spark, data_dir, "flights").where(F.isnotnull("aircraft_id"))
-    dates = F.sequence(F.unix_date(F.col("departure_time").cast("date")), F.unix_date(F.col("arrival_time").cast("date")))
+    dates = F.sequence(*(F.unix_date(date_of(time)) for time in TIMES))
     pieces = (
         flown_flights(flights, "aircraft_id")
         .withColumn("day", F.explode(dates))
@@ -51,9 +51,10 @@ def aircraft_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("start") < F.col("end"))
     )
-    swept = OrderedGroups(pieces, ["aircraft_id", "flight_date"], ["start", "flight_id"]).scan(covered=earlier_max("end"))
+    aircraft_day = ["aircraft_id", "flight_date"]
+    swept = OrderedGroups(pieces, aircraft_day, ["start", "flight_id"]).scan(covered=earlier_max("end"))
     newly_covered = F.col("end") - F.least("end", F.greatest("start", "covered"))
-    return swept.groupBy("aircraft_id", "flight_date").agg(
+    return swept.groupBy(aircraft_day).agg(
         F.count("*").alias("flights"), (in_seconds(F.sum(newly_covered)) / 60).alias("airborne_minutes")
     )
 
@@ -73,7 +74,7 @@ def fleet_reconciliation(spark: SparkSession, data_dir: str, ages_on: str = "202
             (F.avg(F.when(age_days >= 0, age_days)) / DAYS_PER_YEAR).alias("mean_age_years"),
         )
     )
-    declarations = airlines.select("airline_name", F.lit(True).alias("listed"), F.col("aircraft_count").alias("declared"))
+    declarations = airlines.withColumnRenamed("aircraft_count", "declared").withColumn("listed", F.lit(True))
     return (
         declarations.join(registers, "airline_name", "full")
         .fillna({"listed": False, "registered": 0, "idle": 0, "seats": 0})

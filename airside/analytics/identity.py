@@ -47,11 +47,9 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     people = read_table(spark, data_dir, "people").where(all_present(*PERSON))
     # An empty passport number links nobody, so there the citizenship keeps the nodes apart.
-    node = F.struct("passport_no", F.when(F.col("passport_no") == "", F.col("citizenship")).otherwise("").alias("scope"))
-    details = F.struct(folded_name("first_name").alias("first"), folded_name("last_name").alias("last"), "dob")
-    described = people.where(_all_filled("first_name", "last_name", "dob")).select(details.alias("details"), node.alias("src"))
-    shared = described.groupBy("details").agg(F.min("src").alias("dst"), F.count("*").alias("rows")).where(F.col("rows") > 1)
-    roots = connected_components(lookup(described, shared, "details"))
+    scope = F.when(F.col("passport_no") == "", F.col("citizenship")).otherwise("")
+    node = F.struct("passport_no", scope.alias("scope"))
+    roots = connected_components(_links_by_details(people.withColumn("src", node)))
 
     rooted = lookup(persons(people).withColumn("node", node), roots, "node", "left")
     members = rooted.select(*PERSON, F.coalesce("root", "node").alias("cluster"))
@@ -62,3 +60,11 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("cluster_size"),
     )
     return lookup(members, clusters, "cluster").drop("cluster")
+
+
+def _links_by_details(people: DataFrame) -> DataFrame:
+    """An edge from each row's ``src`` to the least one among the rows with the same names and birth date."""
+    details = F.struct(folded_name("first_name").alias("first"), folded_name("last_name").alias("last"), "dob")
+    described = people.where(_all_filled("first_name", "last_name", "dob")).select(details.alias("details"), "src")
+    groups = described.groupBy("details").agg(F.min("src").alias("dst"), F.count("*").alias("rows"))
+    return lookup(described, groups.where(F.col("rows") > 1), "details")

@@ -18,33 +18,38 @@ from airside.views import flown_flights, flown_legs, trips
 
 SHORTEST_TRANSFER = timedelta(minutes=30)
 LONGEST_CONNECTION = timedelta(hours=6)
-PAIRING_SLOT = timedelta(hours=6)
+CLASH_SLOT = timedelta(hours=3)
 
 
-def pair_with_departures(legs: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Pair each leg, as ``first``, with the person's legs, as ``second``, that depart from its start to its end."""
-    leg = F.struct(*(name for name in legs.columns if name not in PERSON))
-    slots = F.sequence(slot_of(start, PAIRING_SLOT), slot_of(end, PAIRING_SLOT))
-    periods = legs.select(*PERSON, leg.alias("first"), start.alias("start"), end.alias("end"), F.explode(slots).alias("slot"))
-    departures = legs.select(*PERSON, leg.alias("second"), slot_of("departure_time", PAIRING_SLOT).alias("slot"))
-    pairs = periods.join(departures.hint("merge"), [*PERSON, "slot"])
-    return pairs.where(F.col("second.departure_time").between(F.col("start"), F.col("end")))
+def pair_flights(tickets: DataFrame, flights: DataFrame, start: Column, end: Column, slot: timedelta) -> DataFrame:
+    """Pair each person's flights, as ``first``, with theirs that depart from its start to its end, as ``second``."""
+    flight, taken = F.struct(*flights.columns), trips(tickets)
+    periods = flights.select(
+        "flight_id",
+        flight.alias("first"),
+        F.struct(start.alias("start"), end.alias("end")).alias("period"),
+        F.explode(F.sequence(slot_of(start, slot), slot_of(end, slot))).alias("slot"),
+    )
+    departures = flights.select("flight_id", flight.alias("second"), slot_of("departure_time", slot).alias("slot"))
+    firsts, seconds = (lookup(taken, side, "flight_id").drop("flight_id") for side in (periods, departures))
+    pairs = firsts.join(seconds, [*PERSON, "slot"])
+    return pairs.where(F.col("second.departure_time").between(F.col("period.start"), F.col("period.end")))
 
 
 def passenger_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the persons ticketed on two flights that are in the air at the same time."""
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
-    legs = lookup(trips(tickets), flown_flights(flights), "flight_id")
     first, second = F.col("first"), F.col("second")
     leaves_later = (second.departure_time > first.departure_time) | (second.flight_id > first.flight_id)
+    first_landing = F.least(first.arrival_time, second.arrival_time)
     return (
-        pair_with_departures(legs, F.col("departure_time"), F.col("arrival_time"))
+        pair_flights(tickets, flown_flights(flights), F.col("departure_time"), F.col("arrival_time"), CLASH_SLOT)
         .where(leaves_later & (second.departure_time < first.arrival_time))
         .select(
             *PERSON,
             F.least(first.flight_id, second.flight_id).alias("flight_a"),
             F.greatest(first.flight_id, second.flight_id).alias("flight_b"),
-            minutes_between(second.departure_time, F.least(first.arrival_time, second.arrival_time)).alias("overlap_minutes"),
+            minutes_between(second.departure_time, first_landing).alias("overlap_minutes"),
         )
     )
 
@@ -55,10 +60,10 @@ def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     A flight straight back to the origin is a return, not a transfer.
     """
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
-    legs = lookup(trips(tickets), flown_legs(flights), "flight_id").drop("flight_id")
     landed, inbound, outbound = F.col("arrival_time"), F.col("first"), F.col("second")
+    earliest, latest = landed + SHORTEST_TRANSFER, landed + LONGEST_CONNECTION
     return (
-        pair_with_departures(legs, landed + SHORTEST_TRANSFER, landed + LONGEST_CONNECTION)
+        pair_flights(tickets, flown_legs(flights), earliest, latest, slot=LONGEST_CONNECTION)
         .where(outbound.departure_airport == inbound.destination_airport)
         .where(outbound.destination_airport != inbound.departure_airport)
         .groupBy(

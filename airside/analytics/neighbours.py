@@ -32,7 +32,7 @@ def travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     tickets = read_table(spark, data_dir, "tickets").where(all_present(*TICKET))
     seats = stage(_with_busiest_flight(tickets))
     quiet = seats.where(F.col("flight_id") != F.col("holder.busiest_flight"))
-    next_seat = quiet.select("flight_id", (F.col("seat_no").cast("long") - 1).alias("seat_no"), F.col("holder").alias("other"))
+    next_seat = quiet.withColumn("seat_no", F.col("seat_no").cast("long") - 1).withColumnRenamed("holder", "other")
     met = (
         lookup(quiet, next_seat, SEAT)
         .where(F.col("holder") != F.col("other"))

@@ -53,7 +53,8 @@ def earliest_arrival(spark: SparkSession, data_dir: str, start: str = HUB, start
             F.col("destination_airport").alias("airport"), "arrival_time", F.lit(legs).alias("legs")
         )
         earliest = landings.groupBy("airport", "legs").agg(F.min("arrival_time").alias("arrival_time"))
-        best = union_all([reached, earliest]).groupBy("airport").agg(F.min(F.struct("arrival_time", "legs")).alias("best"))
-        return best.select("airport", "best.*", (F.col("best.legs") == legs).alias("changed"))
+        best = F.min(F.struct("arrival_time", "legs")).alias("best")
+        merged = union_all([reached, earliest]).groupBy("airport").agg(best)
+        return merged.select("airport", "best.*", (F.col("best.legs") == legs).alias("changed"))
 
     return until_settled(at_start, fly_on).where(F.col("airport") != start)

@@ -29,7 +29,8 @@ def top_flyers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFram
 def arrivals_by_citizenship(spark: SparkSession, data_dir: str, ages_on: str = "2025-03-01") -> DataFrame:
     """Show border control each airport's arriving passengers by citizenship, with minors and seniors."""
     tickets, flights, people = read_tables(spark, data_dir, "tickets", "flights", "people")
-    inbound = distinct_flights(flights.where(not_cancelled() & F.isnotnull("destination_airport")), "destination_airport")
+    arriving = flights.where(not_cancelled() & F.isnotnull("destination_airport"))
+    inbound = distinct_flights(arriving, "destination_airport")
     births = people.groupBy(PERSON).agg(F.min(readable_date("dob")).alias("born"))
     arrivals = lookup(lookup(trips(tickets), inbound, "flight_id"), births, PERSON, "left")
     born, today = F.col("born"), calendar_date(ages_on)

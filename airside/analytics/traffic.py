@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airside.functions.clock import date_of
 from airside.functions.columns import all_present
 from airside.model import ROUTE
 from airside.operators.ordered import OrderedGroups, running_sum
@@ -22,7 +23,7 @@ def route_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     The window runs over daily totals, so the calendar bounds it on the busiest route too.
     """
     flights, tickets = read_tables(spark, data_dir, "flights", "tickets")
-    flight_date = F.col("departure_time").cast("date").alias("flight_date")
+    flight_date = date_of("departure_time").alias("flight_date")
     dated = distinct_flights(flights.where(all_present(*ROUTE, "departure_time")), *ROUTE, "flight_status", flight_date)
     days = (
         with_ticket_counts(dated, tickets)

@@ -5,14 +5,15 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
 
+from pyspark.sql import DataFrame
+
 from airside import analytics, learning, plans, streaming
 from airside.streaming.base import StreamJob
 
 
 def jobs() -> dict[str, Callable]:
-    """The public functions of the job packages that start from a session. All return a DataFrame."""
-    functions = _definitions(inspect.isfunction)
-    return {name: job for name, job in functions if list(inspect.signature(job).parameters)[:1] == ["spark"]}
+    """The public functions of the job packages that start from a session and return a DataFrame."""
+    return {name: function for name, function in _definitions(inspect.isfunction) if _is_job(function)}
 
 
 def streams() -> dict[str, type[StreamJob]]:
@@ -21,6 +22,11 @@ def streams() -> dict[str, type[StreamJob]]:
     return {name: job for name, job in classes if issubclass(job, StreamJob) and not inspect.isabstract(job)}
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:1] == ["spark"] and signature.return_annotation is DataFrame
+
+
 def _definitions(is_wanted: Callable[[object], bool]) -> Iterator[tuple[str, Callable]]:
     for package in (plans, streaming, analytics, learning):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):

@@ -52,7 +52,8 @@ def _summary(job: Callable) -> str:
 
 
 def _plain_parameters(job: Callable) -> list[inspect.Parameter]:
-    return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.annotation in OPTION_TYPES]
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.annotation in OPTION_TYPES]
 
 
 def _describe(parser: argparse.ArgumentParser, job: Callable, command: Callable) -> argparse.ArgumentParser:

@@ -26,6 +26,11 @@ def calendar_date(value: str | date) -> Column:
     return F.lit(date.fromisoformat(str(value)).isoformat()).cast("date")
 
 
+def date_of(time: ColumnOrName) -> Column:
+    """The date of a clock time."""
+    return column_of(time).cast("date")
+
+
 def readable_date(text: ColumnOrName) -> Column:
     """The date if the text is a real one written ``yyyy-MM-dd``, else null."""
     return captured(text, READABLE_DATE).try_cast("date")
@@ -73,7 +78,7 @@ def completed_years(born: ColumnOrName, on: ColumnOrName) -> Column:
 
 def day_text(time: ColumnOrName) -> Column:
     """Like ``2025-01-02``."""
-    return column_of(time).cast("date").cast("string")
+    return date_of(time).cast("string")
 
 
 def second_text(time: ColumnOrName) -> Column:
@@ -95,4 +100,4 @@ def iso_text(time: ColumnOrName, decimals: int = 6) -> Column:
 
 def long_text(time: ColumnOrName) -> Column:
     """Like ``January 2, 2025``."""
-    return F.date_format(column_of(time).cast("date"), "MMMM d, yyyy")
+    return F.date_format(date_of(time), "MMMM d, yyyy")

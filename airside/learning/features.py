@@ -4,7 +4,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.clock import clock_time
+from airside.functions.clock import clock_time, date_of
 from airside.model import ROUTE
 
 DEFAULT_CUTOFF = "2025-02-15"
@@ -23,6 +23,6 @@ def with_features(flights: DataFrame, **extra: Column) -> DataFrame:
     Hashing needs no vocabulary, so the model keeps its size as the fleet grows, and null or unseen values
     need no special care.
     """
-    described = flights.withColumns({"weekday": F.weekday(F.col("departure_time").cast("date")).cast("string"), **extra})
+    described = flights.withColumns({"weekday": F.weekday(date_of("departure_time")).cast("string"), **extra})
     hasher = FeatureHasher(inputCols=[*FLIGHT_CATEGORIES, *extra], outputCol="features", numFeatures=HASHED_FEATURES)
     return hasher.transform(described)

@@ -8,6 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.functions.clock import date_of
 from airside.functions.columns import all_present
 from airside.learning.features import DEFAULT_CUTOFF, departs_before, with_features
 from airside.operators.joins import lookup
@@ -36,7 +37,7 @@ def predict_disruption(
     """
     flights, aircraft = read_tables(spark, data_dir, "flights", "aircraft")
     known = flights.where(all_present("flight_status", "departure_time")).distinct()
-    decades = F.date_diff(F.col("departure_time").cast("date"), "manufactured_date") / DAYS_PER_DECADE
+    decades = F.date_diff(date_of("departure_time"), "manufactured_date") / DAYS_PER_DECADE
     examples = with_features(
         stage(lookup(known, aircraft, "aircraft_id", "left")),
         time_of_day=(F.hour("departure_time") - 12) / 12,

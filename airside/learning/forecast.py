@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.clock import calendar_date
+from airside.functions.clock import calendar_date, date_of
 from airside.learning.features import DEFAULT_CUTOFF
 from airside.reporting import report
 from airside.scratch import stage
@@ -25,35 +25,35 @@ def forecast_departures(
     The forecast is the airport's exponentially smoothed level times a weekday factor. The factors are learned
     from the whole network, since most airports have too few flights to show a pattern of their own.
     """
-    flights = read_table(spark, data_dir, "flights").where(F.isnotnull("departure_airport"))
-    day = F.col("day")
-    days_after_cutoff = F.date_diff(F.col("departure_time").cast("date"), calendar_date(cutoff))
-    departures = distinct_flights(flights, F.col("departure_airport").alias("airport"), days_after_cutoff.alias("day"))
-    daily = stage(
-        departures.where(day.between(-history_days, horizon_days - 1)).groupBy("airport", "day").agg(F.count("*").alias("actual"))
-    )
+    if history_days < WEEK:
+        raise ValueError("The history must cover every day of the week")
+    day, actual = F.col("day"), F.col("actual")
+    counted = _daily_departures(read_table(spark, data_dir, "flights"), cutoff)
+    daily = stage(counted.where(day.between(-history_days, horizon_days - 1)))
 
     history, past = daily.where(day < 0), range(-history_days, 0)
     factors = _weekday_factors(history, past)
     # Days without departures have no row, so the weights are summed over the calendar instead.
     exposure = sum(_recency(offset) * factors[offset % WEEK] for offset in past)
-    levels = history.groupBy("airport").agg(
-        (F.sum(F.col("actual") * _recency(day)) / exposure).alias("level"), (F.sum("actual") / history_days).alias("mean")
-    )
-    forecasts = stage(
-        levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
+    forecasts = (
+        history.groupBy("airport")
+        .agg((F.sum(actual * _recency(day)) / exposure).alias("level"), (F.sum(actual) / history_days).alias("mean"))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
         .join(daily, ["airport", "day"], "left")
-        .select(
-            "airport",
-            F.date_add(calendar_date(cutoff), day).alias("forecast_date"),
-            F.zeroifnull("actual").alias("actual"),
-            (F.col("level") * F.lit(factors)[day % WEEK]).alias("forecast"),
-            "mean",
-        )
+        .fillna(0, ["actual"])
+        .withColumn("forecast_date", F.date_add(calendar_date(cutoff), day))
+        .withColumn("forecast", F.col("level") * F.lit(factors)[day % WEEK])
     )
-    errors = (F.sum((F.col(name) - F.col("actual")) ** 2).alias(f"squared_error_of_{name}") for name in ("forecast", "mean"))
-    report("departure forecast on the later period", **forecasts.agg(*errors).first().asDict())
-    return forecasts.drop("mean")
+    error, baseline = forecasts.agg(*(F.sum((F.col(name) - actual) ** 2) for name in ("forecast", "mean"))).first()
+    report("departure forecast", squared_error=error, squared_error_of_the_mean=baseline)
+    return forecasts.select("airport", "forecast_date", "actual", "forecast")
+
+
+def _daily_departures(flights: DataFrame, cutoff: str) -> DataFrame:
+    """The ``actual`` departures per airport and ``day``, which is 0 at the cutoff."""
+    day = F.date_diff(date_of("departure_time"), calendar_date(cutoff))
+    departures = distinct_flights(flights, F.col("departure_airport").alias("airport"), day.alias("day"))
+    return departures.where(F.isnotnull("airport")).groupBy("airport", "day").agg(F.count("*").alias("actual"))
 
 
 def _recency(day: int | Column) -> float | Column:
@@ -64,5 +64,4 @@ def _weekday_factors(history: DataFrame, past: range) -> list[float]:
     """The network's mean departures on each day of the week, counted from the cutoff's, and never quite 0."""
     totals = dict(history.groupBy(F.pmod("day", F.lit(WEEK))).sum("actual").collect())
     occurrences = Counter(day % WEEK for day in past)
-    overall = (sum(totals.values()) + 1) / len(past)
-    return [(totals.get(weekday, 0) + 1) / occurrences[weekday] if occurrences[weekday] else overall for weekday in range(WEEK)]
+    return [(totals.get(weekday, 0) + 1) / occurrences[weekday] for weekday in range(WEEK)]

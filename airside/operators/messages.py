@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airside.functions.clock import minute_text, readable_time
+from airside.functions.clock import date_of, minute_text, readable_time
 from airside.functions.columns import all_of, all_present, as_json
 from airside.functions.payloads import computed_once, parse_members, parse_record, quote_floats, value_under
 from airside.functions.text import whole_number
@@ -50,11 +50,9 @@ def decode(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 def decode_any_case(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Add ``record`` like ``decode``, matching the keys whatever their case."""
-    members = F.col("_members")
     parsed = messages.select("*", computed_once(_members=parse_members(quote_floats("payload", "(?i:seat_no)"))))
-    folded = parsed.select(
-        *messages.columns, computed_once(_keys=F.transform(members.key, lambda key: F.lower(key)), _values=members.value)
-    )
+    lowered = F.transform("_members.key", lambda key: F.lower(key))
+    folded = parsed.select(*messages.columns, computed_once(_keys=lowered, _values=F.col("_members.value")))
     texts = (value_under(F.lit(key.lower()), F.col("_keys"), F.col("_values")).alias(key) for key in keys)
     return folded.select(*messages.columns, computed_once(record=F.when(F.isnotnull("_keys"), F.struct(*texts))))
 
@@ -160,7 +158,7 @@ def complete_tickets(parsed: DataFrame) -> DataFrame:
 
 def with_ingest_date(rows: DataFrame) -> DataFrame:
     """Add the day by which the warehouse is partitioned. It is the day of publishing, so a replay keeps it."""
-    return rows.withColumn("ingest_date", F.col("publish_time").cast("date"))
+    return rows.withColumn("ingest_date", date_of("publish_time"))
 
 
 def rejects(parsed: DataFrame, branches: tuple[str, ...], keyed: bool) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.operators.joins import lookup
+from airside.scratch import stage
 
 CROWDED_BLOCK = 256
 LONGEST_FOR_DELETIONS = 48
@@ -29,7 +30,7 @@ def near_pairs(
     ``texts`` holds distinct rows of the block columns and ``text``, without nulls.
     """
     sizes = texts.groupBy(*block).agg(F.count("*").alias("block_size")).where(F.col("block_size") > 1)
-    sized = lookup(texts, sizes, block)
+    sized = stage(lookup(texts, sizes, block).hint("rebalance"))
     # Pairs whose shorter text has at most this length are found by deletions, the others by segments.
     limit = F.when(F.col("block_size") > crowded_block, LONGEST_FOR_DELETIONS).otherwise(-1 - max_edits)
     by_deletions = _deletion_signatures(sized.where(F.length("text") <= limit + max_edits), block, max_edits)
@@ -38,7 +39,8 @@ def near_pairs(
         long_enough.select(*block, "text", F.explode(signatures(max_edits)).alias("signature"))
         for signatures in (_own_segments, _segments_of_shorter_texts)
     )
-    candidates = _sharing_a_signature(by_deletions, by_deletions, block).union(_sharing_a_signature(held, sought, block))
+    candidates = _sharing_a_signature(held, sought, block)
+    candidates = candidates.union(_sharing_a_signature(by_deletions, by_deletions, block))
     measured = candidates.distinct().withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
     return measured.where(F.col("distance") >= 0)
 
@@ -46,8 +48,8 @@ def near_pairs(
 def _sharing_a_signature(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
     # Size estimates miss how far signatures multiply the rows, so the join must not be left to broadcast.
     met = left.join(right.withColumnRenamed("text", "other").hint("merge"), ["signature", *block])
-    different = met.where(F.col("text") != F.col("other"))
-    return different.select(*block, F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b"))
+    pair = F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b")
+    return met.where(F.col("text") != F.col("other")).select(*block, *pair)
 
 
 def _segment(length: Column, index: int, segments: int, shift: int = 0) -> Column:

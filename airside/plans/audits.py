@@ -34,7 +34,8 @@ def check_columns(spark: SparkSession, data_dir: str, output: str | None = None)
         checked.append(total.withColumn("label", F.explode(F.lit([rule.label for rule in rules]))))
 
     quarantine = save_table(union_all(failing), output or new_folder(spark, "column-faults"))
-    violations = quarantine.select("table_name", F.explode("reasons").alias("label")).groupBy("table_name", "label").count()
+    broken = quarantine.select("table_name", F.explode("reasons").alias("label"))
+    violations = broken.groupBy("table_name", "label").count()
     return (
         union_all(checked)
         .join(violations, ["table_name", "label"], "left")

@@ -1,59 +1,59 @@
-"""Repairing days of the warehouse's status log, a plain Parquet table partitioned by ingestion day."""
+"""Rebuilding chosen days of a day-partitioned warehouse table from the topic.
 
+The days are swapped in one step. Other days are neither read from the topic nor written, and a second backfill
+gives the same rows. Each job returns every day's rows before and after.
+"""
+
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.clock import calendar_date, clock_time
-from airside.model import ddl
-from airside.operators.messages import parse_flights, with_ingest_date
-from airside.scratch import stage
+from airside.functions.clock import clock_time
+from airside.operators.messages import parse_flights, well_formed_flights, with_ingest_date
 from airside.sources.dataset import read_table
-from airside.sources.files import Folder
+from airside.sources.tables import Table
 
 STATUS_LOG_COLUMNS = {"message_id": "bigint", "flight_id": "string", "flight_status": "string", "ingest_date": "date"}
 
 
-def replace_days(rows: DataFrame, path: str, day_column: str, first: date, last: date) -> None:
-    """Make the rows, all from ``first`` to ``last``, the content of those days' partitions, touching no others."""
-    writer = rows.hint("rebalance", day_column).write.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(day_column).parquet(path, mode="overwrite")
-    # A dynamic overwrite passes over the days that it has no rows for, so their stale rows would stay.
-    filled = {row[day_column] for row in rows.select(day_column).distinct().collect()}
-    table = Folder(rows.sparkSession, path)
-    for day in (first + timedelta(days=offset) for offset in range((last - first).days + 1)):
-        if day not in filled and table.exists(f"{day_column}={day}"):
-            rows.drop(day_column).limit(0).write.parquet(f"{table.path}/{day_column}={day}", mode="overwrite")
-
+def status_log(spark: SparkSession, table_dir: str) -> Table:
+    """The table of every flight message's id and status, well-formed or not, created if it is absent."""
+    return Table(spark, table_dir, STATUS_LOG_COLUMNS, partition_by=["ingest_date"])
+
+
+def rebuild_days(
+    table: Table, messages: DataFrame, rows_from: Callable[[DataFrame], DataFrame], first_day: str, last_day: str
+) -> DataFrame:
+    """Replace the days from first to last by what ``rows_from`` makes of their distinct messages."""
+    first, last, published = date.fromisoformat(first_day), date.fromisoformat(last_day), F.col("publish_time")
+    in_range = (published >= clock_time(str(first))) & (published < clock_time(str(last + timedelta(days=1))))
+    days = f"ingest_date BETWEEN DATE '{first}' AND DATE '{last}'"
+
+    before = table.read().groupBy("ingest_date").agg(F.count("*").alias("rows_before"))
+    table.replace_where(with_ingest_date(rows_from(messages.where(in_range).distinct())), days)
+    return (
+        table.read()
+        .groupBy("ingest_date")
+        .agg(F.count("*").alias("rows_after"), F.count_distinct("flight_id").alias("flights"))
+        .join(before, "ingest_date", "left")
+        .fillna(0, ["rows_before"])
+        .select("ingest_date", F.expr(days).alias("rebuilt"), "rows_before", "rows_after", "flights")
+    )
 
-def status_log(messages: DataFrame) -> DataFrame:
-    """The rows of the day-partitioned status log: one for each delivery of a flight message."""
-    return with_ingest_date(parse_flights(messages)).select(*STATUS_LOG_COLUMNS)
 
+def backfill_status_log(spark: SparkSession, data_dir: str, table_dir: str, first_day: str, last_day: str) -> DataFrame:
+    """Rebuild days of the status log with one row per flight message."""
+    messages = read_table(spark, data_dir, "messages")
+    return rebuild_days(status_log(spark, table_dir), messages, parse_flights, first_day, last_day)
 
-def backfill_status_log(spark: SparkSession, data_dir: str, log_dir: str, first_day: str, last_day: str) -> DataFrame:
-    """Rebuild a range of days of the status log from the topic, with one row per message.
 
-    Other days are neither read from the topic nor written. Returns each day's rows before and after.
-    """
-    days = date.fromisoformat(first_day), date.fromisoformat(last_day)
-    published = F.col("publish_time")
-    in_range = (published >= clock_time(first_day)) & (published < clock_time(last_day) + timedelta(days=1))
-    rebuilt = stage(status_log(read_table(spark, data_dir, "messages").where(in_range)).distinct())
+def backfill_flights(spark: SparkSession, data_dir: str, table_dir: str, first_day: str, last_day: str) -> DataFrame:
+    """Rebuild days of the warehouse flight table that a stream feeds. Drain that stream first."""
 
-    def stored_log() -> DataFrame:
-        return spark.read.schema(ddl(STATUS_LOG_COLUMNS)).parquet(log_dir)
+    def flights_of(messages: DataFrame) -> DataFrame:
+        return well_formed_flights(parse_flights(messages))
 
-    before = stage(stored_log().groupBy("ingest_date").agg(F.count("*").alias("rows_before")))
-    replace_days(rebuilt, log_dir, "ingest_date", *days)
-    after = stored_log().groupBy("ingest_date").agg(
-        F.count("*").alias("rows_after"), F.count_distinct("flight_id").alias("flights")
-    )
-    return after.join(before, "ingest_date", "left").select(
-        "ingest_date",
-        F.col("ingest_date").between(*map(calendar_date, days)).alias("rebuilt"),
-        F.zeroifnull("rows_before").alias("rows_before"),
-        "rows_after",
-        "flights",
-    )
+    messages = read_table(spark, data_dir, "messages")
+    return rebuild_days(Table.open(spark, table_dir), messages, flights_of, first_day, last_day)

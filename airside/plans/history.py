@@ -1,27 +1,32 @@
 """Each flight's status over time, as a slowly changing dimension built from the topic."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.operators.messages import PUBLISH_ORDER, parse_flights
+from airside.operators.messages import PUBLISH_ORDER, classify, may_be_flight
 from airside.operators.ordered import OrderedGroups
-from airside.scratch import cached, new_folder
+from airside.scratch import new_folder, stage
 from airside.sources.dataset import read_table
 from airside.sources.tables import save_table
 
+HISTORY_COLUMNS = ["flight_id", "version_no", "flight_status", "valid_from", "valid_to", "messages"]
+
 
 def flight_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one row per run of a flight's messages with the same status, valid until the next run begins."""
-    parsed = parse_flights(read_table(spark, data_dir, "messages")).where(F.isnotnull("flight_id"))
-    updates = OrderedGroups(parsed.select("flight_id", "flight_status", *PUBLISH_ORDER).distinct(), ["flight_id"], PUBLISH_ORDER)
-    versions = (
-        updates.runs("version_no", ["flight_status"], lambda before: before.flight_status.eqNullSafe(F.col("flight_status")))
+    messages = classify(read_table(spark, data_dir, "messages").where(may_be_flight()), "Flight_ID", "Flight_Status")
+    named = messages.where(F.col("is_flight") & F.isnotnull("flight_id"))
+    updates = named.select("flight_id", "flight_status", *PUBLISH_ORDER).distinct()
+
+    def same_status(before: Column) -> Column:
+        return before.flight_status.eqNullSafe(F.col("flight_status"))
+
+    versions = stage(
+        OrderedGroups(updates, ["flight_id"], PUBLISH_ORDER)
+        .runs("version_no", ["flight_status"], same_status)
         .groupBy("flight_id", F.col("version_no").cast("int").alias("version_no"), "flight_status")
         .agg(F.min("publish_time").alias("valid_from"), F.count("*").alias("messages"))
     )
-    with cached(versions):
-        ends = versions.select("flight_id", F.col("version_no") - 1, "valid_from").toDF("flight_id", "version_no", "valid_to")
-        history = versions.join(ends, ["flight_id", "version_no"], "left").select(
-            "flight_id", "version_no", "flight_status", "valid_from", "valid_to", "messages"
-        )
-        return save_table(history, output or new_folder(spark, "status-history"))
+    ends = versions.select("flight_id", F.col("version_no") - 1, "valid_from")
+    history = versions.join(ends.toDF("flight_id", "version_no", "valid_to"), ["flight_id", "version_no"], "left")
+    return save_table(history.select(HISTORY_COLUMNS), output or new_folder(spark, "status-history"))

@@ -104,13 +104,14 @@ def merge_new_tickets(spark: SparkSession, data_dir: str, store_dir: str | None
     """Insert those of the topic's tickets that the ticket table lacks, and account for each flight's rows."""
     tickets, messages = read_tables(spark, data_dir, "tickets", "messages")
     store = Store(spark, store_dir or new_folder(spark, "store"))
-    distinct_offers = complete_tickets(parse_messages(messages)).groupBy(TICKET).agg(F.min("message_id").alias("message_id"))
+    sent = complete_tickets(parse_messages(messages))
     table, offers = concurrently(
-        spark, lambda: store.start_from(TICKETS, tickets.where(all_present(*TICKET))), lambda: stage(distinct_offers)
+        spark,
+        lambda: store.start_from(TICKETS, tickets.where(all_present(*TICKET))),
+        lambda: stage(sent.groupBy(TICKET).agg(F.min("message_id").alias("first_message_id"))),
     )
-    before = table.read()
-    inserted = table.insert_new(offers)
-    counts = count_rows_by("flight_id", stored_before=before, offered=offers, inserted=inserted, stored_after=table.read())
+    before, inserted, after = table.read(), table.insert_new(offers), table.read()
+    counts = count_rows_by("flight_id", stored_before=before, offered=offers, inserted=inserted, stored_after=after)
     skipped = (F.col("offered") - F.col("inserted")).alias("skipped")
     return counts.select("flight_id", "stored_before", skipped, "inserted", "stored_after")
 
@@ -124,7 +125,8 @@ def archive_old_flights(
     move_to_archive(live, archive, cutoff)
 
     def holdings(location: str, store: Store) -> DataFrame:
-        counts = count_rows_by("flight_id", flight_rows=store.table(FLIGHTS).read(), ticket_rows=store.table(TICKETS).read())
+        flights, tickets = store.table(FLIGHTS).read(), store.table(TICKETS).read()
+        counts = count_rows_by("flight_id", flight_rows=flights, ticket_rows=tickets)
         return counts.select(F.lit(location).alias("location"), "*")
 
     return union_all([holdings("live", live), holdings("archive", archive)])

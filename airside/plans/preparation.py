@@ -41,7 +41,9 @@ def write_large_airports(spark: SparkSession, codes_csv: str, target: str) -> Da
     return write_csv(kept.select("airport_type", "airport_name", "iso_country", "iata_code"), target)
 
 
-def write_runway_counts(spark: SparkSession, codes_csv: str, sites_csv: str, runways_csv: str, target: str) -> DataFrame:
+def write_runway_counts(
+    spark: SparkSession, codes_csv: str, sites_csv: str, runways_csv: str, target: str
+) -> DataFrame:
     """Count the runways of each large airport, and report how many codes and counts are filled."""
     counts = write_csv(runway_counts(*_raw_files(spark, codes_csv, sites_csv, runways_csv)), target)
     filled = counts.agg(*(F.count(name).alias(name) for name in counts.columns)).first()

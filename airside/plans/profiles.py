@@ -1,6 +1,5 @@
 """Profiles that show what the tables and the topic really contain."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from airside.sources.csv_files import read_csv
 from airside.sources.dataset import read_table
 from airside.sources.files import Folder
 
-LATENESS_THRESHOLDS = {"late_minute": timedelta(minutes=1), "late_hour": timedelta(hours=1), "late_day": timedelta(days=1)}
+LATE_AFTER_SECONDS = {"late_minute": 60, "late_hour": 3_600, "late_day": 86_400}
 
 
 def fill_counts(rows: DataFrame) -> DataFrame:
@@ -63,9 +62,10 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_spelling_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how senders spell times, with each digit as 9, and how many of each spelling are readable."""
     decoded = decode(read_table(spark, data_dir, "messages").distinct(), TIME_KEYS)
-    texts = decoded.select(*(text_value(key).alias(key) for key in TIME_KEYS)).unpivot([], list(TIME_KEYS), "key_name", "text")
+    texts = decoded.select(*(text_value(key).alias(key) for key in TIME_KEYS))
     return (
-        texts.where(F.isnotnull("text"))
+        texts.unpivot([], list(TIME_KEYS), "key_name", "text")
+        .where(F.isnotnull("text"))
         .select("key_name", F.regexp_replace("text", r"\d", "9").alias("spelling"), readable_time("text").alias("time"))
         .groupBy("key_name", "spelling")
         .agg(
@@ -90,7 +90,7 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("messages"),
             F.sum(F.col("count") - 1).alias("redeliveries"),
-            *(F.count_if(F.col("late") > wait.total_seconds()).alias(name) for name, wait in LATENESS_THRESHOLDS.items()),
+            *(F.count_if(F.col("late") > seconds).alias(name) for name, seconds in LATE_AFTER_SECONDS.items()),
             F.max("late").alias("max_late_seconds"),
         )
     )
@@ -102,12 +102,10 @@ def csv_column_types(spark: SparkSession, csv_dir: str) -> DataFrame:
 
     def profile(file: str) -> DataFrame:
         rows = read_csv(spark, f"{folder.path}/{file}", infer_types=True)
-        per_column = (
-            F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("inferred_type"), F.count(f"`{name}`").alias("filled"))
-            for name, kind in rows.dtypes
-        )
+        per_column = (F.struct(F.lit(name), F.lit(kind), F.count(f"`{name}`")) for name, kind in rows.dtypes)
         table_name = F.lit(file.removesuffix(".csv")).alias("table_name")
-        return rows.agg(F.array(*per_column).alias("columns")).select(table_name, F.inline("columns"))
+        described = F.inline("columns").alias("column_name", "inferred_type", "filled")
+        return rows.agg(F.array(*per_column).alias("columns")).select(table_name, described)
 
     files = folder.glob("*.csv")
     if not files:

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.model import ddl
+from airside.sources.versions import Kind, Versions
 
 DIALECT = {
     "header": True,
@@ -31,18 +32,20 @@ def read_csv(
     encoding: str = "UTF-8",
     infer_types: bool = False,
 ) -> DataFrame:
-    """Read a CSV file or a folder of them.
+    """Read a CSV file, a folder of them, or the current files of an output of ``write_csv``.
 
     Given ``columns``, fields are taken by position whatever the header says. Otherwise the header names
     them, and they stay text unless ``infer_types`` asks for an extra pass over all rows.
     """
     multiline = spark.conf.get(MULTILINE_SETTING, "true")
     reader = spark.read.options(**DIALECT, encoding=encoding, multiLine=multiline, inferSchema=infer_types)
-    return reader.csv(path, schema=ddl(columns) if columns else None)
+    versions = Versions(spark, path)
+    current = [versions.folder(number) for number in versions.live()]
+    return reader.csv(current or path, schema=ddl(columns) if columns else None)
 
 
 def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Write a folder of CSV files in place of the job's earlier output, and return the rows read back."""
+    """Replace the output at ``path`` by a new version of CSV files, and return the rows read back."""
     writer = rows.write.options(**DIALECT, encoding=encoding, emptyValue="", timestampNTZFormat=TIME_FORMAT)
-    writer.csv(path, mode="overwrite")
+    Versions(rows.sparkSession, path).commit(Kind.REPLACE, writer.csv)
     return read_csv(rows.sparkSession, path, dict(rows.dtypes), encoding)

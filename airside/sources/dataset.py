@@ -10,7 +10,8 @@ from airside.model import ENTITIES, PEOPLE, STAFF, ddl
 from airside.sources.files import Folder, escape_glob
 from airside.sources.tables import DEFINITION, Table
 
-MAX_BYTES_PER_BATCH = 64 * 2**30
+# A stream's batch is about one wave of full-sized tasks, so that it fits the cluster's cache.
+BATCH_BYTES_PER_CORE = 128 * 2**20
 
 COLUMNS = {name: entity.columns for name, entity in ENTITIES.items()} | {
     "people": dict.fromkeys(PEOPLE.columns, "string"),
@@ -45,7 +46,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table's files as a stream, in batches bounded by size or by the number of files."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
     # The file source takes a folder or a pattern; as a pattern, the name may also be a single file.
     pattern = f"{escape_glob(data_dir)}/{name}[.]parquet"
     return spark.readStream.schema(ddl(COLUMNS[name])).options(**limit).parquet(pattern)

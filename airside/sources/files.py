@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,12 +37,16 @@ class Folder:
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def create(self, name: str, text: str = "") -> None:
-        """Write a new file; an existing one is an error and stays as it is."""
-        stream = self._files.create(self._child(name), False)
+        """Write a new file, which appears with all of its text or not at all."""
+        target = self._child(name)
+        draft = self._child(f"{name}.{uuid.uuid4().hex}") if text else target
+        stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if text and (self._files.exists(target) or not self._files.rename(draft, target)):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def read(self, name: str) -> str:
         """The text of a small file."""

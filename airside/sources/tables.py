@@ -1,9 +1,4 @@
-"""Parquet tables whose writes are all-or-nothing and safe to repeat.
-
-Each write goes to a new folder, ``version=N``, and counts only once a marker file names its kind. So readers
-never see half a write, a failed job leaves the earlier table intact, and no file is ever overwritten or
-removed. A table has one writer at a time.
-"""
+"""Parquet tables with a key, whose writes are all-or-nothing and safe to repeat."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -17,11 +12,10 @@ from airside.model import ddl
 from airside.operators.joins import join_null_safe, union_all
 from airside.operators.ranking import first_per_key
 from airside.sources.files import Folder
+from airside.sources.versions import VERSION, Kind, Versions
 
 DEFINITION = "_table.json"
-APPEND, UPSERT, REPLACE = "_append", "_upsert", "_replace"
 
-_VERSION = "version"
 _REMOVED = "_removed"
 
 
@@ -63,9 +57,9 @@ class Table:
         self.spark = spark
         self.columns, self.key, self.precedence = dict(columns), list(key), list(precedence)
         self.partition_by, self.arrival_order = list(partition_by), list(arrival_order)
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
-        self._create_if_absent()
+        self._versions = Versions(spark, path)
+        self.path = self._versions.root.path
+        self._create_if_absent(self._versions.root)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -75,16 +69,16 @@ class Table:
     @property
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._live_versions()
+        return not self._versions.live()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        versions = self._live_versions()
+        versions = self._versions.live()
         return self._resolve(self._scan(list(versions)), versions)
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the key, or in its columns ``on``."""
-        on, versions = list(on or self.key), self._live_versions()
+        on, versions = list(on or self.key), self._versions.live()
         stored = self._scan(list(versions))
         if versions:
             ranged = [name for name in self.arrival_order if name in (rows.columns if on == self.key else on)]
@@ -94,11 +88,15 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows unchecked, and return them as stored. Absent columns become null."""
-        return self._commit(self._conform(rows), APPEND)
+        return self._commit(self._conform(rows), Kind.APPEND)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows, which may be derived from this table, its whole content, and return it."""
-        return self._commit(self._conform(rows), REPLACE)
+        return self._commit(self._conform(rows), Kind.REPLACE)
+
+    def replace_where(self, rows: DataFrame, condition: str) -> None:
+        """Put the rows in place of those that meet an SQL condition on the partition columns, as they must too."""
+        self._commit(self._conform(rows), Kind.REPLACE_WHERE, condition)
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Add and return those rows, unique in the key, whose key is not stored yet."""
@@ -114,25 +112,24 @@ class Table:
         if self.precedence:
             rows = first_per_key(rows, self.key, self._order())
         if self.is_new:
-            self._commit(rows, APPEND)
+            self._commit(rows, Kind.APPEND)
         elif remove is None:
-            self._commit(rows, UPSERT)
+            self._commit(rows, Kind.UPSERT)
         else:
-            self._commit(union_all([rows, self._conform(remove).withColumn(_REMOVED, F.lit(True))]), UPSERT)
+            self._commit(union_all([rows, self._conform(remove).withColumn(_REMOVED, F.lit(True))]), Kind.UPSERT)
 
     def compact(self) -> list[str]:
         """Rewrite the table as one version of well-sized files. Returns the folders it no longer needs."""
         rows, order = self.read(), self.arrival_order
         self.replace(rows.sort(order) if order and not self.partition_by else rows.hint("rebalance"))
-        live = {f"{_VERSION}={number}" for number in self._live_versions()}
-        return [f"{self.path}/{name}" for name in self._folder.glob(f"{_VERSION}=*") if name not in live]
+        return self._versions.unneeded()
 
-    def _create_if_absent(self) -> None:
+    def _create_if_absent(self, folder: Folder) -> None:
         parts = ("columns", "key", "precedence", "partition_by", "arrival_order")
         definition = {part: getattr(self, part) for part in parts}
-        if not self._folder.exists(DEFINITION):
-            self._folder.create(DEFINITION, json.dumps(definition))
-        elif json.loads(self._folder.read(DEFINITION)) != definition:
+        if not folder.exists(DEFINITION):
+            folder.create(DEFINITION, json.dumps(definition))
+        elif json.loads(folder.read(DEFINITION)) != definition:
             raise ValueError(f"{self.path} holds a table with another definition")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -144,41 +141,32 @@ class Table:
     def _order(self) -> list[Column]:
         return [F.desc(term.split()[0]) if term.endswith(" DESC") else F.asc(term) for term in self.precedence]
 
-    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = 1 + max(map(_number_of, self._folder.glob(f"{_VERSION}=*")), default=0)
+    def _commit(self, rows: DataFrame, kind: Kind, note: str = "") -> DataFrame:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{_VERSION}={number}")
-        self._folder.create(f"{_VERSION}={number}/{kind}")
+        number = self._versions.commit(kind, rows.write.partitionBy(*self.partition_by).parquet, note)
         return self._scan([number]).select(*self.columns)
 
-    def _live_versions(self) -> dict[int, str]:
-        """The kind of each finished write, from the last replacement on."""
-        markers = self._folder.glob(f"{_VERSION}=*/{{{APPEND},{UPSERT},{REPLACE}}}")
-        kinds = {_number_of(folder): kind for folder, kind in (marker.split("/") for marker in markers)}
-        start = max((number for number, kind in kinds.items() if kind == REPLACE), default=0)
-        return {number: kind for number, kind in kinds.items() if number >= start}
-
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
-        schema = ddl({**self.columns, _REMOVED: "boolean", _VERSION: "long"})
+        schema = ddl({**self.columns, _REMOVED: "boolean", VERSION: "long"})
         if not numbers:
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = [f"{self.path}/{_VERSION}={number}" for number in numbers]
+        folders = [f"{self.path}/{VERSION}={number}" for number in numbers]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _resolve(self, written: DataFrame, versions: Mapping[int, str]) -> DataFrame:
+    def _resolve(self, written: DataFrame, versions: Mapping[int, Kind]) -> DataFrame:
         """The row that counts for each key. A key has at most one row per version, which bounds the window."""
-        if UPSERT in versions.values():
-            removed_in = F.max(F.when(F.col(_REMOVED), F.col(_VERSION))).over(Window.partitionBy(self.key))
-            standing = written.withColumn("_stands", F.col(_VERSION) > F.zeroifnull(removed_in)).where("_stands")
-            written = first_per_key(standing, self.key, [*self._order(), F.desc(_VERSION)])
+        for number, kind in versions.items():
+            if kind is Kind.REPLACE_WHERE:
+                replaced = (F.col(VERSION) < number) & F.expr(self._versions.note(number, kind))
+                written = written.where(~replaced.eqNullSafe(True))
+        if Kind.UPSERT in versions.values():
+            removed_in = F.max(F.when(F.col(_REMOVED), F.col(VERSION))).over(Window.partitionBy(self.key))
+            standing = written.withColumn("_stands", F.col(VERSION) > F.zeroifnull(removed_in)).where("_stands")
+            written = first_per_key(standing, self.key, [*self._order(), F.desc(VERSION)])
         return written.select(*self.columns)
 
 
-def _number_of(folder: str) -> int:
-    return int(folder.removeprefix(f"{_VERSION}="))
-
-
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole content of the table at ``path``, and return them as stored."""
     return Table(rows.sparkSession, path, dict(rows.dtypes)).replace(rows)

@@ -1,0 +1,64 @@
+"""Outputs that change by gaining a folder, so that no file is ever overwritten or removed.
+
+Each write goes to a new folder, ``version=N``, and counts only once a marker file in it names its kind. Readers
+therefore never see half a write, and a failed job leaves the earlier output intact. An output has one writer at
+a time.
+"""
+
+from collections.abc import Callable
+from enum import StrEnum
+
+from pyspark.sql import SparkSession
+
+from airside.sources.files import Folder
+
+VERSION = "version"
+
+
+class Kind(StrEnum):
+    """What a write does to the earlier ones; the value names its marker file."""
+
+    APPEND = "_append"
+    UPSERT = "_upsert"
+    REPLACE = "_replace"
+    REPLACE_WHERE = "_replace_where"
+
+
+class Versions:
+    """The writes under one path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.root = Folder(spark, path)
+
+    def folder(self, number: int) -> str:
+        """Where a write's files lie."""
+        return f"{self.root.path}/{VERSION}={number}"
+
+    def commit(self, kind: Kind, write: Callable[[str], None], note: str = "") -> int:
+        """Let ``write`` fill a new folder, make it count, and return its number."""
+        number = max(self._started(), default=0) + 1
+        write(self.folder(number))
+        self.root.create(f"{VERSION}={number}/{kind}", note)
+        return number
+
+    def note(self, number: int, kind: Kind) -> str:
+        """The text that a write was committed with."""
+        return self.root.read(f"{VERSION}={number}/{kind}")
+
+    def live(self) -> dict[int, Kind]:
+        """The kind of each finished write, from the last full replacement on."""
+        markers = (marker.split("/") for marker in self.root.glob(f"{VERSION}=*/{{{','.join(Kind)}}}"))
+        kinds = {_number_of(folder): Kind(marker) for folder, marker in markers}
+        start = max((number for number, kind in kinds.items() if kind is Kind.REPLACE), default=0)
+        return {number: kind for number, kind in kinds.items() if number >= start}
+
+    def unneeded(self) -> list[str]:
+        """The folders of replaced and failed writes, which may be removed once no reader uses them."""
+        return [self.folder(number) for number in sorted(set(self._started()) - set(self.live()))]
+
+    def _started(self) -> list[int]:
+        return [_number_of(folder) for folder in self.root.glob(f"{VERSION}=*")]
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.removeprefix(f"{VERSION}="))

@@ -14,7 +14,7 @@ from airside.functions.clock import seconds_between, slot_of, slot_start
 from airside.functions.columns import all_present
 from airside.model import PERSON
 from airside.operators.joins import lookup, union_all
-from airside.operators.messages import ENVELOPE, classify
+from airside.operators.messages import PUBLISH_ORDER, classify
 from airside.operators.ordered import OrderedGroups, running_max, running_sum
 from airside.scratch import cached, stage
 from airside.sources.dataset import stream_table
@@ -63,9 +63,9 @@ def status_at_booking(events: DataFrame) -> DataFrame:
 
     This as-of join is one running maximum over both kinds in time order, so it forms no candidate pairs.
     """
-    status = F.struct("publish_time", "message_id", "flight_status")
-    flights = events.where("is_flight").select("flight_id", *ENVELOPE, status.alias("status"), F.lit(False).alias("asks"))
-    tickets = events.where("is_ticket").select("flight_id", *ENVELOPE, F.lit(True).alias("asks"))
+    status = F.struct(*PUBLISH_ORDER, "flight_status").alias("status")
+    flights = events.where("is_flight").select("flight_id", *PUBLISH_ORDER, F.lit(False).alias("asks"), status)
+    tickets = events.where("is_ticket").select("flight_id", *PUBLISH_ORDER, F.lit(True).alias("asks"))
     timeline = OrderedGroups(union_all([flights, tickets]), ["flight_id"], ["publish_time", "asks", "message_id"])
     latest = F.col("latest")
     match = F.when(latest.publish_time >= F.col("publish_time") - STATUS_LOOKBACK, latest)

@@ -116,9 +116,8 @@ class TrafficMonitor(StreamJob):
         schema = ddl({**MESSAGE_COLUMNS, "route": "string"})
         passed_on = self.spark.read.schema(schema).parquet(f"{self.folder}/messages")
         by_route = union_all([labels(self.spark, "route", ROUTES), passed_on]).groupBy("route")
-        return by_route.agg(
-            F.count("message_id").alias("deliveries"), _payload_bytes(), F.max("publish_time").alias("last_publish_time")
-        )
+        latest = F.max("publish_time").alias("last_publish_time")
+        return by_route.agg(F.count("message_id").alias("deliveries"), _payload_bytes(), latest)
 
 
 def _payload_bytes() -> Column:

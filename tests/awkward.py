@@ -12,6 +12,7 @@ from airside.operators.messages import FLIGHT_KEYS, TICKET_KEYS
 
 LONG = "x" * 256
 AIRLINES = ["Velmora Skyways", "Aéro, Ltd.", "O'Air"]
+MODELS = [("M4", "026", 4, 1), ('M "8"', "7E2", 8, None), ("M0", None, 0, 1), ("MX", "4V80", None, 2)]
 AIRPORTS = ["SYD", "SYD", "AAA", "BBB", "CCC"]
 STATUSES = ["Cancelled", "Delayed", "Boarding", "Landed", "En Route", "En Route"]
 FLIGHT_IDS = ["ZZ000", *(f"QA{number:03d}" for number in range(110))]
@@ -66,7 +67,7 @@ def awkward_tables(seed):
     ]
     return {
         "airlines": [*zip(AIRLINES, [4, 0, None]), ("Grounded", -1), ("Zephyr", 3), (LONG, 1)],
-        "airplane_models": [("M4", "026", 4, 1), ('M "8"', "7E2", 8, None), ("M0", None, 0, 1), ("MX", "4V80", None, 2)],
+        "airplane_models": MODELS,
         "aircraft": [
             ("AC1", AIRLINES[0], "M4", date(1999, 5, 1)),
             ("AC2", AIRLINES[1], 'M "8"', date(2025, 3, 1)),
@@ -79,7 +80,9 @@ def awkward_tables(seed):
         "airport_codes": pick.repeated(codes),
         "airport_sites": [(site, code, None) for site, code in enumerate(["SYD", "SYD", "AAA", "BBB", None, "", "0"])],
         "runways": [(runway, pick.choice([0, 0, 1, 2, 4, 5, 99, None]), 9000, "asphalt") for runway in range(14)],
-        "country_codes": pick.repeated([("NA", pick.mostly(CITIZENSHIPS, [None, ""]), name) for name in NAMES + ODD_NAMES]),
+        "country_codes": pick.repeated(
+            [("NA", pick.mostly(CITIZENSHIPS, [None, ""]), name) for name in NAMES + ODD_NAMES]
+        ),
         "people": pick.repeated(people),
         "staff": pick.repeated(
             [
@@ -94,7 +97,8 @@ def awkward_tables(seed):
 
 
 def _flight(pick, flight_id):
-    departure = pick.choice(DAYS) + timedelta(minutes=15 * pick.randrange(40), microseconds=pick.mostly([0], [1, 59_999_999]))
+    departure = pick.choice(DAYS) + timedelta(minutes=15 * pick.randrange(40))
+    departure += timedelta(microseconds=pick.mostly([0], [1, 59_999_999]))
     arrival = departure + timedelta(minutes=pick.mostly([30, 45, 60, 120, 240], [0, -30, 3000]))
     times = (pick.choice([time] * 19 + [None]) for time in (departure, arrival))
     return flight_id, pick.status(), pick.aircraft(), pick.airport(), pick.airport(), *times
@@ -105,17 +109,19 @@ def _messages(pick):
     payloads += pick.choices(payloads[:4] + [None], k=110)
     pick.shuffle(payloads)
     starts = [datetime(2025, 3, 7, 23), datetime(2025, 3, 8, 5), datetime(2025, 3, 9, 1, 30)]
-    return [
-        (100 + 7 * number, start + timedelta(minutes=5 * pick.randrange(24), microseconds=pick.mostly([0], [1])), payload)
-        for number, payload in enumerate(payloads)
-        for start in [pick.mostly(starts, [datetime(2025, 3, 4, 23)])]
-    ]
+
+    def publish_time():
+        start = pick.mostly(starts, [datetime(2025, 3, 4, 23)])
+        return start + timedelta(minutes=5 * pick.randrange(24), microseconds=pick.mostly([0], [1]))
+
+    return [(100 + 7 * number, publish_time(), payload) for number, payload in enumerate(payloads)]
 
 
 def _payload(pick):
     times = ["2025-03-09 02:30", "2025-03-01 10:00:07", "2025-03-01T10:00:07.123456", "2025-03-01T10:00:07.120+10:00"]
     odd_times = [None, "", "TBD", "2025-02-30 10:00", "2025-03-01 24:00", "2025-03-01", "2025-03-01T10:00:07.1234567"]
-    flight_id = pick.mostly(["ZZ000", "ZZ000", "QA001", "NB001", "NB002", f"NB{pick.randrange(3, 30):03d}"], [None, "", 42, LONG])
+    rare_id = f"NB{pick.randrange(3, 30):03d}"
+    flight_id = pick.mostly(["ZZ000", "ZZ000", "QA001", "NB001", "NB002", rare_id], [None, "", 42, LONG])
     flight = [flight_id, pick.status(), pick.aircraft(), pick.airport(), pick.airport()]
     flight = list(zip(FLIGHT_KEYS, [*flight, pick.mostly(times, odd_times), pick.choice([*times, None])]))
     seat = pick.mostly([1, 2, "2", 2.9], [None, "12D", -1, 99999999999, 123456789.5, True, " 2"])
@@ -123,6 +129,7 @@ def _payload(pick):
     members = pick.choice([flight, ticket, ticket, flight + ticket[:3]])
     key, value = pick.choice(members)
     others = [member for member in members if member[0] != key]
-    damaged = [others, [*others, (key.swapcase(), value)], [(key, "overruled"), *members], [*members, ("Model_ID", "M4")]]
+    recased, doubled = [*others, (key.swapcase(), value)], [(key, "overruled"), *members]
+    damaged = [others, recased, doubled, [*members, ("Model_ID", "M4")]]
     text = ", ".join(f"{json.dumps(key)}: {json.dumps(value)}" for key, value in pick.mostly([members], damaged))
     return pick.mostly([f"{{{text}}}"], [f" {{\n{text}\n}} ", f"{{{text}}}".replace("_", "\\u005f")])

@@ -22,6 +22,7 @@ ARROW_TYPES = {
 
 
 def write_rows(path, table, rows):
+    """Rows are tuples in the table's column order; columns left off the end are null."""
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in COLUMNS[table].items())
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)

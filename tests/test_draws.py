@@ -139,7 +139,7 @@ def test_aircraft_come_from_the_fleet_with_their_seats(spark, plain_dir):
 def test_seats_get_different_persons_who_are_equally_likely(spark, dataset):
     capacities, passports = {"few": 5, "many": 40, "none": 0, "unknown": None}, [f"P{number}" for number in range(12)]
     data_dir = dataset(
-        flights=[(f"{model}{number}", None, model, None, None, None, None) for model in capacities for number in range(900)],
+        flights=[(f"{model}{number}", None, model) for model in capacities for number in range(900)],
         aircraft=[(model, None, model, None) for model in capacities],
         airplane_models=[(model, None, seats, None) for model, seats in capacities.items()],
         people=[(None, None, None, "AUS", passport) for passport in [*passports, "P0", None]],

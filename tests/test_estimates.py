@@ -39,8 +39,9 @@ def test_duration_quantiles(spark, data_dir):
     rows = rows_of(estimates.approx_duration_quantiles(spark, data_dir))
     assert {row[:2]: row[2] for row in rows} == {route: len(minutes) for route, minutes in exact.items()}
     for origin, destination, count, *values in rows:
+        ascending = exact[origin, destination]
         for quantile, value in zip(estimates.QUANTILES.values(), values):
-            places = [place for place, minutes in enumerate(exact[origin, destination], 1) if abs(minutes - value) < 1e-9]
+            places = [place for place, minutes in enumerate(ascending, 1) if abs(minutes - value) < 1e-9]
             assert any(abs(place - quantile * count) <= 0.01 * count + 1 for place in places)
 
 

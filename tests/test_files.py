@@ -61,10 +61,11 @@ def test_raw_files_may_use_the_public_airport_lists_short_headers(spark, tmp_pat
 
 
 def test_country_file_is_converted_to_utf_8(spark, tmp_path):
-    (tmp_path / "raw.csv").write_bytes('iso2,iso3,country\nCI,CIV,"Côte, \\n"\nNA,NAM,\nXX,,Nowhere\n'.encode("latin-1"))
+    raw = 'iso2,iso3,country\nCI,CIV,"Côte, \\n"\nNA,NAM,\nXX,,Nowhere\n'
+    (tmp_path / "raw.csv").write_text(raw, encoding="latin-1")
     countries = preparation.write_countries(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"))
     assert sorted(rows_of(countries)) == [("CIV", "Côte, \\n"), ("NAM", None)]
-    assert "Côte".encode() in b"".join(file.read_bytes() for file in tmp_path.glob("out/*.csv"))
+    assert "Côte".encode() in b"".join(file.read_bytes() for file in tmp_path.glob("out/*/*.csv"))
 
 
 def test_folder_import_checks_everything_and_a_second_run_adds_nothing(spark, tmp_path):
@@ -80,7 +81,10 @@ def test_folder_import_checks_everything_and_a_second_run_adds_nothing(spark, tm
         ]
     assert all((tmp_path / "store" / name).is_dir() for name in ENTITIES)
     assert rows_of(store.table(PEOPLE).read()) == [("Ann", "NA", None, "AUS", "P1")]
-    assert sorted(rows_of(store.table(AIRCRAFT).read())) == [("AC1", "Air A", "M1", date(2001, 2, 3)), ("AC3", None, None, None)]
+    assert sorted(rows_of(store.table(AIRCRAFT).read())) == [
+        ("AC1", "Air A", "M1", date(2001, 2, 3)),
+        ("AC3", None, None, None),
+    ]
 
     refused = sorted(rows_of(store.refused(PEOPLE).read()))
     assert [(reason, rules, json.loads(record)["dob"], copies) for reason, rules, record, copies in refused] == [
@@ -99,8 +103,13 @@ def test_flight_file_is_checked_against_the_store(spark, tmp_path):
     airports, flights = write_files(tmp_path, files)
     store = Store(spark, str(tmp_path / "store"))
     imports.import_table(spark, "airports", airports, store.root, columns="airport_name,airport_code")
-    expected = [("F1", "loaded", 2), ("F2", "unknown_aircraft", 1), ("F3", "unknown_airport", 1), ("F4", "bad_value", 1)]
-    assert bag(rows_of(imports.import_flights(spark, flights, store.root))) == bag([*expected, (None, "bad_value", 1)])
+    assert {row[0]: row[1:] for row in rows_of(imports.import_flights(spark, flights, store.root))} == {
+        "F1": ("loaded", 2),
+        "F2": ("unknown_aircraft", 1),
+        "F3": ("unknown_airport", 1),
+        "F4": ("bad_value", 1),
+        None: ("bad_value", 1),
+    }
     stored = store.table(FLIGHTS).read().selectExpr("flight_id", "string(departure_time)")
     assert rows_of(stored) == [("F1", "2025-03-09 02:30:00")]
 

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airside.learning import flights, forecast, travellers
+from airside.learning import flights, forecast, recommendations, segments
 from tests.awkward import awkward_tables
 from tests.support import rows_of, sql_rows
 
@@ -25,9 +25,9 @@ def visits(data_dir, comparison):
     return visited
 
 
-def recommendations(spark, data_dir):
+def recommended_by_person(spark, data_dir):
     recommended = defaultdict(list)
-    for passport, citizenship, *entry in sorted(rows_of(travellers.recommend_destinations(spark, data_dir))):
+    for passport, citizenship, *entry in sorted(rows_of(recommendations.recommend_destinations(spark, data_dir))):
         recommended[passport, citizenship].append(entry)
     return recommended
 
@@ -71,10 +71,12 @@ def test_later_outcomes_do_not_change_predictions(spark, awkward_dir, dataset):
     tables = awkward_tables(seed=1)
     later = {row[0] for row in tables["flights"] if row[5] and row[5] >= CUTOFF}
     all_delayed = [(row[0], "Delayed", *row[2:]) if row[0] in later and row[1] else row for row in tables["flights"]]
+    earlier_tickets = [row for row in tables["tickets"] if row[3] not in later]
+    one_more_flight = [*tables["flights"], ("NEW", None, None, None, "SYD", CUTOFF)]
     changes = [
         (flights.predict_disruption, "disrupted", {"flights": all_delayed}),
-        (flights.predict_flight_passengers, "passengers", {"tickets": [t for t in tables["tickets"] if t[3] not in later]}),
-        (forecast.forecast_departures, "actual", {"flights": [*tables["flights"], ("N", None, None, None, "SYD", CUTOFF)]}),
+        (flights.predict_flight_passengers, "passengers", {"tickets": earlier_tickets}),
+        (forecast.forecast_departures, "actual", {"flights": one_more_flight}),
     ]
     for job, outcome, changed in changes:
         before, after = (
@@ -87,12 +89,12 @@ def test_later_outcomes_do_not_change_predictions(spark, awkward_dir, dataset):
 
 @pytest.mark.parametrize("data", ["small_dir", "medium_dir"])
 def test_five_segments_explain_most_of_the_spread(spark, request, reports, data):
-    persons = travellers.segment_travellers(spark, request.getfixturevalue(data)).toArrow().to_pandas()
+    persons = segments.segment_travellers(spark, request.getfixturevalue(data)).toArrow().to_pandas()
     points = pd.concat([np.log1p(persons.flights), np.log1p(persons.destinations), persons.hub_share], axis=1)
     points = (points - points.mean()) / points.std(ddof=0)
     within = ((points - points.groupby(persons.segment).transform("mean")) ** 2).to_numpy().sum()
     assert within <= 0.4 * (points**2).to_numpy().sum()
-    assert persons.groupby(travellers.HABITS).segment.nunique().max() == 1
+    assert persons.groupby(segments.HABITS).segment.nunique().max() == 1
     sizes = {figures["segment"]: figures["size"] for figures in reports("traveller segment")}
     assert (sorted(sizes), sizes) == ([0, 1, 2, 3, 4], Counter(persons.segment))
 
@@ -100,7 +102,8 @@ def test_five_segments_explain_most_of_the_spread(spark, request, reports, data)
 @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir"])
 def test_recommendations_are_new_ranked_and_taken_up(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    earlier, later, recommended = visits(data_dir, "<"), visits(data_dir, ">="), recommendations(spark, data_dir)
+    earlier, later = visits(data_dir, "<"), visits(data_dir, ">=")
+    recommended = recommended_by_person(spark, data_dir)
     popular = [airport for airport, _ in Counter(a for seen in earlier.values() for a in seen).most_common()]
     assert set(recommended) <= set(earlier)
     hits = baseline_hits = 0

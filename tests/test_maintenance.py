@@ -6,11 +6,13 @@ from datetime import date, datetime
 import pytest
 
 from airside.model import AIRCRAFT, AIRLINES, FLIGHTS, STAFF, TICKETS
+from airside.operators.messages import parse_flights, with_ingest_date
 from airside.plans import audits, backfill, maintenance, serving
 from airside.sources.dataset import read_table
 from airside.sources.store import Store
 from airside.sources.tables import Table
 from airside.sqlspec import expected_sql
+from airside.streaming import warehouse
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -24,7 +26,8 @@ def test_inserting_again_adds_nothing(spark, awkward_dir, tmp_path, reports):
 
 
 def test_merging_again_inserts_nothing(spark, awkward_dir, tmp_path):
-    first, second = (maintenance.merge_new_tickets(spark, awkward_dir, str(tmp_path)).groupBy().sum().first() for _ in "12")
+    first = maintenance.merge_new_tickets(spark, awkward_dir, str(tmp_path)).groupBy().sum().first()
+    second = maintenance.merge_new_tickets(spark, awkward_dir, str(tmp_path)).groupBy().sum().first()
     assert first["sum(inserted)"] > 0
     assert (second["sum(inserted)"], second["sum(stored_after)"]) == (0, first["sum(stored_after)"])
 
@@ -63,19 +66,24 @@ def test_archiving_resumes_after_a_stop(spark, awkward_dir, tmp_path, monkeypatc
 
 def test_backfill_replaces_only_its_days_and_empties_those_the_topic_lacks(spark, dataset, tmp_path):
     messages = [(day, datetime(2025, 3, day), '{"Flight_ID": "F1", "Flight_Status": null}') for day in (1, 2, 3, 4)] * 2
-    log_dir = tmp_path / "log"
-    original = backfill.status_log(read_table(spark, dataset(messages=messages), "messages"))
-    original.write.partitionBy("ingest_date").parquet(str(log_dir))
-    other_days = set(log_dir.glob("ingest_date=2025-03-0[14]/*"))
+    log = backfill.status_log(spark, str(tmp_path))
+    log.append(with_ingest_date(parse_flights(read_table(spark, dataset(messages=messages), "messages"))))
 
     topic = dataset(messages=[message for message in messages if message[0] != 2])
     for rows_before in (2, 1):
-        assert sorted(rows_of(backfill.backfill_status_log(spark, topic, str(log_dir), "2025-03-02", "2025-03-03"))) == [
+        assert sorted(rows_of(backfill.backfill_status_log(spark, topic, log.path, "2025-03-02", "2025-03-03"))) == [
             (date(2025, 3, 1), False, 2, 2, 1),
             (date(2025, 3, 3), True, rows_before, 1, 1),
             (date(2025, 3, 4), False, 2, 2, 1),
         ]
-    assert set(log_dir.glob("ingest_date=2025-03-0[14]/*")) == other_days
+    assert {day.name for day in tmp_path.glob("version=[23]/ingest_date=*")} == {"ingest_date=2025-03-03"}
+
+
+def test_backfill_fills_the_days_that_a_stream_missed(spark, awkward_dir):
+    job, messages = warehouse.FlightWarehouse(spark), read_table(spark, awkward_dir, "messages").distinct()
+    job.process(messages.where("day(publish_time) <> 8 OR message_id % 2 = 0"))
+    backfill.backfill_flights(spark, awkward_dir, job.flights.path, "2025-03-08", "2025-03-08")
+    assert_matches_sql(job.flights.read(), awkward_dir, expected_sql(warehouse.stream_warehouse_flights))
 
 
 def test_audits_write_out_their_findings(spark, dataset, tmp_path):

@@ -79,13 +79,14 @@ def test_key_lookup_reads_only_the_days_and_ids_of_the_batch(spark, tmp_path, ca
 
 def test_csv_round_trip_changes_only_empty_text(spark, tmp_path):
     texts = [" a ", "a,b", '"', 'a\\"b', "\\", "a\nb", "a\r\nb", "#a", "NA", "None", "𠮷", "x" * 50_000, None]
-    written = write_csv(spark.createDataFrame([(text, text) for text in [*texts, ""]], "a string, b string"), f"{tmp_path}/t")
+    frame = spark.createDataFrame([(text, text) for text in [*texts, ""]], "a string, b string")
+    written = write_csv(frame, str(tmp_path))
     assert bag(rows_of(written)) == bag((text, text) for text in [*texts, None])
 
 
 def test_csv_header_loses_its_byte_order_mark(spark, tmp_path):
     (tmp_path / "t.csv").write_bytes("\ufeffcode,name\r\nNA,Namibia\r\n".encode())
-    assert [row.asDict() for row in read_csv(spark, f"{tmp_path}/t.csv").collect()] == [{"code": "NA", "name": "Namibia"}]
+    assert read_csv(spark, f"{tmp_path}/t.csv").toArrow().to_pylist() == [{"code": "NA", "name": "Namibia"}]
 
 
 def test_kafka_records_become_messages(spark):
@@ -107,8 +108,8 @@ def test_database_load_survives_a_task_that_committed_and_a_rerun(spark, awkward
         append(table, some, order)
 
     monkeypatch.setattr(DatabaseTable, "append", commit_some_rows_twice)
-    configuration = {"spark.airside.jdbc.url": "jdbc:derby:memory:rerun;create=true", "spark.airside.jdbc.table.tickets": "sold"}
-    with settings(spark, configuration):
+    url = "jdbc:derby:memory:rerun;create=true"
+    with settings(spark, {"spark.airside.jdbc.url": url, "spark.airside.jdbc.table.tickets": "sold"}):
         for _ in range(2):
             stored = exchange.database_append_tickets(spark, awkward_dir, str(tmp_path))
             assert_matches_sql(stored, awkward_dir, expected_sql(exchange.database_append_tickets))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airside.catalog import jobs
+from airside.model import PEOPLE
 from airside.sources.dataset import stream_table
 from airside.sources.files import Folder
 from airside.sqlspec import expected_sql
@@ -94,7 +95,7 @@ def test_replay_after_a_failure_between_two_writes(spark, awkward_dir, tmp_path,
 
 def test_ticket_waits_for_its_flight(spark, tmp_path):
     topic, job = GrowingTopic(tmp_path), keyed.StoreLoader(spark)
-    job.store.table(keyed.PEOPLE).append(spark.sql("SELECT 'P1' passport_no, 'AUS' citizenship"))
+    job.store.table(PEOPLE).append(spark.sql("SELECT 'P1' passport_no, 'AUS' citizenship"))
 
     topic.drain(job, ticket(1), ticket(2, flight_id="NEVER"), ticket(3, passport="P2"), (4, NOON, "{bad"))
     assert job.tickets.read().isEmpty()

@@ -16,60 +16,90 @@ from airside.sources.dataset import read_table, read_tables
 from airside.views import flown_flights, persons
 
 SEAT = ["flight_id", "seat_no"]
+CROWDED_SEAT = 8
 
 
-def _seats_at(*offsets: int) -> Column:
-    """Generates the seat numbers at these distances from ``seat_no``."""
-    return F.explode(F.array(*(F.col("seat_no").cast("long") + offset for offset in offsets)))
+def _seats_at(*offsets: int, seat: str = "seat_no") -> Column:
+    """Generates the seat numbers at these distances from a seat."""
+    return F.explode(F.array(*(F.col(seat).cast("long") + offset for offset in offsets)))
 
 
-def travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_companions(spark: SparkSession, data_dir: str, crowd: int = CROWDED_SEAT) -> DataFrame:
     """Find the pairs of persons who sat side by side on at least two flights.
 
-    With flights ordered by how crowded they are, the quieter of two shared flights is neither person's
-    busiest. So pairs are listed without anyone's busiest flight, and only those pairs are then looked up on it.
+    Neighbours are listed unless both sit in seats with more than ``crowd`` holders. A meeting in such seats only
+    matters to a pair that also met on another flight: either in a listed meeting, and then just that pair is looked
+    up, or in crowded seats again, and then the two match on both seats at once. ``crowd`` never changes the result.
     """
-    tickets = read_table(spark, data_dir, "tickets").where(all_present(*TICKET))
-    seats = stage(_with_busiest_flight(tickets))
-    quiet = seats.where(F.col("flight_id") != F.col("holder.busiest_flight"))
-    next_seat = quiet.withColumn("seat_no", F.col("seat_no").cast("long") - 1).withColumnRenamed("holder", "other")
-    met = (
-        lookup(quiet, next_seat, SEAT)
-        .where(F.col("holder") != F.col("other"))
-        .select(F.least("holder", "other").alias("holder"), F.greatest("holder", "other").alias("other"), "flight_id")
-    )
-    met = stage(met.distinct())
-
-    # The only shared flight not listed yet can be the busiest flight of the pair's lesser holder.
-    on_busiest = seats.where(F.col("flight_id") == F.col("holder.busiest_flight"))
-    beside = lookup(met.drop("flight_id").distinct(), on_busiest, "holder").withColumn("seat_no", _seats_at(-1, 1))
-    met_there = lookup(beside, seats.withColumnRenamed("holder", "other"), ["other", *SEAT], "left_semi")
-
+    tickets = read_table(spark, data_dir, "tickets").where(all_present(*TICKET)).distinct()
+    seats = stage(_with_crowds_hidden(tickets, crowd))
+    hidden = seats.where("hidden")
+    listed = stage(_listed_meetings(seats))
+    meetings = union_all([listed, _hidden_meetings_of(listed, hidden), _repeated_hidden_meetings(hidden)])
     lesser, greater = F.least("holder.person", "other.person"), F.greatest("holder.person", "other.person")
     return (
-        union_all([met, met_there.drop("seat_no").distinct()])
-        .groupBy(
+        meetings.groupBy(
             lesser.passport_no.alias("passport_a"),
             lesser.citizenship.alias("citizenship_a"),
             greater.passport_no.alias("passport_b"),
             greater.citizenship.alias("citizenship_b"),
         )
-        .agg(F.count("*").alias("flights"))
+        .agg(F.count_distinct("flight_id").alias("flights"))
         .where(F.col("flights") >= 2)
     )
 
 
-def _with_busiest_flight(tickets: DataFrame) -> DataFrame:
-    """The distinct tickets as a seat and a ``holder``.
+def _with_crowds_hidden(tickets: DataFrame, crowd: int) -> DataFrame:
+    """Each ticket as a seat and a ``holder``, ``hidden`` from the listing if the seat is crowded.
 
-    Holders sort by their busiest flight and then by how many tickets they have on it, so of any two, the lesser
-    is the cheaper to look up there.
+    A person with so many crowded seats that pairing them up would cost more than listing their neighbours hides
+    none. Holders sort by their number of hidden seats.
     """
-    crowds = tickets.groupBy("flight_id").agg(F.count("*").alias("crowd"))
-    held = lookup(tickets.groupBy(*PERSON, "flight_id").agg(F.count("*").alias("held")), crowds, "flight_id")
-    standing = F.struct("crowd", F.col("flight_id").alias("busiest_flight"), "held", F.struct(*PERSON).alias("person"))
-    holders = held.groupBy(PERSON).agg(F.max(standing).alias("holder"))
-    return lookup(tickets.distinct(), holders, PERSON).select(*SEAT, "holder")
+    crowded = tickets.groupBy(SEAT).agg(F.count("*").alias("holders")).where(F.col("holders") > crowd)
+    marked, in_crowd = lookup(tickets, crowded, SEAT, "left"), F.isnotnull("holders")
+    hiding = (
+        marked.where(in_crowd)
+        .groupBy(PERSON)
+        .agg(
+            F.count("*").alias("held"),
+            F.sum("holders").alias("neighbours"),
+            (F.min("flight_id") != F.max("flight_id")).alias("on_several"),
+        )
+        .where(~F.col("on_several") | (F.col("held") * F.col("held") <= F.col("neighbours")))
+    )
+    holder = F.struct(F.zeroifnull("held").alias("held"), F.struct(*PERSON).alias("person"))
+    hidden = in_crowd & F.isnotnull("held")
+    flagged = lookup(marked, hiding, PERSON, "left")
+    return flagged.select(*SEAT, holder.alias("holder"), hidden.alias("hidden"), "on_several")
+
+
+def _listed_meetings(seats: DataFrame) -> DataFrame:
+    """Each ``holder`` and ``other`` in adjacent seats of a flight, of which at least one is not hidden."""
+    beside = seats.where(~F.col("hidden")).select(
+        "flight_id", _seats_at(-1, 1).alias("seat_no"), F.col("seat_no").alias("own"), F.col("holder").alias("other")
+    )
+    once = F.col("hidden") | (F.col("own") < F.col("seat_no"))
+    pairs = lookup(beside, seats, SEAT).where(once & (F.col("holder") != F.col("other")))
+    return pairs.select("holder", "other", "flight_id")
+
+
+def _hidden_meetings_of(pairs: DataFrame, hidden: DataFrame) -> DataFrame:
+    """The pairs' meetings in hidden seats, sought from the one of the two who has fewer."""
+    ordered = pairs.select(F.least("holder", "other").alias("holder"), F.greatest("holder", "other").alias("other"))
+    seated = lookup(ordered.where(F.col("holder.held") > 0).distinct(), hidden, "holder")
+    beside = seated.select("holder", "other", "flight_id", _seats_at(-1, 1).alias("seat_no"))
+    return lookup(beside, hidden.withColumnRenamed("holder", "other"), ["other", *SEAT], "left_semi").drop("seat_no")
+
+
+def _repeated_hidden_meetings(hidden: DataFrame) -> DataFrame:
+    """The meetings of those who are adjacent in hidden seats on two flights, from a join on both seats."""
+    first = hidden.where("on_several").select("holder", *SEAT)
+    both = first.join(first.toDF("holder", "flight_2", "seat_2"), "holder").where("flight_id < flight_2")
+    beside = both.withColumn("seat_no", _seats_at(-1, 1)).withColumn("seat_2", _seats_at(-1, 1, seat="seat_2"))
+    # Size estimates miss how far pairing multiplies the rows, so the join must not be left to broadcast.
+    pairs = both.join(beside.withColumnRenamed("holder", "other").hint("merge"), [*SEAT, "flight_2", "seat_2"])
+    on_either = F.explode(F.array("flight_id", "flight_2")).alias("flight_id")
+    return pairs.where(F.col("holder") < F.col("other")).select("holder", "other", on_either)
 
 
 def contact_tracing(spark: SparkSession, data_dir: str, airline: str = "Velmora Skyways") -> DataFrame:
@@ -86,7 +116,7 @@ def contact_tracing(spark: SparkSession, data_dir: str, airline: str = "Velmora
     always = F.struct(no_time.alias("exposed_at"), F.lit("").alias("flight_id"))
     sources = persons(staff.where(F.col("airline_name") == airline))
     start = sources.withColumns({"exposure": always, "formerly": no_time, "changed": F.lit(True)})
-    exposed = until_settled(start, lambda state, _step: _spread(state, seats))
+    exposed = until_settled(start, lambda state: _spread(state, seats))
     return exposed.select(*PERSON, "exposure.*").where(F.isnotnull("exposed_at"))
 
 

@@ -45,16 +45,19 @@ def earliest_arrival(spark: SparkSession, data_dir: str, start: str = HUB, start
     at_start = labels(spark, "airport", [start]).withColumns(
         {"arrival_time": clock_time(start_time) - CONNECTION_TIME, "legs": F.lit(0), "changed": F.lit(True)}
     )
-
-    def fly_on(reached: DataFrame, legs: int) -> DataFrame:
-        ready = reached.where("changed").select("airport", F.col("arrival_time") + CONNECTION_TIME)
-        boarded = lookup(timetable, ready.toDF("departure_airport", "ready"), "departure_airport")
-        landings = boarded.where(F.col("departure_time") >= F.col("ready")).select(
-            F.col("destination_airport").alias("airport"), "arrival_time", F.lit(legs).alias("legs")
-        )
-        earliest = landings.groupBy("airport", "legs").agg(F.min("arrival_time").alias("arrival_time"))
-        best = F.min(F.struct("arrival_time", "legs")).alias("best")
-        merged = union_all([reached, earliest]).groupBy("airport").agg(best)
-        return merged.select("airport", "best.*", (F.col("best.legs") == legs).alias("changed"))
-
-    return until_settled(at_start, fly_on).where(F.col("airport") != start)
+    reached = until_settled(at_start, lambda state: _fly_on(state, timetable))
+    return reached.where(F.col("airport") != start)
+
+
+def _fly_on(reached: DataFrame, timetable: DataFrame) -> DataFrame:
+    """Board every flight that can be caught at a changed airport, and keep each airport's best arrival."""
+    ready = reached.where("changed").select("airport", F.col("arrival_time") + CONNECTION_TIME, F.col("legs") + 1)
+    landings = (
+        lookup(timetable, ready.toDF("departure_airport", "ready", "legs"), "departure_airport")
+        .where(F.col("departure_time") >= F.col("ready"))
+        .groupBy(F.col("destination_airport").alias("airport"), "legs")
+        .agg(F.min("arrival_time").alias("arrival_time"), F.lit(True).alias("changed"))
+    )
+    options = union_all([reached.withColumn("changed", F.lit(False)), landings])
+    best = F.min(F.struct("arrival_time", "legs", "changed"))
+    return options.groupBy("airport").agg(best.alias("best")).select("airport", "best.*")

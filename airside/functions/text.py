@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import ColumnOrName, column_of
 
-WHOLE_NUMBER = r"^(-?\d{1,9})(?:\.\d+)?\z"
-
 
 def lookup_key(text: ColumnOrName) -> Column:
     """Text as the lookup screens compare it: without regard to case or trailing spaces."""
@@ -28,9 +26,9 @@ def captured(text: ColumnOrName, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def whole_number(text: ColumnOrName) -> Column:
-    """Up to nine digits as an integer, with decimals cut off: ``2.0`` is 2 and ``12D`` is null."""
-    return captured(text, WHOLE_NUMBER).cast("int")
+def whole_number(text: ColumnOrName, digits: int = 9) -> Column:
+    """Up to so many digits as a 32-bit integer, with decimals cut off: ``2.0`` is 2 and ``12D`` is null."""
+    return captured(text, rf"^(-?\d{{1,{digits}}})(?:\.\d+)?\z").try_cast("int")
 
 
 def serial_id(prefix: str, number: ColumnOrName, digits: int = 5) -> Column:

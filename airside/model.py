@@ -4,7 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 HUB = "SYD"
-TEXT_LIMIT = 255
+
+# The most characters of a text and digits of an integer, unless an entity sets its own limit.
+DEFAULT_LIMITS = {"string": 255, "int": 10}
 
 PERSON = ["passport_no", "citizenship"]
 TICKET = ["passport_no", "citizenship", "seat_no", "flight_id"]
@@ -22,7 +24,7 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Entity:
-    """A typed table. Key columns are never null; text is limited to ``TEXT_LIMIT`` unless listed."""
+    """A typed table. Its key is unique and has no null."""
 
     name: str
     noun: str
@@ -31,6 +33,10 @@ class Entity:
     limits: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
 
+    def limit(self, column: str) -> int:
+        """The most characters or digits that a text or integer column may have."""
+        return self.limits.get(column, DEFAULT_LIMITS[self.columns[column]])
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell column names and types as a Spark schema string."""
@@ -118,7 +124,7 @@ STAFF = Entity(
     noun="employee",
     columns={"passport_no": "string", "citizenship": "string", "staff_id": "int", "airline_name": "string"},
     key=PERSON,
-    limits={"citizenship": 3},
+    limits={"citizenship": 3, "staff_id": 9},
     foreign_keys=(ForeignKey("person", PERSON, PEOPLE), _column_to("airline_name", AIRLINES)),
 )
 

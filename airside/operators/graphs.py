@@ -14,12 +14,11 @@ RANK_MOMENTUM = 1.25
 WORD_BITS = 64
 
 
-def until_settled(state: DataFrame, advance: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Apply ``advance`` to the state and the step's number, from 1, until no row is ``changed``."""
-    state, step = stage(state), 0
+def until_settled(state: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``advance`` to the state until no row is ``changed``."""
+    state = stage(state)
     while not state.where("changed").isEmpty():
-        step += 1
-        state = stage(advance(state, step))
+        state = stage(advance(state))
     return state.drop("changed")
 
 
@@ -78,9 +77,9 @@ def hop_counts(edges: DataFrame) -> DataFrame:
     bit = (F.col("number") % WORD_BITS).cast("int").alias("bit")
     sources = numbered.select("src", F.floor(F.col("number") / WORD_BITS).alias("word"), bit)
     own_bit = F.expr("shiftleft(1L, bit)")
-    start = sources.withColumns({"seen": own_bit, "fresh": own_bit, "changed": F.lit(True)}).drop("bit")
     no_levels = F.array().cast("array<struct<hops: int, bits: bigint>>")
-    searched = until_settled(start.withColumn("levels", no_levels), lambda state, hops: _search_on(state, links, hops))
+    start = {"seen": own_bit, "fresh": own_bit, "levels": no_levels, "hops": F.lit(0), "changed": F.lit(True)}
+    searched = until_settled(sources.withColumns(start).drop("bit"), lambda state: _search_on(state, links))
     return (
         searched.select(F.col("src").alias("dst"), "word", F.inline("levels"))
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
@@ -90,18 +89,19 @@ def hop_counts(edges: DataFrame) -> DataFrame:
     )
 
 
-def _search_on(state: DataFrame, links: DataFrame, hops: int) -> DataFrame:
+def _search_on(state: DataFrame, links: DataFrame) -> DataFrame:
     """Pass each node's ``fresh`` sources along its edges. ``levels`` gains an entry only with a new bit."""
-    frontier = state.where("changed").select("src", "word", "fresh")
-    passed = lookup(frontier, links, "src").select(F.col("dst").alias("src"), "word", "fresh")
+    frontier = state.where("changed").select("src", "word", "fresh", "hops")
+    passed = lookup(frontier, links, "src").select(F.col("dst").alias("src"), "word", "fresh", "hops")
     seen, fresh = (F.zeroifnull(F.bit_or(name)) for name in ("seen", "fresh"))
     merged = union_all([state.drop("fresh", "changed"), passed]).groupBy("src", "word").agg(
         seen.bitwiseOR(fresh).alias("seen"),
         fresh.bitwiseAND(F.bitwise_not(seen)).alias("fresh"),
         F.ifnull(F.first("levels", ignorenulls=True), F.array()).alias("levels"),
+        (F.max("hops") + 1).alias("hops"),
     )
     changed = F.col("fresh") != 0
-    extended = F.array_append("levels", F.struct(F.lit(hops).alias("hops"), F.col("fresh").alias("bits")))
+    extended = F.array_append("levels", F.struct("hops", F.col("fresh").alias("bits")))
     return merged.withColumns({"levels": F.when(changed, extended).otherwise(F.col("levels")), "changed": changed})
 
 

@@ -48,7 +48,9 @@ def with_pattern_keys(rows: DataFrame, key: Sequence[str], pattern: str, seed: i
 def build_fleet(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, target: str | None = None) -> DataFrame:
     """Write the aircraft file: each airline's declared fleet, with a drawn model and build date per aircraft."""
     airlines, models = read_tables(spark, data_dir, "airlines", "airplane_models")
-    return write_csv(expand_fleets(airlines, models, seed), target or new_folder(spark, "fleet"))
+    fleet = expand_fleets(airlines, models, seed)
+    write_csv(fleet, target or new_folder(spark, "fleet"))
+    return fleet
 
 
 def assign_fleet_sizes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,12 +1,12 @@
 """Tables of a relational database, read and written over JDBC by a bounded number of connections."""
 
 import string
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise, product
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.reporting import report
-from airside.scratch import runs_in_one_process
+from airside.scratch import new_folder, runs_in_one_process
 
 SETTING_PREFIX = "spark.airside.jdbc"
 DEFAULT_CONNECTIONS = 8
@@ -48,21 +48,19 @@ class DatabaseTable:
     connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
-    def configured(cls, spark: SparkSession, role: str) -> "DatabaseTable":
+    def configured(cls, spark: SparkSession, role: str, embedded_dir: str | None = None) -> "DatabaseTable":
         """The table that the session's ``spark.airside.jdbc.*`` settings name for a role.
 
-        The settings are ``url``, ``user``, ``password``, ``connections`` and ``table.<role>``. Without a
-        URL, a one-process session gets a new in-memory database, which no other process could reach.
+        The settings are ``url``, ``user``, ``password``, ``connections`` and ``table.<role>``. Without a URL, a
+        one-process session gets an embedded Derby database, in ``embedded_dir`` or else in a new folder.
         """
 
         def setting(name: str, default: str | None = None) -> str | None:
             return spark.conf.get(f"{SETTING_PREFIX}.{name}", default)
 
-        if setting("url") is None and not runs_in_one_process(spark):
-            raise RuntimeError(f"Set {SETTING_PREFIX}.url to a database that every executor can reach")
         return cls(
             spark,
-            url=setting("url", f"jdbc:derby:memory:airside_{uuid.uuid4().hex};create=true"),
+            url=setting("url") or _embedded_url(spark, embedded_dir or new_folder(spark, "database")),
             name=setting(f"table.{role}", role),
             login={name: value for name in ("user", "password") if (value := setting(name)) is not None},
             connections=int(setting("connections", str(DEFAULT_CONNECTIONS))),
@@ -163,6 +161,13 @@ class DatabaseTable:
             connection.close()
 
 
+def _embedded_url(spark: SparkSession, folder: str) -> str:
+    location = urlsplit(folder)
+    if not runs_in_one_process(spark) or location.scheme not in ("", "file"):
+        raise RuntimeError(f"Set {SETTING_PREFIX}.url to a database that every executor can reach")
+    return f"jdbc:derby:{location.path};create=true"
+
+
 def _quoted(statement: JavaObject, column: str) -> str:
     quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
     return f"{quote}{column}{quote}"

@@ -48,6 +48,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """A table's files as a stream, in batches bounded by size or by the number of files."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    # By default Spark would pass over a file that lands with a time stamp more than a week old.
+    options = {**limit, "maxFileAge": "36500d"}
     # The file source takes a folder or a pattern; as a pattern, the name may also be a single file.
     pattern = f"{escape_glob(data_dir)}/{name}[.]parquet"
-    return spark.readStream.schema(ddl(COLUMNS[name])).options(**limit).parquet(pattern)
+    return spark.readStream.schema(ddl(COLUMNS[name])).options(**options).parquet(pattern)

@@ -69,6 +69,8 @@ class MessageJob(StreamJob):
         return observed.writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
+        # The session is the stream's own copy. With this, a cached batch is partitioned by its size.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         with temporary_staging(self.spark):
             self.process(batch.distinct())
 

@@ -1,5 +1,6 @@
 """What decides whether a plan survives a hot key and a thousand times the data."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -12,8 +13,9 @@ from airside.operators.ordered import OrderedGroups, running_count
 from airside.operators.ranking import top_per_key
 from airside.plans import console, serving
 from airside.sources.dataset import read_table
+from airside.sqlspec import expected_sql
 from airside.views import trips
-from tests.support import rows_of, settings
+from tests.support import assert_matches_sql, rows_of, settings
 
 ROWS = 120_000
 SHUFFLED_JOINS = {
@@ -79,20 +81,35 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
 
 @pytest.fixture
 def crowded_dir(dataset):
-    """Two adjacent seats with 50,000 holders each, so 2.5 billion neighbours if they were listed."""
+    """Two flights on which the same 100,000 persons share a few seats: billions of neighbours, if listed.
+
+    Even and odd persons are adjacent on the first; on the second, they are adjacent only to their own kind.
+    """
     tickets = [(f"P{number}", "AUS", number % 2, "ZZ000") for number in range(100_000)]
+    tickets += [(f"P{number}", "AUS", [1, 11, 2, 12][number % 4], "ZZ001") for number in range(100_000)]
     return dataset(
-        tickets=[*tickets, ("P0", "AUS", 1, "QA1"), ("P1", "AUS", 2, "QA1"), ("P3", "AUS", 3, "QA1")],
+        tickets=[*tickets, ("P0", "AUS", 1, "QA1"), ("P1", "AUS", 2, "QA1"), ("P2", "AUS", 4, "QA1")],
         flights=[("ZZ000", None, None, None, None, datetime(2025, 1, 1), datetime(2025, 1, 2))],
         staff=[("P0", "AUS", None, "Velmora Skyways")],
     )
 
 
-def test_neighbours_on_a_crowded_flight_are_never_listed(spark, crowded_dir):
+def test_neighbours_on_crowded_flights_are_never_listed(spark, crowded_dir):
     assert rows_of(neighbours.travel_companions(spark, crowded_dir)) == [("P0", "AUS", "P1", "AUS", 2)]
     assert neighbours.contact_tracing(spark, crowded_dir).select(PERSON).distinct().count() == 99_999
 
 
+@pytest.mark.parametrize("crowd", [0, 5, 12])
+def test_companions_do_not_depend_on_what_counts_as_a_crowd(spark, dataset, crowd):
+    pick = random.Random(4)
+    passports = ["frequent"] * 20 + [f"P{number}" for number in range(150)]
+    flight_ids = ["A", "A", "A", "B", "B", "C"] * 5 + [f"F{number}" for number in range(12)]
+    tickets = [(pick.choice(passports), "AUS", pick.randrange(9), pick.choice(flight_ids)) for _ in range(600)]
+    data_dir = dataset(tickets=tickets)
+    found = neighbours.travel_companions(spark, data_dir, crowd)
+    assert_matches_sql(found, data_dir, expected_sql(neighbours.travel_companions))
+
+
 def test_one_huge_identity_cluster_needs_no_pairs(spark, dataset):
     people = [("Ann", "Lee", "1900-01-01", "AUS", f"P{number}") for number in range(100_000)]
     clusters = identity.identity_clusters(spark, dataset(people=people)).drop(*PERSON).distinct()

@@ -14,7 +14,7 @@ from airside.sources.files import Folder
 from airside.sqlspec import expected_sql
 from airside.streaming import bookings, hygiene, keyed, warehouse
 from tests.awkward import awkward_tables
-from tests.support import TABLES, assert_matches_sql, bag, rows_of, settings, write_rows
+from tests.support import TABLES, assert_matches_sql, bag, rows_of, write_rows
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 NOON = datetime(2025, 3, 10, 12)
@@ -65,10 +65,9 @@ def test_batch_cuts_order_and_restarts_do_not_matter(spark, awkward_dir, tmp_pat
     tables, job = awkward_tables(seed=1), STREAMS[name]
     topic, messages = GrowingTopic(tmp_path, **tables), tables["messages"]
     random.Random(name).shuffle(messages)
-    with settings(spark, {"spark.airside.jdbc.url": f"jdbc:derby:memory:{name};create=true"}):
-        for part in range(3):
-            topic.deliver(*messages[part::3])
-            result = job(spark, topic.path, folder=str(tmp_path / "job"))
+    for part in range(3):
+        topic.deliver(*messages[part::3])
+        result = job(spark, topic.path, folder=str(tmp_path / "job"))
     assert_matches_sql(result, awkward_dir, expected_sql(job))
 
 
@@ -109,6 +108,7 @@ def test_ticket_waits_for_its_flight(spark, tmp_path):
         (4, "none", "not_object", "{bad"),
         (5, "flight", "unknown_aircraft", flight(5, aircraft="N0042")[2]),
     ]
+    assert rows_of(job.unstored().where("reason = 'unknown_flight'").select("message_id")) == [(2,)]
 
 
 def test_late_message_fuses_two_sessions(spark, tmp_path):

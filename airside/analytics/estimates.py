@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airside.functions.clock import date_of, minutes_between
 from airside.functions.columns import all_present
 from airside.model import PERSON, ROUTE
-from airside.operators.joins import lookup
+from airside.operators.joins import hot_keys, lookup
 from airside.operators.ranking import first_rows
 from airside.scratch import stage
 from airside.sources.dataset import read_table, read_tables
@@ -19,8 +19,10 @@ QUANTILE_ACCURACY = 1_000
 HITTER_COLUMNS = ["flight_id", "citizenship", "passport_no"]
 
 
-def _hashed_holders(tickets: DataFrame) -> DataFrame:
-    return tickets.where(all_present(*PERSON)).select("flight_id", F.xxhash64(*PERSON).alias("person"))
+def _holders_on(tickets: DataFrame, flights: DataFrame) -> DataFrame:
+    """The flights' columns for each of their tickets, with its holder hashed as ``person``."""
+    holders = tickets.where(all_present(*PERSON)).select("flight_id", F.xxhash64(*PERSON).alias("person"))
+    return lookup(holders, flights, "flight_id", hot=hot_keys(tickets, "flight_id"))
 
 
 def approx_distinct_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def approx_distinct_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = flights.where(all_present("departure_airport", "departure_time"))
     weeks = distinct_flights(dated, "departure_airport", F.date_sub(day, F.weekday(day)).alias("week_start"))
     return (
-        lookup(_hashed_holders(tickets), weeks, "flight_id")
+        _holders_on(tickets, weeks)
         .groupBy("departure_airport", "week_start")
         .agg(F.hll_sketch_agg("person", SKETCH_BITS).alias("sketch"))
         .cube("departure_airport", "week_start")
@@ -77,7 +79,7 @@ def approx_passenger_overlap(spark: SparkSession, data_dir: str, airports: int =
     ranked = first_rows(departures.groupBy("airport").count(), [F.desc("count"), "airport"], airports, "place")
     busiest = stage(ranked.drop("count"))
     # The broadcast has at most ``airports`` rows. Adding them below gives an empty sketch to those without tickets.
-    passengers = lookup(_hashed_holders(tickets), departures.join(F.broadcast(busiest), "airport"), "flight_id")
+    passengers = _holders_on(tickets, departures.join(F.broadcast(busiest), "airport"))
     sketches = stage(
         passengers.unionByName(busiest, allowMissingColumns=True)
         .groupBy("place", "airport")

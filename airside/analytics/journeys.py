@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from airside.functions.clock import minutes_between, slot_of
 from airside.model import PERSON
-from airside.operators.joins import lookup
+from airside.operators.joins import hot_keys, lookup
 from airside.operators.ordered import OrderedGroups
 from airside.sources.dataset import read_tables
-from airside.views import flown_flights, flown_legs, trips
+from airside.views import flown_flights, flown_legs, trips, trips_on
 
 SHORTEST_TRANSFER = timedelta(minutes=30)
 LONGEST_CONNECTION = timedelta(hours=6)
@@ -23,7 +23,7 @@ CLASH_SLOT = timedelta(hours=3)
 
 def pair_flights(tickets: DataFrame, flights: DataFrame, start: Column, end: Column, slot: timedelta) -> DataFrame:
     """Pair each person's flights, as ``first``, with theirs that depart from its start to its end, as ``second``."""
-    flight, taken = F.struct(*flights.columns), trips(tickets)
+    flight, taken, hot = F.struct(*flights.columns), trips(tickets), hot_keys(tickets, "flight_id")
     periods = flights.select(
         "flight_id",
         flight.alias("first"),
@@ -31,7 +31,7 @@ def pair_flights(tickets: DataFrame, flights: DataFrame, start: Column, end: Col
         F.explode(F.sequence(slot_of(start, slot), slot_of(end, slot))).alias("slot"),
     )
     departures = flights.select("flight_id", flight.alias("second"), slot_of("departure_time", slot).alias("slot"))
-    firsts, seconds = (lookup(taken, side, "flight_id").drop("flight_id") for side in (periods, departures))
+    firsts, seconds = (lookup(taken, side, "flight_id", hot=hot).drop("flight_id") for side in (periods, departures))
     pairs = firsts.join(seconds, [*PERSON, "slot"])
     return pairs.where(F.col("second.departure_time").between(F.col("period.start"), F.col("period.end")))
 
@@ -82,7 +82,7 @@ def passenger_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stitch each person's connecting flights into journeys from true origin to final destination."""
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
     order = ["departure_time", "flight_id"]
-    legs = OrderedGroups(lookup(trips(tickets), flown_legs(flights), "flight_id"), PERSON, order)
+    legs = OrderedGroups(trips_on(tickets, flown_legs(flights)), PERSON, order)
 
     def connects(before: Column) -> Column:
         in_time = F.col("departure_time").between(before.arrival_time, before.arrival_time + LONGEST_CONNECTION)

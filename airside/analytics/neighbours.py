@@ -4,13 +4,15 @@ The holding flight parks a large share of all tickets on a few hundred seats, so
 take time quadratic in the table. Neither job here lists them.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.columns import all_present
 from airside.model import PERSON, TICKET
 from airside.operators.graphs import until_settled
-from airside.operators.joins import lookup, union_all
+from airside.operators.joins import hot_keys, lookup, union_all
 from airside.scratch import stage
 from airside.sources.dataset import read_table, read_tables
 from airside.views import flown_flights, persons
@@ -31,7 +33,7 @@ def travel_companions(spark: SparkSession, data_dir: str, crowd: int = CROWDED_S
     matters to a pair that also met on another flight: either in a listed meeting, and then just that pair is looked
     up, or in crowded seats again, and then the two match on both seats at once. ``crowd`` never changes the result.
     """
-    tickets = read_table(spark, data_dir, "tickets").where(all_present(*TICKET)).distinct()
+    tickets = read_table(spark, data_dir, "tickets").where(all_present(*TICKET))
     seats = stage(_with_crowds_hidden(tickets, crowd))
     hidden = seats.where("hidden")
     listed = stage(_listed_meetings(seats))
@@ -50,13 +52,14 @@ def travel_companions(spark: SparkSession, data_dir: str, crowd: int = CROWDED_S
 
 
 def _with_crowds_hidden(tickets: DataFrame, crowd: int) -> DataFrame:
-    """Each ticket as a seat and a ``holder``, ``hidden`` from the listing if the seat is crowded.
+    """Each distinct ticket as a seat and a ``holder``, ``hidden`` from the listing if the seat is crowded.
 
     A person with so many crowded seats that pairing them up would cost more than listing their neighbours hides
     none. Holders sort by their number of hidden seats.
     """
-    crowded = tickets.groupBy(SEAT).agg(F.count("*").alias("holders")).where(F.col("holders") > crowd)
-    marked, in_crowd = lookup(tickets, crowded, SEAT, "left"), F.isnotnull("holders")
+    distinct = tickets.distinct()
+    crowded = distinct.groupBy(SEAT).agg(F.count("*").alias("holders")).where(F.col("holders") > crowd)
+    marked, in_crowd = lookup(distinct, crowded, SEAT, "left", hot_keys(tickets, SEAT)), F.isnotnull("holders")
     hiding = (
         marked.where(in_crowd)
         .groupBy(PERSON)
@@ -69,7 +72,7 @@ def _with_crowds_hidden(tickets: DataFrame, crowd: int) -> DataFrame:
     )
     holder = F.struct(F.zeroifnull("held").alias("held"), F.struct(*PERSON).alias("person"))
     hidden = in_crowd & F.isnotnull("held")
-    flagged = lookup(marked, hiding, PERSON, "left")
+    flagged = lookup(marked, hiding, PERSON, "left", hot_keys(tickets, PERSON))
     return flagged.select(*SEAT, holder.alias("holder"), hidden.alias("hidden"), "on_several")
 
 
@@ -110,24 +113,26 @@ def contact_tracing(spark: SparkSession, data_dir: str, airline: str = "Velmora
     becomes contagious only once.
     """
     staff, tickets, flights = read_tables(spark, data_dir, "staff", "tickets", "flights")
-    seats = stage(lookup(tickets.where(all_present(*TICKET)), flown_flights(flights), "flight_id"))
+    complete = tickets.where(all_present(*TICKET)).withColumn("seat_no", F.col("seat_no").cast("long"))
+    seats = stage(lookup(complete.distinct(), flown_flights(flights), "flight_id", hot=hot_keys(tickets, "flight_id")))
+    spread = partial(_spread, seats=seats, hot_persons=hot_keys(seats, PERSON), hot_seats=hot_keys(seats, SEAT))
     # A source has no time of exposure, and null sorts before every time.
     no_time = F.lit(None).cast("timestamp_ntz")
     always = F.struct(no_time.alias("exposed_at"), F.lit("").alias("flight_id"))
     sources = persons(staff.where(F.col("airline_name") == airline))
     start = sources.withColumns({"exposure": always, "formerly": no_time, "changed": F.lit(True)})
-    exposed = until_settled(start, lambda state: _spread(state, seats))
+    exposed = until_settled(start, spread)
     return exposed.select(*PERSON, "exposure.*").where(F.isnotnull("exposed_at"))
 
 
-def _spread(exposed: DataFrame, seats: DataFrame) -> DataFrame:
+def _spread(exposed: DataFrame, seats: DataFrame, hot_persons: list[int], hot_seats: list[int]) -> DataFrame:
     """Pass exposure on over the flights between each changed person's time of exposure and their former one."""
     since, departure = F.col("exposure.exposed_at"), F.col("departure_time")
     outside = (departure < since) | (departure >= F.col("formerly"))
-    carriers = lookup(seats, exposed.where("changed"), PERSON).where(~outside.eqNullSafe(True))
+    carriers = lookup(seats, exposed.where("changed"), PERSON, hot=hot_persons).where(~outside.eqNullSafe(True))
     around = stage(carriers.select("flight_id", _seats_at(-1, 0, 1).alias("seat_no")).distinct())
     exposure = F.struct(F.col("arrival_time").alias("exposed_at"), "flight_id")
-    contacts = lookup(seats, around, SEAT, "left_semi").select(*PERSON, exposure.alias("exposure"))
+    contacts = lookup(seats, around, SEAT, "left_semi", hot_seats).select(*PERSON, exposure.alias("exposure"))
     return (
         union_all([exposed.select(*PERSON, "exposure", since.alias("formerly")), contacts])
         .groupBy(PERSON)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from airside.functions.clock import calendar_date, readable_date
 from airside.functions.columns import all_present
 from airside.model import PERSON
-from airside.operators.joins import lookup
+from airside.operators.joins import hot_keys, lookup
 from airside.operators.ranking import top_per_key
 from airside.scratch import stage
 from airside.sources.dataset import read_tables
-from airside.views import distinct_flights, not_cancelled, persons, trips, with_aircraft
+from airside.views import distinct_flights, not_cancelled, persons, trips, trips_on, with_aircraft
 
 ADULT_AGE = 18
 SENIOR_AGE = 65
@@ -20,7 +20,7 @@ def top_flyers(spark: SparkSession, data_dir: str, places: int = 10) -> DataFram
     """Rank each airline's most frequent passengers by their trips on flights that were not cancelled."""
     tickets, flights, aircraft = read_tables(spark, data_dir, "tickets", "flights", "aircraft")
     operated = with_aircraft(distinct_flights(flights.where(not_cancelled()), "aircraft_id"), aircraft)
-    flown = lookup(trips(tickets), operated.where(F.isnotnull("airline_name")), "flight_id")
+    flown = trips_on(tickets, operated.where(F.isnotnull("airline_name")))
     counts = flown.groupBy("airline_name", *PERSON).agg(F.count("*").alias("trips"))
     leaders = top_per_key(counts, ["airline_name"], [F.desc("trips"), *PERSON], places)
     return leaders.select("airline_name", "place", *PERSON, "trips")
@@ -32,7 +32,7 @@ def arrivals_by_citizenship(spark: SparkSession, data_dir: str, ages_on: str = "
     arriving = flights.where(not_cancelled() & F.isnotnull("destination_airport"))
     inbound = distinct_flights(arriving, "destination_airport")
     births = people.groupBy(PERSON).agg(F.min(readable_date("dob")).alias("born"))
-    arrivals = lookup(lookup(trips(tickets), inbound, "flight_id"), births, PERSON, "left")
+    arrivals = lookup(trips_on(tickets, inbound), births, PERSON, "left", hot_keys(tickets, PERSON))
     born, today = F.col("born"), calendar_date(ages_on)
     groups = stage(
         arrivals.groupBy("destination_airport", "citizenship").agg(
@@ -53,7 +53,8 @@ def staff_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     employment = [*PERSON, "airline_name"]
     employees = staff.where(all_present(*employment)).select(employment).distinct()
     carriers = with_aircraft(distinct_flights(flights, "aircraft_id"), aircraft)
-    staff_trips = lookup(trips(lookup(tickets, persons(employees), PERSON, "left_semi")), carriers, "flight_id")
+    staff_tickets = lookup(tickets, persons(employees), PERSON, "left_semi", hot_keys(tickets, PERSON))
+    staff_trips = lookup(trips(staff_tickets), carriers, "flight_id", hot=hot_keys(tickets, "flight_id"))
     by_carrier = stage(staff_trips.groupBy(employment).agg(F.count("*").alias("trips")))
     by_person = by_carrier.groupBy(PERSON).agg(
         F.sum("trips").alias("total"), F.sum(F.when(F.isnull("airline_name"), F.col("trips"))).alias("unknown")

@@ -11,7 +11,7 @@ from airside.operators.ranking import top_per_key
 from airside.reporting import report
 from airside.scratch import stage
 from airside.sources.dataset import read_tables
-from airside.views import distinct_flights, persons, trips
+from airside.views import distinct_flights, persons, trips_on
 
 # A home airport's own figures outweigh the whole network's once it has this many travellers.
 PRIOR_TRAVELLERS = 200
@@ -29,7 +29,7 @@ def recommend_destinations(
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
     inbound = flights.withColumnRenamed("destination_airport", "airport").where(F.isnotnull("airport"))
     earlier = distinct_flights(inbound.where(departs_before(cutoff)), "departure_airport", "airport")
-    usage = stage(_airport_usage(lookup(trips(tickets), earlier, "flight_id")))
+    usage = stage(_airport_usage(trips_on(tickets, earlier)))
     visits = usage.where("visited").select(*PERSON, "airport")
     home, depth = F.max(F.struct("uses", "airport")).airport, F.count_if("visited") + places
     travellers = stage(usage.groupBy(PERSON).agg(home.alias("home"), depth.alias("depth")))
@@ -39,7 +39,7 @@ def recommend_destinations(
     unvisited = options.join(visits, [*PERSON, "airport"], "left_anti")
     recommended = stage(top_per_key(unvisited, PERSON, ["rank"], places).select(*PERSON, "place", "airport", "score"))
 
-    later_visits = lookup(tickets, distinct_flights(inbound.where(~departs_before(cutoff)), "airport"), "flight_id")
+    later_visits = trips_on(tickets, distinct_flights(inbound.where(~departs_before(cutoff)), "airport"))
     hits = persons(recommended.join(later_visits.select(visits.columns).distinct(), visits.columns, "left_semi"))
     report("recommendations", travellers=travellers.count(), who_later_went=hits.count())
     return recommended

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from airside.functions.draws import DEFAULT_SEED
 from airside.model import HUB, PERSON, ROUTE
-from airside.operators.joins import lookup
+from airside.operators.joins import hot_keys, lookup
 from airside.reporting import report
 from airside.scratch import stage
 from airside.sources.dataset import read_tables
-from airside.views import distinct_flights, trips
+from airside.views import distinct_flights, trips_on
 
 HABITS = ["flights", "destinations", "hub_share"]
 NEGLIGIBLE_VARIANCE = 1e-12
@@ -27,7 +27,7 @@ def segment_travellers(
     """
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
     travellers = stage(
-        lookup(trips(tickets), distinct_flights(flights, *ROUTE), "flight_id")
+        trips_on(tickets, distinct_flights(flights, *ROUTE))
         .groupBy(PERSON)
         .agg(
             F.count("*").alias("flights"),
@@ -39,7 +39,7 @@ def segment_travellers(
     centre = (_mean(F.col(name)).alias(name) for name in HABITS)
     for segment in sorted(segmented.groupBy("segment").agg(F.sum("travellers").alias("size"), *centre).collect()):
         report("traveller segment", **segment.asDict())
-    return lookup(travellers, segmented.select(*HABITS, "segment"), HABITS)
+    return lookup(travellers, segmented.select(*HABITS, "segment"), HABITS, hot=hot_keys(travellers, HABITS))
 
 
 def _mean(value: Column) -> Column:

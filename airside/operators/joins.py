@@ -1,4 +1,4 @@
-"""Joins shaped so that adaptive execution can split a hot key over many tasks."""
+"""Joins that spread a hot key over many tasks, and unions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import all_of, all_present
 
+HOT_SHARE = 0.02
+HOT_KEY_SAMPLE = 0.02
+SALTS_PER_PARTITION = 4
+
+_SALT = "_salt"
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the rows' session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -20,25 +31,51 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: str | Sequence[str], h
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> list[int]:
+    """Hashes of the keys that hold at least ``HOT_SHARE`` of a sample of the rows, so of 50 keys at most.
+
+    This scans the key columns, so ask it of a stored table rather than of a join.
+    """
+    sampled = rows.select(F.xxhash64(*_names(on)).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(int(1 / HOT_SHARE) + 1))
+    total = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count >= HOT_SHARE * total]
+
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", hot: Sequence[int] = ()
+) -> DataFrame:
     """An inner, left, semi or anti equi-join for facts in which one key may hold most of the rows.
 
-    Spark broadcasts the dimension if it measures small enough. Otherwise it splits skewed partitions,
-    but only where both sides come straight from a shuffle and nothing downstream relies on the join's
-    partitioning; a dimension that was just made unique on the key would silently rule that out. The
-    null-safe comparison gives the join shuffle keys of its own, so the split is always available.
-    Null keys still match nothing, because the dimension's are removed first.
+    Spark broadcasts the dimension if it measures small enough. Otherwise skew is met in two ways:
+
+    * The facts of the ``hot`` keys, from ``hot_keys``, are salted over all partitions, and only those keys'
+      dimension rows are copied. Which keys are named never changes the result.
+    * Adaptive execution splits any partition that is still too large. It can do so only where both sides come
+      straight from a shuffle and nothing downstream relies on the join's partitioning, which a dimension just made
+      unique on the key would rule out. The null-safe comparison gives the join shuffle keys of its own. Null keys
+      still match nothing, because the dimension's are removed first.
     """
-    present = all_present(*_names(on))
+    on = _names(on)
+    dimension = dimension.where(all_present(*on))
     if how in ("inner", "left_semi"):
-        facts = facts.where(present)
-    return join_null_safe(facts, dimension.where(present), on, how)
+        facts = facts.where(all_present(*on))
+    if not hot:
+        return join_null_safe(facts, dimension, on, how)
+
+    is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot)})")
+    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(facts)).otherwise(1)
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
+    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, copied, [*on, _SALT], how).drop(_SALT)
 
 
-def flag_matches(facts: DataFrame, others: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
+def flag_matches(
+    facts: DataFrame, others: DataFrame, on: str | Sequence[str], flag: str, hot: Sequence[int] = ()
+) -> DataFrame:
     """Add a boolean that tells whether ``others`` has the row's key, however often."""
     keys = others.select(_names(on)).distinct().withColumn(flag, F.lit(True))
-    return lookup(facts, keys, on, "left").withColumn(flag, F.col(flag).isNotNull())
+    return lookup(facts, keys, on, "left", hot).withColumn(flag, F.col(flag).isNotNull())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -85,7 +85,7 @@ class OrderedGroups:
 
     def scan(self, **columns: Running) -> DataFrame:
         """Add a column for each running value."""
-        return self._scan(self._rows, columns, self._carried(self._spanning, columns)).drop(_SLICE, _POSITION)
+        return self._scan(self._by_slice, columns, self._carried(self._spanning, columns)).drop(_SLICE, _POSITION)
 
     def runs(self, name: str, compared: Sequence[str], continues: Callable[[Column], Column]) -> DataFrame:
         """Number each group's runs from 1.
@@ -98,7 +98,7 @@ class OrderedGroups:
         counting = {name: running_sum(F.when(before.isNotNull() & continues(before), 0).otherwise(1))}
         last_rows = self._carried(self._spanning, pairing)
         earlier_runs = self._carried(self._scan(self._spanning, pairing, last_rows), counting)
-        paired = self._scan(self._rows, pairing, last_rows)
+        paired = self._scan(self._by_slice, pairing, last_rows)
         return self._scan(paired, counting, earlier_runs).drop("_before", _SLICE, _POSITION)
 
     @cached_property
@@ -107,6 +107,11 @@ class OrderedGroups:
         sizes = dict(self._rows.groupBy(_SLICE).count().collect())
         return list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
 
+    @property
+    def _by_slice(self) -> DataFrame:
+        """The rows with a partition for each slice; hashing would put several slices in some and none in others."""
+        return self._rows.repartitionById(len(self._rows.inputFiles()), F.col(_SLICE))
+
     @property
     def _spanning(self) -> DataFrame:
         """The rows of the groups that may span slices: those that open one, so at most one group per slice."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.functions.draws import Draws
-from airside.operators.joins import lookup
+from airside.operators.joins import lookup, shuffle_partitions
 from airside.operators.ordered import OrderedGroups
 from airside.operators.ranking import first_rows
 
@@ -26,7 +26,7 @@ def expand(rows: DataFrame, count: str, name: str) -> DataFrame:
     """
     total, first = F.col(count).cast("long"), F.col("_first")
     chunks = rows.where(total > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), total, F.lit(EXPANSION_CHUNK))))
-    spread = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *chunks.columns)
+    spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
     numbers = F.sequence(first, F.least(total, first + EXPANSION_CHUNK - 1))
     return spread.withColumn(name, F.explode(numbers)).drop("_first")
 

@@ -3,11 +3,11 @@
 Texts are given hashed signatures such that two texts within the distance always share one. Only texts
 that meet in an equi-join on a signature are compared. There are two kinds:
 
-* *Segments* (Li et al., "Pass-Join", 2011). Cut the shorter text into k + 1 segments; k edits leave one
-  intact, near its old position. This costs about a dozen signatures for a text of any length.
-* *Deletions* (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). Deleting at most k
-  characters from each text makes them equal. This costs far more signatures, but each covers nearly the
-  whole text, so it stays selective in crowded blocks where thousands share a first name.
+* *Segments* (Li et al., "Pass-Join", 2011). Cut the shorter text into k + 1 segments; k edits leave one intact,
+  near its old position. This costs about a dozen signatures for a text of any length.
+* *Deletions* (Bocek et al., "Fast Similarity Search in Large Dictionaries", 2007). Deleting at most k characters
+  from each text makes them equal. This costs far more signatures, but each covers nearly the whole text. It takes
+  over for the segments that too many texts share, such as a common first name.
 """
 
 from collections.abc import Sequence
@@ -18,38 +18,44 @@ from pyspark.sql import functions as F
 from airside.operators.joins import lookup
 from airside.scratch import stage
 
-CROWDED_BLOCK = 256
-LONGEST_FOR_DELETIONS = 48
+COMMON_SEGMENT = 128
+# Longer texts would have too many deletions, and their segments are long enough to be rare.
+LONGEST_FOR_DELETIONS = 64
 
 
-def near_pairs(
-    texts: DataFrame, block: Sequence[str], max_edits: int, crowded_block: int = CROWDED_BLOCK
-) -> DataFrame:
+def near_pairs(texts: DataFrame, block: Sequence[str], max_edits: int, common: int = COMMON_SEGMENT) -> DataFrame:
     """Pairs ``text_a`` < ``text_b`` of one block with their ``distance``, at most ``max_edits``.
 
-    ``texts`` holds distinct rows of the block columns and ``text``, without nulls.
+    ``texts`` holds distinct rows of the block columns and ``text``, without nulls. Segments in more than ``common``
+    texts are left to deletions, which never changes the result.
     """
-    sizes = texts.groupBy(*block).agg(F.count("*").alias("block_size")).where(F.col("block_size") > 1)
-    sized = stage(lookup(texts, sizes, block).hint("rebalance"))
-    # Pairs whose shorter text has at most this length are found by deletions, the others by segments.
-    limit = F.when(F.col("block_size") > crowded_block, LONGEST_FOR_DELETIONS).otherwise(-1 - max_edits)
-    by_deletions = _deletion_signatures(sized.where(F.length("text") <= limit + max_edits), block, max_edits)
-    long_enough = sized.where(F.length("text") > limit)
-    held, sought = (
-        long_enough.select(*block, "text", F.explode(signatures(max_edits)).alias("signature"))
-        for signatures in (_own_segments, _segments_of_shorter_texts)
+    shared_blocks = texts.groupBy(*block).count().where(F.col("count") > 1)
+    rivals = stage(lookup(texts, shared_blocks, block, "left_semi").hint("rebalance"))
+    held = _signed(rivals, block, _own_segments(max_edits))
+    sought = _signed(rivals, block, _segments_of_shorter_texts(max_edits))
+    counted = held.where(F.length("text") <= LONGEST_FOR_DELETIONS).groupBy("signature").count()
+    frequent = stage(counted.where(F.col("count") > common))
+
+    rare_held, rare_sought = (lookup(side, frequent, "signature", "left_anti") for side in (held, sought))
+    # Size estimates miss how far signatures multiply the rows, so their joins must not be left to broadcast.
+    met = rare_held.hint("merge").join(rare_sought.withColumnRenamed("text", "other"), ["signature", *block])
+    candidates = met.where("(length(text), text) < (length(other), other)").select(*block, "text", "other")
+    if not frequent.isEmpty():
+        # A text also seeks its own segments, so this has both texts of each pair that was passed over.
+        passed_over = lookup(sought, frequent, "signature", "left_semi").drop("signature").distinct()
+        candidates = candidates.unionByName(_sharing_a_deletion(passed_over, block, max_edits))
+    measured = candidates.select(
+        *block,
+        F.least("text", "other").alias("text_a"),
+        F.greatest("text", "other").alias("text_b"),
+        F.levenshtein("text", "other", max_edits).alias("distance"),
     )
-    candidates = _sharing_a_signature(held, sought, block)
-    candidates = candidates.union(_sharing_a_signature(by_deletions, by_deletions, block))
-    measured = candidates.distinct().withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
-    return measured.where(F.col("distance") >= 0)
+    return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _sharing_a_signature(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
-    # Size estimates miss how far signatures multiply the rows, so the join must not be left to broadcast.
-    met = left.join(right.withColumnRenamed("text", "other").hint("merge"), ["signature", *block])
-    pair = F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b")
-    return met.where(F.col("text") != F.col("other")).select(*block, *pair)
+def _signed(texts: DataFrame, block: Sequence[str], segments: Column) -> DataFrame:
+    exploded = texts.withColumn("segment", F.explode(segments))
+    return exploded.select(*block, "text", F.xxhash64(*block, "segment").alias("signature"))
 
 
 def _segment(length: Column, index: int, segments: int, shift: int = 0) -> Column:
@@ -74,10 +80,16 @@ def _segments_of_shorter_texts(max_edits: int) -> Column:
     return F.array(*signatures)
 
 
-def _deletion_signatures(texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
-    variants = texts.withColumns({"variant": F.col("text"), "cut": F.lit(1)})
+def _sharing_a_deletion(texts: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
+    """Each ``text`` and ``other`` that deletions make equal. The many variants travel as two numbers each."""
+    numbered = stage(texts.withColumn("id", F.monotonically_increasing_id()))
+    variants = numbered.withColumn("cut", F.lit(1))
     for _ in range(max_edits):
         # Cuts go from left to right, and a cut just past the end deletes nothing.
-        variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("variant") + 1)))
-        variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "cut", 1))
-    return variants.select(*block, "text", F.xxhash64("variant").alias("signature"))
+        variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("text") + 1)))
+        variants = variants.withColumn("text", F.overlay("text", F.lit(""), "cut", 1))
+    signed = variants.select(F.xxhash64(*block, "text").alias("signature"), "id")
+    met = signed.hint("merge").join(signed.toDF("signature", "other_id"), "signature").where("id < other_id")
+    named = lookup(met.drop("signature").distinct(), numbered, "id")
+    others = numbered.withColumnsRenamed({"id": "other_id", "text": "other"})
+    return lookup(named, others, ["other_id", *block]).select(*block, "text", "other")

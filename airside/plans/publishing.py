@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airside.functions.clock import iso_text
 from airside.functions.columns import nulls_last
 from airside.model import PERSON, TICKET
-from airside.operators.joins import lookup, union_all
+from airside.operators.joins import hot_keys, lookup, union_all
 from airside.operators.messages import FLIGHT_KEYS, TICKET_KEYS, WIDE_KEYS, encode
 from airside.operators.ordered import OrderedGroups, running_count
 from airside.scratch import new_folder
@@ -22,10 +22,12 @@ WIDE_RECEIPT_SCHEMA = (
 def publish_flights(topic: Topic, flights: DataFrame, tickets: DataFrame) -> DataFrame:
     """Publish each flight followed by its tickets in seat order, and return what was sent.
 
-    ``seq`` is 0 for a flight and counts its tickets from 1. Tickets of other flights are not sent.
+    ``seq`` is 0 for a flight and counts its tickets from 1. Repeated rows are sent once, and tickets of other
+    flights not at all.
     """
+    flights, hot = flights.distinct(), hot_keys(tickets, "flight_id")
     flight_rows = flights.select("flight_id", F.lit("flight").alias("kind"), encode(FLIGHT_KEYS).alias("payload"))
-    ticket_rows = lookup(tickets, flights, "flight_id", "left_semi").select(*TICKET, F.lit("ticket").alias("kind"))
+    ticket_rows = lookup(tickets.distinct(), flights, "flight_id", "left_semi", hot).withColumn("kind", F.lit("ticket"))
     order = nulls_last("kind", "seat_no", *PERSON)
     ordered = OrderedGroups(union_all([flight_rows, ticket_rows]), ["flight_id"], order)
     # Tickets are encoded after the sort, so that their four short values are shuffled rather than their JSON.
@@ -36,23 +38,24 @@ def publish_flights(topic: Topic, flights: DataFrame, tickets: DataFrame) -> Dat
 
 
 def publish_wide(topic: Topic, flights: DataFrame, tickets: DataFrame) -> None:
-    """Publish the old wide form: one message per ticket that repeats its flight's values."""
+    """Publish the old wide form: one message per distinct ticket that repeats its flight's values."""
     spelled = flights.withColumns({time: F.concat(iso_text(time, decimals=3), F.lit("Z")) for time in TIMES})
     message = {"position": F.monotonically_increasing_id() + 1, "payload": encode(WIDE_KEYS, spell_time=F.col)}
-    topic.publish(lookup(tickets, spelled, "flight_id").withColumns(message))
+    wide = lookup(tickets.distinct(), spelled.distinct(), "flight_id", hot=hot_keys(tickets, "flight_id"))
+    topic.publish(wide.withColumns(message))
 
 
 def publish_messages(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Publish a dataset's flights and their tickets to a folder topic, each flight ahead of its tickets."""
     flights, tickets = read_tables(spark, data_dir, "flights", "tickets")
     topic = FolderTopic(spark, topic_dir or new_folder(spark, "topic"))
-    return publish_flights(topic, flights.distinct(), tickets.distinct())
+    return publish_flights(topic, flights, tickets)
 
 
 def publish_wide_messages(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
     """Publish a dataset's tickets in the wide form, and return the topic's payloads with values decoded from them."""
     flights, tickets = read_tables(spark, data_dir, "flights", "tickets")
     topic = FolderTopic(spark, topic_dir or new_folder(spark, "topic"))
-    publish_wide(topic, flights.distinct(), tickets.distinct())
+    publish_wide(topic, flights, tickets)
     received = topic.read().select(F.inline(F.array(F.from_json("payload", WIDE_RECEIPT_SCHEMA))), "payload")
     return received.toDF(*TICKET, "flight_status", "departure_text", "payload")

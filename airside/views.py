@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import ColumnOrName, all_present, nulls_last
 from airside.model import PERSON, ROUTE
-from airside.operators.joins import lookup
+from airside.operators.joins import hot_keys, lookup
 from airside.sources.dataset import read_tables
 
 LARGE_AIRPORT = "large_airport"
@@ -96,6 +96,11 @@ def trips(tickets: DataFrame) -> DataFrame:
     return tickets.where(all_present(*PERSON, "flight_id")).select(*PERSON, "flight_id").distinct()
 
 
+def trips_on(tickets: DataFrame, flights: DataFrame) -> DataFrame:
+    """The trips on the given distinct flights, with those flights' columns."""
+    return lookup(trips(tickets), flights, "flight_id", hot=hot_keys(tickets, "flight_id"))
+
+
 def with_ticket_counts(flights: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add ``tickets``, the number of each flight's distinct ticket rows."""
     return _with_count(flights, tickets.distinct(), "tickets")

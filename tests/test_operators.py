@@ -69,8 +69,8 @@ def edit_distance(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_edits", "crowded_block"), [(2, 1000), (2, 1), (1, 1), (3, 1000)])
-def test_near_pairs_miss_nothing(spark, max_edits, crowded_block):
+@pytest.mark.parametrize(("max_edits", "common"), [(2, 1000), (2, 2), (2, 0), (1, 1), (3, 1000)])
+def test_near_pairs_miss_nothing(spark, max_edits, common):
     pick, texts = random.Random(9), set()
     longest = similarity.LONGEST_FOR_DELETIONS
     for length in [0, 1, 2, 3, 5, 8, 14, longest - 1, longest, longest + 1, longest + 3, 90]:
@@ -87,7 +87,7 @@ def test_near_pairs_miss_nothing(spark, max_edits, crowded_block):
         if block == other_block and (distance := edit_distance(one, other)) <= max_edits
     ]
     frame = spark.createDataFrame(sorted(texts), "block string, text string")
-    assert bag(rows_of(similarity.near_pairs(frame, ["block"], max_edits, crowded_block))) == bag(expected)
+    assert bag(rows_of(similarity.near_pairs(frame, ["block"], max_edits, common))) == bag(expected)
 
 
 def distances(edges):

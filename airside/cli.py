@@ -84,6 +84,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not options.folder:
+        raise SystemExit("Name a --folder, from which the stream can be resumed")
     job = options.job(spark, **_arguments(options))
     if options.kafka:
         source = KafkaTopic(spark, *options.kafka).subscribe()

@@ -4,7 +4,7 @@ Flights and tickets travel on one topic without a type tag. An object with the k
 a flight and one with ``Passport_No`` a ticket; the wide messages of old senders are both.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ BRANCHES = ("none", "flight", "ticket")
 ROUTES = ("flight", "ticket", "both", "unrouted", "not_object")
 
 
-def decode(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
+def decode(messages: DataFrame, keys: Collection[str]) -> DataFrame:
     """Add ``record``, a struct with the text under each key, which is null unless the payload is a JSON object."""
     record = parse_record(quote_floats("payload", "Seat_No"), keys)
     # Only a payload that spells out a null can have a key that its record does not show.
@@ -48,7 +48,7 @@ def decode(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
     return messages.select("*", computed_once(record=record, _listed_keys=listed_keys))
 
 
-def decode_any_case(messages: DataFrame, keys: Iterable[str]) -> DataFrame:
+def decode_any_case(messages: DataFrame, keys: Collection[str]) -> DataFrame:
     """Add ``record`` like ``decode``, matching the keys whatever their case."""
     parsed = messages.select("*", computed_once(_members=parse_members(quote_floats("payload", "(?i:seat_no)"))))
     lowered = F.transform("_members.key", lambda key: F.lower(key))
@@ -67,13 +67,13 @@ def typed_value(key: str) -> Column:
     return READERS[key](text_value(key)) if key in READERS else text_value(key)
 
 
-def with_typed_values(decoded: DataFrame, keys: Iterable[str]) -> DataFrame:
+def with_typed_values(decoded: DataFrame, keys: Collection[str]) -> DataFrame:
     """Add each key's ``typed_value`` as a column."""
     converted = computed_once(**{key.lower(): typed_value(key) for key in keys if key in READERS})
     return decoded.select("*", converted, *(text_value(key).alias(key.lower()) for key in keys if key not in READERS))
 
 
-def all_readable(keys: Iterable[str]) -> Column:
+def all_readable(keys: Collection[str]) -> Column:
     """After ``with_typed_values``: whether each time and seat among the keys is null or was readable."""
     return all_of(text_value(key).isNull() | F.isnotnull(key.lower()) for key in keys if key in READERS)
 
@@ -139,16 +139,16 @@ def route() -> Column:
     )
 
 
-def well_formed_flights(parsed: DataFrame, *extra: str) -> DataFrame:
+def well_formed_flights(parsed: DataFrame) -> DataFrame:
     """The envelope and the seven values of each flight message without a fault."""
     sound = F.col("is_flight") & F.col("flight_fault").isNull()
-    return parsed.where(sound).select(*ENVELOPE, *FLIGHTS.columns, *extra)
+    return parsed.where(sound).select(*ENVELOPE, *FLIGHTS.columns)
 
 
-def well_formed_tickets(parsed: DataFrame, *extra: str) -> DataFrame:
+def well_formed_tickets(parsed: DataFrame) -> DataFrame:
     """The envelope and the four values of each ticket message without a fault."""
     sound = F.col("is_ticket") & F.col("ticket_fault").isNull()
-    return parsed.where(sound).select(*ENVELOPE, *TICKET, *extra)
+    return parsed.where(sound).select(*ENVELOPE, *TICKET)
 
 
 def complete_tickets(parsed: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
     """Start a session on this machine, with as many shuffle partitions as cores."""
     local = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -1,7 +1,7 @@
 """How the streaming jobs run.
 
 No job may drop a late message, so no watermark could ever free state held by executors. The jobs keep their
-state in tables instead, and each batch reads only the part that it touches. Every write is safe to repeat,
+state in tables instead, and each batch recomputes only what it touches. Every write is safe to repeat,
 which makes redeliveries, replayed batches and a failure between two writes the same harmless case.
 """
 
@@ -42,15 +42,23 @@ class StreamJob(ABC):
         self.watch(self.start(source))
 
     def watch(self, query: StreamingQuery) -> None:
-        """Report each batch's observed figures until the query ends; its failure is raised."""
+        """Report each batch's observed figures until the query ends or fails. An interruption stops it."""
         reported, ended = -1, False
-        while not ended:
-            ended = query.awaitTermination(PROGRESS_POLL_SECONDS)
-            for progress in query.recentProgress:
-                if progress.batchId > reported and progress.observedMetrics:
-                    reported = progress.batchId
-                    for name, figures in progress.observedMetrics.items():
-                        report(name, job=type(self).__name__, batch=reported, **figures.asDict())
+        try:
+            while not ended:
+                ended = query.awaitTermination(PROGRESS_POLL_SECONDS)
+                reported = self._report_after(reported, query)
+        finally:
+            query.stop()
+
+    def _report_after(self, batch_id: int, query: StreamingQuery) -> int:
+        """Report the batches that have finished since this one, and return the last one's id."""
+        for progress in query.recentProgress:
+            if progress.batchId > batch_id and progress.observedMetrics:
+                batch_id = progress.batchId
+                for name, figures in progress.observedMetrics.items():
+                    report(name, job=type(self).__name__, batch=batch_id, **figures.asDict())
+        return batch_id
 
 
 class MessageJob(StreamJob):

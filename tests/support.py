@@ -1,6 +1,7 @@
 """Building small datasets, and comparing results with plain SQL."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -63,6 +64,16 @@ def assert_matches_sql(frame, data_dir, statement):
     assert actual == expected, f"unexpected: {list(actual - expected)[:3]}, missing: {list(expected - actual)[:3]}"
 
 
+def side_by_side(request, check):
+    """Run ``check`` for the ``name`` of each selected test that uses the requesting fixture, a few at a time.
+
+    Small jobs mostly wait on Spark's latency. Each test takes its own outcome from the returned futures.
+    """
+    names = {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(check, name) for name in sorted(names)}
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -4,13 +4,21 @@ import pytest
 
 from airside.catalog import jobs
 from airside.sqlspec import expected_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 
 STATED = {name: job for name, job in jobs().items() if expected_sql(job)}
 
 
-@pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def comparisons(spark, request):
+    data_dir = request.getfixturevalue(request.param)
+
+    def compare(name):
+        assert_matches_sql(STATED[name](spark, data_dir), data_dir, expected_sql(STATED[name]))
+
+    return side_by_side(request, compare)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, data):
-    data_dir, job = request.getfixturevalue(data), STATED[name]
-    assert_matches_sql(job(spark, data_dir), data_dir, expected_sql(job))
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -14,7 +14,7 @@ from airside.sources.files import Folder
 from airside.sqlspec import expected_sql
 from airside.streaming import bookings, hygiene, keyed, warehouse
 from tests.awkward import awkward_tables
-from tests.support import TABLES, assert_matches_sql, bag, rows_of, write_rows
+from tests.support import TABLES, assert_matches_sql, bag, rows_of, side_by_side, write_rows
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 NOON = datetime(2025, 3, 10, 12)
@@ -60,15 +60,25 @@ def fail_commits(patch, table):
     patch.setattr(Folder, "create", failing)
 
 
+@pytest.fixture(scope="module")
+def after_three_shuffled_runs(spark, request, tmp_path_factory):
+    root = tmp_path_factory.mktemp("shuffled")
+
+    def run(name):
+        tables = awkward_tables(seed=1)
+        topic, messages = GrowingTopic(root / name, **tables), tables["messages"]
+        random.Random(name).shuffle(messages)
+        for part in range(3):
+            topic.deliver(*messages[part::3])
+            result = STREAMS[name](spark, topic.path, folder=str(root / name / "job"))
+        return result
+
+    return side_by_side(request, run)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_batch_cuts_order_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, name):
-    tables, job = awkward_tables(seed=1), STREAMS[name]
-    topic, messages = GrowingTopic(tmp_path, **tables), tables["messages"]
-    random.Random(name).shuffle(messages)
-    for part in range(3):
-        topic.deliver(*messages[part::3])
-        result = job(spark, topic.path, folder=str(tmp_path / "job"))
-    assert_matches_sql(result, awkward_dir, expected_sql(job))
+def test_batch_cuts_order_and_restarts_do_not_matter(after_three_shuffled_runs, awkward_dir, name):
+    assert_matches_sql(after_three_shuffled_runs[name].result(), awkward_dir, expected_sql(STREAMS[name]))
 
 
 @pytest.mark.parametrize(

@@ -1,10 +1,13 @@
 """Segments of travellers with similar habits."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.concurrency import concurrently
 from airside.functions.draws import DEFAULT_SEED
 from airside.model import HUB, PERSON, ROUTE
 from airside.operators.joins import hot_keys, lookup
@@ -15,6 +18,8 @@ from airside.views import distinct_flights, trips_on
 
 HABITS = ["flights", "destinations", "hub_share"]
 NEGLIGIBLE_VARIANCE = 1e-12
+# A single search often ends in a poor local optimum, so the best of several is kept.
+RESTARTS = 4
 
 
 def segment_travellers(
@@ -54,4 +59,9 @@ def _cluster(habits: DataFrame, segments: int, seed: int) -> DataFrame:
         return habits.withColumn("segment", F.lit(0))
     scales = (variance**-0.5 if variance > NEGLIGIBLE_VARIANCE else 0.0 for variance in variances)
     placed = habits.withColumn("features", array_to_vector(F.array(*(axis * by for axis, by in zip(axes, scales)))))
-    return KMeans(k=segments, seed=seed, weightCol="travellers", predictionCol="segment").fit(placed).transform(placed)
+    searches = (
+        KMeans(k=segments, seed=seed + attempt, weightCol="travellers", predictionCol="segment")
+        for attempt in range(RESTARTS)
+    )
+    models = concurrently(habits.sparkSession, *(partial(search.fit, placed) for search in searches))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(placed)

@@ -63,8 +63,9 @@ def lookup(
     if not hot:
         return join_null_safe(facts, dimension, on, how)
 
-    is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot)})")
-    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(facts)).otherwise(1)
+    # Both sides hash the key under the facts' types, or they would disagree on which rows are hot.
+    hashed = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    salts = F.when(hashed.isin(list(hot)), SALTS_PER_PARTITION * shuffle_partitions(facts)).otherwise(1)
     salted = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, copied, [*on, _SALT], how).drop(_SALT)

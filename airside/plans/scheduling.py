@@ -172,4 +172,4 @@ def publish_drawn_traffic(
     flights = with_hub_route(flights, known_airports(codes), hub, seed)
     flights = stage(with_drawn_aircraft(flights, read_fleet(spark, data_dir), seed))
     topic = FolderTopic(spark, topic_dir or new_folder(spark, "topic"))
-    return publish_flights(topic, flights.select(*FLIGHTS.columns), drawn_tickets(flights, people, seed))
+    return publish_flights(topic, flights.select(*FLIGHTS.columns), stage(drawn_tickets(flights, people, seed)))

@@ -87,7 +87,7 @@ def test_later_outcomes_do_not_change_predictions(spark, awkward_dir, dataset):
         assert after == pytest.approx(before)
 
 
-@pytest.mark.parametrize("data", ["small_dir", "medium_dir"])
+@pytest.mark.parametrize("data", ["small_dir", "medium_dir", "large_dir"])
 def test_five_segments_explain_most_of_the_spread(spark, request, reports, data):
     persons = segments.segment_travellers(spark, request.getfixturevalue(data)).toArrow().to_pandas()
     points = pd.concat([np.log1p(persons.flights), np.log1p(persons.destinations), persons.hub_share], axis=1)

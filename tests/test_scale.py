@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from airside.analytics import identity, neighbours
 from airside.model import PERSON
-from airside.operators.joins import lookup
+from airside.operators.joins import hot_keys, lookup
 from airside.operators.ordered import OrderedGroups, running_count
 from airside.operators.ranking import top_per_key
 from airside.plans import console, serving
 from airside.sources.dataset import read_table
 from airside.sqlspec import expected_sql
 from airside.views import trips
-from tests.support import assert_matches_sql, rows_of, settings
+from tests.support import assert_matches_sql, bag, rows_of, settings
 
 ROWS = 120_000
 SHUFFLED_JOINS = {
@@ -57,6 +57,27 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, ske
         assert not is_split(skewed.join(dimension, "key", how))
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
+    hot = hot_keys(skewed, "key")
+    assert len(hot) == 1
+    with settings(spark, SHUFFLED_JOINS | {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(skewed, spark.range(ROWS).toDF("key"), "key", hot=hot)
+        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == ROWS
+    assert max(sizes) < ROWS // 9
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, how):
+    key = F.lit([1, 2, 3, None])[F.col("id") % 4]
+    facts = spark.range(4000).withColumn("key", F.when(F.col("id") > 9, key).otherwise(F.col("id").cast("int")))
+    dimension = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (7, "e")], "key long, name string")
+    hot = hot_keys(facts, "key")
+    salted = lookup(facts, dimension, "key", how, hot)
+    assert len(hot) == 4
+    assert bag(rows_of(salted)) == bag(rows_of(facts.join(dimension, "key", how).select(salted.columns)))
+
+
 def test_scan_spreads_a_hot_group_over_tasks(spark, skewed):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         numbered = OrderedGroups(skewed, ["key"], ["id"]).scan(place=running_count())

@@ -60,7 +60,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, core_words: i
     minimisers = stage(docs.select(*identity(), whole_text().alias("text")).mapInArrow(array.minimisers, _MINIMISERS))
     cores = minimisers.groupBy("core").count().where(F.col("count") > 1).select("core")
     shared = lookup(minimisers, cores, "core", "left_semi", hot_keys(minimisers, "core"))
-    wanted = shared.groupBy(IDENTITY).agg(F.collect_list(F.struct("core", "position", "before", "after")).alias("kept"))
+    wanted = shared.groupBy(IDENTITY).agg(F.collect_set(F.struct("core", "position", "before", "after")).alias("kept"))
 
     texts = documents.join(wanted, IDENTITY).select(*IDENTITY, "kept", whole_text("row.text").alias("text"))
     order = ["core", "right", "left", *IDENTITY, "position"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airside.operators.joins import join_null_safe, lookup, union_all
 from airside.operators.ordered import number_rows
-from airside.scratch import stage
+from airside.scratch import LoopStage, stage
 
 RANK_STEPS_PER_CHECK = 7
 RANK_MOMENTUM = 1.25
@@ -16,9 +16,10 @@ WORD_BITS = 64
 
 def until_settled(state: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``advance`` to the state until no row is ``changed``."""
-    state = stage(state)
+    step = LoopStage()
+    state = step(state)
     while not state.where("changed").isEmpty():
-        state = stage(advance(state))
+        state = step(advance(state))
     return state.drop("changed")
 
 
@@ -35,11 +36,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     by_traffic = 1 + F.sum("weight") * (size * damping / (1 - damping) / (weight or 1))
     ranks = links.groupBy(F.col("dst").alias("src")).agg(by_traffic.alias("rank"), by_traffic.alias("last_rank"))
     node, update = F.col("dst").alias("src"), _rank_update(RANK_MOMENTUM)
-    residual, total = float("inf"), None
+    residual, total, step = float("inf"), None, LoopStage()
     while residual > tolerance / (2 + tolerance):
         for _ in range(RANK_STEPS_PER_CHECK):
             ranks = join_null_safe(ranks, links, "src", "inner").groupBy(node).agg(*update)
-        ranks, before = stage(ranks), residual
+        ranks, before = step(ranks), residual
         residual, total = ranks.agg(F.zeroifnull(F.max("residual")), F.sum("last_rank")).first()
         if residual > before * damping**RANK_STEPS_PER_CHECK:
             update = _rank_update(momentum=1.0)
@@ -112,9 +113,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014). The steps grow with the logarithm of a chain's length, the edges never multiply, and no node's
     neighbours are collected.
     """
-    edges = stage(_pointing_down(edges))
+    step = LoopStage()
+    edges = step(_pointing_down(edges))
     while not _forms_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = step(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

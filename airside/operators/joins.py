@@ -49,14 +49,15 @@ def lookup(
     how: str = "inner",
     hot: Sequence[int] = (),
     spread_by: Sequence[str] = (),
+    hot_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join for facts in which one key may hold most of the rows.
 
     Spark broadcasts the dimension if it measures small enough. Otherwise skew is met in two ways:
 
     * The facts of the ``hot`` keys, from ``hot_keys``, are salted over all partitions, and only those keys'
-      dimension rows are copied. The salt hashes the columns ``spread_by``, by default all. Which keys are named
-      never changes the result.
+      dimension rows are copied. The salt hashes the columns ``spread_by``, by default all. With ``hot_by``, keys are
+      named by just those of their columns, such as all seats by their flight. None of this changes the result.
     * Adaptive execution splits any partition that is still too large. It can do so only where both sides come
       straight from a shuffle and nothing downstream relies on the join's partitioning, which a dimension just made
       unique on the key would rule out. The null-safe comparison gives the join shuffle keys of its own. Null keys
@@ -70,7 +71,7 @@ def lookup(
         return join_null_safe(facts, dimension, on, how)
 
     # Both sides hash the key under the facts' types, or they would disagree on which rows are hot.
-    hashed = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    hashed = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in hot_by or on))
     salts = F.when(hashed.isin(list(hot)), SALTS_PER_PARTITION * shuffle_partitions(facts)).otherwise(1)
     salted = facts.withColumn(_SALT, F.pmod(F.hash(*(spread_by or facts.columns)), salts))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

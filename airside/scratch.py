@@ -48,10 +48,36 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the result is compressed, prunable and of known size. So a loop can join a small
     frontier without shuffling the large side, and its size estimates do not compound.
     """
-    spark, temporary = rows.sparkSession, _temporary_folder.get()
-    folder = f"{temporary}/{uuid.uuid4().hex}" if temporary else new_folder(spark, "staged")
+    return _write_and_read(rows, _staging_folder(rows.sparkSession))
+
+
+class LoopStage:
+    """``stage`` for the steps of a loop. Once a step is written, the folder made for the one before is removed."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, _staging_folder(rows.sparkSession)
+        staged = _write_and_read(rows, self._folder)
+        if earlier:
+            _remove(rows.sparkSession, earlier)
+        return staged
+
+
+def _staging_folder(spark: SparkSession) -> str:
+    temporary = _temporary_folder.get()
+    return f"{temporary}/{uuid.uuid4().hex}" if temporary else new_folder(spark, "staged")
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = locate(spark, own_folder)
+    file_system.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -69,8 +95,7 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _temporary_folder.reset(token)
-        file_system, path = locate(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
 
 
 @contextmanager

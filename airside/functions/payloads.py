@@ -1,5 +1,6 @@
 """Strict decoding of JSON payloads. Only top-level keys count, and of a repeated key the last value."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -15,6 +16,8 @@ JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 STRING_MARK = "s"
 TYPE_BY_INITIAL = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def computed_once(**columns: Column) -> Column:
     """Select these columns through a one-row generator.
@@ -27,7 +30,7 @@ def computed_once(**columns: Column) -> Column:
 
 def parse_record(payload: ColumnOrName, keys: Iterable[str]) -> Column:
     """A struct with the text under each of the keys, in exactly that case; null unless the payload is an object."""
-    return _parse_object(payload, f"struct<{', '.join(f'{key}: string' for key in keys)}>")
+    return _parse_object(payload, f"struct<{', '.join(f'{key}: string' for key in [*keys, _SEAL])}>")
 
 
 def parse_members(payload: ColumnOrName) -> Column:
@@ -38,15 +41,16 @@ def parse_members(payload: ColumnOrName) -> Column:
 def _parse_object(payload: ColumnOrName, schema: str) -> Column:
     """``from_json`` alone ignores text after the first value, and keeps the rest of an object with a broken string.
 
-    So the payload heads an array that must end right behind it, inside a record that shows whether anything failed.
+    So the payload heads an array in which a seal must come right behind it, inside a record that shows whether
+    anything failed. No sender knows the name of the array and the seal, so a payload cannot forge either.
     """
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{schema}>, corrupt string", STRICT_JSON)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    parsed = F.from_json(wrapped, f"{_SEAL} array<{schema}>, corrupt string", STRICT_JSON)
 
     def is_intact(record: Column) -> Column:
-        return record.corrupt.isNull() & (F.size(record.items) == 2) & F.get(record.items, 1).isNull()
+        return record.corrupt.isNull() & F.get(record[_SEAL], 1)[_SEAL].isNotNull()
 
-    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0).items, 0)
+    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)[_SEAL], 0)
 
 
 def value_under(key: Column, keys: Column, values: Column) -> Column:

@@ -64,7 +64,8 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _links_by_details(people: DataFrame) -> DataFrame:
     """An edge from each row's ``src`` to the least one among the rows with the same names and birth date."""
-    details = F.struct(folded_name("first_name").alias("first"), folded_name("last_name").alias("last"), "dob")
-    described = people.where(_all_filled("first_name", "last_name", "dob")).select(details.alias("details"), "src")
+    names = ["first_name", "last_name"]
+    folded = people.withColumns({name: folded_name(name) for name in names})
+    described = folded.where(_all_filled(*names, "dob")).select(F.struct(*names, "dob").alias("details"), "src")
     groups = described.groupBy("details").agg(F.min("src").alias("dst"), F.count("*").alias("rows"))
     return lookup(described, groups.where(F.col("rows") > 1), "details")

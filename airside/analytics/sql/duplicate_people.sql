@@ -1,7 +1,7 @@
 -- DuckDB's levenshtein counts bytes, so each pair's code points are first given one byte each.
 WITH named AS (
     SELECT DISTINCT citizenship, dob, passport_no,
-           string_split(lower(trim(first_name, ' ')) || ' ' || lower(trim(last_name, ' ')), '') AS letters
+           string_split(replace(lower(trim(first_name, ' ') || ' ' || trim(last_name, ' ')), 'ς', 'σ'), '') AS letters
     FROM people WHERE COLUMNS(*) <> ''
 ), pair AS (
     SELECT citizenship, a.passport_no AS passport_a, b.passport_no AS passport_b, a.letters AS one, b.letters AS other,

@@ -3,8 +3,8 @@ WITH RECURSIVE record AS (
 ), trait AS (
     SELECT person, [passport_no] AS trait FROM record WHERE passport_no <> ''
     UNION
-    SELECT person, [lower(trim(first_name, ' ')), lower(trim(last_name, ' ')), dob] FROM record
-    WHERE first_name <> '' AND last_name <> '' AND dob <> ''
+    SELECT person, [replace(lower(trim(name, ' ')), 'ς', 'σ') FOR name IN [first_name, last_name]] || [dob] FROM record
+    WHERE trim(first_name, ' ') <> '' AND trim(last_name, ' ') <> '' AND dob <> ''
 ), reach AS (
     SELECT DISTINCT person, person AS other FROM record
     UNION

@@ -1,24 +1,45 @@
 """Comparing, reading and spelling text."""
 
+import operator
+import re
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airside.functions.columns import ColumnOrName, column_of
 
+MOST_PREFIXES = 16
+# The one character outside ASCII whose lower case is an ASCII letter.
+KELVIN_SIGN = "\u212a"
+
 
 def lookup_key(text: ColumnOrName) -> Column:
     """Text as the lookup screens compare it: without regard to case or trailing spaces."""
     return F.lower(F.rtrim(text))
 
 
+def matches_request(text: ColumnOrName, request: str) -> Column:
+    """Whether a text equals a typed request under ``lookup_key``.
+
+    A scan cannot evaluate that, so it is also given every spelling of the request's first characters as a prefix.
+    """
+    prefixes = [""]
+    for character in re.match(r"(?:[!-~](?![^ -~]))*", request.lower())[0]:
+        spellings = dict.fromkeys(character + character.upper() + (KELVIN_SIGN if character == "k" else ""))
+        if len(prefixes) * len(spellings) > MOST_PREFIXES:
+            break
+        prefixes = [prefix + spelling for prefix in prefixes for spelling in spellings]
+    may_match = reduce(operator.or_, (column_of(text).startswith(prefix) for prefix in prefixes))
+    return may_match & (lookup_key(text) == lookup_key(F.lit(request)))
+
+
 def folded_name(name: ColumnOrName) -> Column:
-    """A name without outer spaces, lower-cased one code point at a time.
+    """A name without outer spaces, in a lower case that does not depend on the case it was written in.
 
-    Full lower-casing treats sigma by its position and turns a dotted I into two code points, which
-    would make the edit distance between two names depend on their case.
+    Plain lower-casing keeps two forms of sigma, and turns a dotted I into two code points.
     """
-    trimmed = F.trim(name)
-    return F.lower(F.replace(F.replace(trimmed, F.lit("Σ"), F.lit("σ")), F.lit("İ"), F.lit("i")))
+    return F.replace(F.lower(F.replace(F.trim(name), F.lit("İ"), F.lit("i"))), F.lit("ς"), F.lit("σ"))
 
 
 def captured(text: ColumnOrName, pattern: str) -> Column:

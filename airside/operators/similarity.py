@@ -19,22 +19,23 @@ from airside.operators.joins import lookup
 from airside.scratch import stage
 
 COMMON_SEGMENT = 128
-# Longer texts would have too many deletions, and their segments are long enough to be rare.
-LONGEST_FOR_DELETIONS = 64
+# A text of this length has about COMMON_SEGMENT deletions.
+SHORT_TEXT = 16
 
 
 def near_pairs(texts: DataFrame, block: Sequence[str], max_edits: int, common: int = COMMON_SEGMENT) -> DataFrame:
     """Pairs ``text_a`` < ``text_b`` of one block with their ``distance``, at most ``max_edits``.
 
-    ``texts`` holds distinct rows of the block columns and ``text``, without nulls. Segments in more than ``common``
-    texts are left to deletions, which never changes the result.
+    ``texts`` holds distinct rows of the block columns and ``text``, without nulls. A segment is left to deletions
+    if more texts have it than ``common`` and than each has deletions, which never changes the result.
     """
     shared_blocks = texts.groupBy(*block).count().where(F.col("count") > 1)
     rivals = stage(lookup(texts, shared_blocks, block, "left_semi").hint("rebalance"))
     held = _signed(rivals, block, _own_segments(max_edits))
     sought = _signed(rivals, block, _segments_of_shorter_texts(max_edits))
-    counted = held.where(F.length("text") <= LONGEST_FOR_DELETIONS).groupBy("signature").count()
-    frequent = stage(counted.where(F.col("count") > common))
+    counted = held.groupBy("signature", F.length("text").alias("length")).count()
+    deletions = common * F.greatest(F.col("length") / SHORT_TEXT, F.lit(1)) ** max_edits
+    frequent = stage(counted.where(F.col("count") > deletions).select("signature"))
 
     rare_held, rare_sought = (lookup(side, frequent, "signature", "left_anti") for side in (held, sought))
     # Size estimates miss how far signatures multiply the rows, so their joins must not be left to broadcast.

@@ -18,7 +18,7 @@ STATUSES = ["Cancelled", "Delayed", "Boarding", "Landed", "En Route", "En Route"
 FLIGHT_IDS = ["ZZ000", *(f"QA{number:03d}" for number in range(110))]
 PASSPORTS = [f"P{number}" for number in range(14)]
 CITIZENSHIPS = ["AUS", "AUS", "NZL"]
-NAMES = ["Ann", "Anna", " ANN ", "Anne", "Zoë", "Zoe", "𠮷田", "ΝΙΚΟΣ", "Νικοσ"]
+NAMES = ["Ann", "Anna", " ANN ", "Anne", "Zoë", "Zoe", "𠮷田", "ΝΙΚΟΣ", "Νικος"]
 ODD_NAMES = [None, "", " ", "NA", "None", 'a,"b"\\', "two\nlines", "cr\r\nlf", LONG, LONG + "y"]
 DAYS = [datetime(2025, 1, 14, 18), datetime(2025, 1, 31, 16), datetime(2025, 2, 6, 20), datetime(2025, 3, 8, 20)]
 NOT_MESSAGES = [None, "", "{bad", "[1]", "null", '"ping"', "{}", '{"gate": "B4"}', '{"a": 1} x', "{'a': 1}"]

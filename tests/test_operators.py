@@ -72,7 +72,7 @@ def edit_distance(one, other):
 @pytest.mark.parametrize(("max_edits", "common"), [(2, 1000), (2, 2), (2, 0), (1, 1), (3, 1000)])
 def test_near_pairs_miss_nothing(spark, max_edits, common):
     pick, texts = random.Random(9), set()
-    longest = similarity.LONGEST_FOR_DELETIONS
+    longest = 64
     for length in [0, 1, 2, 3, 5, 8, 14, longest - 1, longest, longest + 1, longest + 3, 90]:
         original = "".join(pick.choices("abé𠮷 ", k=length))
         for _ in range(7):

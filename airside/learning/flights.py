@@ -19,17 +19,19 @@ from airside.views import plain_status, read_fleet, with_aircraft, with_passenge
 
 # The L2 penalty in units of rows, so that it matters less as the history grows.
 PRIOR_WEIGHT = 10.0
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 100
 TOLERANCE = 1e-4
 
 DAYS_PER_DECADE = 3652.5
 TYPICAL_AGE_DECADES = 1.5
-# Loads above this come from tickets parked on a flight, not from demand for it.
-HIGHEST_CREDIBLE_LOAD = 1.5
 
 
 def predict_disruption(
-    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = DEFAULT_CUTOFF,
+    model_dir: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn which flights end up cancelled or delayed, and give each later flight its probability.
 
@@ -47,7 +49,7 @@ def predict_disruption(
 
     size, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if 0 < positives < size:
-        model = _fit_and_save(LogisticRegression(**_solver_settings(size)), training, model_dir)
+        model = _fit_and_save(LogisticRegression(**_solver_settings(size, max_iterations)), training, model_dir)
         later = model.transform(later).withColumn("probability", vector_to_array("probability")[1])
     else:
         later = later.withColumn("probability", F.lit((positives + 1) / (size + 2)))
@@ -60,12 +62,16 @@ def predict_disruption(
 
 
 def predict_flight_passengers(
-    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = DEFAULT_CUTOFF,
+    model_dir: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn how many passengers a flight draws, and predict it for each later flight.
 
-    A ridge regression learns the share of seats that is filled. Where the seats are unknown, the median
-    passengers of the training flights stand in for them.
+    A ridge regression learns the share of seats that is filled, under the Huber loss, so that tickets parked on a
+    flight do not sway it. Where the seats are unknown, the training flights' median passengers stand in for them.
     """
     flights, tickets = read_tables(spark, data_dir, "flights", "tickets")
     dated = flights.where(F.isnotnull("departure_time")).distinct()
@@ -74,14 +80,14 @@ def predict_flight_passengers(
     size, median = facts.where(earlier).agg(F.count("*"), F.percentile_approx("passengers", 0.5)).first()
 
     seats = F.greatest(F.coalesce("seats_qty", F.lit(median)), F.lit(0))
-    load = F.least(F.col("passengers") / seats, F.lit(HIGHEST_CREDIBLE_LOAD))
+    load = F.col("passengers") / seats
     examples = with_features(facts, status=plain_status())
     training, later = examples.where(earlier & (seats > 0)).withColumn("label", load), examples.where(~earlier)
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         later = later.withColumn("prediction", F.lit(highest or 0.0))
     else:
-        regression = LinearRegression(solver="l-bfgs", **_solver_settings(size))
+        regression = LinearRegression(loss="huber", **_solver_settings(size, max_iterations))
         later = _fit_and_save(regression, training, model_dir).transform(later)
     predicted = seats * F.greatest("prediction", F.lit(0.0))
     scored = stage(later.select("flight_id", "passengers", predicted.alias("predicted")))
@@ -98,11 +104,13 @@ def predict_flight_passengers(
 def _fit_and_save(estimator: Estimator, training: DataFrame, model_dir: str | None) -> Model:
     """Returns the saved copy, which is what others would load and has no summary to drag into each task."""
     model, path = estimator.fit(training), model_dir or new_folder(training.sparkSession, "model")
+    iterations = model.summary.totalIterations
+    report("model fitted", folder=path, iterations=iterations, converged=iterations < estimator.getMaxIter())
     model.save(path)
     return type(model).load(path)
 
 
-def _solver_settings(training_rows: int) -> dict[str, object]:
+def _solver_settings(training_rows: int, max_iterations: int) -> dict[str, object]:
     """Features stay unscaled, so that the penalty shrinks rare categories most."""
     penalty = PRIOR_WEIGHT / training_rows
-    return {"regParam": penalty, "standardization": False, "maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
+    return {"regParam": penalty, "standardization": False, "maxIter": max_iterations, "tol": TOLERANCE}

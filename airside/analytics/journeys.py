@@ -1,49 +1,42 @@
-"""How each person's flights relate in time: clashes, journeys and transfers.
+"""How each person's flights relate in time: clashes, journeys and transfers."""
 
-Pairs of flights meet in an equi-join on the person and a time slot. So even a passport on a large share of
-all tickets is spread over many tasks, and yields only pairs that lie close together.
-"""
-
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.clock import minutes_between, slot_of
+from airside.functions.clock import clock_time, minutes_between, slot_of, slot_start
 from airside.model import PERSON
-from airside.operators.joins import hot_keys, lookup
-from airside.operators.ordered import OrderedGroups
+from airside.operators.joins import lookup, union_all
+from airside.operators.ordered import OrderedGroups, running_sum
+from airside.scratch import stage
 from airside.sources.dataset import read_tables
-from airside.views import flown_flights, flown_legs, trips, trips_on
+from airside.views import TIMES, flown_flights, flown_legs, trips_on
 
 SHORTEST_TRANSFER = timedelta(minutes=30)
 LONGEST_CONNECTION = timedelta(hours=6)
 CLASH_SLOT = timedelta(hours=3)
 
 
-def pair_flights(tickets: DataFrame, flights: DataFrame, start: Column, end: Column, slot: timedelta) -> DataFrame:
-    """Pair each person's flights, as ``first``, with theirs that depart from its start to its end, as ``second``."""
-    flight, taken, hot = F.struct(*flights.columns), trips(tickets), hot_keys(tickets, "flight_id")
-    periods = flights.select(
-        "flight_id",
-        flight.alias("first"),
-        F.struct(start.alias("start"), end.alias("end")).alias("period"),
-        F.explode(F.sequence(slot_of(start, slot), slot_of(end, slot))).alias("slot"),
-    )
-    departures = flights.select("flight_id", flight.alias("second"), slot_of("departure_time", slot).alias("slot"))
-    firsts, seconds = (lookup(taken, side, "flight_id", hot=hot).drop("flight_id") for side in (periods, departures))
-    pairs = firsts.join(seconds, [*PERSON, "slot"])
-    return pairs.where(F.col("second.departure_time").between(F.col("period.start"), F.col("period.end")))
+def _slots(start: Column, end: Column, width: timedelta) -> Column:
+    """Generates each time ``slot`` that a period reaches."""
+    return F.explode(F.sequence(slot_of(start, width), slot_of(end, width))).alias("slot")
 
 
 def passenger_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the persons ticketed on two flights that are in the air at the same time."""
+    """Find the persons ticketed on two flights that are in the air at the same time.
+
+    Flights meet in an equi-join on the person and a time slot, which yields only pairs that lie close together.
+    """
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
+    taken, flight = trips_on(tickets, flown_flights(flights)), F.struct("flight_id", *TIMES)
+    airborne = taken.select(*PERSON, flight.alias("first"), _slots(*map(F.col, TIMES), CLASH_SLOT))
+    leaving = taken.select(*PERSON, flight.alias("second"), slot_of("departure_time", CLASH_SLOT).alias("slot"))
     first, second = F.col("first"), F.col("second")
-    leaves_later = (second.departure_time > first.departure_time) | (second.flight_id > first.flight_id)
+    leaves_later = F.struct(second.departure_time, second.flight_id) > F.struct(first.departure_time, first.flight_id)
     first_landing = F.least(first.arrival_time, second.arrival_time)
     return (
-        pair_flights(tickets, flown_flights(flights), F.col("departure_time"), F.col("arrival_time"), CLASH_SLOT)
+        airborne.join(leaving, [*PERSON, "slot"])
         .where(leaves_later & (second.departure_time < first.arrival_time))
         .select(
             *PERSON,
@@ -57,25 +50,40 @@ def passenger_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the passengers who change planes at each airport, by origin and destination, with their mean wait.
 
-    A flight straight back to the origin is a return, not a transfer.
+    A flight straight back to the origin is a return, not a transfer. No pair of flights is formed: a person's
+    departures on each onward route are counted, and their times summed, in time order. An arrival then takes the
+    difference of those running figures between the two ends of its connection window.
     """
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
-    landed, inbound, outbound = F.col("arrival_time"), F.col("first"), F.col("second")
-    earliest, latest = landed + SHORTEST_TRANSFER, landed + LONGEST_CONNECTION
-    return (
-        pair_flights(tickets, flown_legs(flights), earliest, latest, slot=LONGEST_CONNECTION)
-        .where(outbound.departure_airport == inbound.destination_airport)
-        .where(outbound.destination_airport != inbound.departure_airport)
-        .groupBy(
-            inbound.departure_airport.alias("origin"),
-            inbound.destination_airport.alias("via_airport"),
-            outbound.destination_airport.alias("destination"),
-        )
-        .agg(
-            F.count("*").alias("transfers"),
-            F.avg(minutes_between(inbound.arrival_time, outbound.departure_time)).alias("mean_wait_minutes"),
-        )
+    legs, onward = stage(trips_on(tickets, flown_legs(flights)).drop("flight_id")), [*PERSON, "via_airport", "destination"]
+    departures = legs.select(*PERSON, "departure_airport", "destination_airport", "departure_time").toDF(*onward, "time")
+    routes = departures.select(*onward, slot_of("time", LONGEST_CONNECTION).alias("slot")).distinct()
+
+    opens, closes = F.col("arrival_time") + SHORTEST_TRANSFER, F.col("arrival_time") + LONGEST_CONNECTION
+    arrivals = legs.withColumnsRenamed({"departure_airport": "origin", "destination_airport": "via_airport"})
+    waiting = arrivals.select(*PERSON, "origin", "via_airport", "arrival_time", _slots(opens, closes, LONGEST_CONNECTION))
+    windows = stage(lookup(waiting, routes, [*PERSON, "via_airport", "slot"]).where("destination <> origin"))
+
+    # A window is cut at the slots' edges. A departure at either end counts, as the signs sort around it.
+    slot_first = slot_start("slot", LONGEST_CONNECTION)
+    slot_last = slot_first + (LONGEST_CONNECTION - timedelta.resolution)
+    ends = F.stack(F.lit(2), F.lit(-1), F.greatest(opens, slot_first), F.lit(1), F.least(closes, slot_last))
+    reachable = lookup(departures, windows.select(onward).distinct(), onward, "left_semi")
+    events = union_all([windows.select("*", ends.alias("sign", "time")), reachable.withColumn("sign", F.lit(0))])
+    sign = F.col("sign")
+    running = OrderedGroups(events, onward, ["time", "sign"]).scan(
+        departed=running_sum(F.when(sign == 0, 1)), seconds=running_sum(F.when(sign == 0, _exact_seconds("time")))
     )
+    transfers = F.sum(sign * F.col("departed"))
+    waited = F.sum(sign * (F.col("seconds") - F.col("departed") * _exact_seconds("arrival_time")))
+    by_route = running.where(sign != 0).groupBy("origin", "via_airport", "destination")
+    mean_wait = F.try_divide(waited.cast("double") / 60, transfers)
+    return by_route.agg(transfers.alias("transfers"), mean_wait.alias("mean_wait_minutes")).where("transfers > 0")
+
+
+def _exact_seconds(time: str) -> Column:
+    """A time as a decimal, so that the differences of long sums lose nothing."""
+    return (F.col(time) - clock_time(datetime.min)).cast("decimal(18,6)")
 
 
 def passenger_journeys(spark: SparkSession, data_dir: str) -> DataFrame:

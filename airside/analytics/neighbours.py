@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airside.concurrency import concurrently
+from airside.functions.clock import clock_time
 from airside.functions.columns import all_present
 from airside.model import PERSON, TICKET
 from airside.operators.graphs import until_settled
@@ -57,9 +59,15 @@ def _with_crowds_hidden(tickets: DataFrame, crowd: int) -> DataFrame:
     A person with so many crowded seats that pairing them up would cost more than listing their neighbours hides
     none. Holders sort by their number of hidden seats.
     """
-    distinct = tickets.distinct()
-    crowded = distinct.groupBy(SEAT).agg(F.count("*").alias("holders")).where(F.col("holders") > crowd)
-    marked, in_crowd = lookup(distinct, crowded, SEAT, "left", hot_keys(tickets, SEAT)), F.isnotnull("holders")
+    distinct, hot_flights, hot_persons = concurrently(
+        tickets.sparkSession,
+        lambda: stage(tickets.distinct()),
+        lambda: hot_keys(tickets, "flight_id"),
+        lambda: hot_keys(tickets, PERSON),
+    )
+    crowded = stage(distinct.groupBy(SEAT).agg(F.count("*").alias("holders")).where(F.col("holders") > crowd))
+    marked = lookup(distinct, crowded, SEAT, "left", hot_flights, hot_by=["flight_id"])
+    in_crowd = F.isnotnull("holders")
     hiding = (
         marked.where(in_crowd)
         .groupBy(PERSON)
@@ -72,7 +80,7 @@ def _with_crowds_hidden(tickets: DataFrame, crowd: int) -> DataFrame:
     )
     holder = F.struct(F.zeroifnull("held").alias("held"), F.struct(*PERSON).alias("person"))
     hidden = in_crowd & F.isnotnull("held")
-    flagged = lookup(marked, hiding, PERSON, "left", hot_keys(tickets, PERSON))
+    flagged = lookup(marked, stage(hiding), PERSON, "left", hot_persons)
     return flagged.select(*SEAT, holder.alias("holder"), hidden.alias("hidden"), "on_several")
 
 
@@ -114,8 +122,10 @@ def contact_tracing(spark: SparkSession, data_dir: str, airline: str = "Velmora
     """
     staff, tickets, flights = read_tables(spark, data_dir, "staff", "tickets", "flights")
     complete = tickets.where(all_present(*TICKET)).withColumn("seat_no", F.col("seat_no").cast("long"))
-    seats = stage(lookup(complete.distinct(), flown_flights(flights), "flight_id", hot=hot_keys(tickets, "flight_id")))
-    spread = partial(_spread, seats=seats, hot_persons=hot_keys(seats, PERSON), hot_seats=hot_keys(seats, SEAT))
+    hot_flights = hot_keys(tickets, "flight_id")
+    flown = lookup(complete.distinct(), flown_flights(flights), "flight_id", hot=hot_flights)
+    seats = stage(flown.sortWithinPartitions("departure_time"))
+    spread = partial(_spread, seats=seats, hot_persons=hot_keys(seats, PERSON), hot_flights=hot_flights)
     # A source has no time of exposure, and null sorts before every time.
     no_time = F.lit(None).cast("timestamp_ntz")
     always = F.struct(no_time.alias("exposed_at"), F.lit("").alias("flight_id"))
@@ -125,14 +135,20 @@ def contact_tracing(spark: SparkSession, data_dir: str, airline: str = "Velmora
     return exposed.select(*PERSON, "exposure.*").where(F.isnotnull("exposed_at"))
 
 
-def _spread(exposed: DataFrame, seats: DataFrame, hot_persons: list[int], hot_seats: list[int]) -> DataFrame:
-    """Pass exposure on over the flights between each changed person's time of exposure and their former one."""
+def _spread(exposed: DataFrame, seats: DataFrame, hot_persons: list[int], hot_flights: list[int]) -> DataFrame:
+    """Pass exposure on over the flights between each changed person's time of exposure and their former one.
+
+    The seats are sorted by departure, so the scans skip the flights that left before any of these persons was exposed.
+    """
     since, departure = F.col("exposure.exposed_at"), F.col("departure_time")
+    if earliest := exposed.where("changed").agg(F.min("exposure").exposed_at.cast("string")).first()[0]:
+        seats = seats.where(departure >= clock_time(earliest))
     outside = (departure < since) | (departure >= F.col("formerly"))
     carriers = lookup(seats, exposed.where("changed"), PERSON, hot=hot_persons).where(~outside.eqNullSafe(True))
     around = stage(carriers.select("flight_id", _seats_at(-1, 0, 1).alias("seat_no")).distinct())
     exposure = F.struct(F.col("arrival_time").alias("exposed_at"), "flight_id")
-    contacts = lookup(seats, around, SEAT, "left_semi", hot_seats).select(*PERSON, exposure.alias("exposure"))
+    beside = lookup(seats, around, SEAT, "left_semi", hot_flights, hot_by=["flight_id"])
+    contacts = beside.select(*PERSON, exposure.alias("exposure"))
     return (
         union_all([exposed.select(*PERSON, "exposure", since.alias("formerly")), contacts])
         .groupBy(PERSON)

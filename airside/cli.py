@@ -10,10 +10,9 @@ from pyspark.sql import SparkSession
 from airside.catalog import jobs, streams
 from airside.session import build_session
 from airside.sources.dataset import stream_table
-from airside.sources.tables import Table
 from airside.sources.topics import KafkaTopic
 
-OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
+OPTION_TYPES = {str: str, str | None: str, int: int, float: float, bool: bool}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -40,10 +39,6 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--source-dir", help=f"a folder whose {job.source_table}.parquet folder gains files")
         source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
         command.add_argument("--every", help="a batch interval like '30 seconds'; without it, drain and stop")
-
-    compact = commands.add_parser("compact", help="rewrite a stored table, and list the folders it no longer needs")
-    compact.add_argument("table_dir")
-    compact.set_defaults(command=_compact)
     return parser
 
 
@@ -61,9 +56,10 @@ def _describe(parser: argparse.ArgumentParser, job: Callable, command: Callable)
     parser.set_defaults(job=job, command=command)
     for parameter in _plain_parameters(job):
         required = parameter.default is inspect.Parameter.empty
+        kind = OPTION_TYPES[parameter.annotation]
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=OPTION_TYPES[parameter.annotation],
+            **({"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}),
             required=required,
             default=None if required else parameter.default,
             help=None if required or parameter.default is None else "default: %(default).60s",
@@ -92,8 +88,3 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         source = stream_table(spark, options.source_dir, job.source_table)
     job.watch(job.start(source, options.every))
-
-
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    for folder in Table.open(spark, options.table_dir).compact():
-        print(folder)

@@ -14,6 +14,7 @@ from airside.functions.columns import all_of, all_present, as_json
 from airside.functions.payloads import computed_once, parse_members, parse_record, quote_floats, value_under
 from airside.functions.text import whole_number
 from airside.model import FLIGHTS, TICKET
+from airside.operators.joins import union_all
 
 FLIGHT_MARKER = "Flight_Status"
 TICKET_MARKER = "Passport_No"
@@ -180,6 +181,18 @@ def rejects(parsed: DataFrame, branches: tuple[str, ...], keyed: bool) -> DataFr
     return parsed.select("message_id", F.inline(verdicts), "payload").where(F.isnotnull("reason"))
 
 
+def with_payloads(parsed: DataFrame, **judged: DataFrame) -> DataFrame:
+    """The rows of each branch that have a ``reason``, laid out like ``rejects``.
+
+    Only these get their payload back, so that payloads stay out of the joins that judge the rows.
+    """
+    refused = union_all(
+        rows.where(F.isnotnull("reason")).select("message_id", F.lit(branch).alias("branch"), "reason")
+        for branch, rows in judged.items()
+    )
+    return refused.join(parsed.select("message_id", "payload"), "message_id")
+
+
 def encode(keys: tuple[str, ...], spell_time: Callable[[str], Column] = minute_text) -> Column:
     """A payload with exactly these keys, filled from their columns. Nulls are written, never omitted."""
     values = {key: spell_time(key.lower()) if key in TIME_KEYS else F.col(key.lower()) for key in keys}

@@ -4,16 +4,18 @@ Each audit writes its findings to a table at ``output`` and returns counts. The
 findings, so the costly part of an audit runs once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.columns import all_present, as_json
-from airside.model import AIRPORTS, ENTITIES, FLIGHTS, PEOPLE, TICKETS
-from airside.operators.constraints import broken_rules, column_rules, orphans
-from airside.operators.joins import labels, union_all
-from airside.scratch import new_folder
+from airside.model import AIRPORTS, ENTITIES, FLIGHTS, PEOPLE, TICKETS, ForeignKey
+from airside.operators.constraints import broken_rules, column_rules
+from airside.operators.joins import labels, lookup, union_all
+from airside.scratch import new_folder, stage
 from airside.sources.dataset import read_table
-from airside.sources.tables import save_table
+from airside.sources.outputs import save_report
 from airside.views import LARGE_AIRPORT, known_airports
 
 LARGE_ENTITIES = (FLIGHTS, TICKETS, PEOPLE)
@@ -33,7 +35,7 @@ def check_columns(spark: SparkSession, data_dir: str, output: str | None = None)
         total = rows.agg(table_name, F.count("*").alias("rows_checked"))
         checked.append(total.withColumn("label", F.explode(F.lit([rule.label for rule in rules]))))
 
-    quarantine = save_table(union_all(failing), output or new_folder(spark, "column-faults"))
+    quarantine = save_report(union_all(failing), output or new_folder(spark, "column-faults"))
     broken = quarantine.select("table_name", F.explode("reasons").alias("label"))
     violations = broken.groupBy("table_name", "label").count()
     return (
@@ -73,7 +75,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str, output: str | None =
         repeats.append(repeated_keys(rows, key).select(table_name, "*"))
         totals.append(rows.select(table_name, all_present(*key).alias("has_key")))
 
-    found = save_table(union_all(repeats), output or new_folder(spark, "repeated-keys"))
+    found = save_report(union_all(repeats), output or new_folder(spark, "repeated-keys"))
     counts = {
         "row_count": F.count("has_key"),
         "null_key_rows": F.count_if(~F.col("has_key")),
@@ -89,33 +91,52 @@ def check_primary_keys(spark: SparkSession, data_dir: str, output: str | None =
 def check_foreign_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the rows without a parent under each of the nine foreign keys, and quarantine them.
 
-    A row with a null in the foreign key passes. Every parent row counts, whether or not it is valid itself.
+    A row with a null in the foreign key passes. Every parent row counts, whether or not it is valid itself. One pass
+    over each table counts its keys, so a hot key is shuffled once per task, and a second fetches the orphans.
     """
     tables = _entity_tables(spark, data_dir)
     parents = tables | {AIRPORTS.name: known_airports(read_table(spark, data_dir, "airport_codes"))}
-    foreign_keys = {
-        f"{name}.{key.name}": (rows, key) for name, rows in tables.items() for key in ENTITIES[name].foreign_keys
-    }
-    orphaned, totals = [], []
-    for name, (rows, key) in foreign_keys.items():
-        label, missing = F.lit(name).alias("reference"), as_json(*key.columns).alias("missing_key")
-        orphaned.append(orphans(rows, key, parents).select(label, missing, as_json(*rows.columns).alias("record")))
-        totals.append(rows.select(label, all_present(*key.columns).alias("refers")))
-
-    quarantine = save_table(union_all(orphaned), output or new_folder(spark, "orphans"))
-    missing_keys = quarantine.groupBy("reference", "missing_key").count()
+    names, uses, targets = [], [], []
+    for table, rows in tables.items():
+        keys = {f"{table}.{key.name}": key for key in ENTITIES[table].foreign_keys}
+        names += keys
+        targets += [parents[key.parent.name].select(_references({name: key.parent.key})) for name, key in keys.items()]
+        if keys:
+            referring = _references({name: key.columns for name, key in keys.items()})
+            uses.append((rows.select(referring, F.struct(*rows.columns).alias("row")), keys))
+
+    used = [rows.select("reference", "key", F.lit(True).alias("is_use")) for rows, _ in uses]
+    by_key = union_all([*used, *targets]).groupBy("reference", "key")
+    counted = by_key.agg(F.count("is_use").alias("rows"), (F.count("*") == F.count("is_use")).alias("missing"))
+    is_null, key_counts = F.exists("key", F.isnull), stage(counted.where(F.col("rows") > 0))
+    is_orphan = F.col("missing") & ~is_null
+    missing_keys = stage(key_counts.where(is_orphan).select("reference", "key"))
+    save_report(union_all(_orphans(*use, missing_keys) for use in uses), output or new_folder(spark, "orphans"))
     return (
-        union_all([labels(spark, "reference", foreign_keys), *totals, missing_keys])
+        union_all([labels(spark, "reference", names), key_counts])
         .groupBy("reference")
         .agg(
-            F.count("refers").alias("child_rows"),
-            F.count_if(~F.col("refers")).alias("null_rows"),
-            F.zeroifnull(F.sum("count")).alias("orphan_rows"),
-            F.count("missing_key").alias("orphan_keys"),
+            F.zeroifnull(F.sum("rows")).alias("child_rows"),
+            F.zeroifnull(F.sum(F.when(is_null, F.col("rows")))).alias("null_rows"),
+            F.zeroifnull(F.sum(F.when(is_orphan, F.col("rows")))).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_keys"),
         )
     )
 
 
+def _references(columns: Mapping[str, Sequence[str]]) -> Column:
+    """Generates each named ``reference`` with the values of its columns as ``key``."""
+    entries = (F.struct(F.lit(name).alias("reference"), F.array(*key).alias("key")) for name, key in columns.items())
+    return F.inline(F.array(*entries))
+
+
+def _orphans(uses: DataFrame, keys: Mapping[str, ForeignKey], missing_keys: DataFrame) -> DataFrame:
+    orphans = lookup(uses, missing_keys, ["reference", "key"], "left_semi").select("reference", "row.*")
+    spelled = (F.when(F.col("reference") == name, as_json(*key.columns)) for name, key in keys.items())
+    record = as_json(*orphans.columns[1:]).alias("record")
+    return orphans.select("reference", F.coalesce(*spelled).alias("missing_key"), record)
+
+
 def _entity_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The dataset's rows for every entity but airports, of which it has only the raw code list."""
     return {name: read_table(spark, data_dir, name) for name in ENTITIES if name != AIRPORTS.name}

@@ -1,59 +1,57 @@
-"""Rebuilding chosen days of a day-partitioned warehouse table from the topic.
+"""Mending chosen days of the day-partitioned warehouse tables from the topic.
 
-The days are swapped in one step. Other days are neither read from the topic nor written, and a second backfill
-gives the same rows. Each job returns every day's rows before and after.
+Other days are neither read from the topic nor written, and a second backfill gives the same rows. Each job returns
+every day's rows before and after.
 """
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.clock import clock_time
+from airside.functions.clock import calendar_date, clock_time
+from airside.model import FLIGHTS
 from airside.operators.messages import parse_flights, well_formed_flights, with_ingest_date
 from airside.sources.dataset import read_table
-from airside.sources.tables import Table
+from airside.sources.tables import AppendTable, Table, by_value
 
 STATUS_LOG_COLUMNS = {"message_id": "bigint", "flight_id": "string", "flight_status": "string", "ingest_date": "date"}
+WAREHOUSE_COLUMNS = {"message_id": "bigint", **FLIGHTS.columns, "ingest_date": "date"}
 
 
 def status_log(spark: SparkSession, table_dir: str) -> Table:
     """The table of every flight message's id and status, well-formed or not, created if it is absent."""
-    return Table(spark, table_dir, STATUS_LOG_COLUMNS, partition_by=["ingest_date"])
-
-
-def rebuild_days(
-    table: Table, messages: DataFrame, rows_from: Callable[[DataFrame], DataFrame], first_day: str, last_day: str
-) -> DataFrame:
-    """Replace the days from first to last by what ``rows_from`` makes of their distinct messages."""
-    first, last, published = date.fromisoformat(first_day), date.fromisoformat(last_day), F.col("publish_time")
-    in_range = (published >= clock_time(str(first))) & (published < clock_time(str(last + timedelta(days=1))))
-    days = f"ingest_date BETWEEN DATE '{first}' AND DATE '{last}'"
-
-    before = table.read().groupBy("ingest_date").agg(F.count("*").alias("rows_before"))
-    table.replace_where(with_ingest_date(rows_from(messages.where(in_range).distinct())), days)
-    return (
-        table.read()
-        .groupBy("ingest_date")
-        .agg(F.count("*").alias("rows_after"), F.count_distinct("flight_id").alias("flights"))
-        .join(before, "ingest_date", "left")
-        .fillna(0, ["rows_before"])
-        .select("ingest_date", F.expr(days).alias("rebuilt"), "rows_before", "rows_after", "flights")
-    )
+    return Table(spark, table_dir, STATUS_LOG_COLUMNS, partitioning=by_value("ingest_date"))
 
 
 def backfill_status_log(spark: SparkSession, data_dir: str, table_dir: str, first_day: str, last_day: str) -> DataFrame:
-    """Rebuild days of the status log with one row per flight message."""
-    messages = read_table(spark, data_dir, "messages")
-    return rebuild_days(status_log(spark, table_dir), messages, parse_flights, first_day, last_day)
+    """Rebuild days of the status log with one row per flight message. The days are swapped in one step."""
+    table, first, last = status_log(spark, table_dir), date.fromisoformat(first_day), date.fromisoformat(last_day)
+    before, days = table.read(), [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    table.replace_partitions(with_ingest_date(_flight_messages(spark, data_dir, first, last)), days)
+    return _compare(before, table.read(), first, last)
 
 
 def backfill_flights(spark: SparkSession, data_dir: str, table_dir: str, first_day: str, last_day: str) -> DataFrame:
-    """Rebuild days of the warehouse flight table that a stream feeds. Drain that stream first."""
+    """Add the messages that a stream missed on some days to its warehouse flight table. Drain that stream first."""
+    table = AppendTable(spark, table_dir, WAREHOUSE_COLUMNS, ["message_id"], "ingest_date")
+    before, first, last = table.read(), date.fromisoformat(first_day), date.fromisoformat(last_day)
+    table.insert_new(with_ingest_date(well_formed_flights(_flight_messages(spark, data_dir, first, last))))
+    return _compare(before, table.read(), first, last)
 
-    def flights_of(messages: DataFrame) -> DataFrame:
-        return well_formed_flights(parse_flights(messages))
 
-    messages = read_table(spark, data_dir, "messages")
-    return rebuild_days(Table.open(spark, table_dir), messages, flights_of, first_day, last_day)
+def _flight_messages(spark: SparkSession, data_dir: str, first: date, last: date) -> DataFrame:
+    published = F.col("publish_time")
+    in_range = (published >= clock_time(str(first))) & (published < clock_time(str(last + timedelta(days=1))))
+    return parse_flights(read_table(spark, data_dir, "messages").where(in_range).distinct())
+
+
+def _compare(before: DataFrame, after: DataFrame, first: date, last: date) -> DataFrame:
+    rebuilt = F.col("ingest_date").between(calendar_date(first), calendar_date(last))
+    return (
+        after.groupBy("ingest_date")
+        .agg(F.count("*").alias("rows_after"), F.count_distinct("flight_id").alias("flights"))
+        .join(before.groupBy("ingest_date").agg(F.count("*").alias("rows_before")), "ingest_date", "left")
+        .fillna(0, ["rows_before"])
+        .select("ingest_date", rebuilt.alias("rebuilt"), "rows_before", "rows_after", "flights")
+    )

@@ -1,14 +1,24 @@
 """The SQL console: an analyst's own statements, in Spark SQL, over a dataset's tables by name."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airside.model import ENTITIES, Entity
+from airside.plans.maintenance import delete_from, insert_into
 from airside.scratch import checkpoint
-from airside.sources.dataset import read_table, table_names
+from airside.sources.dataset import is_stored, read_table, table_names
+from airside.sources.store import Store
+from airside.sources.tables import ConcurrentWrite
+
+INSERT_TEMPLATE = re.compile(r"(?is)INSERT\s+INTO\s+`?(\w+)\b`?\s*(?:\(([\w\s,`]+)\))?\s*((?:VALUES|SELECT|WITH)\b.*)")
+DELETE_TEMPLATE = re.compile(r"(?is)DELETE\s+FROM\s+`?(\w+)`?(?:\s+WHERE\b(.+))?\s*")
+INSPECTION = re.compile(r"(?i)(SHOW|DESC|DESCRIBE)\b")
 
 TROUBLED_HUB_DEPARTURES = "departure_airport = 'SYD' AND (flight_status = 'Delayed' OR arrival_time <= departure_time)"
 
@@ -65,30 +75,74 @@ class Answer:
     error: str | None = None
 
 
+class Refused(Exception):
+    """A statement that the console does not run."""
+
+
 class Console:
-    """Makes a dataset's tables available to SQL as views.
+    """Makes a dataset's or a store's tables available to SQL by name.
 
-    The views are read-only, so no statement can slip a row past the store's constraints;
-    ``maintenance.insert_into`` and ``maintenance.delete_from`` change tables under them.
+    Queries run as they are. On a store, ``INSERT INTO`` and ``DELETE FROM`` change a table under its constraints, and
+    answer with the number of rows of each outcome. Every other command that could change anything is refused.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark, self._data_dir = spark, data_dir
+        self._parser = spark._jsparkSession.sessionState().sqlParser()
         for name in table_names(spark, data_dir):
-            read_table(spark, data_dir, name).where("true").createOrReplaceTempView(name)
+            self._register(name)
 
     def run(self, statement: str, parameters: Mapping[str, object] | None = None) -> Answer:
         """Run a statement, binding any ``:name`` parameters.
 
         The result is computed on the cluster before this returns, so a failure on some row is reported too.
         """
+        statement, parameters = statement.strip().rstrip(";"), parameters and dict(parameters)
         try:
-            return Answer(rows=checkpoint(self.spark.sql(statement, parameters and dict(parameters))))
-        except PySparkException as failure:
+            if insert := INSERT_TEMPLATE.fullmatch(statement):
+                return Answer(rows=self._insert(*insert.groups(), parameters))
+            if delete := DELETE_TEMPLATE.fullmatch(statement):
+                return Answer(rows=self._delete(*delete.groups("true"), parameters))
+            return Answer(rows=checkpoint(self._query(statement, parameters)))
+        except (PySparkException, Refused, ConcurrentWrite) as failure:
             return Answer(error=str(failure))
         except Py4JJavaError as failure:
             return Answer(error=failure.java_exception.getMessage())
 
+    def _query(self, statement: str, parameters: dict | None) -> DataFrame:
+        """Spark runs a command as soon as it is given one, so its parser is first asked whether this is a query."""
+        self._parser.parsePlan(statement)
+        if not INSPECTION.match(statement):
+            try:
+                self._parser.parseQuery(statement)
+            except ParseException:
+                raise Refused("The console runs queries, SHOW, DESCRIBE, INSERT INTO and DELETE FROM only") from None
+        return self.spark.sql(statement, parameters)
+
+    def _insert(self, table: str, columns: str | None, source: str, parameters: dict | None) -> DataFrame:
+        entity, rows = self._stored(table), self._query(source, parameters)
+        names = [name.strip().strip("`").lower() for name in columns.split(",")] if columns else list(entity.columns)
+        if len(names) != len(rows.columns) or len(entity.columns.keys() & names) != len(names):
+            raise Refused(f"Name one column of {entity.name} for each value, from {', '.join(entity.columns)}")
+        as_text = rows.toDF(*names).select(*(F.col(name).cast("string") for name in names))
+        return self._changed(entity, insert_into(Store(self.spark, self._data_dir), entity, as_text))
+
+    def _delete(self, table: str, condition: str, parameters: dict | None) -> DataFrame:
+        entity = self._stored(table)
+        return self._changed(entity, delete_from(Store(self.spark, self._data_dir), entity, condition, parameters))
+
+    def _stored(self, table: str) -> Entity:
+        if table.lower() not in ENTITIES or not is_stored(self.spark, self._data_dir, table.lower()):
+            raise Refused(f"{table} is no table of a store; a dataset's own files are read-only")
+        return ENTITIES[table.lower()]
+
+    def _changed(self, entity: Entity, counts: Mapping[str, int]) -> DataFrame:
+        self._register(entity.name)
+        return self.spark.createDataFrame(list(counts.items()), "outcome string, rows long")
+
+    def _register(self, name: str) -> None:
+        read_table(self.spark, self._data_dir, name).createOrReplaceTempView(name)
+
 
 def sql_console(spark: SparkSession, data_dir: str, statement: str = AIRLINE_OVERVIEW_SQL) -> DataFrame:
     """Run any SQL text and return its rows, or one row with the ``error``. The default sums up each airline."""

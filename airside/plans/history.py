@@ -7,7 +7,7 @@ from airside.operators.messages import PUBLISH_ORDER, classify, may_be_flight
 from airside.operators.ordered import OrderedGroups
 from airside.scratch import new_folder, stage
 from airside.sources.dataset import read_table
-from airside.sources.tables import save_table
+from airside.sources.outputs import save_report
 
 HISTORY_COLUMNS = ["flight_id", "version_no", "flight_status", "valid_from", "valid_to", "messages"]
 
@@ -29,4 +29,4 @@ def flight_status_history(spark: SparkSession, data_dir: str, output: str | None
     )
     ends = versions.select("flight_id", F.col("version_no") - 1, "valid_from")
     history = versions.join(ends.toDF("flight_id", "version_no", "valid_to"), ["flight_id", "version_no"], "left")
-    return save_table(history.select(HISTORY_COLUMNS), output or new_folder(spark, "status-history"))
+    return save_report(history.select(HISTORY_COLUMNS), output or new_folder(spark, "status-history"))

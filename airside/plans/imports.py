@@ -3,7 +3,7 @@
 Refused rows go to the store's quarantine with their reason, and importing a file again adds nothing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,32 +15,40 @@ from airside.model import AIRPORTS, ENTITIES, FLIGHTS, PEOPLE, Entity
 from airside.operators.constraints import BAD_VALUE, UNKNOWN_PARENT
 from airside.operators.joins import union_all
 from airside.operators.loading import LOADED, REPEATED_KEY, load_rows
-from airside.sources.csv_files import read_csv
+from airside.reporting import report
+from airside.scratch import stage
+from airside.sources.csv_files import RAGGED_LINE, read_csv
 from airside.sources.files import Folder
 from airside.sources.store import Store
+from airside.views import TIMES
 
 
-def import_file(store: Store, entity: Entity, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def import_file(
+    store: Store, entity: Entity, path: str, columns: Sequence[str] | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Import one file, whatever its header says, and return its rows' outcomes.
 
-    Fields are taken by position, as the entity's columns or as the ``columns`` named. Of rival rows for one key,
-    the best equipped airport wins, and the person who is first by name.
+    Fields are taken by position, as the entity's columns or as the ``columns`` named, and a line with more or
+    fewer is refused. Of rival rows for one key, the best equipped airport wins, and the person who is first by name.
     """
     preferences = {
         PEOPLE.name: nulls_last("last_name", "first_name", "dob"),
         AIRPORTS.name: [F.desc_nulls_last("runway_count"), *nulls_last("airport_name", "country")],
     }
-    fields = read_csv(store.spark, path, dict.fromkeys(columns or entity.columns, "string"))
+    fields = _read_fields(store.spark, path, columns or entity.columns, line_breaks)
     return load_rows(store, entity, fields, preferences.get(entity.name, ()))
 
 
-def import_table(spark: SparkSession, table: str, csv: str, store_dir: str, columns: str | None = None) -> DataFrame:
+def import_table(
+    spark: SparkSession, table: str, csv: str, store_dir: str, columns: str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Import one file into the store's table of that name, and return the table.
 
-    ``columns`` names the file's fields, separated by commas, if they are not in the table's order.
+    ``columns`` names the file's fields, separated by commas, if they are not in the table's order. Turn
+    ``line_breaks`` off for a large file whose fields have none, so that many tasks can read it.
     """
     store, entity = Store(spark, store_dir), ENTITIES[table]
-    import_file(store, entity, csv, columns.split(",") if columns else None)
+    import_file(store, entity, csv, columns.split(",") if columns else None, line_breaks)
     return store.table(entity).read().select(*entity.columns)
 
 
@@ -66,17 +74,30 @@ def import_folder(spark: SparkSession, csv_dir: str, store_dir: str) -> DataFram
 
 
 def import_flights(
-    spark: SparkSession, csv: str, store_dir: str, parents: Mapping[str, DataFrame] | None = None
+    spark: SparkSession,
+    csv: str,
+    store_dir: str,
+    parents: Mapping[str, DataFrame] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Import a batch flight file, and tell for each flight id its ``outcome`` and its number of ``copies``.
 
-    Aircraft and airports must be in the store, or in ``parents``. Times are not checked.
+    Aircraft and airports must be in the store, or in ``parents``. Times are not checked: those that cannot be read are
+    stored as null, and their number is reported.
     """
-    outcomes = load_rows(Store(spark, store_dir), FLIGHTS, read_csv(spark, csv, FLIGHTS.columns), parents=parents)
+    fields = stage(_read_fields(spark, csv, FLIGHTS.columns, line_breaks))
+    times = {name: F.col(name).try_cast("timestamp_ntz") for name in TIMES}
+    unreadable = fields.agg(*((F.count(name) - F.count(time)).alias(name) for name, time in times.items()))
+    report("unreadable flight times", **unreadable.first().asDict())
+    outcomes = load_rows(Store(spark, store_dir), FLIGHTS, fields.withColumns(times), parents=parents)
     outcome = F.when(F.bool_or(F.col("outcome") == LOADED), LOADED).otherwise(F.min("outcome"))
     return outcomes.groupBy("flight_id").agg(outcome.alias("outcome"), F.sum("copies").alias("copies"))
 
 
+def _read_fields(spark: SparkSession, path: str, names: Iterable[str], line_breaks: bool) -> DataFrame:
+    return read_csv(spark, path, dict.fromkeys([*names, RAGGED_LINE], "string"), line_breaks=line_breaks)
+
+
 def _generation(entity: Entity) -> int:
     """The length of the entity's longest chain of parents."""
     return max((_generation(key.parent) + 1 for key in entity.foreign_keys), default=0)

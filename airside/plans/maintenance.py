@@ -13,7 +13,7 @@ from airside.concurrency import concurrently
 from airside.functions.clock import clock_time
 from airside.functions.columns import ColumnOrName, all_present
 from airside.model import AIRCRAFT, ENTITIES, FLIGHTS, TICKET, TICKETS, Entity
-from airside.operators.joins import count_rows_by, flag_matches, join_null_safe, lookup, union_all
+from airside.operators.joins import count_rows_by, flag_matches, hot_keys, join_null_safe, lookup, union_all
 from airside.operators.loading import load_rows
 from airside.operators.messages import complete_tickets, parse_flights, parse_messages
 from airside.reporting import report
@@ -36,23 +36,34 @@ def insert_into(
     return counts
 
 
-def delete_from(store: Store, entity: Entity, condition: str) -> dict[str, int]:
-    """Delete the rows for which an SQL condition is true, except those that a stored row still refers to.
+def delete_from(
+    store: Store,
+    entity: Entity,
+    condition: str,
+    parameters: Mapping[str, object] | None = None,
+    children: Mapping[str, DataFrame] | None = None,
+) -> dict[str, int]:
+    """Delete the rows for which an SQL condition is true, except those that a row still refers to.
 
-    Nothing cascades. Reports how many rows were ``deleted`` and how many ``protected``.
+    Such rows are sought, by their foreign keys alone, in the store and in any ``children`` kept outside it. Nothing
+    cascades. Reports how many rows were ``deleted`` and how many ``protected``.
     """
     table = store.table(entity)
-    chosen = table.read().where(condition).select(*entity.key, F.lit(False).alias("protected"))
+    rows = table.read()
+    selection = f"SELECT * FROM {{rows}} AS {entity.name} WHERE {condition.replace('{', '{{').replace('}', '}}')}"
+    met = store.spark.sql(selection, parameters and dict(parameters), rows=rows)
+    chosen = met.select(*entity.key, F.lit(False).alias("protected"))
     for child in ENTITIES.values():
         for foreign_key in (key for key in child.foreign_keys if key.parent is entity):
-            referred_to = store.table(child).read().select(foreign_key.columns).toDF(*entity.key)
+            sources = [store.table(child).read(), *([children[child.name]] if child.name in (children or {}) else [])]
+            referred_to = union_all(source.select(foreign_key.columns) for source in sources).toDF(*entity.key)
             chosen = flag_matches(chosen, referred_to, entity.key, "in_use")
             chosen = chosen.withColumn("protected", F.col("protected") | F.col("in_use")).drop("in_use")
     chosen = stage(chosen)
     counts = chosen.agg(F.count_if(~F.col("protected")).alias("deleted"), F.count_if("protected").alias("protected"))
     counts = counts.first().asDict()
     if counts["deleted"]:
-        table.replace(join_null_safe(table.read(), chosen.where(~F.col("protected")), entity.key, "left_anti"))
+        table.replace(join_null_safe(rows, chosen.where(~F.col("protected")), entity.key, "left_anti"))
     report(f"delete from {entity.name}", **counts)
     return counts
 
@@ -65,11 +76,13 @@ def move_to_archive(live: Store, archive: Store, cutoff: str) -> None:
     """
     flights, tickets = live.table(FLIGHTS), live.table(TICKETS)
     is_old = F.coalesce(F.col("arrival_time") < clock_time(cutoff), F.lit(False))
-    old_flights = flights.read().where(is_old)
+    live_flights, live_tickets = flights.read(), tickets.read()
+    old_flights = live_flights.where(is_old)
     archive.table(FLIGHTS).insert_new(old_flights)
-    archive.table(TICKETS).insert_new(lookup(tickets.read(), old_flights, "flight_id", "left_semi"))
-    tickets.replace(lookup(tickets.read(), old_flights, "flight_id", "left_anti"))
-    flights.replace(flights.read().where(~is_old))
+    hot = hot_keys(live_tickets, "flight_id")
+    archive.table(TICKETS).insert_new(lookup(live_tickets, old_flights, "flight_id", "left_semi", hot))
+    tickets.replace(lookup(live_tickets, old_flights, "flight_id", "left_anti", hot))
+    flights.replace(live_flights.where(~is_old))
 
 
 def insert_rows(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -95,9 +108,10 @@ def delete_where(
     Returns the flight table, with ``blocked`` marking the flights that their tickets protected.
     """
     flights, tickets = read_tables(spark, data_dir, "flights", "tickets")
-    store = _store_with_history(spark, store_dir, flights, tickets)
-    delete_from(store, FLIGHTS, condition)
-    return store.table(FLIGHTS).read().select(*FLIGHTS.columns, F.expr(condition).eqNullSafe(True).alias("blocked"))
+    store = Store(spark, store_dir or new_folder(spark, "store"))
+    table = store.start_from(FLIGHTS, flights)
+    delete_from(store, FLIGHTS, condition, children={TICKETS.name: tickets})
+    return table.read().select(*FLIGHTS.columns, F.expr(condition).eqNullSafe(True).alias("blocked"))
 
 
 def merge_new_tickets(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

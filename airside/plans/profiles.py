@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.concurrency import concurrently
-from airside.functions.clock import readable_time, seconds_between
+from airside.functions.clock import readable_date, readable_time, seconds_between
 from airside.functions.payloads import STRING_MARK, computed_once, mark_strings, marked_type, parse_members, value_under
+from airside.functions.text import captured
 from airside.operators.joins import union_all
 from airside.operators.messages import TIME_KEYS, decode, text_value
 from airside.operators.ordered import OrderedGroups, running_max
@@ -97,12 +98,22 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_column_types(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Read each ``<table>.csv`` of a folder without a schema, and report its columns' types and filled fields."""
+    """Read each ``<table>.csv`` of a folder as text, and report its columns' types and filled fields in one pass.
+
+    A column is an ``int`` or a ``date`` if it has filled fields and all of them are; otherwise it is a ``string``.
+    """
     folder = Folder(spark, csv_dir)
 
+    def type_of(field: Column) -> Column:
+        readings = {"int": captured(field, r"^([+-]?\d+)\z").try_cast("int"), "date": readable_date(field)}
+        kind = F.when(F.count(field) == 0, "string")
+        for name, value in readings.items():
+            kind = kind.when(F.count(value) == F.count(field), name)
+        return kind.otherwise("string")
+
     def profile(file: str) -> DataFrame:
-        rows = read_csv(spark, f"{folder.path}/{file}", infer_types=True)
-        per_column = (F.struct(F.lit(name), F.lit(kind), F.count(f"`{name}`")) for name, kind in rows.dtypes)
+        rows = read_csv(spark, f"{folder.path}/{file}")
+        per_column = (F.struct(F.lit(name), type_of(F.col(f"`{name}`")), F.count(f"`{name}`")) for name in rows.columns)
         table_name = F.lit(file.removesuffix(".csv")).alias("table_name")
         described = F.inline("columns").alias("column_name", "inferred_type", "filled")
         return rows.agg(F.array(*per_column).alias("columns")).select(table_name, described)

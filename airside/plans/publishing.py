@@ -32,7 +32,7 @@ def publish_flights(topic: Topic, flights: DataFrame, tickets: DataFrame) -> Dat
     ordered = OrderedGroups(union_all([flight_rows, ticket_rows]), ["flight_id"], order)
     # Tickets are encoded after the sort, so that their four short values are shuffled rather than their JSON.
     payload = F.ifnull("payload", encode(TICKET_KEYS)).alias("payload")
-    topic.publish(ordered.numbered("position").select("flight_id", "position", payload))
+    topic.publish(ordered.numbered("position").select("position", payload))
     numbered = ordered.scan(place=running_count())
     return numbered.select("flight_id", (F.col("place") - 1).alias("seq"), "kind", *PERSON, "seat_no", payload)
 
@@ -53,9 +53,11 @@ def publish_messages(spark: SparkSession, data_dir: str, topic_dir: str | None =
 
 
 def publish_wide_messages(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:
-    """Publish a dataset's tickets in the wide form, and return the topic's payloads with values decoded from them."""
+    """Publish a dataset's tickets in the wide form, and read those payloads back with their values."""
     flights, tickets = read_tables(spark, data_dir, "flights", "tickets")
     topic = FolderTopic(spark, topic_dir or new_folder(spark, "topic"))
+    published_before = topic.last_id()
     publish_wide(topic, flights, tickets)
-    received = topic.read().select(F.inline(F.array(F.from_json("payload", WIDE_RECEIPT_SCHEMA))), "payload")
+    sent = topic.read().where(F.col("message_id") > published_before)
+    received = sent.select(F.inline(F.array(F.from_json("payload", WIDE_RECEIPT_SCHEMA))), "payload")
     return received.toDF(*TICKET, "flight_status", "departure_text", "payload")

@@ -15,7 +15,7 @@ from airside.functions.text import serial_id
 from airside.model import AIRCRAFT, PERSON, TICKET
 from airside.operators.ordered import OrderedGroups, number_rows, running_count, running_sum
 from airside.operators.sampling import Pool, expand, sample_exact
-from airside.scratch import new_folder
+from airside.scratch import new_folder, stage
 from airside.sources.csv_files import write_csv
 from airside.sources.dataset import read_table, read_tables
 from airside.views import persons, ticket_order
@@ -48,7 +48,7 @@ def with_pattern_keys(rows: DataFrame, key: Sequence[str], pattern: str, seed: i
 def build_fleet(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, target: str | None = None) -> DataFrame:
     """Write the aircraft file: each airline's declared fleet, with a drawn model and build date per aircraft."""
     airlines, models = read_tables(spark, data_dir, "airlines", "airplane_models")
-    fleet = expand_fleets(airlines, models, seed)
+    fleet = stage(expand_fleets(airlines, models, seed))
     write_csv(fleet, target or new_folder(spark, "fleet"))
     return fleet
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.model import ddl
-from airside.sources.versions import Kind, Versions
+from airside.sources.outputs import current_folder, write_output
 
 DIALECT = {
     "header": True,
@@ -19,10 +19,7 @@ DIALECT = {
 }
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 LATIN_1 = "ISO-8859-1"
-
-# A file whose fields may hold line breaks is read by one task. Turn this off to split large files
-# that are known to have none.
-MULTILINE_SETTING = "spark.airside.csv.multiline"
+RAGGED_LINE = "ragged_line"
 
 
 def read_csv(
@@ -30,22 +27,20 @@ def read_csv(
     path: str,
     columns: Mapping[str, str] | None = None,
     encoding: str = "UTF-8",
-    infer_types: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
-    """Read a CSV file, a folder of them, or the current files of an output of ``write_csv``.
+    """Read a CSV file, a folder of them, or the last run of an output of ``write_csv``.
 
-    Given ``columns``, fields are taken by position whatever the header says. Otherwise the header names
-    them, and they stay text unless ``infer_types`` asks for an extra pass over all rows.
+    Given ``columns``, fields are taken by position whatever the header says; otherwise the header names them and they
+    stay text. A line with too few or too many fields is an error, unless the columns end with ``RAGGED_LINE``, which
+    then holds it. A file whose fields may have ``line_breaks`` is read by one task; turn them off to split it.
     """
-    multiline = spark.conf.get(MULTILINE_SETTING, "true")
-    reader = spark.read.options(**DIALECT, encoding=encoding, multiLine=multiline, inferSchema=infer_types)
-    versions = Versions(spark, path)
-    current = [versions.folder(number) for number in versions.live()]
-    return reader.csv(current or path, schema=ddl(columns) if columns else None)
+    mode = "PERMISSIVE" if RAGGED_LINE in (columns or ()) else "FAILFAST"
+    options = {"encoding": encoding, "multiLine": line_breaks, "mode": mode, "columnNameOfCorruptRecord": RAGGED_LINE}
+    return spark.read.options(**DIALECT, **options).csv(current_folder(spark, path), schema=columns and ddl(columns))
 
 
 def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Replace the output at ``path`` by a new version of CSV files, and return the rows read back."""
+    """Write the rows as the next run of the output at ``path``, and return them read back."""
     writer = rows.write.options(**DIALECT, encoding=encoding, emptyValue="", timestampNTZFormat=TIME_FORMAT)
-    Versions(rows.sparkSession, path).commit(Kind.REPLACE, writer.csv)
-    return read_csv(rows.sparkSession, path, dict(rows.dtypes), encoding)
+    return read_csv(rows.sparkSession, write_output(rows.sparkSession, path, writer.csv), dict(rows.dtypes), encoding)

@@ -1,9 +1,10 @@
 """Tables of a relational database, read and written over JDBC by a bounded number of connections."""
 
 import string
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import pairwise, product
 from urllib.parse import urlsplit
@@ -134,6 +135,24 @@ class DatabaseTable:
         cuts = {pairs[len(pairs) * part // self.connections] for part in range(1, self.connections)}
         return self._between(column, [None, *(f"'{cut}'" for cut in sorted(cuts)), None])
 
+    @contextmanager
+    def parts_among(self, values: DataFrame, length: int) -> Iterator[list[str]]:
+        """Like ``text_parts``, but only for the values, of at most ``length`` characters, in a one-column DataFrame.
+
+        For the length of the block they are held in a table of their own, so the database can use its index.
+        """
+        (column,) = values.columns
+        sought = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:16]}")
+        sought.create_if_absent({column: "string"}, [column], {column: length})
+        try:
+            sought.insert_new(values.distinct(), [column], self.text_parts(column))
+            with self._statement() as statement:
+                name = _quoted(statement, column)
+            yield [f"{name} IN (SELECT {name} FROM {sought.name} WHERE {part})" for part in self.text_parts(column)]
+        finally:
+            with self._statement() as statement:
+                statement.executeUpdate(f"DROP TABLE {sought.name}")
+
     def _between(self, column: str, cuts: Sequence[str | None]) -> list[str]:
         with self._statement() as statement:
             name = _quoted(statement, column)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airside.model import ENTITIES, PEOPLE, STAFF, ddl
 from airside.sources.files import Folder, escape_glob
-from airside.sources.tables import DEFINITION, Table
+from airside.sources.tables import FIRST_SNAPSHOT, Table
 
 # A stream's batch is about one wave of full-sized tasks, so that it fits the cluster's cache.
 BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -30,11 +30,16 @@ def table_names(spark: SparkSession, data_dir: str) -> list[str]:
     return [name for name in COLUMNS if name in present]
 
 
+def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder is a store that has this table."""
+    return Folder(spark, data_dir).exists(f"{name}/{FIRST_SNAPSHOT}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table under its declared columns."""
     if name not in COLUMNS:
         raise ValueError(f"No table is called {name!r}; choose from {', '.join(COLUMNS)}")
-    if Folder(spark, data_dir).exists(f"{name}/{DEFINITION}"):
+    if is_stored(spark, data_dir, name):
         return Table.open(spark, f"{data_dir}/{name}").read().select(*COLUMNS[name])
     return spark.read.schema(ddl(COLUMNS[name])).parquet(f"{data_dir}/{name}.parquet")
 

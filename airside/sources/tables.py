@@ -1,47 +1,101 @@
-"""Parquet tables with a key, whose writes are all-or-nothing and safe to repeat."""
+"""Parquet tables under a fixed schema: those that only grow, and those whose rows change."""
 
 import json
-from collections.abc import Mapping, Sequence
-from datetime import timedelta
+import uuid
+from collections import deque
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airside.functions.columns import all_of
 from airside.model import ddl
-from airside.operators.joins import join_null_safe, union_all
+from airside.operators.joins import join_null_safe
 from airside.operators.ranking import first_per_key
-from airside.sources.files import Folder
-from airside.sources.versions import VERSION, Kind, Versions
+from airside.scratch import stage
+from airside.sources.files import Folder, locate
 
-DEFINITION = "_table.json"
+FIRST_SNAPSHOT = "_snapshots/0.json"
+BUCKETS_SETTING = "spark.airside.buckets"
+# A running job removes the folders that it wrote itself once they have been out of use for so many of its writes.
+WRITES_KEPT = 20
 
-_REMOVED = "_removed"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def span_of(rows: DataFrame, *columns: str, margin: int | timedelta | None = None) -> Column:
-    """A constant filter for the range that the rows cover in each column, widened by ``margin``.
+class ConcurrentWrite(RuntimeError):
+    """Another job changed the table after this one had read it. Nothing was changed; run the job again."""
 
-    Constants reach the scan, where they skip the partitions and row groups outside the range.
+
+class Partitioning(NamedTuple):
+    """A partition column, and the SQL that derives it from the column ``source``."""
+
+    name: str
+    source: str
+    expression: str
+
+
+def by_value(column: str) -> Partitioning:
+    """One partition for each value of a column of dates or integers."""
+    return Partitioning(column, column, column)
+
+
+def by_bucket(spark: SparkSession, column: str) -> Partitioning:
+    """As many partitions as ``spark.airside.buckets`` says when the table is created; by default one per core."""
+    buckets = int(spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    return Partitioning("bucket", column, f"pmod(xxhash64({column}), {buckets})")
+
+
+def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The rows under exactly these columns and types; absent ones are null."""
+    given = set(rows.columns)
+    return rows.selectExpr(*(f"CAST({name if name in given else 'NULL'} AS {kind}) {name}" for name, kind in columns.items()))
+
+
+def _no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    return conform(spark.range(0).drop("id"), columns).limit(0)
+
+
+class AppendTable:
+    """An ordinary Parquet folder that only gains rows, partitioned by the column ``day`` if one is named.
+
+    The first column of its ``key`` is a number that rises as rows arrive.
     """
-    bounds = rows.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns)).first()
-    conditions = []
-    for name, ends in zip(columns, bounds):
-        low, high = (F.lit(end).cast(rows.schema[name].dataType) for end in ends)
-        if margin:
-            low, high = low - margin, high + margin
-        conditions.append(F.col(name).between(low, high))
-    return all_of(conditions)
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Mapping[str, str], key: Sequence[str], day: str | None = None
+    ):
+        self.spark, self.path, self.columns, self.key = spark, path, dict(columns), list(key)
+        self._partition_by = [day] if day else []
+
+    def read(self) -> DataFrame:
+        """The table as it is now."""
+        if not Folder(self.spark, self.path).exists("."):
+            return _no_rows(self.spark, self.columns)
+        return self.spark.read.schema(ddl(self.columns)).parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows unchecked. This reads nothing."""
+        rows = conform(rows, self.columns).hint("rebalance", *self._partition_by)
+        rows.write.parquet(self.path, mode="append", partitionBy=self._partition_by)
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet. Parquet's statistics skip what lies outside their range."""
+        if Folder(self.spark, self.path).exists("."):
+            low, high = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+            rows = rows.join(self.read().where(F.col(self.key[0]).between(low, high)), self.key, "left_anti")
+        self.append(rows)
 
 
 class Table:
-    """A table under a fixed schema, created at ``path`` if it is absent.
+    """A table whose rows change, created at ``path`` if it is absent.
 
-    ``precedence`` orders the rows written for one key, like ``["publish_time DESC"]``. The first counts, and the
-    latest write wins a tie.
+    A write rewrites the partitions that it touches into a new folder. A numbered snapshot file then names the current
+    folder of every partition, so readers see all of a write or none, and reading is a plain scan of those folders.
+    A write that finds its snapshot's number taken raises ``ConcurrentWrite``.
 
-    ``arrival_order`` names columns that follow from the key and grow as rows arrive, such as a message's id and
-    day. Looking up a batch's keys then reads only that stretch of the table, not its history.
+    ``precedence`` orders the rows offered for one key, like ``["publish_time DESC"]``. The first is kept, and the latest
+    offer wins a tie.
     """
 
     def __init__(
@@ -51,122 +105,145 @@ class Table:
         columns: Mapping[str, str],
         key: Sequence[str] = (),
         precedence: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        arrival_order: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
     ):
-        self.spark = spark
-        self.columns, self.key, self.precedence = dict(columns), list(key), list(precedence)
-        self.partition_by, self.arrival_order = list(partition_by), list(arrival_order)
-        self._versions = Versions(spark, path)
-        self.path = self._versions.root.path
-        self._create_if_absent(self._versions.root)
+        self.spark, self._root = spark, Folder(spark, path)
+        self.path, self.columns, self.key, self.precedence = self._root.path, dict(columns), list(key), list(precedence)
+        definition = {"columns": self.columns, "key": self.key, "precedence": self.precedence}
+        if not self._root.exists(FIRST_SNAPSHOT):
+            self._root.create(FIRST_SNAPSHOT, json.dumps({"table": definition, "by": partitioning, "folders": {}}))
+        created = json.loads(self._root.read(FIRST_SNAPSHOT))
+        if created["table"] != definition:
+            raise ValueError(f"{self.path} holds a table with another definition")
+        self._partitioning = created["by"] and Partitioning(*created["by"])
+        self._number, self._folders, self._last_read = 0, {}, None
+        self._own_writes, self._own_folders, self._retired = 0, set(), deque()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """An existing table, under the definition it was created with."""
-        return cls(spark, path, **json.loads(Folder(spark, path).read(DEFINITION)))
+        return cls(spark, path, **json.loads(Folder(spark, path).read(FIRST_SNAPSHOT))["table"])
 
     @property
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._versions.live()
+        return self._catch_up() == 0
+
+    @property
+    def writes_by_others(self) -> int:
+        """How many writes were not made through this object."""
+        return self._catch_up() - self._own_writes
+
+    @property
+    def order(self) -> list[Column]:
+        """The precedence as a sort order."""
+        return [F.desc(term.split()[0]) if term.endswith(" DESC") else F.asc(term) for term in self.precedence]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        versions = self._versions.live()
-        return self._resolve(self._scan(list(versions)), versions)
+        self._last_read = self._catch_up()
+        return self._scan(self._folders)
 
     def matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in the key, or in its columns ``on``."""
-        on, versions = list(on or self.key), self._versions.live()
-        stored = self._scan(list(versions))
-        if versions:
-            ranged = [name for name in self.arrival_order if name in (rows.columns if on == self.key else on)]
-            nearby = stored.where(span_of(rows, *ranged)) if ranged else stored
-            stored = join_null_safe(nearby, rows.select(on).distinct(), on, "left_semi")
-        return self._resolve(stored, versions)
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows unchecked, and return them as stored. Absent columns become null."""
-        return self._commit(self._conform(rows), Kind.APPEND)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows, which may be derived from this table, its whole content, and return it."""
-        return self._commit(self._conform(rows), Kind.REPLACE)
-
-    def replace_where(self, rows: DataFrame, condition: str) -> None:
-        """Put the rows in place of those that meet an SQL condition on the partition columns, as they must too."""
-        self._commit(self._conform(rows), Kind.REPLACE_WHERE, condition)
+        """The stored rows that agree with one of ``rows`` in the key or in ``on``. Only their partitions are read."""
+        on = list(on or self.key)
+        self._catch_up()
+        return join_null_safe(self._scan(self._touched(rows.select(on))), rows.select(on).distinct(), on, "left_semi")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows unchecked. Absent columns become null."""
+        rows = conform(rows, self.columns)
+        self._rewrite([rows], rows.union)
 
     def insert_new(self, rows: DataFrame) -> DataFrame:
         """Add and return those rows, unique in the key, whose key is not stored yet."""
-        return self.append(rows if self.is_new else join_null_safe(rows, self.matching(rows), self.key, "left_anti"))
+        base, rows = self._catch_up(), conform(rows, self.columns)
+        if not self._folders:
+            self._commit(base, rows, [])
+            return self._scan(self._folders)
+        added = stage(join_null_safe(rows, self.matching(rows), self.key, "left_anti"))
+        touched = self._touched(added)
+        self._commit(base, added.union(self._scan(touched)), touched)
+        return added
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """In one step, offer the rows for their keys and drop the other keys in ``remove``.
-
-        This reads nothing, so it costs what the rows cost however large the table is. Readers settle rival rows
-        until the table is compacted. Unless the table has a precedence, the rows must be unique in the key.
-        """
-        rows = self._conform(rows)
-        if self.precedence:
-            rows = first_per_key(rows, self.key, self._order())
-        if self.is_new:
-            self._commit(rows, Kind.APPEND)
-        elif remove is None:
-            self._commit(rows, Kind.UPSERT)
+        """In one step, drop the stored rows that agree with a row of ``remove`` in its columns, and offer the rows."""
+        rows = conform(rows, self.columns)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            if remove is not None:
+                stored = join_null_safe(stored, remove, remove.columns, "left_anti")
+            rivals = rows.withColumn("_age", F.lit(0)).union(stored.withColumn("_age", F.lit(1)))
+            return first_per_key(rivals, self.key, [*self.order, "_age"]).drop("_age")
+
+        self._rewrite([rows] if remove is None else [rows, remove], merged)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole content, unless the table has changed since this object last read it."""
+        base = self._catch_up() if self._last_read is None else self._last_read
+        self._commit(base, conform(rows, self.columns), list(self._folders))
+
+    def replace_partitions(self, rows: DataFrame, values: Collection[object]) -> None:
+        """Make the rows the content of the partitions with these values, to which they must belong."""
+        names = [f"{self._partitioning.name}={value}" for value in values]
+        self._commit(self._catch_up(), conform(rows, self.columns), names)
+
+    def _catch_up(self) -> int:
+        """Move to the last snapshot and return its number. It is sought in growing steps, so nothing is listed."""
+        number, step = self._number, 1
+        while step:
+            found = self._root.exists(_snapshot(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number > self._number:
+            self._folders, self._number = json.loads(self._root.read(_snapshot(number)))["folders"], number
+        return number
+
+    def _touched(self, rows: DataFrame) -> list[str]:
+        """The stored partitions that the rows fall into. Days or buckets bound their number."""
+        if not self._folders or not self._partitioning or self._partitioning.source not in rows.columns:
+            return list(self._folders)
+        name, _, expression = self._partitioning
+        values = rows.selectExpr(f"ifnull(string({expression}), '{_NULL_PARTITION}')").distinct().collect()
+        return [partition for (value,) in values if (partition := f"{name}={value}") in self._folders]
+
+    def _scan(self, partitions: Collection[str]) -> DataFrame:
+        if not partitions:
+            return _no_rows(self.spark, self.columns)
+        reader = self.spark.read.schema(ddl({**self.columns, "write": "string"})).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{self._folders[name]}" for name in partitions)).select(*self.columns)
+
+    def _rewrite(self, changes: Sequence[DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
+        base = self._catch_up()
+        touched = {partition for rows in changes for partition in self._touched(rows)}
+        self._commit(base, change(self._scan(touched)), touched)
+
+    def _commit(self, base: int, rows: DataFrame, replaced: Collection[str]) -> None:
+        write = f"write={base + 1}-{uuid.uuid4().hex[:12]}"
+        if self._partitioning:
+            name, _, expression = self._partitioning
+            placed = rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
+            placed.write.parquet(f"{self.path}/{write}", partitionBy=name)
+            written = {folder.split("/")[1]: folder for folder in self._root.glob(f"{write}/{name}=*")}
         else:
-            self._commit(union_all([rows, self._conform(remove).withColumn(_REMOVED, F.lit(True))]), Kind.UPSERT)
-
-    def compact(self) -> list[str]:
-        """Rewrite the table as one version of well-sized files. Returns the folders it no longer needs."""
-        rows, order = self.read(), self.arrival_order
-        self.replace(rows.sort(order) if order and not self.partition_by else rows.hint("rebalance"))
-        return self._versions.unneeded()
-
-    def _create_if_absent(self, folder: Folder) -> None:
-        parts = ("columns", "key", "precedence", "partition_by", "arrival_order")
-        definition = {part: getattr(self, part) for part in parts}
-        if not folder.exists(DEFINITION):
-            folder.create(DEFINITION, json.dumps(definition))
-        elif json.loads(folder.read(DEFINITION)) != definition:
-            raise ValueError(f"{self.path} holds a table with another definition")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        return rows.selectExpr(
-            *(f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in self.columns.items())
-        )
-
-    def _order(self) -> list[Column]:
-        return [F.desc(term.split()[0]) if term.endswith(" DESC") else F.asc(term) for term in self.precedence]
-
-    def _commit(self, rows: DataFrame, kind: Kind, note: str = "") -> DataFrame:
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        number = self._versions.commit(kind, rows.write.partitionBy(*self.partition_by).parquet, note)
-        return self._scan([number]).select(*self.columns)
-
-    def _scan(self, numbers: Sequence[int]) -> DataFrame:
-        schema = ddl({**self.columns, _REMOVED: "boolean", VERSION: "long"})
-        if not numbers:
-            return self.spark.createDataFrame([], schema).limit(0)
-        folders = [f"{self.path}/{VERSION}={number}" for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-
-    def _resolve(self, written: DataFrame, versions: Mapping[int, Kind]) -> DataFrame:
-        """The row that counts for each key. A key has at most one row per version, which bounds the window."""
-        for number, kind in versions.items():
-            if kind is Kind.REPLACE_WHERE:
-                replaced = (F.col(VERSION) < number) & F.expr(self._versions.note(number, kind))
-                written = written.where(~replaced.eqNullSafe(True))
-        if Kind.UPSERT in versions.values():
-            removed_in = F.max(F.when(F.col(_REMOVED), F.col(VERSION))).over(Window.partitionBy(self.key))
-            standing = written.withColumn("_stands", F.col(VERSION) > F.zeroifnull(removed_in)).where("_stands")
-            written = first_per_key(standing, self.key, [*self._order(), F.desc(VERSION)])
-        return written.select(*self.columns)
-
-
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make the rows the whole content of the table at ``path``, and return them as stored."""
-    return Table(rows.sparkSession, path, dict(rows.dtypes)).replace(rows)
+            rows.write.parquet(f"{self.path}/{write}")
+            written = {"": write}
+        folders = {name: folder for name, folder in self._folders.items() if name not in replaced} | written
+        try:
+            self._root.create(_snapshot(base + 1), json.dumps({"folders": folders}))
+        except FileExistsError:
+            raise ConcurrentWrite(self.path) from None
+        self._folders, self._number, self._last_read = folders, base + 1, None
+        self._own_writes += 1
+        self._retire(set(written.values()))
+
+    def _retire(self, written: set[str]) -> None:
+        current = set(self._folders.values())
+        self._retired.append(self._own_folders - current)
+        self._own_folders = self._own_folders & current | written
+        for folder in self._retired.popleft() if len(self._retired) > WRITES_KEPT else ():
+            file_system, path = locate(self.spark, f"{self.path}/{folder}")
+            file_system.delete(path, True)
+
+
+def _snapshot(number: int) -> str:
+    return f"_snapshots/{number}.json"

@@ -18,7 +18,7 @@ class Topic(Protocol):
     """What the publishers and the streams need of a topic."""
 
     def publish(self, rows: DataFrame) -> None:
-        """Send each row's ``payload``. Rows also have a ``flight_id``, and a unique ``position`` from 1 up."""
+        """Send each row's ``payload``. Rows also have a unique ``position`` from 1 up."""
 
     def subscribe(self) -> DataFrame:
         """The messages as a stream."""
@@ -34,11 +34,8 @@ class FolderTopic:
 
     def publish(self, rows: DataFrame) -> None:
         """Append the payloads under ids that rise with their position."""
-        last_id = None
-        if "messages" in table_names(self.spark, self.data_dir):
-            last_id = self.read().agg(F.max("message_id")).first()[0]
         rows.select(
-            (F.col("position") + (last_id or 0)).alias("message_id"),
+            (F.col("position") + self.last_id()).alias("message_id"),
             clock_time(datetime.now(UTC).replace(tzinfo=None)).alias("publish_time"),
             "payload",
         ).write.parquet(f"{self.data_dir}/messages.parquet", mode="append")
@@ -47,6 +44,12 @@ class FolderTopic:
         """The messages as a stream, oldest files first."""
         return stream_table(self.spark, self.data_dir, "messages", self.files_per_batch)
 
+    def last_id(self) -> int:
+        """The greatest id published so far, or 0."""
+        if "messages" not in table_names(self.spark, self.data_dir):
+            return 0
+        return self.read().agg(F.zeroifnull(F.max("message_id"))).first()[0]
+
     def read(self) -> DataFrame:
         """Everything published so far."""
         return read_table(self.spark, self.data_dir, "messages")
@@ -62,9 +65,8 @@ class KafkaTopic:
     messages_per_batch: int = 50_000_000
 
     def publish(self, rows: DataFrame) -> None:
-        """Send the payloads keyed by flight. Each task keeps its order; the streams tolerate any other."""
-        in_order = rows.sortWithinPartitions("position")
-        records = in_order.select(F.col("flight_id").alias("key"), F.col("payload").alias("value"))
+        """Send the payloads without a key, so that no flight crowds a partition. The streams tolerate any order."""
+        records = rows.sortWithinPartitions("position").select(F.col("payload").alias("value"))
         records.write.format("kafka").options(**{"kafka.bootstrap.servers": self.servers}, topic=self.name).save()
 
     def subscribe(self) -> DataFrame:

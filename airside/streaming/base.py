@@ -1,8 +1,7 @@
 """How the streaming jobs run.
 
-No job may drop a late message, so no watermark could ever free state held by executors. The jobs keep their
-state in tables instead, and each batch recomputes only what it touches. Every write is safe to repeat,
-which makes redeliveries, replayed batches and a failure between two writes the same harmless case.
+No job may drop a late message, so none has a watermark. Results are kept in tables, and every write is safe to
+repeat, which makes a replayed batch and a failure between two writes the same harmless case.
 """
 
 from abc import ABC, abstractmethod
@@ -14,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airside.reporting import report
 from airside.scratch import new_folder, temporary_staging
-from airside.sources.tables import Table
+from airside.sources.tables import AppendTable, Partitioning, Table
 
 PROGRESS_POLL_SECONDS = 5
+QUARANTINE_COLUMNS = {"message_id": "bigint", "branch": "string", "reason": "string", "payload": "string"}
 
 
 class StreamJob(ABC):
@@ -51,6 +51,15 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def message_table(self, name: str, columns: Mapping[str, str], day: str | None = None) -> AppendTable:
+        """One of the job's tables with a row per message, partitioned by the column ``day`` if one is named."""
+        columns = {"message_id": "bigint", **columns, **({day: "date"} if day else {})}
+        return AppendTable(self.spark, f"{self.folder}/{name}", columns, ["message_id"], day)
+
+    def quarantine_table(self) -> AppendTable:
+        """The table of messages that failed a branch, with the reason and the payload as it came."""
+        return AppendTable(self.spark, f"{self.folder}/quarantine", QUARANTINE_COLUMNS, ["message_id", "branch"])
+
     def _report_after(self, batch_id: int, query: StreamingQuery) -> int:
         """Report the batches that have finished since this one, and return the last one's id."""
         for progress in query.recentProgress:
@@ -62,40 +71,68 @@ class StreamJob(ABC):
 
 
 class MessageJob(StreamJob):
-    """A stream of messages that is handled one batch at a time with batch operators."""
+    """A stream of messages whose changes are applied to tables one batch at a time, with batch operators."""
+
+    def changes(self, messages: DataFrame) -> DataFrame:
+        """The streaming transformations. By default the changes are the messages themselves, redeliveries included."""
+        return messages
 
     @abstractmethod
-    def process(self, messages: DataFrame) -> None:
-        """Apply a batch of distinct messages, any of which may have been applied before.
+    def process(self, changes: DataFrame) -> None:
+        """Apply a batch of new or updated rows, which may have been applied before.
 
-        Each evaluation of ``messages`` reads the source again, so what is needed twice must be cached or staged.
+        Each evaluation of ``changes`` reads the source again, so what is needed twice must be cached or staged.
         """
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        """Count the deliveries and hand each batch to ``process``."""
+        """Count the deliveries and hand each batch of changes to ``process``."""
         observed = source.observe("messages processed", F.count("*").alias("deliveries"))
-        return observed.writeStream.foreachBatch(self._apply)
+        return self.changes(observed).writeStream.outputMode("update").foreachBatch(self._apply)
+
+    def table(
+        self,
+        name: str,
+        columns: Mapping[str, str],
+        key: Sequence[str],
+        precedence: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
+    ) -> Table:
+        """One of the job's tables whose rows change, created if it is absent."""
+        return Table(self.spark, f"{self.folder}/{name}", columns, key, precedence, partitioning)
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         # The session is the stream's own copy. With this, a cached batch is partitioned by its size.
         batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         with temporary_staging(self.spark):
-            self.process(batch.distinct())
+            self.process(batch)
 
-    def table(self, name: str, columns: Mapping[str, str], key: Sequence[str], **layout: Sequence[str]) -> Table:
-        """One of the job's own tables, created if it is absent."""
-        return Table(self.spark, f"{self.folder}/{name}", columns, key, **layout)
 
-    def message_table(self, name: str, columns: Mapping[str, str], day: str | None = None) -> Table:
-        """A table with one row per message, partitioned by the column ``day`` if one is named.
+class AppendingJob(MessageJob):
+    """A stream that appends each message once to plain Parquet tables, among them a ``quarantine``.
 
-        A redelivery is sought only among the days and ids that its batch spans.
-        """
-        days = [day] if day else []
-        columns = {"message_id": "bigint", **columns, **dict.fromkeys(days, "date")}
-        return self.table(name, columns, ["message_id"], partition_by=days, arrival_order=[*days, "message_id"])
+    Spark's state store drops redeliveries, so a batch appends without reading its tables. Only the first batch after a
+    start can be a replay, and only that one is checked against what is stored.
+    """
 
-    def quarantine_table(self) -> Table:
-        """The table of messages that failed a branch, with the reason and the payload as it came."""
-        columns = {"message_id": "bigint", "branch": "string", "reason": "string", "payload": "string"}
-        return self.table("quarantine", columns, ["message_id", "branch"], arrival_order=["message_id"])
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.quarantine = self.quarantine_table()
+        self._may_be_replay = True
+
+    def changes(self, messages: DataFrame) -> DataFrame:
+        return messages.dropDuplicates(["message_id"])
+
+    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._may_be_replay = True
+        return super().start(source, every)
+
+    def append(self, table: AppendTable, rows: DataFrame) -> None:
+        """Add the batch's rows to a table, unless an interrupted run has added them already."""
+        if self._may_be_replay:
+            table.insert_new(rows)
+        else:
+            table.append(rows)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        super()._apply(batch, batch_id)
+        self._may_be_replay = False

@@ -1,24 +1,26 @@
 """Streams that keep booking figures current: rates, bursts, flight status at booking, and overbooking.
 
-Each batch first records what it brings, and then recomputes just the results that this can change. So a
-message of any lateness corrects the stored result, and a replay computes the same rows again.
+A message of any lateness corrects the stored result. Running counts are held in Spark's state store, and results in
+tables by day or by flight, so a batch reads and writes only the days or flights that its own messages reach.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.concurrency import concurrently
-from airside.functions.clock import seconds_between, slot_of, slot_start
+from airside.functions.clock import date_of, seconds_between, slot_of, slot_start
 from airside.functions.columns import all_present
 from airside.model import PERSON
 from airside.operators.joins import lookup, union_all
 from airside.operators.messages import PUBLISH_ORDER, classify
-from airside.operators.ordered import OrderedGroups, running_max, running_sum
+from airside.operators.ordered import OrderedGroups, running_max
+from airside.operators.ranking import top_per_key
 from airside.scratch import cached, stage
 from airside.sources.dataset import stream_table
-from airside.sources.tables import span_of
+from airside.sources.tables import by_bucket, by_value
 from airside.streaming.base import MessageJob
 from airside.views import read_fleet, with_aircraft
 
@@ -29,26 +31,21 @@ SESSION_GAP = timedelta(minutes=10)
 STATUS_LOOKBACK = timedelta(hours=6)
 
 TIME = "timestamp_ntz"
+BY_DAY = by_value("day")
+FLIGHT_DAY = ["flight_id", "day"]
 
 
-def windows_of(slides: DataFrame) -> DataFrame:
-    """Repeat each row for the windows that contain its ``slide``, with their ``window_start``."""
-    first_slides = F.sequence(F.col("slide") - (SLIDES_PER_WINDOW - 1), "slide")
-    windowed = slides.withColumn("slide", F.explode(first_slides))
-    return windowed.withColumn("window_start", slot_start("slide", WINDOW_SLIDE)).drop("slide")
-
-
-def merge_sessions(spans: DataFrame) -> DataFrame:
-    """Join each flight's disjoint spans of activity that lie at most ``SESSION_GAP`` apart.
+def merge_sessions(spans: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Join each group's disjoint spans of activity that lie at most ``SESSION_GAP`` apart.
 
     A flight has at most one span per ten minutes, so the calendar bounds the window, not the flight's tickets.
     """
-    by_time = Window.partitionBy("flight_id").orderBy("session_start")
+    by_time = Window.partitionBy(*group).orderBy("session_start")
     continues = F.col("session_start") <= F.lag("session_end").over(by_time) + SESSION_GAP
     flagged = spans.withColumn("starts", F.when(continues, 0).otherwise(1))
     return (
         flagged.withColumn("session", F.sum("starts").over(by_time))
-        .groupBy("flight_id", "session")
+        .groupBy(*group, "session")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
@@ -58,23 +55,22 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
     )
 
 
-def status_at_booking(events: DataFrame) -> DataFrame:
+def status_at_booking(tickets: DataFrame, statuses: DataFrame) -> DataFrame:
     """Match each ticket message with its flight's last message up to it, within ``STATUS_LOOKBACK``.
 
     This as-of join is one running maximum over both kinds in time order, so it forms no candidate pairs.
     """
     status = F.struct(*PUBLISH_ORDER, "flight_status").alias("status")
-    flights = events.where("is_flight").select("flight_id", *PUBLISH_ORDER, F.lit(False).alias("asks"), status)
-    tickets = events.where("is_ticket").select("flight_id", *PUBLISH_ORDER, F.lit(True).alias("asks"))
-    timeline = OrderedGroups(union_all([flights, tickets]), ["flight_id"], ["publish_time", "asks", "message_id"])
+    told = statuses.select("flight_id", *PUBLISH_ORDER, F.lit(False).alias("asks"), status)
+    events = union_all([told, tickets.withColumn("asks", F.lit(True))])
+    timeline = OrderedGroups(events, ["flight_id"], ["publish_time", "asks", "message_id"])
     latest = F.col("latest")
     match = F.when(latest.publish_time >= F.col("publish_time") - STATUS_LOOKBACK, latest)
     return (
         timeline.scan(latest=running_max("status"))
         .where("asks")
         .select(
-            "message_id",
-            "flight_id",
+            *tickets.columns,
             match.message_id.alias("flight_message_id"),
             match.flight_status.alias("flight_status"),
             seconds_between(match.publish_time, "publish_time").alias("lag_seconds"),
@@ -83,71 +79,89 @@ def status_at_booking(events: DataFrame) -> DataFrame:
 
 
 def overbooking_alerts(passengers: DataFrame, cabins: DataFrame) -> DataFrame:
-    """For each flight with more passengers than ``seats``: how many, and when the first one too many joined."""
+    """For each flight with more passengers than ``seats``: how many, and when the first one too many joined.
+
+    Each task passes on only as many of a flight's earliest passengers as would overfill the largest cabin.
+    """
     totals = passengers.groupBy("flight_id").agg(F.count("*").alias("passengers"))
-    overbooked = cabins.join(totals, "flight_id").where(F.col("passengers") > F.col("seats"))
-    joins = lookup(passengers.groupBy("flight_id", "joined_at").count(), overbooked, "flight_id")
-    boarding = OrderedGroups(joins, ["flight_id"], ["joined_at"]).scan(aboard=running_sum("count"))
-    return (
-        boarding.where(F.col("aboard") > F.col("seats"))
-        .groupBy("flight_id", "seats", "passengers")
-        .agg(F.min("joined_at").alias("alert_time"))
-    )
+    overbooked = stage(cabins.join(totals, "flight_id").where(F.col("passengers") > F.col("seats")))
+    largest = overbooked.agg(F.zeroifnull(F.max("seats"))).first()[0]
+    earliest = top_per_key(lookup(passengers, overbooked, "flight_id"), ["flight_id"], ["joined_at"], largest + 1)
+    one_too_many = earliest.where(F.col("place") == F.col("seats") + 1)
+    return one_too_many.select(*overbooked.columns, F.col("joined_at").alias("alert_time"))
 
 
 class TicketWindows(MessageJob):
     """Keeps the ticket messages and their different flights by citizenship, in sliding one-hour ``windows``.
 
-    Messages are counted per slide first, so only those counts are multiplied by the windows they belong to.
+    A message leaves one mark for itself, and one for its flight in each of its windows. Repeated marks are dropped, so
+    both figures are plain running counts.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.log = self.message_table("log", {"slide": "bigint", "citizenship": "string", "flight_id": "string"})
-        columns = {"window_start": TIME, "citizenship": "string", "tickets": "bigint", "flights": "bigint"}
-        self.windows = self.table("windows", columns, ["window_start", "citizenship"])
-
-    def process(self, messages: DataFrame) -> None:
-        tickets = classify(messages, "Citizenship", "Flight_ID").where(F.col("is_ticket") & F.isnotnull("citizenship"))
-        slid = tickets.withColumn("slide", slot_of("publish_time", WINDOW_SLIDE))
-        with cached(slid.select(*self.log.columns)) as arrived:
-            self.log.insert_new(arrived)
-            nearby = self.log.read().where(span_of(arrived, "slide", margin=SLIDES_PER_WINDOW - 1))
-            counts = windows_of(nearby.groupBy("slide", "citizenship", "flight_id").count())
-            if not self.windows.is_new:
-                touched = windows_of(arrived.select("slide", "citizenship").distinct())
-                counts = lookup(counts, touched, self.windows.key, "left_semi")
-            totals = F.sum("count").alias("tickets"), F.count_distinct("flight_id").alias("flights")
-            self.windows.upsert(counts.groupBy(self.windows.key).agg(*totals))
+        columns = {"window_start": TIME, "citizenship": "string", "tickets": "bigint", "flights": "bigint", "day": "date"}
+        self.windows = self.table("windows", columns, ["window_start", "citizenship"], partitioning=BY_DAY)
+
+    def changes(self, messages: DataFrame) -> DataFrame:
+        def windows_over(slide: Column) -> Column:
+            return F.sequence(slide - (SLIDES_PER_WINDOW - 1), slide)
+
+        def mark(slide: Column, message_id: Column, flight_id: Column) -> Column:
+            return F.struct(slide.alias("slide"), message_id.alias("message_id"), flight_id.alias("flight_id"))
+
+        slide, is_message = slot_of("publish_time", WINDOW_SLIDE), F.isnotnull("message_id")
+        of_flight = F.transform(windows_over(slide), lambda first: mark(first, F.lit(None), F.col("flight_id")))
+        marks = F.concat(F.array(mark(slide, F.col("message_id"), F.lit(None))), of_flight)
+        counted_in = F.when(is_message, windows_over(F.col("slide"))).otherwise(F.array("slide"))
+        return (
+            classify(messages, "Citizenship", "Flight_ID")
+            .where(F.col("is_ticket") & F.isnotnull("citizenship"))
+            .select("citizenship", F.inline(marks))
+            .dropDuplicates()
+            .withColumn("slide", F.explode(counted_in))
+            .groupBy("slide", "citizenship")
+            .agg(F.count("message_id").alias("tickets"), F.count("flight_id").alias("flights"))
+        )
+
+    def process(self, changes: DataFrame) -> None:
+        start = slot_start("slide", WINDOW_SLIDE)
+        with cached(changes.withColumns({"window_start": start, "day": date_of(start)})) as windows:
+            self.windows.upsert(windows)
 
 
 class BookingSessions(MessageJob):
-    """Keeps each flight's bursts of ticket messages in ``sessions``. A late message can fuse two of them."""
+    """Keeps each flight's bursts of ticket messages, day by day. A late message can fuse two of them."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.log = self.message_table("log", {"publish_time": TIME, "flight_id": "string", "slot": "bigint"})
-        span = {"flight_id": "string", "session_start": TIME, "session_end": TIME, "tickets": "bigint"}
-        self.slots = self.table("slots", {**span, "slot": "bigint"}, ["flight_id", "slot"])
-        self.sessions = self.table("sessions", span, ["flight_id", "session_start"])
-
-    def process(self, messages: DataFrame) -> None:
-        tickets = classify(messages, "Flight_ID").where(F.col("is_ticket") & F.isnotnull("flight_id"))
-        slotted = tickets.withColumn("slot", slot_of("publish_time", SESSION_GAP))
-        with cached(slotted.select(*self.log.columns)) as arrived:
-            self.log.insert_new(arrived)
-            touched = stage(arrived.select(self.slots.key).distinct())
-        in_slots = lookup(self.log.read().where(span_of(touched, "slot")), touched, self.slots.key, "left_semi")
-        self.slots.upsert(
-            in_slots.groupBy(self.slots.key).agg(
+        span = {"flight_id": "string", "session_start": TIME, "session_end": TIME, "tickets": "bigint", "day": "date"}
+        self.slots = self.table("slots", {**span, "slot": "bigint"}, ["flight_id", "slot"], partitioning=BY_DAY)
+        self.daily_sessions = self.table("sessions", span, ["flight_id", "session_start"], partitioning=BY_DAY)
+
+    def changes(self, messages: DataFrame) -> DataFrame:
+        return (
+            classify(messages, "Flight_ID")
+            .where(F.col("is_ticket") & F.isnotnull("flight_id"))
+            .select("flight_id", *PUBLISH_ORDER)
+            .dropDuplicates(["message_id"])
+            .groupBy("flight_id", slot_of("publish_time", SESSION_GAP).alias("slot"))
+            .agg(
                 F.min("publish_time").alias("session_start"),
                 F.max("publish_time").alias("session_end"),
                 F.count("*").alias("tickets"),
             )
         )
-        sessions = merge_sessions(self.slots.matching(touched, ["flight_id"]))
-        fused = self.sessions.matching(touched, ["flight_id"]).join(sessions, self.sessions.key, "left_anti")
-        self.sessions.upsert(sessions, remove=fused)
+
+    def process(self, changes: DataFrame) -> None:
+        with cached(changes.withColumn("day", date_of("session_start"))) as slots:
+            self.slots.upsert(slots)
+            sessions = merge_sessions(self.slots.matching(slots, FLIGHT_DAY), FLIGHT_DAY)
+            self.daily_sessions.upsert(stage(sessions), remove=slots.select(FLIGHT_DAY))
+
+    def sessions(self) -> DataFrame:
+        """The sessions so far, with those that run over midnight joined."""
+        return merge_sessions(self.daily_sessions.read(), ["flight_id"])
 
 
 class TicketStatusJoin(MessageJob):
@@ -155,25 +169,32 @@ class TicketStatusJoin(MessageJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        event = {"flight_status": "string", "is_flight": "boolean", "is_ticket": "boolean"}
-        self.log = self.message_table("log", {"publish_time": TIME, "flight_id": "string", **event})
-        match = {"flight_message_id": "bigint", "flight_status": "string", "lag_seconds": "double"}
-        self.matches = self.message_table("matches", {"flight_id": "string", **match})
-
-    def process(self, messages: DataFrame) -> None:
-        named = classify(messages, "Flight_ID", "Flight_Status").where(F.isnotnull("flight_id"))
-        with cached(named.where(F.col("is_flight") | F.col("is_ticket")).select(*self.log.columns)) as arrived:
-            self.log.insert_new(arrived)
-            self.matches.upsert(status_at_booking(self.log.read() if self.matches.is_new else self._around(arrived)))
-
-    def _around(self, arrived: DataFrame) -> DataFrame:
-        """The logged tickets whose match the new events can change, and the flight messages those look back to."""
-        time, since = F.col("publish_time"), F.col("since")
-        until = F.when(F.col("is_flight"), time + STATUS_LOOKBACK).otherwise(time)
-        reach = arrived.groupBy("flight_id").agg(F.min(time).alias("since"), F.max(until).alias("until"))
-        nearby = self.log.read().where(span_of(arrived, "publish_time", margin=STATUS_LOOKBACK))
-        needed = lookup(nearby, reach, "flight_id").where(time.between(since - STATUS_LOOKBACK, F.col("until")))
-        return needed.withColumn("is_ticket", F.col("is_ticket") & (time >= since))
+        self._event = {"message_id": "bigint", "flight_id": "string", "publish_time": TIME, "day": "date"}
+        status = {"flight_status": "string"}
+        match = {"flight_message_id": "bigint", **status, "lag_seconds": "double"}
+        self.statuses = self.table("statuses", self._event | status, ["message_id"], partitioning=BY_DAY)
+        self.matches = self.table("matches", self._event | match, ["message_id"], partitioning=BY_DAY)
+
+    def process(self, changes: DataFrame) -> None:
+        time, event = F.col("publish_time"), list(self._event)
+        named = classify(changes, "Flight_ID", "Flight_Status").where(F.isnotnull("flight_id"))
+        dated = named.withColumn("day", date_of(time)).select(*event, "flight_status", "is_flight", "is_ticket")
+        with cached(dated) as arrived:
+            statuses = arrived.where("is_flight")
+            affected = self.matches.matching(_flight_days(statuses, time, time + STATUS_LOOKBACK), FLIGHT_DAY)
+            tickets, _ = concurrently(
+                self.spark,
+                lambda: stage(arrived.where("is_ticket").select(event).union(affected.select(event)).distinct()),
+                lambda: self.statuses.upsert(statuses),
+            )
+        candidates = self.statuses.matching(_flight_days(tickets, time - STATUS_LOOKBACK, time), FLIGHT_DAY)
+        self.matches.upsert(stage(status_at_booking(tickets, candidates)))
+
+
+def _flight_days(events: DataFrame, since: Column, until: Column) -> DataFrame:
+    """Each event's flight with the days that a period around the event reaches."""
+    offset = F.explode(F.sequence(F.lit(0), F.date_diff(date_of(until), date_of(since))))
+    return events.withColumn("offset", offset).select("flight_id", F.date_add(date_of(since), "offset").alias("day"))
 
 
 class OverbookingAlerts(MessageJob):
@@ -184,16 +205,16 @@ class OverbookingAlerts(MessageJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None, *, registers_dir: str):
         super().__init__(spark, folder)
-        self._registers_dir = registers_dir
+        self._registers_dir, by_flight = registers_dir, by_bucket(spark, "flight_id")
         named = {"flight_id": "string", "aircraft_id": "string", "message_id": "bigint"}
-        self.aircraft = self.table("aircraft", named, ["flight_id"], precedence=["message_id"])
+        self.aircraft = self.table("aircraft", named, ["flight_id"], ["message_id"], by_flight)
         aboard = dict.fromkeys(["flight_id", *PERSON], "string")
-        self.passengers = self.table("passengers", {**aboard, "joined_at": TIME}, [*aboard], precedence=["joined_at"])
+        self.passengers = self.table("passengers", {**aboard, "joined_at": TIME}, [*aboard], ["joined_at"], by_flight)
         alert = {"flight_id": "string", "seats": "int", "passengers": "bigint", "alert_time": TIME}
-        self.alerts = self.table("alerts", alert, ["flight_id"])
+        self.alerts = self.table("alerts", alert, ["flight_id"], partitioning=by_flight)
 
-    def process(self, messages: DataFrame) -> None:
-        classified = classify(messages, "Flight_ID", "Aircraft_ID", "Passport_No", "Citizenship")
+    def process(self, changes: DataFrame) -> None:
+        classified = classify(changes, "Flight_ID", "Aircraft_ID", "Passport_No", "Citizenship")
         named = classified.where(F.isnotnull("flight_id")).withColumnRenamed("publish_time", "joined_at")
         with cached(named.select("is_flight", "aircraft_id", "message_id", *self.passengers.columns)) as arrived:
             touched, *_ = concurrently(
@@ -206,28 +227,28 @@ class OverbookingAlerts(MessageJob):
         equipped = with_aircraft(self.aircraft.matching(touched), fleet).where(F.col("seats_qty") >= 0)
         cabins = equipped.select("flight_id", F.col("seats_qty").alias("seats"))
         alerts = overbooking_alerts(self.passengers.matching(touched, ["flight_id"]), cabins)
-        self.alerts.upsert(alerts, remove=self.alerts.matching(touched).join(alerts, "flight_id", "left_anti"))
+        self.alerts.upsert(stage(alerts), remove=touched)
 
 
 def stream_ticket_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Track the topic's tickets by citizenship in one-hour windows that start every quarter of an hour."""
     job = TicketWindows(spark, folder)
     job.drain(stream_table(spark, data_dir, "messages"))
-    return job.windows.read()
+    return job.windows.read().drop("day")
 
 
 def stream_booking_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Group each flight's ticket messages into bursts that end after ten quiet minutes."""
     job = BookingSessions(spark, folder)
     job.drain(stream_table(spark, data_dir, "messages"))
-    return job.sessions.read()
+    return job.sessions()
 
 
 def stream_ticket_flight_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Give each ticket message its flight's status as last published in the six hours up to it."""
     job = TicketStatusJoin(spark, folder)
     job.drain(stream_table(spark, data_dir, "messages"))
-    return job.matches.read()
+    return job.matches.read().drop("publish_time", "day")
 
 
 def stream_overbooking_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

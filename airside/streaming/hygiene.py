@@ -10,9 +10,10 @@ from airside.functions.clock import clock_time, slot_of
 from airside.model import ddl
 from airside.operators.joins import labels, union_all
 from airside.operators.messages import BRANCHES, PUBLISH_ORDER, ROUTES, classify, parse_messages, rejects, route
-from airside.scratch import cached, stage
+from airside.scratch import stage
 from airside.sources.dataset import COLUMNS, stream_table
 from airside.sources.files import Folder
+from airside.sources.tables import AppendTable, Partitioning
 from airside.streaming.base import MessageJob, StreamJob
 from airside.views import airport_events
 
@@ -21,19 +22,18 @@ EVENT_COLUMNS = {"airport": "string", "event": "string", "flight_id": "string",
 RETRY_WINDOW = timedelta(minutes=10)
 
 
-class Quarantine(MessageJob):
+class Quarantine(StreamJob):
     """Diverts each message that cannot be decoded, routed, typed or keyed to ``quarantine``, with the reason."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.quarantine = self.quarantine_table()
 
-    def process(self, messages: DataFrame) -> None:
-        with cached(rejects(parse_messages(messages), BRANCHES, keyed=True)) as failed:
-            self.quarantine.insert_new(failed)
+    def writer(self, source: DataFrame) -> DataStreamWriter:
+        return _once_into(self.quarantine, rejects(parse_messages(source), BRANCHES, keyed=True))
 
 
-class BacklogSkipper(MessageJob):
+class BacklogSkipper(StreamJob):
     """Keeps the messages published from a cutoff on in ``messages``, and reports how many rows it discards.
 
     Cutoffs are remembered and the latest one holds, so a restart cannot let a discarded message back in.
@@ -52,11 +52,12 @@ class BacklogSkipper(MessageJob):
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         stale = F.col("publish_time") < clock_time(self.cutoff)
-        return super().writer(source.observe("backlog skipped", F.count_if(stale).alias("discarded")).where(~stale))
+        observed = source.observe("backlog skipped", F.count_if(stale).alias("discarded"))
+        return _once_into(self.messages, observed.where(~stale))
+
 
-    def process(self, messages: DataFrame) -> None:
-        with cached(messages):
-            self.messages.insert_new(messages)
+def _once_into(table: AppendTable, rows: DataFrame) -> DataStreamWriter:
+    return rows.dropDuplicates(table.key).writeStream.format("parquet").option("path", table.path)
 
 
 class RetryFilter(MessageJob):
@@ -71,13 +72,14 @@ class RetryFilter(MessageJob):
         super().__init__(spark, folder)
         key = {"digest": "binary", "slot": "bigint"}
         columns = {**key, **MESSAGE_COLUMNS, "last_time": "timestamp_ntz", "is_retry": "boolean"}
-        self.slots = self.table("messages", columns, [*key], arrival_order=["slot"])
+        by_day = Partitioning("day", "slot", f"slot div {timedelta(days=1) // RETRY_WINDOW}")
+        self.slots = self.table("messages", columns, [*key], partitioning=by_day)
 
-    def process(self, messages: DataFrame) -> None:
+    def process(self, changes: DataFrame) -> None:
         # A null payload repeats nothing, so it is given a digest of its own.
         digest = F.ifnull(F.unhex(F.sha2("payload", 256)), F.col("message_id").cast("string").cast("binary"))
         placed = {"digest": digest, "slot": slot_of("publish_time", RETRY_WINDOW), "last_time": F.col("publish_time")}
-        slots = stage(self._fold(messages.withColumns(placed)))
+        slots = stage(self._fold(changes.withColumns(placed)))
         if not self.slots.is_new:
             same_or_next = self.slots.matching(slots.union(self._shifted(slots, 1)))
             slots = stage(self._fold(union_all([slots, same_or_next])))

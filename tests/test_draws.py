@@ -156,13 +156,6 @@ def test_seats_get_different_persons_who_are_equally_likely(spark, dataset):
     assert len({frozenset(cabin.values()) for cabin in cabins.values()}) > 200
 
 
-def test_drawn_traffic_publishes_every_flight_full(spark, plain_dir):
-    published = scheduling.publish_drawn_traffic(spark, plain_dir)
-    per_flight = published.groupBy("flight_id").agg({"seq": "max", "payload": "min"})
-    loads = Counter(('"Aircraft_ID":"A1"' in row["min(payload)"], row["max(seq)"]) for row in per_flight.collect())
-    assert (set(loads), loads.total()) == ({(True, 5), (False, 0)}, SIZE)
-
-
 def test_fleet_is_numbered_in_airline_order(spark, plain_dir):
     rows = rows_of(registers.build_fleet(spark, plain_dir))
     owners = ["B"] * 3 + ["b"] * 100_000 + ["É"] * 2

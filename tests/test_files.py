@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from airside.model import AIRCRAFT, ENTITIES, FLIGHTS, PEOPLE
-from airside.plans import imports, preparation, profiles
+from airside.plans import imports, preparation, profiles, registers
 from airside.sources.store import Store
 from tests.support import bag, rows_of
 
@@ -114,6 +114,33 @@ def test_flight_file_is_checked_against_the_store(spark, tmp_path):
     assert rows_of(stored) == [("F1", "2025-03-09 02:30:00")]
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_ragged_lines_are_quarantined_and_unreadable_times_reported(spark, tmp_path, reports, line_breaks):
+    (path,) = write_files(tmp_path, {"flights": "a,b,c,d,e,f,g\nF1\nF2,,,,,,,extra\nF3,,,,,02/01/2025 10:00,\nF4,"})
+    store = Store(spark, str(tmp_path / "store"))
+    outcomes = imports.import_flights(spark, path, store.root, line_breaks=line_breaks).drop("copies")
+    assert dict(rows_of(outcomes)) == {"F1": "bad_value", "F2": "bad_value", "F3": "loaded", "F4": "bad_value"}
+    refused = rows_of(store.refused(FLIGHTS).read().select("broken_rules", "record"))
+    assert sorted((rules, json.loads(record)["ragged_line"].strip()) for rules, record in refused) == [
+        (["line:ragged"], line) for line in ("F1", "F2,,,,,,,extra", "F4,")
+    ]
+    assert reports("unreadable flight times") == [{"departure_time": 1, "arrival_time": 0}]
+
+
+def test_reported_folder_holds_just_the_last_fleet_as_plain_csv(spark, dataset, tmp_path, reports):
+    for size in (3, 2):
+        data_dir = dataset(airlines=[("A", size)], airplane_models=[("M",)])
+        fleet = registers.build_fleet(spark, data_dir, target=str(tmp_path))
+    written = spark.read.csv(reports("output written")[-1]["folder"], header=True)
+    assert (written.columns, written.count()) == (fleet.columns, 2)
+
+
+def test_codes_that_look_like_floating_point_numbers_are_text(spark, tmp_path):
+    write_files(tmp_path, {"t": "code,large\n320,2147483647\n77F,2147483648\n74D,1\n"})
+    found = profiles.csv_column_types(spark, str(tmp_path))
+    assert sorted(rows_of(found)) == [("t", "code", "string", 3), ("t", "large", "string", 3)]
+
+
 def test_import_of_a_folder_without_files_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         imports.import_folder(spark, str(tmp_path), str(tmp_path / "store"))

@@ -3,8 +3,9 @@
 import pytest
 
 from airside import catalog, cli
-from airside.plans import console
+from airside.plans import console, publishing, serving
 from airside.sources.dataset import read_table
+from airside.sources.store import Store
 from tests.support import assert_matches_sql, bag, rows_of
 
 
@@ -37,6 +38,53 @@ def test_console_cannot_write_past_the_constraints(spark, dataset, statement):
     assert rows_of(read_table(spark, data_dir, "airlines")) == [("A", 1)]
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT 1",
+        "/* report */ WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT * FROM one",
+        "CREATE TABLE copy USING parquet LOCATION '{}' AS SELECT 1",
+        "BEGIN INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT 1; END",
+    ],
+)
+def test_console_refuses_other_commands_that_write(spark, empty_dir, tmp_path, statement):
+    assert "The console runs" in console.Console(spark, empty_dir).run(statement.format(tmp_path / "out")).error
+    assert not (tmp_path / "out").exists()
+
+
+def test_console_inserts_and_deletes_under_a_stores_constraints(spark, tmp_path):
+    Store(spark, str(tmp_path)).create_tables()
+    session = console.Console(spark, str(tmp_path))
+
+    def run(statement, **parameters):
+        answer = session.run(statement, parameters)
+        return answer.error or dict(rows_of(answer.rows))
+
+    assert run("INSERT INTO airlines VALUES ('A', 1), ('{B}', 2), (NULL, 3);") == {"loaded": 2, "bad_value": 1}
+    inserted = run("insert into Aircraft (airline_name, aircraft_id) values (:owner, 'AC1'), ('C', 'AC2')", owner="A")
+    assert inserted == {"loaded": 1, "unknown_airline": 1}
+    assert "Name one column" in run("INSERT INTO airlines (colour) VALUES ('red')")
+    deleted = run("DELETE FROM airlines WHERE airline_name = '{B}' OR aircraft_count < :size", size=2)
+    assert deleted == {"deleted": 1, "protected": 1}
+    assert run("SELECT * FROM airlines") == {"A": 1}
+
+
+def test_lookups_take_one_key_in_any_case(spark, dataset):
+    # The people are made up for the test.
+    people = [("Ann", "A", "2000-01-02", "NZL", "Pk1"), ("Bo", "B", None, "AUS", "p\u212a1 "), ("Cy", "C", None, "AAA", "PK12")]
+    data_dir = dataset(people=people, aircraft=[("AC1", "Air", "M", None), ("AC10", None, None, None)])
+    assert rows_of(serving.aircraft_lookup(spark, data_dir, "ac1 ")) == [("ac1 ", True, "AC1", "Air", "M", None)]
+    assert rows_of(serving.aircraft_lookup(spark, data_dir, "É")) == [("É", False, None, None, None, None)]
+    assert rows_of(serving.passenger_lookup(spark, data_dir, "PK1")) == [("PK1", True, "Bo", "B", None, "AUS")]
+
+
+def test_wide_publishing_returns_only_its_own_messages(spark, dataset, tmp_path):
+    data_dir = dataset(flights=[("QA1", "Boarding")], tickets=[("P1", "AUS", 1, "QA1")])
+    publishing.publish_messages(spark, data_dir, str(tmp_path))
+    sent = publishing.publish_wide_messages(spark, data_dir, str(tmp_path))
+    assert rows_of(sent.drop("payload")) == [("P1", "AUS", 1, "QA1", "Boarding", None)]
+
+
 def test_view_takes_the_table_and_the_condition(spark, awkward_dir):
     assert rows_of(console.view_table(spark, awkward_dir, "airlines", "aircraft_count < 0")) == [("Grounded", -1)]
     with pytest.raises(ValueError, match="hangars"):
@@ -57,11 +105,10 @@ def test_published_rows_come_back_through_the_stream_and_the_store(spark, datase
     data_dir = dataset(flights=flights, tickets=[*tickets, ("unregistered", "AUS", 3, "QA1")])
     (tmp_path / "people.csv").write_text("first,last,born,country,passport\nAnn,A,2000-01-01,AUS,P1\n")
     for command in [
-        "run import_table --table people --csv {0}/people.csv --store-dir {0}/store",
+        "run import_table --table people --no-line-breaks --csv {0}/people.csv --store-dir {0}/store",
         "run publish_messages --data-dir {1} --topic-dir {0}/topic",
         "run publish_wide_messages --data-dir {1} --topic-dir {0}/topic",
         "stream StoreLoader --source-dir {0}/topic --folder {0}/loader --store-dir {0}/store",
-        "compact {0}/store/tickets",
         "run flight_manifest --data-dir {0}/store --flight-id qa1 --save {0}/manifest",
     ]:
         cli.main(command.format(tmp_path, data_dir).split(), spark)

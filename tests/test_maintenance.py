@@ -9,6 +9,7 @@ from airside.model import AIRCRAFT, AIRLINES, FLIGHTS, STAFF, TICKETS
 from airside.operators.messages import parse_flights, with_ingest_date
 from airside.plans import audits, backfill, maintenance, serving
 from airside.sources.dataset import read_table
+from airside.sources.outputs import current_folder
 from airside.sources.store import Store
 from airside.sources.tables import Table
 from airside.sqlspec import expected_sql
@@ -76,7 +77,7 @@ def test_backfill_replaces_only_its_days_and_empties_those_the_topic_lacks(spark
             (date(2025, 3, 3), True, rows_before, 1, 1),
             (date(2025, 3, 4), False, 2, 2, 1),
         ]
-    assert {day.name for day in tmp_path.glob("version=[23]/ingest_date=*")} == {"ingest_date=2025-03-03"}
+    assert {day.name for day in tmp_path.glob("write=[23]-*/ingest_date=*")} == {"ingest_date=2025-03-03"}
 
 
 def test_backfill_fills_the_days_that_a_stream_missed(spark, awkward_dir):
@@ -92,7 +93,7 @@ def test_audits_write_out_their_findings(spark, dataset, tmp_path):
 
     def findings(audit):
         audit(spark, data_dir, f"{tmp_path}/{audit.__name__}")
-        return rows_of(Table.open(spark, f"{tmp_path}/{audit.__name__}").read())
+        return rows_of(spark.read.parquet(current_folder(spark, f"{tmp_path}/{audit.__name__}")))
 
     ((table, reasons, record),) = findings(audits.check_columns)
     assert (table, json.loads(record)["citizenship"]) == ("tickets", "AUST")
@@ -101,7 +102,8 @@ def test_audits_write_out_their_findings(spark, dataset, tmp_path):
     assert [row[:2] for row in findings(audits.check_foreign_keys)] == [("tickets.flight_id", '{"flight_id":"F9"}')]
 
 
-def test_report_table_replaces_the_last_one(spark, awkward_dir, empty_dir, tmp_path):
+def test_report_table_replaces_the_last_one(spark, awkward_dir, empty_dir, tmp_path, reports):
     assert not serving.flight_statistics(spark, awkward_dir, str(tmp_path)).isEmpty()
-    serving.flight_statistics(spark, empty_dir, str(tmp_path))
-    assert Table.open(spark, str(tmp_path)).read().isEmpty()
+    second = serving.flight_statistics(spark, empty_dir, str(tmp_path))
+    stored = spark.read.parquet(reports("output written")[-1]["folder"])
+    assert (stored.columns, stored.count()) == (second.columns, 0)

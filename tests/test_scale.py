@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from airside.analytics import identity, neighbours
+from airside.analytics import identity, journeys, neighbours
 from airside.model import PERSON
 from airside.operators.joins import hot_keys, lookup
 from airside.operators.ordered import OrderedGroups, running_count
@@ -93,6 +93,8 @@ def test_rank_limit_is_applied_before_the_shuffle(skewed, plan_of):
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     assert "EqualTo(departure_airport,SYD)" in plan_of(console.view_table(spark, small_dir))
+    assert "StringStartsWith(flight_id,ZZ000)" in plan_of(serving.flight_manifest(spark, small_dir, "zz000"))
+    assert "StringStartsWith(passport_no,AB12)" in plan_of(serving.passenger_lookup(spark, small_dir, "ab12"))
     plan = plan_of(serving.spoke_airports(spark, small_dir))
     assert "ReadSchema: struct<destination_airport:string,departure_airport:string>" in plan
     plan = plan_of(trips(read_table(spark, small_dir, "tickets")))
@@ -135,3 +137,11 @@ def test_one_huge_identity_cluster_needs_no_pairs(spark, dataset):
     people = [("Ann", "Lee", "1900-01-01", "AUS", f"P{number}") for number in range(100_000)]
     clusters = identity.identity_clusters(spark, dataset(people=people)).drop(*PERSON).distinct()
     assert rows_of(clusters) == [("P0", "AUS", 100_000)]
+
+
+def test_billions_of_transfers_on_one_passport_are_counted_without_pairs(spark, dataset):
+    size, hours = 50_000, [datetime(2025, 1, 1, hour) for hour in range(5)]
+    flights = [(f"IN{number}", None, None, "VIA", "AAA", hours[0], hours[1]) for number in range(size)]
+    flights += [(f"OUT{number}", None, None, "BBB", "VIA", hours[2 + number % 2], hours[4]) for number in range(size)]
+    data_dir = dataset(flights=flights, tickets=[("P0", "AUS", 1, flight[0]) for flight in flights])
+    assert rows_of(journeys.transfer_flows(spark, data_dir)) == [("AAA", "VIA", "BBB", size**2, 90.0)]

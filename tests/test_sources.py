@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from airside import scratch
 from airside.model import FLIGHTS
 from airside.plans import exchange
-from airside.sources import database
+from airside.sources import database, tables
 from airside.sources.csv_files import read_csv, write_csv
 from airside.sources.database import DatabaseTable
 from airside.sources.dataset import read_table
-from airside.sources.tables import Table
+from airside.sources.outputs import current_folder
+from airside.sources.tables import ConcurrentWrite, Table, by_bucket, by_value
 from airside.sources.topics import messages_from_kafka
 from airside.sqlspec import expected_sql
 from tests.support import assert_matches_sql, bag, rows_of, settings
@@ -34,19 +35,35 @@ def test_insert_new_keeps_stored_rows_and_treats_null_keys_as_equal(spark, rows,
     assert bag(rows_of(table.read())) == bag([("a", 1, "first"), (None, 1, "first"), ("b", 2, "second")])
 
 
-def test_precedence_removal_and_compaction(spark, rows, tmp_path):
-    table = Table(spark, str(tmp_path), COLUMNS, ["name"], precedence=["rank DESC"])
+def test_precedence_and_removal_are_settled_in_the_files(spark, rows, tmp_path, capsys):
+    table = Table(spark, str(tmp_path), COLUMNS, ["name"], ["rank DESC"], by_bucket(spark, "name"))
     table.upsert(rows(("a", 5, "kept"), ("a", 4, "lower"), ("b", 1, "tied"), ("c", 9, "removed"), ("d", 9, "removed")))
-    table.upsert(rows(("a", 3, "lower"), ("b", 1, "later")), remove=rows(("c", None, None), ("d", None, None)))
+    table.upsert(rows(("a", 3, "lower"), ("b", 1, "later")), remove=rows(("c", 0, ""), ("d", 0, "")).select("name"))
     table.upsert(rows(("c", 1, "back")))
-    expected = bag([("a", 5, "kept"), ("b", 1, "later"), ("c", 1, "back")])
-    assert bag(rows_of(table.read())) == expected
+    stored, expected = Table.open(spark, str(tmp_path)).read(), [("a", 5, "kept"), ("b", 1, "later"), ("c", 1, "back")]
+    assert bag(rows_of(stored)) == bag(rows_of(spark.read.parquet(*stored.inputFiles()))) == bag(expected)
+    stored.explain()
+    assert "Exchange" not in capsys.readouterr().out
 
-    unneeded = Table.open(spark, str(tmp_path)).compact()
-    assert sorted(unneeded) == [f"{tmp_path}/version={number}" for number in (1, 2, 3)]
-    assert all(Path(folder).exists() for folder in unneeded)
-    assert all("version=4" in file for file in table.read().inputFiles())
-    assert bag(rows_of(table.read())) == expected
+
+def test_replacing_a_table_that_has_changed_since_it_was_read_fails(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), COLUMNS, ["name"])
+    table.append(rows(("a", 1, None)))
+    stale = table.read()
+    Table.open(spark, str(tmp_path)).upsert(rows(("b", 2, None)))
+    with pytest.raises(ConcurrentWrite):
+        table.replace(stale)
+    assert sorted(rows_of(table.read())) == [("a", 1, None), ("b", 2, None)]
+
+
+def test_table_removes_only_outdated_folders_that_it_wrote_itself(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_KEPT", 1)
+    Table(spark, str(tmp_path), COLUMNS, ["name"]).upsert(rows(("a", 0, None)))
+    table = Table.open(spark, str(tmp_path))
+    for rank in range(4):
+        table.upsert(rows(("b", rank, None)))
+    assert sorted(folder.name.split("-")[0] for folder in tmp_path.glob("write=*")) == ["write=1", "write=4", "write=5"]
+    assert sorted(rows_of(table.read())) == [("a", 0, None), ("b", 3, None)]
 
 
 def test_failed_write_leaves_the_earlier_table_and_readers_keep_their_view(spark, rows, tmp_path):
@@ -66,15 +83,16 @@ def test_table_refuses_another_definition(spark, tmp_path):
         Table(spark, str(tmp_path), COLUMNS | {"rank": "string"}, ["name"])
 
 
-def test_key_lookup_reads_only_the_days_and_ids_of_the_batch(spark, tmp_path, capsys):
-    layout = {"key": ["id"], "partition_by": ["day"], "arrival_order": ["day", "id"]}
-    table = Table(spark, str(tmp_path), {"id": "bigint", "day": "date"}, **layout)
-    stored = table.append(spark.createDataFrame([(day, date(2025, 3, day)) for day in (1, 2, 3)], "id long, day date"))
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        table.matching(stored.where("id + 0 = 2")).explain()
-    plan = capsys.readouterr().out
-    assert "GreaterThanOrEqual(id,2), LessThanOrEqual(id,2)" in plan
-    assert ">= 2025-03-02" in plan
+def test_lookup_and_write_touch_only_the_days_of_the_batch(spark, tmp_path):
+    table = Table(spark, str(tmp_path), {"id": "bigint", "day": "date"}, ["id", "day"], partitioning=by_value("day"))
+    stored = spark.createDataFrame([(day, date(2025, 3, day)) for day in (1, 2, 3)] + [(4, None)], "id long, day date")
+    table.append(stored)
+    batch, before = stored.where("id <> 2"), set(table.read().inputFiles())
+    (untouched,) = before - set(table.matching(batch).inputFiles())
+    table.upsert(batch)
+    assert "day=2025-03-02" in untouched
+    assert before & set(table.read().inputFiles()) == {untouched}
+    assert bag(rows_of(table.read())) == bag(rows_of(stored))
 
 
 def test_csv_round_trip_changes_only_empty_text(spark, tmp_path):
@@ -115,7 +133,7 @@ def test_database_load_survives_a_task_that_committed_and_a_rerun(spark, awkward
             assert_matches_sql(stored, awkward_dir, expected_sql(exchange.database_append_tickets))
     assert reports("database insert interrupted") == [{"table": "sold", "attempt": 1}]
 
-    refused = Table.open(spark, str(tmp_path)).read()
+    refused = spark.read.parquet(current_folder(spark, str(tmp_path)))
     assert refused.count() + stored.count() == read_table(spark, awkward_dir, "tickets").distinct().count()
     reasons = {reason for (reason,) in rows_of(refused.select(F.explode("reasons")))}
     assert {"seat_no:not_null", "citizenship:too_long", "passport_no:trailing_space"} <= reasons
@@ -146,3 +164,11 @@ def test_staging_uses_the_shared_folder_and_a_block_removes_only_its_own(spark):
         assert all(file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
     assert not any(file.exists() for file in files)
     assert lasting.count() == 3
+
+
+def test_loop_keeps_only_its_last_step(spark):
+    step = scratch.LoopStage()
+    first = step(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert step(first.where("id > 0")).count() == 2
+    assert not any(file.exists() for file in files)

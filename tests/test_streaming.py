@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airside.catalog import jobs
-from airside.model import PEOPLE
+from airside.model import FLIGHTS, PEOPLE
+from airside.plans import exchange
 from airside.sources.dataset import stream_table
 from airside.sources.files import Folder
+from airside.sources.tables import AppendTable, Table
 from airside.sqlspec import expected_sql
-from airside.streaming import bookings, hygiene, keyed, warehouse
+from airside.streaming import bookings, hygiene, keyed, relational, warehouse
 from tests.awkward import awkward_tables
-from tests.support import TABLES, assert_matches_sql, bag, rows_of, side_by_side, write_rows
+from tests.support import TABLES, assert_matches_sql, bag, rows_of, settings, side_by_side, write_rows
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 NOON = datetime(2025, 3, 10, 12)
@@ -53,7 +55,7 @@ def fail_commits(patch, table):
     create = Folder.create
 
     def failing(folder, name, text=""):
-        if folder.path.endswith(f"/{table}") and name.startswith("version="):
+        if folder.path.endswith(f"/{table}") and name.startswith("_snapshots/"):
             raise OSError("made-up storage failure")
         create(folder, name, text)
 
@@ -84,7 +86,10 @@ def test_batch_cuts_order_and_restarts_do_not_matter(after_three_shuffled_runs,
 @pytest.mark.parametrize(
     ("name", "table"),
     [
+        ("stream_etl", "tickets"),
         ("stream_fan_out", "tickets"),
+        ("stream_to_database", "pending_tickets"),
+        ("stream_ticket_flight_join", "matches"),
         ("stream_parent_first", "pending_tickets"),
         ("stream_booking_sessions", "slots"),
         ("stream_ticket_windows", "windows"),
@@ -121,12 +126,75 @@ def test_ticket_waits_for_its_flight(spark, tmp_path):
     assert rows_of(job.unstored().where("reason = 'unknown_flight'").select("message_id")) == [(2,)]
 
 
+def test_messages_that_lose_a_flights_key_are_quarantined_even_once_stored(spark, tmp_path):
+    topic, job = GrowingTopic(tmp_path), keyed.StoreLoader(spark)
+    topic.drain(job, flight(5, status="Boarding"), flight(6, status="Landed"))
+    topic.drain(job, flight(4, status="Delayed"), flight(5, status="Boarding"))
+    in_files = spark.read.parquet(*job.flights.read().inputFiles())
+    assert rows_of(in_files.select("first_message_id", "flight_status")) == [(4, "Delayed")]
+    refused = [(row[0], row[2], json.loads(row[3])["Flight_Status"]) for row in rows_of(job.quarantine.read())]
+    assert sorted(refused) == [(5, "repeated_key", "Boarding"), (6, "repeated_key", "Landed")]
+
+
+def test_flight_stored_by_another_job_releases_its_tickets(spark, tmp_path):
+    topic, job = GrowingTopic(tmp_path), keyed.FanOut(spark)
+    topic.drain(job, ticket(1))
+    job.store.table(FLIGHTS).insert_new(spark.sql("SELECT 'QA1' AS flight_id"))
+    topic.drain(job, flight(2, flight_id="OTHER"))
+    assert (rows_of(job.tickets.read()), job.pending.read().count()) == ([("P1", "AUS", 1, "QA1", 1)], 0)
+
+
+def test_database_gets_tickets_after_their_flight_serves_them_and_a_replay_adds_nothing(spark, tmp_path):
+    topic = GrowingTopic(tmp_path)
+    with settings(spark, {"spark.airside.jdbc.url": "jdbc:derby:memory:streamed;create=true"}):
+        job = relational.DatabaseFanOut(spark)
+        topic.drain(job, ticket(1), ticket(2, passport="P1 "), flight(3, status="Diverted elsewhere"))
+        assert (job.flights.read().count(), job.tickets.read().count(), job.pending.read().count()) == (0, 0, 1)
+        assert sorted(row[:3] for row in rows_of(job.quarantine.read())) == [
+            (2, "ticket", "bad_value"),
+            (3, "flight", "bad_value"),
+        ]
+        topic.drain(job, flight(4))
+        assert rows_of(relational.stream_to_database(spark, topic.path)) == [("QA1", 1, 1)]
+        assert rows_of(exchange.database_board(spark)) == [("QA1", "Boarding", *[None] * 5)]
+        assert rows_of(exchange.database_manifest(spark, "qa1 ")) == [("P1", "AUS", 1)]
+
+
+def test_only_the_first_batch_of_a_run_reads_the_warehouse(spark, tmp_path, monkeypatch):
+    topic, job, read, reads = GrowingTopic(tmp_path), warehouse.TicketWarehouse(spark), AppendTable.read, []
+    topic.drain(job, ticket(0))
+    for message_id in (1, 2, 3):
+        topic.deliver(ticket(0), ticket(message_id))
+    monkeypatch.setattr(AppendTable, "read", lambda table: reads.append(table) or read(table))
+    job.drain(stream_table(spark, topic.path, "messages", files_per_batch=1))
+    assert reads.count(job.tickets) == 1
+    assert sorted(rows_of(spark.read.parquet(job.tickets.path).select("message_id"))) == [(0,), (1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize(
+    "stream", [bookings.TicketWindows, bookings.BookingSessions, bookings.TicketStatusJoin, hygiene.RetryFilter]
+)
+def test_message_that_is_three_days_late_reads_no_day_in_between(spark, tmp_path, monkeypatch, stream):
+    topic, job, day, scan, scanned = GrowingTopic(tmp_path), stream(spark), 24 * 60, Table._scan, set()
+    topic.drain(job, *(kind(10 * n + m, n * day) for n in range(4) for m, kind in enumerate([flight, ticket])))
+    monkeypatch.setattr(Table, "_scan", lambda table, days: scanned.update(days) or scan(table, days))
+    topic.drain(job, ticket(50, minute=3 * day + 1), ticket(51, minute=1))
+    assert len(scanned) == 2
+
+
+def test_late_status_corrects_a_ticket_of_the_next_day(spark, tmp_path):
+    topic, job = GrowingTopic(tmp_path), bookings.TicketStatusJoin(spark)
+    topic.drain(job, ticket(1, minute=13 * 60))
+    topic.drain(job, flight(2, minute=11 * 60))
+    assert rows_of(job.matches.read().select("message_id", "flight_message_id", "lag_seconds")) == [(1, 2, 7200.0)]
+
+
 def test_late_message_fuses_two_sessions(spark, tmp_path):
     topic, job = GrowingTopic(tmp_path), bookings.BookingSessions(spark)
     topic.drain(job, ticket(1, minute=0), ticket(2, minute=20))
-    assert job.sessions.read().count() == 2
+    assert job.sessions().count() == 2
     topic.drain(job, ticket(3, minute=10), ticket(2, minute=20))
-    assert rows_of(job.sessions.read()) == [("QA1", NOON, NOON + timedelta(minutes=20), 3)]
+    assert rows_of(job.sessions()) == [("QA1", NOON, NOON + timedelta(minutes=20), 3)]
 
 
 def test_late_original_withdraws_its_retry(spark, tmp_path):
@@ -198,5 +266,5 @@ def test_event_feed_emits_each_batch_while_it_keeps_running(spark, tmp_path):
 def test_warehouse_is_partitioned_by_day_of_publishing(spark, tmp_path):
     job = warehouse.FlightWarehouse(spark, str(tmp_path / "job"))
     GrowingTopic(tmp_path).drain(job, flight(1), flight(2, minute=720))
-    days = {path.name for path in tmp_path.glob("job/flights/*/ingest_date=*")}
+    days = {path.name for path in tmp_path.glob("job/flights/ingest_date=*")}
     assert days == {"ingest_date=2025-03-10", "ingest_date=2025-03-11"}

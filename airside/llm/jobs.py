@@ -108,7 +108,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return pieces_of(standard_sequences(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir))
+    return pieces_of(standard_sequences(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)).drop("ids")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

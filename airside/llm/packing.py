@@ -81,11 +81,12 @@ def pack_documents(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the packed sequences, with the CRC-32 of the ids that stand at its place."""
+    """One row per piece of the packed sequences, with the ``ids`` that stand at its place and their CRC-32."""
     first_byte, size = (F.col(name).cast("int") * ID_TYPE.itemsize for name in ("offset", "length"))
-    checksum = F.crc32(F.substring("ids", first_byte + 1, size)).alias("ids_crc32")
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "doc_number")
+    cut = pieces.withColumn("ids", F.substring("ids", first_byte + 1, size)).withColumn("ids_crc32", F.crc32("ids"))
+    of_document = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    return cut.select(*of_document, "sequence_id", "offset", "doc_number", "ids")
 
 
 def fill_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> list[list[Piece]]:

@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airside.llm.samples import bounded_sample
 from airside.llm.vectors import (
     Searcher,
     best_hits,
@@ -90,8 +91,8 @@ class MultiIndex:
         usable = usable.where(F.size("vector") == self.dimension)
         self._shard_rows = shard_rows or rows_per_shard(vectors, self.dimension, self.size)
 
-        drawn = _sample(usable, training_rows, seed).toArrow()["vector"].combine_chunks()
-        sample = matrix_of(drawn) if self.size else np.ones((1, self.dimension))
+        drawn = bounded_sample(usable, self.size, training_rows, seed).toArrow()["vector"].combine_chunks()
+        sample = matrix_of(drawn) if len(drawn) else np.ones((1, self.dimension))
         centroids = min(MAX_CENTROIDS, len(sample), math.isqrt(self.size // ENTRIES_PER_CELL) + 1)
         self._codebooks = codebooks = Codebooks.train(sample, centroids)
 
@@ -106,7 +107,7 @@ class MultiIndex:
         self._entries = _with_shards(entries, self._bounds, self._shard_rows)
 
     def search(self, queries: DataFrame, k: int, candidates: int | None = None) -> DataFrame:
-        """The ``k`` nearest entries found for each query row: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
+        """The ``k`` nearest found for each query row: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
         Entries with the query's own id are left out, and ties go to the smaller id. Each query ranks at least
         ``candidates`` entries, by default ``candidates_for(k)``; with ``size`` of them the search is exact.
@@ -120,7 +121,7 @@ class MultiIndex:
 
         The neighbours of ``trial_rows`` drawn entries are found by brute force over the whole index.
         """
-        drawn = _sample(self._entries.select("vec_id", "vector"), trial_rows, self._seed + 1)
+        drawn = bounded_sample(self._entries.select("vec_id", "vector"), self.size, trial_rows, self._seed + 1)
         trial = numbered(drawn, self.dimension, "query")
         truth = F.broadcast(self._hits(trial, k, self.size).select("query", "entry"))
         cells = self._entries.join(truth, "entry").groupBy("query").agg(F.collect_list("cell").alias("cells"))
@@ -142,10 +143,6 @@ def _directions(rows: DataFrame) -> DataFrame:
     return finite_vectors(rows).where(squared_length(F.col("vector")) > 0)
 
 
-def _sample(vectors: DataFrame, rows: int, seed: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id", "vector")).limit(rows)
-
-
 def _spread(queries: DataFrame) -> DataFrame:
     """A query costs far more than its bytes suggest, so every core gets some."""
     return queries.repartition(queries.sparkSession.sparkContext.defaultParallelism)
@@ -189,7 +186,9 @@ def _route(
                 requests.clear()
 
 
-def _depths(codebooks: Codebooks, shared_bounds: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _depths(
+    codebooks: Codebooks, shared_bounds: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each true neighbour's cell, the fewest candidates with which its query visits it."""
     bounds = shared_bounds.value.tolist()
     for batch in batches:

@@ -1,6 +1,7 @@
 """A quality classifier: random-indexing word vectors, pooled per document, into a calibrated two-layer network."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from airside.llm.documents import long_id, whole_text
 from airside.llm.network import Network, train_calibrated
 from airside.llm.random_indexing import FEATURES, learn_word_vectors
+from airside.llm.samples import bounded_sample
 from airside.llm.shipping import broadcast_with_code
 from airside.operators.joins import lookup
 from airside.operators.ranking import first_per_key
 from airside.reporting import report
+from airside.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -30,11 +33,11 @@ class QualityClassifier:
     only_label: float = 1.0
 
     @classmethod
-    def train(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, seed: int = 0) -> "QualityClassifier":
+    def train(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, seed: int = 0) -> Self:
         """Learn word vectors from all ``docs``, and the network from at most ``max_examples`` drawn labelled ones.
 
-        ``labels`` has a ``doc_id`` and a ``quality`` of 0 or 1; other rows, and those of no document, are ignored. An id
-        is one example however often it is repeated, and none if its labels disagree.
+        ``labels`` has a ``doc_id`` and a ``quality`` of 0 or 1; other rows, and those of no document, are ignored.
+        An id is one example however often it is repeated, and none if its labels disagree.
         """
         vectors = broadcast_with_code(docs.sparkSession, learn_word_vectors(docs))
 
@@ -43,8 +46,8 @@ class QualityClassifier:
             return pa.array(list(vectors.value.pool(texts)), pa.list_(pa.float64()))
 
         texts = docs.select(long_id(), whole_text().alias("text"))
-        drawn = _agreed(labels, texts).orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples)
-        labelled = texts.join(F.broadcast(drawn), "doc_id")
+        agreed = stage(_agreed(labels, texts))
+        labelled = texts.join(F.broadcast(bounded_sample(agreed, agreed.count(), max_examples, seed)), "doc_id")
         described = labelled.select("doc_id", "quality", pooled("text").alias("features"))
         examples = first_per_key(described, ["doc_id"], ["features"]).toArrow().sort_by("doc_id")
 

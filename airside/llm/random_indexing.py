@@ -14,6 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airside.llm.documents import whole_text
 from airside.llm.texts import Words, chunks, flat_bytes, hash_strings
@@ -22,6 +23,7 @@ SLOTS = 2**16
 DIMENSIONS = 32
 WINDOW = 2
 TABLE_BLOCKS = 256
+TASKS_PER_SUBTOTAL = 1024
 STRETCH_WORDS = 4096
 
 # The kinds of character: each mark on its own, then capitals, small letters and digits; all else is one more kind.
@@ -61,9 +63,11 @@ class WordVectors:
 
 
 def learn_word_vectors(docs: DataFrame) -> WordVectors:
-    """Sum the contexts of all words of all documents. Each task sends one table, in blocks, to be added up."""
-    partial_sums = docs.select(whole_text().alias("text")).mapInArrow(_sum_contexts, "block int, sums binary")
-    blocks = partial_sums.groupBy("block").applyInArrow(_add_blocks, partial_sums.schema).collect()
+    """Sum the contexts of all words of all documents. The tasks' tables are added up by block, in two steps."""
+    of_tasks = docs.select(whole_text().alias("text")).mapInArrow(_sum_contexts, "block int, sums binary")
+    teams = of_tasks.withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_SUBTOTAL))
+    subtotals = teams.groupBy("block", "team").applyInArrow(_add_blocks, of_tasks.schema)
+    blocks = subtotals.groupBy("block").applyInArrow(_add_blocks, of_tasks.schema).collect()
     sums = np.zeros((TABLE_BLOCKS, SLOTS * DIMENSIONS // TABLE_BLOCKS), np.float32)
     for block, values in blocks:
         sums[block] = np.frombuffer(values, np.int64)
@@ -131,4 +135,4 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _add_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = sum(flat_bytes(batch["sums"])[0].view(np.int64).reshape(len(batch), -1).sum(axis=0) for batch in batches)
-    yield pa.record_batch({"block": pa.array(key), "sums": [total.tobytes()]})
+    yield pa.record_batch({"block": pa.array(key[:1]), "sums": [total.tobytes()]})

@@ -52,7 +52,7 @@ class Mix:
         share: float = 1.0,
         max_epochs: int = 2,
         max_block_words: int = 2048,
-        blocks_per_shard: int = 2**16,
+        blocks_per_shard: int = 4096,
         seed: int = 0,
     ):
         if share < 0 or min(max_epochs, max_block_words, blocks_per_shard) < 1:
@@ -90,12 +90,13 @@ class Mix:
         return by_piece.agg(F.min("start").alias("start"), F.sum("length").alias("length")).drop("draw")
 
     def ledger(self) -> DataFrame:
-        """For each row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` of it, and ``source``."""
+        """Each row's ``size``, its source's size and ``target``, the words ``taken``, and their first ``shard``."""
         by_unit = self._overlaps().groupBy("origin", "draw", "doc_id", "size", "copies", "source_size", "target")
-        totals = by_unit.agg(F.sum(F.when(F.isnotnull("shard"), F.col("length")).otherwise(0)).alias("words"))
+        seated = F.when(F.isnotnull("shard"), F.col("length")).otherwise(0)
+        totals = by_unit.agg(F.sum(seated).alias("words"), F.min(F.when(seated > 0, F.col("shard"))).alias("shard"))
         rows = totals.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         taken = F.expr("(words + copy) div copies").alias("taken")
-        return rows.select("doc_id", "size", "source_size", "target", taken, "origin.source")
+        return rows.select("doc_id", "size", "source_size", "target", taken, "origin.source", "shard")
 
     def documents(self) -> DataFrame:
         """The mix as rows of the input: each as often as it is taken, and cut to its first words if taken in part.

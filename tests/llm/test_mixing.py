@@ -47,7 +47,7 @@ def test_every_row_is_sized_and_every_source_comes_near_its_reshared_target(mix,
     targets = targets_by_resharing(sizes)
     expected = [(doc_id, len(words_of(text)), sizes[source], targets[source]) for doc_id, text, source in ROWS]
     assert bag(row[:4] for row in ledger) == bag(expected)
-    assert all(0 <= taken <= 2 * size for _, size, _, _, taken, _ in ledger)
+    assert all(0 <= taken <= 2 * size for _, size, _, _, taken, *_ in ledger)
     for source, taken in words_by_source((row[5], row[4]) for row in ledger).items():
         assert abs(taken - targets[source]) <= mix.block_words
 
@@ -97,5 +97,13 @@ def test_quotas_are_those_of_giving_each_block_to_the_highest_quotient(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None, "a"), (2, "", None)]])
 def test_corpus_without_words_gives_an_empty_mix(spark, rows):
     mix = standard_mix(documents(spark, rows))
-    assert sorted(rows_of(mix.ledger())) == [(doc_id, 0, 0, 0.0, 0, source) for doc_id, _, source in rows]
+    assert sorted(rows_of(mix.ledger())) == [(doc_id, 0, 0, 0.0, 0, source, None) for doc_id, _, source in rows]
     assert mix.documents().isEmpty()
+
+
+def test_job_meets_every_target_within_a_hundredth_over_several_shards(spark, medium_dir):
+    ledger = mix_sources(spark, medium_dir).toPandas()
+    by_source = ledger.groupby("source")
+    targets = targets_by_resharing(by_source["size"].sum().to_dict())
+    assert by_source.taken.sum().to_dict() == pytest.approx(targets, rel=0.01)
+    assert by_source.shard.nunique().min() > 1

@@ -58,8 +58,9 @@ def whole_row() -> Column:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """Each ``IDENTITY`` once, with one ``row`` that has it. Repeats are dropped before the shuffle too."""
-    return docs.select(*identity(), whole_row()).dropDuplicates(IDENTITY)
+    """Each ``IDENTITY`` once, with the ``row`` whose other values are least as text. Each task sends on only one."""
+    least = F.min_by("row", F.col("row").dropFields("text").cast("string"))
+    return docs.select(*identity(), whole_row()).groupBy(IDENTITY).agg(least.alias("row"))
 
 
 def with_text(row: Column, text: Column, columns: list[str]) -> Column:

@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airside.llm.documents import IDENTITY, WORD, distinct_documents, identity, whole_text, with_text
-from airside.llm.texts import Words, chunks, flat_bytes, opens_run, run_starts
+from airside.llm.texts import Words, chunks, flat_bytes, opens_run
 from airside.operators.joins import hot_keys, lookup
 from airside.scratch import stage
 
+SUFFIXES_AT_ONCE = 2**14
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -126,11 +128,13 @@ class _SparseArray:
         for batch in batches:
             for rows in chunks(batch["text"]):
                 words, kept = Words(batch["text"][rows]), batch["kept"][rows]
-                hashes, owners = words.hashes().astype(np.uint32), pc.list_parent_indices(kept).to_numpy()
-                core, position, before, after = (field.to_numpy() for field in kept.flatten().flatten())
-                places = words.bounds[owners] + position
-                left, right = _runs(hashes, places - 1, before, -1), _runs(hashes, places + self.core_words, after, 1)
-                yield _with_identity(batch[rows], owners, core=core, position=position, left=left, right=right)
+                hashes, listed = words.hashes().astype(np.uint32), pa.Table.from_struct_array(kept.flatten())
+                for part in listed.append_column("owner", pc.list_parent_indices(kept)).to_batches(SUFFIXES_AT_ONCE):
+                    core, position, before, after, owners = (column.to_numpy() for column in part.columns)
+                    places = words.bounds[owners] + position
+                    left = _runs(hashes, places - 1, before, -1)
+                    right = _runs(hashes, places + self.core_words, after, 1)
+                    yield _with_identity(batch[rows], owners, core=core, position=position, left=left, right=right)
 
     def matches(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated word ranges within each block of the sorted array, and the windows to settle across blocks."""

@@ -72,7 +72,11 @@ def _quantised(rows: DataFrame, scale: float) -> DataFrame:
 
 def _searcher(k: int, shard: pa.RecordBatch) -> Searcher:
     tree = BallTree(shard["vec_id"].to_numpy(), matrix_of(shard["vector"]))
-    return lambda block: tree.search(block["vec_id"].to_numpy(), matrix_of(block["vector"]), block["floor"].to_numpy(), k)
+
+    def search(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        return tree.search(block["vec_id"].to_numpy(), matrix_of(block["vector"]), block["floor"].to_numpy(), k)
+
+    return search
 
 
 @dataclass(frozen=True)
@@ -137,7 +141,9 @@ class _Leaders:
         self._rows = np.full_like(self._scores, -1)
         self.kth_scores = self._scores[:, -1]
 
-    def offer(self, asking: np.ndarray, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, allowed: np.ndarray) -> None:
+    def offer(
+        self, asking: np.ndarray, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, allowed: np.ndarray
+    ) -> None:
         """Take in those of a leaf's scores, one row of them per query, that beat the query's kth."""
         kth_score, kth_id = self._scores[asking, -1:], self._ids[asking, -1:]
         lines, columns = np.nonzero(allowed & ((scores > kth_score) | ((scores == kth_score) & (ids <= kth_id))))

@@ -145,8 +145,8 @@ def format_conversations(events: DataFrame, turns_per_part: int = 256) -> DataFr
 def digest_conversations(records: DataFrame) -> DataFrame:
     """Read rendered records back, and give each conversation's counts and SHA-256 digests, to compare with its source.
 
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` the unescaped text under
-    the mask. A digest is sequential, so a conversation's parts stream through one task, one at a time.
+    ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256`` the unescaped text
+    under the mask. A digest is sequential, so a conversation's parts stream through one task, one at a time.
     """
     ordered = records.select(_RECORDS.names).repartition("conv_id").sortWithinPartitions(*nulls_last("conv_id", "part"))
     return ordered.mapInArrow(lambda batches: _batched(_digests(_rows(batches)), _DIGESTS), from_arrow_schema(_DIGESTS))

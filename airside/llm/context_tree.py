@@ -49,7 +49,7 @@ def grams_of(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gram_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
-    """For each distinct gram, a ``key`` with the number of times it was ``trained`` on, its ``log10p`` given its context.
+    """Add to each distinct gram, a ``key`` that was ``trained`` on so often, its byte's ``log10p`` in its context.
 
     A gram that was never trained on is predicted from the part of its context that was. Other columns pass through.
     """

@@ -146,7 +146,8 @@ def _sum_frequent(frequent: Broadcast, depth: int, batches: Iterator[pa.RecordBa
         for rows in chunks(batch["text"]):
             (tokens, token_bounds), (grams, gram_bounds) = _features(batch["text"][rows], depth)
             token_places, gram_places = index.get_indexer(tokens), index.get_indexer(grams)
-            rare = map(np.append, _missing(tokens, token_places, token_bounds), _missing(grams, gram_places, gram_bounds))
+            rare_tokens = _missing(tokens, token_places, token_bounds)
+            rare = map(np.append, rare_tokens, _missing(grams, gram_places, gram_bounds))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],

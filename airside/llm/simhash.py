@@ -130,7 +130,8 @@ def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
     lower = (
         paired.withColumn("gap", up_to(F.lit(radius)))
         .where((F.col("gap") > 0) | (F.col("slice") <= F.col("partner")))
-        .select("bucket", (F.col("ones") + F.col("gap")).alias("ones"), "slice", "partner", F.col("tile").alias("lower"))
+        .withColumn("ones", F.col("ones") + F.col("gap"))
+        .select("bucket", "ones", "slice", "partner", F.col("tile").alias("lower"))
     )
     upper = paired.select("bucket", "ones", "partner", "slice", "tile").toDF(*lower.columns[:-1], "upper")
     return lower.join(upper, lower.columns[:-1]).select("lower", "upper")
@@ -145,7 +146,8 @@ def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             for strip in np.array_split(lower, math.ceil(len(lower) * len(upper) / COMPARED_AT_ONCE)):
                 close = np.flatnonzero(np.bitwise_count(strip[:, None] ^ upper) <= radius)
                 if len(close):
-                    found = _spanning_forest(np.hstack([found, [strip[close // len(upper)], upper[close % len(upper)]]]))
+                    rows, columns = np.divmod(close, len(upper))
+                    found = _spanning_forest(np.hstack([found, [strip[rows], upper[columns]]]))
             if found.size:
                 links = np.hstack([links, found])
         yield pa.record_batch(list(_spanning_forest(links).view(np.int64)), names=["src", "dst"])

@@ -62,7 +62,7 @@ def search_shards(
     open_shard: Callable[[pa.RecordBatch], Searcher],
     score_type: str,
 ) -> DataFrame:
-    """Answer each request from the entries of its ``shard``, as ``query``, ``query_id``, ``entry``, ``vec_id``, ``score``.
+    """Answer each request from its ``shard``, as ``query``, ``query_id``, ``entry``, ``vec_id`` and ``score``.
 
     A task holds one shard's entries, which are sorted first. The requests stream past them in blocks, so there may
     be any number.

@@ -24,7 +24,8 @@ def sha256(text):
 def test_rendering_is_reversible_and_no_text_can_forge_a_mark(messages):
     text, spans = chat.render(messages)
     assert list(chat.parse(text)) == messages
-    assert [chat.unescape(text[start:end]) for start, end in spans] == [m.text for m in messages if m.role == "assistant"]
+    answers = [message.text for message in messages if message.role == "assistant"]
+    assert [chat.unescape(text[start:end]) for start, end in spans] == answers
     assert not any(mark in chat.escape(message.text) for message in messages for mark in chat.CONTROL_STRINGS)
 
 

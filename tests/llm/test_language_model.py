@@ -44,8 +44,8 @@ def score_by_definition(training, text, depth):
         for prefix, context, bit in decisions_of(learned, depth):
             trees[prefix].append((context, bit))
     for prefix, context, bit in decisions_of(text, depth):
-        seen = trees[prefix]
-        score += math.log10(weighted_probability([*seen, (context, bit)], 0, depth) / weighted_probability(seen, 0, depth))
+        before, after = (weighted_probability(trees[prefix] + more, 0, depth) for more in ([], [(context, bit)]))
+        score += math.log10(after / before)
     return score
 
 

@@ -37,7 +37,8 @@ def assert_exact(result, rows, length):
     for doc_id, text, passages, repeated_words, removed_words in found:
         repeated = [word for span in passages for word in words_of(originals[doc_id][span["start"] : span["end"]])]
         assert (repeated, words_of(text)) == expected[doc_id]
-        assert (repeated_words, removed_words) == (len(repeated), len(words_of(originals[doc_id])) - len(words_of(text)))
+        assert repeated_words == len(repeated)
+        assert removed_words == len(words_of(originals[doc_id])) - len(words_of(text))
 
 
 @pytest.mark.parametrize(("length", "core", "block_rows"), [(12, 3, 7), (13, 1, 10_000), (11, 10, 50)])

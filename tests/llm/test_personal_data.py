@@ -19,7 +19,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@@..+- ()a0", "1", "25", "256", "007", "é", "𠮷", "İ", "٣", "1.2.", "x.y", "4111 1111 ", "11111111", "+4930"]
+FRAGMENTS = [*"@@..+- ()a01é𠮷İ٣", "25", "256", "007", "1.2.", "x.y", "4111 1111 ", "11111111", "+4930"]
 
 
 def is_valid(kind, value):
@@ -34,7 +34,8 @@ def is_valid(kind, value):
 
 def by_regular_expressions(text):
     found = ((match, kind) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text))
-    return sorted(((*match.span(), kind) for match, kind in found if is_valid(kind, match[0])), key=lambda span: span[0])
+    spans = [(*match.span(), kind) for match, kind in found if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[0])
 
 
 @settings(max_examples=3000, deadline=None, database=None, derandomize=True)

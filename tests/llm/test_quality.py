@@ -67,7 +67,8 @@ def test_job_is_accurate_on_held_out_rows_and_never_sees_their_labels(spark, med
 def test_odd_rows_and_labels(spark):
     # The bad texts are made up for the test, by shouting good ones.
     rows = [(n, prose(n, 20 + 9 * n) if n % 3 else prose(n, 20 + 9 * n).upper().replace(" ", "!! ")) for n in range(90)]
-    labels = [(n, int(n % 3 > 0)) for n in range(60)] * 2 + [(None, 1), (61, None), (62, 0), (62, 1), (777, 0), (9000, 0)]
+    labels = [(n, int(n % 3 > 0)) for n in range(60)] * 2
+    labels += [(None, 1), (61, None), (62, 0), (62, 1), (777, 0), (9000, 0)]
     docs = documents(spark, rows + odd_rows(), clashing=True)
     classifier = QualityClassifier.train(docs, spark.createDataFrame(labels, LABELS), max_examples=50)
 

@@ -35,7 +35,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into sequences, and list where each piece lies."""
+    """Pack the mix into sequences, and give each piece's token ids and place."""
     return pieces_of(jobs.standard_sequences(docs))
 
 

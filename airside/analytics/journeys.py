@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.clock import clock_time, minutes_between, slot_of, slot_start
-from airside.model import PERSON
+from airside.model import PERSON, ROUTE
 from airside.operators.joins import lookup, union_all
 from airside.operators.ordered import OrderedGroups, running_sum
 from airside.scratch import stage
@@ -55,13 +55,14 @@ def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     difference of those running figures between the two ends of its connection window.
     """
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
-    legs, onward = stage(trips_on(tickets, flown_legs(flights)).drop("flight_id")), [*PERSON, "via_airport", "destination"]
-    departures = legs.select(*PERSON, "departure_airport", "destination_airport", "departure_time").toDF(*onward, "time")
+    legs = stage(trips_on(tickets, flown_legs(flights)).drop("flight_id"))
+    onward = [*PERSON, "via_airport", "destination"]
+    departures = legs.select(*PERSON, *ROUTE, "departure_time").toDF(*onward, "time")
     routes = departures.select(*onward, slot_of("time", LONGEST_CONNECTION).alias("slot")).distinct()
 
     opens, closes = F.col("arrival_time") + SHORTEST_TRANSFER, F.col("arrival_time") + LONGEST_CONNECTION
-    arrivals = legs.withColumnsRenamed({"departure_airport": "origin", "destination_airport": "via_airport"})
-    waiting = arrivals.select(*PERSON, "origin", "via_airport", "arrival_time", _slots(opens, closes, LONGEST_CONNECTION))
+    arrivals = legs.select(*PERSON, *ROUTE, "arrival_time").toDF(*PERSON, "origin", "via_airport", "arrival_time")
+    waiting = arrivals.select("*", _slots(opens, closes, LONGEST_CONNECTION))
     windows = stage(lookup(waiting, routes, [*PERSON, "via_airport", "slot"]).where("destination <> origin"))
 
     # A window is cut at the slots' edges. A departure at either end counts, as the signs sort around it.

@@ -48,8 +48,8 @@ def by_bucket(spark: SparkSession, column: str) -> Partitioning:
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The rows under exactly these columns and types; absent ones are null."""
-    given = set(rows.columns)
-    return rows.selectExpr(*(f"CAST({name if name in given else 'NULL'} AS {kind}) {name}" for name, kind in columns.items()))
+    values = dict.fromkeys(columns, "NULL") | {name: name for name in rows.columns}
+    return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in columns.items()))
 
 
 def _no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -94,8 +94,8 @@ class Table:
     folder of every partition, so readers see all of a write or none, and reading is a plain scan of those folders.
     A write that finds its snapshot's number taken raises ``ConcurrentWrite``.
 
-    ``precedence`` orders the rows offered for one key, like ``["publish_time DESC"]``. The first is kept, and the latest
-    offer wins a tie.
+    ``precedence`` orders the rows offered for one key, like ``["publish_time DESC"]``. The first is kept, and the
+    latest offer wins a tie.
     """
 
     def __init__(

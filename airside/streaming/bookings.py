@@ -100,8 +100,9 @@ class TicketWindows(MessageJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        columns = {"window_start": TIME, "citizenship": "string", "tickets": "bigint", "flights": "bigint", "day": "date"}
-        self.windows = self.table("windows", columns, ["window_start", "citizenship"], partitioning=BY_DAY)
+        key = {"window_start": TIME, "citizenship": "string"}
+        columns = {**key, "tickets": "bigint", "flights": "bigint", "day": "date"}
+        self.windows = self.table("windows", columns, [*key], partitioning=BY_DAY)
 
     def changes(self, messages: DataFrame) -> DataFrame:
         def windows_over(slide: Column) -> Column:

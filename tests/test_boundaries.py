@@ -28,7 +28,8 @@ def tickets_on(flights, passport="P1"):
 
 
 def ticket(message_id, time, flight_id="F"):
-    return message_id, time, json.dumps({"Passport_No": "P", "Citizenship": "AUS", "Seat_No": 1, "Flight_ID": flight_id})
+    payload = {"Passport_No": "P", "Citizenship": "AUS", "Seat_No": 1, "Flight_ID": flight_id}
+    return message_id, time, json.dumps(payload)
 
 
 def status(message_id, time, value, flight_id="F"):
@@ -58,7 +59,8 @@ def test_journey_continues_after_no_wait_and_after_exactly_six_hours(result):
         leg("4", "D", "E", at(15) + TICK, at(16)),
         leg("5", "E", "F", at(16) - TICK, at(17)),
     ]
-    found = result(journeys.passenger_journeys, "origin", "destination", "legs", flights=flights, tickets=tickets_on(flights))
+    columns = ["origin", "destination", "legs"]
+    found = result(journeys.passenger_journeys, *columns, flights=flights, tickets=tickets_on(flights))
     assert found == bag([("A", "D", 3), ("D", "E", 1), ("E", "F", 1)])
 
 
@@ -79,8 +81,10 @@ def test_connection_needs_forty_five_minutes(result):
 
 
 def test_exposure_passes_to_a_flight_that_leaves_at_the_moment_of_arrival(result):
-    flights = [leg("1", "A", "B", at(0), at(1)), leg("2", "B", "C", at(1), at(2)), leg("3", "B", "C", at(1) - TICK, at(2))]
-    seated = [("CREW", 1, "1"), ("P1", 2, "1"), ("FAR", 3, "1"), ("P1", 1, "2"), ("P2", 1, "2"), ("P1", 1, "3"), ("P3", 2, "3")]
+    flights = [leg("1", "A", "B", at(0), at(1)), leg("2", "B", "C", at(1), at(2))]
+    flights += [leg("3", "B", "C", at(1) - TICK, at(2))]
+    seated = [("CREW", 1, "1"), ("P1", 2, "1"), ("FAR", 3, "1")]
+    seated += [("P1", 1, "2"), ("P2", 1, "2"), ("P1", 1, "3"), ("P3", 2, "3")]
     tickets, staff = [(person, "AUS", *seat) for person, *seat in seated], [("CREW", "AUS", None, "Velmora Skyways")]
     found = result(neighbours.contact_tracing, flights=flights, tickets=tickets, staff=staff)
     assert found == bag([("P1", "AUS", at(1), "1"), ("P2", "AUS", at(2), "2")])
@@ -100,7 +104,8 @@ def test_week_of_tickets_spans_seven_calendar_days(result):
 
 
 def test_arrival_at_midnight_does_not_reach_the_next_day_and_overlaps_count_once(result):
-    flights = [leg("1", "A", "B", at(22), at(24)), leg("2", "A", "B", at(21), at(23)), leg("3", "A", "B", at(71), at(72, 1))]
+    times = [(at(22), at(24)), (at(21), at(23)), (at(71), at(72, 1))]
+    flights = [leg(str(start), "A", "B", start, end) for start, end in times]
     assert result(fleet.aircraft_daily_utilisation, flights=flights) == bag(
         [("AC1", date(2025, 2, 1), 2, 180.0), ("AC1", date(2025, 2, 3), 1, 60.0), ("AC1", date(2025, 2, 4), 1, 1.0)]
     )
@@ -130,7 +135,8 @@ def test_seats_of_a_full_an_overbooked_and_an_empty_flight(result):
 
 
 def test_minors_and_seniors_on_their_birthdays(result):
-    births, flights = ["2007-03-01", "2007-03-02", "1960-03-01", "1960-03-02", "2007-02-30"], [leg("1", "A", "B", None, None)]
+    births = ["2007-03-01", "2007-03-02", "1960-03-01", "1960-03-02", "2007-02-30"]
+    flights = [leg("1", "A", "B", None, None)]
     people, tickets = [("A", "B", dob, "AUS", dob) for dob in births], [(dob, "AUS", 1, "1") for dob in births]
     found = result(passengers.arrivals_by_citizenship, flights=flights, people=people, tickets=tickets)
     assert found == bag([("B", "AUS", 5, 1, 1, 1, 1.0)])
@@ -139,7 +145,8 @@ def test_minors_and_seniors_on_their_birthdays(result):
 def test_cancelled_flights_count_for_staff_travel_but_not_for_the_ten_top_flyers(result):
     flights = [leg("1", "A", "B", None, None), leg("2", "A", "B", None, None, "Cancelled"), ("3", None, "unknown")]
     tickets = [*((letter, "AUS", 1, "1") for letter in "ABCDEFGHIJK"), *tickets_on(flights, "K")]
-    tables = FLEET | {"flights": flights, "tickets": tickets, "staff": [("K", "AUS", None, name) for name in ("Air", "Sea")]}
+    staff = [("K", "AUS", None, name) for name in ("Air", "Sea")]
+    tables = FLEET | {"flights": flights, "tickets": tickets, "staff": staff}
     assert result(passengers.top_flyers, "place", "passport_no", **tables) == bag(enumerate("ABCDEFGHIJ", 1))
     assert result(passengers.staff_travel, **tables) == bag([("Air", 1, 1, 2, 0, 1), ("Sea", 1, 1, 0, 2, 1)])
 
@@ -152,7 +159,8 @@ def test_leap_day_birthday_falls_on_the_first_of_march(result):
 
 
 def test_final_sigma_is_no_edit_and_names_of_spaces_link_nobody(result):
-    names = [("Νίκος", "Παππάς"), ("ΝΊΚΟΣ", "ΠΑΠΠΆΣ"), ("ΝΊΚΟΣ", "ΠΑΤΤΆΣ"), ("Μίκος", "Παττάς"), (" ", " "), ("  ", " ")]
+    names = [("Νίκος", "Παππάς"), ("ΝΊΚΟΣ", "ΠΑΠΠΆΣ"), ("ΝΊΚΟΣ", "ΠΑΤΤΆΣ"), ("Μίκος", "Παττάς")]
+    names += [(" ", " "), ("  ", " ")]
     people = [(*name, "1990-01-01", "GRC", f"P{n}") for n, name in enumerate(names)]
     pairs = result(identity.duplicate_people, "passport_a", "passport_b", "distance", people=people)
     assert pairs == bag([("P0", "P1", 0), ("P0", "P2", 2), ("P1", "P2", 2), ("P2", "P3", 1), ("P4", "P5", 0)])
@@ -174,7 +182,8 @@ def test_message_is_late_only_strictly_beyond_each_limit(result):
 
 
 def test_payload_cannot_close_the_decoders_wrapper(result):
-    forged = ['{"Flight_Status":"x"},null]} junk', '{}],"items":[{"Flight_Status":"x"}', '{"Flight_Status":"x"},null],"a":[1']
+    flight = '{"Flight_Status":"x"}'
+    forged = [flight + ",null]} junk", '{}],"items":[' + flight, flight + ',null],"a":[1']
     messages = [(n, START, payload) for n, payload in enumerate(forged)]
     assert result(hygiene.stream_quarantine, "reason", messages=messages) == bag([("not_object",)] * 3)
     assert not result(profiles.payload_key_profile, messages=messages)
@@ -208,7 +217,9 @@ def test_update_published_last_wins_however_late_others_arrive(result):
 
 
 def test_wide_warehouse_ignores_case_and_checks_values_while_the_database_does_neither(result):
-    messages = [(n, START, text) for n, text in enumerate(['{"FLIGHT_ID": 7, "Seat_No": 7.9}', '{"Seat_No": "12D"}', "[]"])]
+    payloads = ['{"FLIGHT_ID": 7, "Seat_No": 7.9}', '{"Seat_No": "12D"}', "[]"]
+    messages = [(n, START, payload) for n, payload in enumerate(payloads)]
     columns = ["message_id", "flight_id", "seat_no"]
     assert result(warehouse.stream_load_wide, *columns, messages=messages) == bag([(0, "7", 7)])
-    assert result(warehouse.stream_wide_to_database, *columns, messages=messages) == bag([(0, None, "7.9"), (1, None, "12D")])
+    in_database = result(warehouse.stream_wide_to_database, *columns, messages=messages)
+    assert in_database == bag([(0, None, "7.9"), (1, None, "12D")])

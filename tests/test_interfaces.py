@@ -71,7 +71,8 @@ def test_console_inserts_and_deletes_under_a_stores_constraints(spark, tmp_path)
 
 def test_lookups_take_one_key_in_any_case(spark, dataset):
     # The people are made up for the test.
-    people = [("Ann", "A", "2000-01-02", "NZL", "Pk1"), ("Bo", "B", None, "AUS", "p\u212a1 "), ("Cy", "C", None, "AAA", "PK12")]
+    people = [("Ann", "A", "2000-01-02", "NZL", "Pk1"), ("Bo", "B", None, "AUS", "p\u212a1 ")]
+    people += [("Cy", "C", None, "AAA", "PK12")]
     data_dir = dataset(people=people, aircraft=[("AC1", "Air", "M", None), ("AC10", None, None, None)])
     assert rows_of(serving.aircraft_lookup(spark, data_dir, "ac1 ")) == [("ac1 ", True, "AC1", "Air", "M", None)]
     assert rows_of(serving.aircraft_lookup(spark, data_dir, "É")) == [("É", False, None, None, None, None)]

@@ -16,7 +16,7 @@ from airside.llm.passages import remove_repeated_passages
 from airside.llm.personal_data import find_personal_data
 from airside.llm.quality import QualityClassifier
 from airside.llm.simhash import near_duplicate_groups
-from airside.llm.tokenizing import TextEncoder
+from airside.llm.tokenizing import WordEncoder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -47,7 +47,7 @@ def standard_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
 
 def standard_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents packed into sequences of 4096 tokens. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
-    encoder = TextEncoder(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), by_word=True)
+    encoder = WordEncoder(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return pack_documents(docs, encoder, END_ID, SEQUENCE_TOKENS)
 
 

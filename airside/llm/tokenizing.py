@@ -1,5 +1,7 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import string
+from functools import cached_property
 from itertools import batched
 from pathlib import Path
 
@@ -10,44 +12,83 @@ from tokenizers import Tokenizer
 from airside.llm.texts import Words, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 600_000
-WORDS_AT_ONCE = 4096
+REMEMBERED_WORDS = 700_000
+WORDS_AT_ONCE = 256
+# New words are tokenized many to a call, with this rare word between them.
+SEPARATOR = "^"
+
+_SPACE = ord(" ")
+_CASE_BIT = 0x20
 
 
 class TextEncoder:
-    """A tokenizer that adds no special tokens. Its file is read where the job starts and travels with the job.
+    """A tokenizer that adds no special tokens. Its file is read where the job starts and travels with the job."""
+
+    def __init__(self, path: str | Path):
+        self._definition = Path(path).read_text(encoding="utf-8")
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each whole text."""
+        return [self._ids(text.as_py()) for text in texts]
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. The ids are the same, but each
-    distinct word is tokenized only once, which is several times faster.
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids several times faster, by tokenizing each distinct word only once.
+
+    It is for uncased word tokenizers: those that lower-case, drop white space, and end a word at punctuation.
     """
 
-    def __init__(self, path: str | Path, by_word: bool = False):
-        self._definition, self._by_word = Path(path).read_text(encoding="utf-8"), by_word
-        self._tokenizer: Tokenizer | None = None
-        self._remembered: dict[str, bytes] = {}
+    def __init__(self, path: str | Path):
+        super().__init__(path)
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each whole text."""
-        if not self._by_word:
-            return self._encode(texts.to_pylist())
-        words = Words(texts)
-        data, bounds = flat_bytes(self._spell(words.vocabulary.to_pylist()).take(words.codes))
+        words = Words(self._with_plain_words(texts))
+        vocabulary = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        data, bounds = flat_bytes(self._spell(vocabulary).take(words.codes))
         return np.split(data.view(ID_TYPE), bounds[words.bounds[1:-1]] // ID_TYPE.itemsize)
 
-    def _spell(self, vocabulary: list[str]) -> pa.Array:
-        """Each word's ids as bytes. The first words met, among them all frequent ones, are remembered."""
-        spelled = list(map(self._remembered.get, vocabulary))
-        for places in batched([place for place, ids in enumerate(spelled) if ids is None], WORDS_AT_ONCE):
-            for place, ids in zip(places, self._encode([vocabulary[place] for place in places])):
-                spelled[place] = ids.tobytes()
-                if len(self._remembered) < REMEMBERED_WORDS:
-                    self._remembered[vocabulary[place]] = spelled[place]
+    @cached_property
+    def _is_mark(self) -> np.ndarray:
+        """For each byte, whether it is punctuation that no special token contains."""
+        reserved = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in reserved])
+
+    def _with_plain_words(self, texts: pa.Array) -> pa.Array:
+        """Lower a word's initial and set off the marks after it, so that ``Word,`` is known as ``word`` and ``,``."""
+        data, bounds = flat_bytes(texts)
+        is_letter = (data | _CASE_BIT) - np.uint8(ord("a")) < 26
+        lowered = data.copy()
+        lowered[1:-1] |= ((data[:-2] <= _SPACE) & is_letter[1:-1] & is_letter[2:]) * np.uint8(_CASE_BIT)
+        ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & (data[1:] > _SPACE)) + 1
+        marks = ends[self._is_mark[data[ends]]]
+        buffers = [bounds + np.searchsorted(marks, bounds), np.insert(lowered, marks, _SPACE)]
+        return pa.Array.from_buffers(pa.large_string(), len(texts), [None, *map(pa.py_buffer, buffers)])
+
+    def _spell(self, vocabulary: np.ndarray) -> pa.Array:
+        """Each word's ids as bytes. The first words met, among them the frequent ones, are remembered."""
+        spelled = np.fromiter(map(self._remembered.get, vocabulary), object, len(vocabulary))
+        for places in map(list, batched(np.flatnonzero(np.equal(spelled, None)).tolist(), WORDS_AT_ONCE)):
+            spelled[places] = self._spell_new(vocabulary[places])
+            if len(self._remembered) < REMEMBERED_WORDS:
+                self._remembered.update(zip(vocabulary[places], spelled[places]))
         return pa.array(spelled, pa.large_binary())
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+    def _spell_new(self, words: np.ndarray) -> list[bytes]:
+        ids = self._ids(f" {SEPARATOR} ".encode().join([*words, b""]).decode())
+        ends = (np.flatnonzero(ids == ids[-1]) * ID_TYPE.itemsize).tolist()
+        if len(ends) != len(words):
+            return [self._ids(word.decode()).tobytes() for word in words]
+        joined, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
+        return [joined[start:end] for start, end in zip(starts, ends)]

@@ -13,11 +13,11 @@ from tokenizers import Tokenizer
 
 from airside.llm.jobs import TOKENIZER_FILE, pack_sequences
 from airside.llm.packing import Piece, difference, fill_windows, pack_documents
-from airside.llm.tokenizing import TextEncoder
+from airside.llm.tokenizing import TextEncoder, WordEncoder
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import rows_of
 
-FRAGMENTS = [*" \t\n\x0b\x0c\r\x1c\x85  ́'sΣİ1.𠮷", "'ll", "<|endoftext|>", "Word"]
+FRAGMENTS = [*" \t\n\x0b\x0c\r\x1c\x85  ́'sΣİ1.𠮷", "'ll", "<|endoftext|>", "<|Endoftext|>", "Word", *"^,J\u030c=\u0338"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def tokenizer_path():
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer_path):
-    return TextEncoder(tokenizer_path, by_word=True)
+    return WordEncoder(tokenizer_path)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,7 @@ def plain_ids(tokenizer_path):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
 @given(strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_tokenizing_by_word_changes_no_id(encoder, plain_ids, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(plain_ids, texts))
@@ -65,7 +65,7 @@ def test_awkward_lengths_leave_little_padding(lengths):
 
 
 def test_odd_rows_can_be_put_together_again_from_the_sequences(spark, tokenizer_path, plain_ids):
-    rows, encoder = [(n, prose(n, n)) for n in range(100)] + odd_rows(), TextEncoder(tokenizer_path, by_word=True)
+    rows, encoder = [(n, prose(n, n)) for n in range(100)] + odd_rows(), TextEncoder(tokenizer_path)
     sequences = rows_of(pack_documents(documents(spark, rows, clashing=True), encoder, 2, capacity=128, pad_id=9))
     assert len({row[0] for row in sequences}) == len(sequences)
 

@@ -128,7 +128,8 @@ class MultiIndex:
         measure = partial(_depths, self._codebooks, self._bounds)
         depths = _spread(cells.join(trial, "query")).mapInArrow(measure, "depth long").toArrow()["depth"].to_numpy()
         needed = max(k + 1, int(np.quantile(depths, recall, method="higher")) if len(depths) else 0)
-        report("multi-index", entries=self.size, candidates=needed, neighbours=len(depths), found=sum(depths <= needed))
+        found = int(np.count_nonzero(depths <= needed))
+        report("multi-index", entries=self.size, candidates=needed, true_neighbours=len(depths), found=found)
         return needed
 
     def _hits(self, queries: DataFrame, k: int, candidates: int) -> DataFrame:

@@ -54,7 +54,8 @@ def gram_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     A gram that was never trained on is predicted from the part of its context that was. Other columns pass through.
     """
     shift = 8 * (depth + 1 - BRANCH_DEPTH)
-    ordered = grams.repartition(shuffle_partitions(grams), F.shiftright("key", shift)).sortWithinPartitions("key")
+    branches = grams.repartitionByRange(shuffle_partitions(grams), F.shiftright("key", shift))
+    ordered = branches.sortWithinPartitions("key")
 
     def by_branch(apply: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
         return ordered.mapInArrow(lambda batches: map(apply, _whole_branches(batches, shift)), schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airside.functions.clock import clock_time, minutes_between, slot_of, slot_start
 from airside.model import PERSON, ROUTE
-from airside.operators.joins import lookup, union_all
+from airside.operators.joins import hot_keys, lookup, union_all
 from airside.operators.ordered import OrderedGroups, running_sum
 from airside.scratch import stage
 from airside.sources.dataset import read_tables
@@ -36,7 +36,7 @@ def passenger_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     leaves_later = F.struct(second.departure_time, second.flight_id) > F.struct(first.departure_time, first.flight_id)
     first_landing = F.least(first.arrival_time, second.arrival_time)
     return (
-        airborne.join(leaving, [*PERSON, "slot"])
+        lookup(airborne, leaving, [*PERSON, "slot"], hot=hot_keys(tickets, PERSON), hot_by=PERSON)
         .where(leaves_later & (second.departure_time < first.arrival_time))
         .select(
             *PERSON,

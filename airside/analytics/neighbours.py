@@ -36,9 +36,15 @@ def travel_companions(spark: SparkSession, data_dir: str, crowd: int = CROWDED_S
     up, or in crowded seats again, and then the two match on both seats at once. ``crowd`` never changes the result.
     """
     tickets = read_table(spark, data_dir, "tickets").where(all_present(*TICKET))
-    seats = stage(_with_crowds_hidden(tickets, crowd))
+    distinct, hot_flights, hot_persons = concurrently(
+        spark,
+        lambda: stage(tickets.distinct()),
+        lambda: hot_keys(tickets, "flight_id"),
+        lambda: hot_keys(tickets, PERSON),
+    )
+    seats = stage(_with_crowds_hidden(distinct, crowd, hot_flights, hot_persons))
     hidden = seats.where("hidden")
-    listed = stage(_listed_meetings(seats))
+    listed = stage(_listed_meetings(seats, hot_flights))
     meetings = union_all([listed, _hidden_meetings_of(listed, hidden), _repeated_hidden_meetings(hidden)])
     lesser, greater = F.least("holder.person", "other.person"), F.greatest("holder.person", "other.person")
     return (
@@ -53,18 +59,12 @@ def travel_companions(spark: SparkSession, data_dir: str, crowd: int = CROWDED_S
     )
 
 
-def _with_crowds_hidden(tickets: DataFrame, crowd: int) -> DataFrame:
+def _with_crowds_hidden(distinct: DataFrame, crowd: int, hot_flights: list[int], hot_persons: list[int]) -> DataFrame:
     """Each distinct ticket as a seat and a ``holder``, ``hidden`` from the listing if the seat is crowded.
 
     A person with so many crowded seats that pairing them up would cost more than listing their neighbours hides
     none. Holders sort by their number of hidden seats.
     """
-    distinct, hot_flights, hot_persons = concurrently(
-        tickets.sparkSession,
-        lambda: stage(tickets.distinct()),
-        lambda: hot_keys(tickets, "flight_id"),
-        lambda: hot_keys(tickets, PERSON),
-    )
     crowded = stage(distinct.groupBy(SEAT).agg(F.count("*").alias("holders")).where(F.col("holders") > crowd))
     marked = lookup(distinct, crowded, SEAT, "left", hot_flights, hot_by=["flight_id"])
     in_crowd = F.isnotnull("holders")
@@ -84,14 +84,14 @@ def _with_crowds_hidden(tickets: DataFrame, crowd: int) -> DataFrame:
     return flagged.select(*SEAT, holder.alias("holder"), hidden.alias("hidden"), "on_several")
 
 
-def _listed_meetings(seats: DataFrame) -> DataFrame:
+def _listed_meetings(seats: DataFrame, hot_flights: list[int]) -> DataFrame:
     """Each ``holder`` and ``other`` in adjacent seats of a flight, of which at least one is not hidden."""
     beside = seats.where(~F.col("hidden")).select(
         "flight_id", _seats_at(-1, 1).alias("seat_no"), F.col("seat_no").alias("own"), F.col("holder").alias("other")
     )
     once = F.col("hidden") | (F.col("own") < F.col("seat_no"))
-    pairs = lookup(beside, seats, SEAT).where(once & (F.col("holder") != F.col("other")))
-    return pairs.select("holder", "other", "flight_id")
+    pairs = lookup(seats, beside, SEAT, hot=hot_flights, hot_by=["flight_id"])
+    return pairs.where(once & (F.col("holder") != F.col("other"))).select("holder", "other", "flight_id")
 
 
 def _hidden_meetings_of(pairs: DataFrame, hidden: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """The unsigned XXH64 of each string."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, strings.cast(pa.binary()).to_pylist()), np.uint64, len(strings))
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded), np.uint64, len(strings))
 
 
 class Words:

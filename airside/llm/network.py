@@ -6,7 +6,7 @@ import numpy as np
 
 HIDDEN_UNITS = 32
 STEPS = 2000
-BATCH_ROWS = 256
+BATCH_ROWS = 64
 LEARNING_RATE = 0.01
 # The penalty on each input's weights shrinks with the root of the number of examples. It switches off inputs that
 # only fit noise, which matters when there are few labels.

@@ -15,6 +15,8 @@ LAST_ID = 2**63 - 1
 
 SMALL_TABLE_BYTES = 24 * 2**20
 BYTES_PER_SMALL_TASK = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +29,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return rows.repartition(tasks) if tasks > 1 and size <= SMALL_TABLE_BYTES else rows
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have the session hand Python a few megabytes of text at a time, unless it has been given its own limit."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def whole_text(column: ColumnOrName = "text") -> Column:
     """The text as valid UTF-8, and empty where it is null."""
     return F.make_valid_utf8(F.coalesce(column_of(column).cast("string"), F.lit("")))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airside.llm.context_tree import BRANCH_DEPTH, MAX_DEPTH, gram_log_probabilities, grams_of
-from airside.llm.documents import long_id, whole_text
+from airside.llm.documents import limit_text_batches, long_id, whole_text
 from airside.llm.texts import Words, chunks, run_starts
 from airside.operators.joins import lookup
 from airside.reporting import report
@@ -51,6 +51,7 @@ def score_documents(
     """
     if not BRANCH_DEPTH <= depth <= MAX_DEPTH or smoothing <= 0:
         raise ValueError(f"The depth must be from {BRANCH_DEPTH} to {MAX_DEPTH}, and the smoothing positive")
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(long_id(), held_out.eqNullSafe(True).alias("held_out"), whole_text().alias("text"))
     in_tasks = texts.mapInArrow(partial(_count_features, depth), "key long, trained long, seen long")
     counts = stage(in_tasks.groupBy("key").agg(F.sum("trained").alias("trained"), F.sum("seen").alias("seen")))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airside.llm.documents import long_id, whole_text
+from airside.llm.documents import limit_text_batches, long_id, whole_text
 from airside.llm.shipping import broadcast_with_code
 from airside.llm.texts import chunks
 from airside.llm.tokenizing import ID_TYPE, TextEncoder
@@ -70,6 +70,7 @@ def pack_documents(
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("The capacity must be positive, and max_padding from 0 to less than 1")
     spark, texts = docs.sparkSession, docs.select(long_id(), whole_text().alias("text"))
+    limit_text_batches(spark)
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 1))).first()[0]
     tasks = max(1, math.ceil(size / TASK_BYTES), min(spark.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES))
     # The order within a task is fixed, so one that is run again makes the same sequences under the same ids.

@@ -21,7 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airside.llm.documents import IDENTITY, WORD, distinct_documents, identity, whole_text, with_text
+from airside.llm.documents import (
+    IDENTITY,
+    WORD,
+    distinct_documents,
+    identity,
+    limit_text_batches,
+    whole_text,
+    with_text,
+)
 from airside.llm.texts import Words, chunks, flat_bytes, opens_run
 from airside.operators.joins import hot_keys, lookup
 from airside.scratch import stage
@@ -58,6 +66,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, core_words: i
     """
     if not 1 <= core_words < min_words:
         raise ValueError("core_words must be at least 1 and less than min_words")
+    limit_text_batches(docs.sparkSession)
     array, documents = _SparseArray(min_words, core_words), distinct_documents(docs)
     minimisers = stage(docs.select(*identity(), whole_text().alias("text")).mapInArrow(array.minimisers, _MINIMISERS))
     cores = minimisers.groupBy("core").count().where(F.col("count") > 1).select("core")

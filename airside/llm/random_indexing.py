@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airside.llm.documents import whole_text
+from airside.llm.documents import limit_text_batches, whole_text
 from airside.llm.texts import Words, chunks, flat_bytes, hash_strings
 
 SLOTS = 2**16
@@ -64,6 +64,7 @@ class WordVectors:
 
 def learn_word_vectors(docs: DataFrame) -> WordVectors:
     """Sum the contexts of all words of all documents. The tasks' tables are added up by block, in two steps."""
+    limit_text_batches(docs.sparkSession)
     of_tasks = docs.select(whole_text().alias("text")).mapInArrow(_sum_contexts, "block int, sums binary")
     teams = of_tasks.withColumn("team", F.floor(F.spark_partition_id() / TASKS_PER_SUBTOTAL))
     subtotals = teams.groupBy("block", "team").applyInArrow(_add_blocks, of_tasks.schema)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from airside.llm.texts import Words, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 690_000
 WORDS_AT_ONCE = 256
 # New words are tokenized many to a call, with this rare word between them.
 SEPARATOR = "^"

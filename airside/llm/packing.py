@@ -3,7 +3,7 @@
 Documents are dealt evenly to tasks, shuffled by a seed, tokenized, and packed in groups of a few hundred sequences.
 In a group, each piece starts as a partition of its own with one filled window. The two most unbalanced partitions
 are merged, the fullest windows of one with the emptiest of the other, until one is left. Its windows are nearly
-equal; if the fullest exceeds the capacity, the group gets one more window.
+equal; if the fullest exceeds the capacity, the number of windows rises in proportion.
 """
 
 import heapq
@@ -103,11 +103,12 @@ def fill_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> l
     fewest = math.ceil(sum(piece.length for piece in rests) / capacity)
     spare, longest = max(1, int(max_padding * (fewest + len(full)))), capacity
     while rests:
-        pieces = [piece for rest in rests for piece in _cut(rest, longest)]
-        for count in range(fewest, fewest + spare + 1):
-            windows = difference(pieces, count)
-            if windows[0][0] <= capacity:
-                return [[piece] for piece in full] + [sorted(members) for _, members in windows]
+        pieces, count = [piece for rest in rests for piece in _cut(rest, longest)], fewest
+        while count <= fewest + spare:
+            loads, windows = zip(*difference(pieces, count))
+            if loads[0] <= capacity:
+                return [[piece] for piece in full] + [sorted(window) for window in windows]
+            count = math.ceil(count * loads[0] / capacity)
         longest = math.ceil(longest / 2)
     return [[piece] for piece in full]
 

@@ -20,13 +20,17 @@ BATCH_BYTES = 8_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table in ``<name>.parquet``. A small one is spread over the cores, as it may be a single row group."""
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.parquet(path)
-    file_system, location = locate(spark, path)
+    """The table in the file or folder ``<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents. Few are spread over the cores, as they may be a single row group."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    file_system, location = locate(spark, f"{data_dir}/documents.parquet")
     size = file_system.getContentSummary(location).getLength()
     tasks = min(size // BYTES_PER_SMALL_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= SMALL_TABLE_BYTES else rows
+    return docs.repartition(tasks) if tasks > 1 and size <= SMALL_TABLE_BYTES else docs
 
 
 def limit_text_batches(spark: SparkSession) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.llm.ball_tree import top_inner_products
-from airside.llm.documents import in_fold, long_id, read_corpus_table
+from airside.llm.documents import in_fold, long_id, read_corpus_table, read_documents
 from airside.llm.language_model import score_documents
 from airside.llm.mixing import Mix, cycle_weights
 from airside.llm.multi_index import MultiIndex
@@ -53,7 +53,7 @@ def standard_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of each document, beside its source's size and target."""
-    return standard_mix(read_corpus_table(spark, data_dir, "documents")).ledger()
+    return standard_mix(read_documents(spark, data_dir)).ledger()
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     kinds = spans.getField("kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long") for kind in COUNTED_KINDS]
-    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         long_id(),
         *(count.alias(f"n_{kind}") for count, kind in zip(counts, COUNTED_KINDS)),
         F.sha2(listed_counted, 256).alias("base_sha256"),
@@ -76,7 +76,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's passages of 50 or more words that occur twice, and its text without the later copies."""
-    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents").select(long_id(), "text"))
+    cut = remove_repeated_passages(read_documents(spark, data_dir).select(long_id(), "text"))
     return cut.select("doc_id", "repeated_words", "removed_words", "passages", "text")
 
 
@@ -88,7 +88,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
-    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), SHINGLE_WORDS, BIT_RADIUS)
+    groups = near_duplicate_groups(read_documents(spark, data_dir), SHINGLE_WORDS, BIT_RADIUS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -100,7 +100,7 @@ def exact_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out of training."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     scored = standard_classifier(docs, data_dir).score(docs)
     return scored.select(long_id(), in_fold(**QUALITY_HELD_OUT).alias("held_out"), "score", predicted)
@@ -108,9 +108,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return pieces_of(standard_sequences(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)).drop("ids")
+    return pieces_of(standard_sequences(read_documents(spark, data_dir), tokenizer_dir)).drop("ids")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under models that have learned from nine tenths of the corpus."""
-    return score_documents(read_corpus_table(spark, data_dir, "documents"), in_fold(**MODEL_HELD_OUT))
+    return score_documents(read_documents(spark, data_dir), in_fold(**MODEL_HELD_OUT))

@@ -2,16 +2,21 @@
 
 Each stage takes the session, all that the stage before kept, and the corpus folder. All but the last return rows with
 the columns that they were given. The operators' docstrings say what becomes of null, empty and repeated rows.
+
+As a program: ``spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airside.llm import jobs
-from airside.llm.documents import read_corpus_table
+from airside.llm.documents import read_documents
 from airside.llm.packing import pieces_of
 from airside.llm.personal_data import redact_personal_data
 from airside.llm.simhash import drop_near_duplicates
 from airside.scratch import stage
+from airside.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +55,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and pack a corpus.")
+    parser.add_argument("corpus_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus_dir).write.parquet(options.output_dir)

@@ -31,7 +31,7 @@ from airside.llm.documents import (
     with_text,
 )
 from airside.llm.texts import Words, chunks, flat_bytes, opens_run
-from airside.operators.joins import hot_keys, lookup
+from airside.operators.joins import hot_keys, lookup, shuffle_partitions
 from airside.scratch import stage
 
 SUFFIXES_AT_ONCE = 2**14
@@ -75,8 +75,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, core_words: i
 
     texts = documents.join(wanted, IDENTITY).select(*IDENTITY, "kept", whole_text("row.text").alias("text"))
     order = ["core", "right", "left", *IDENTITY, "position"]
-    suffixes = texts.mapInArrow(array.suffixes, _SUFFIXES).repartitionByRange(*order).sortWithinPartitions(*order)
-    matches = _across_seams(suffixes.mapInArrow(array.matches, _MATCHES))
+    # Repetitive suffixes compress so well that merging small partitions would put them all in one task.
+    suffixes = texts.mapInArrow(array.suffixes, _SUFFIXES).repartitionByRange(shuffle_partitions(docs), *order)
+    matches = _across_seams(suffixes.sortWithinPartitions(*order).mapInArrow(array.matches, _MATCHES))
     by_document = matches.groupBy(IDENTITY).agg(F.collect_list(F.struct("start", "end", "later")).alias("matches"))
 
     cut_texts = F.arrow_udf(_cut_texts, _CUT)

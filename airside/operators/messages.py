@@ -4,6 +4,7 @@ Flights and tickets travel on one topic without a type tag. An object with the k
 a flight and one with ``Passport_No`` a ticket; the wide messages of old senders are both.
 """
 
+import re
 from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,21 @@ def decode_any_case(messages: DataFrame, keys: Collection[str]) -> DataFrame:
     return folded.select(*messages.columns, computed_once(record=F.when(F.isnotnull("_keys"), F.struct(*texts))))
 
 
+def decode_renamed(messages: DataFrame, keys: Collection[str], renamings: Mapping[str, str]) -> DataFrame:
+    """Add ``record`` like ``decode``, with each top-level key in ``renamings`` renamed unless its new name is taken."""
+    seat_keys = ["Seat_No", *(re.escape(old) for old, new in renamings.items() if new == "Seat_No")]
+    members = parse_members(quote_floats("payload", f"(?:{'|'.join(seat_keys)})"))
+    new_names = F.create_map(*(F.lit(name) for pair in renamings.items() for name in pair))
+
+    def renamed(key: Column) -> Column:
+        return F.when(~F.array_contains("_members.key", new_names[key]), new_names[key]).otherwise(key)
+
+    listed = computed_once(_listed_keys=F.transform("_members.key", renamed), _values=F.col("_members.value"))
+    named = messages.select("*", computed_once(_members=members)).select(*messages.columns, listed)
+    texts = (value_under(F.lit(key), F.col("_listed_keys"), F.col("_values")).alias(key) for key in keys)
+    return named.select("*", computed_once(record=F.when(F.isnotnull("_listed_keys"), F.struct(*texts))))
+
+
 def text_value(key: str) -> Column:
     """The text under a key of a decoded message; null where the key is absent or holds null."""
     return F.col(f"record.{key}")
@@ -103,19 +119,20 @@ def classify(messages: DataFrame, *keys: str) -> DataFrame:
     return decoded.select(*messages.columns, *_kinds(), *(text_value(key).alias(key.lower()) for key in keys))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, renamings: Mapping[str, str] | None = None) -> DataFrame:
     """Add what ``classify`` does, all typed values, and the faults of each message. No row is dropped.
 
     ``flight_fault`` and ``ticket_fault`` are ``missing_key`` or ``bad_value`` for a malformed message of that
-    kind, else null.
+    kind, else null. Payloads are read under the ``renamings`` of their keys, but stay as they are.
     """
+    decoded = decode_renamed(messages, WIDE_KEYS, renamings) if renamings else decode(messages, WIDE_KEYS)
     present = {key: _has_key(key) for key in WIDE_KEYS}
 
     def fault(marker: str, keys: tuple[str, ...]) -> Column:
         complete = all_of(present[key] for key in keys)
         return F.when(present[marker], F.when(~complete, "missing_key").when(~all_readable(keys), "bad_value"))
 
-    return with_typed_values(decode(messages, WIDE_KEYS), WIDE_KEYS).select(
+    return with_typed_values(decoded, WIDE_KEYS).select(
         *messages.columns,
         *_kinds(),
         *(key.lower() for key in WIDE_KEYS),
@@ -162,10 +179,10 @@ def with_ingest_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ingest_date", date_of("publish_time"))
 
 
-def rejects(parsed: DataFrame, branches: tuple[str, ...], keyed: bool) -> DataFrame:
+def rejects(parsed: DataFrame, branches: tuple[str, ...], keyed: bool, carry: Collection[str] = ()) -> DataFrame:
     """One row per message and branch (``none``, ``flight`` or ``ticket``) that fails, with the reason.
 
-    Where the target is ``keyed``, a null in the key fails a message as well.
+    Where the target is ``keyed``, a null in the key fails a message as well. The columns in ``carry`` come along.
     """
 
     def reason(kind: str, key: list[str]) -> Column:
@@ -178,7 +195,7 @@ def rejects(parsed: DataFrame, branches: tuple[str, ...], keyed: bool) -> DataFr
         "ticket": reason("ticket", TICKET),
     }
     verdicts = F.array(*(F.struct(F.lit(name).alias("branch"), reasons[name].alias("reason")) for name in branches))
-    return parsed.select("message_id", F.inline(verdicts), "payload").where(F.isnotnull("reason"))
+    return parsed.select("message_id", F.inline(verdicts), "payload", *carry).where(F.isnotnull("reason"))
 
 
 def with_payloads(parsed: DataFrame, **judged: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Mending chosen days of the day-partitioned warehouse tables from the topic.
 
-Other days are neither read from the topic nor written, and a second backfill gives the same rows. Each job returns
-every day's rows before and after.
+Other days are neither read from the topic nor written, and a second backfill gives the same rows.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.functions.clock import calendar_date, clock_time
 from airside.model import FLIGHTS
+from airside.operators.joins import flag_matches
 from airside.operators.messages import parse_flights, well_formed_flights, with_ingest_date
+from airside.reporting import report
+from airside.scratch import stage
 from airside.sources.dataset import read_table
 from airside.sources.tables import AppendTable, Table, by_value
 
@@ -25,7 +27,10 @@ def status_log(spark: SparkSession, table_dir: str) -> Table:
 
 
 def backfill_status_log(spark: SparkSession, data_dir: str, table_dir: str, first_day: str, last_day: str) -> DataFrame:
-    """Rebuild days of the status log with one row per flight message. The days are swapped in one step."""
+    """Rebuild days of the status log with one row per flight message, and count every day's rows before and after.
+
+    The days are swapped in one step.
+    """
     table, first, last = status_log(spark, table_dir), date.fromisoformat(first_day), date.fromisoformat(last_day)
     before, days = table.read(), [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     table.replace_partitions(with_ingest_date(_flight_messages(spark, data_dir, first, last)), days)
@@ -33,11 +38,23 @@ def backfill_status_log(spark: SparkSession, data_dir: str, table_dir: str, firs
 
 
 def backfill_flights(spark: SparkSession, data_dir: str, table_dir: str, first_day: str, last_day: str) -> DataFrame:
-    """Add the messages that a stream missed on some days to its warehouse flight table. Drain that stream first."""
+    """Complete some days of a stream's warehouse flight table, and list the table with what was ``restored``.
+
+    Drain the stream first; it may go on afterwards, and repeats no restored message. The table only gains rows, so
+    those of these days that the topic no longer has are kept, and reported as ``not_on_topic``.
+    """
     table = AppendTable(spark, table_dir, WAREHOUSE_COLUMNS, ["message_id"], "ingest_date")
     before, first, last = table.read(), date.fromisoformat(first_day), date.fromisoformat(last_day)
-    table.insert_new(with_ingest_date(well_formed_flights(_flight_messages(spark, data_dir, first, last))))
-    return _compare(before, table.read(), first, last)
+    published = stage(with_ingest_date(well_formed_flights(_flight_messages(spark, data_dir, first, last))))
+    table.restore(published)
+    surplus = before.where(_among_days(first, last)).join(published, table.key, "left_anti")
+    report("backfill", table=table_dir, on_topic=published.count(), not_on_topic=surplus.count())
+    after = flag_matches(table.read(), before.where(_among_days(first, last)), table.key, "was_stored")
+    return after.select(*WAREHOUSE_COLUMNS, (_among_days(first, last) & ~F.col("was_stored")).alias("restored"))
+
+
+def _among_days(first: date, last: date) -> Column:
+    return F.col("ingest_date").between(calendar_date(first), calendar_date(last))
 
 
 def _flight_messages(spark: SparkSession, data_dir: str, first: date, last: date) -> DataFrame:
@@ -47,11 +64,10 @@ def _flight_messages(spark: SparkSession, data_dir: str, first: date, last: date
 
 
 def _compare(before: DataFrame, after: DataFrame, first: date, last: date) -> DataFrame:
-    rebuilt = F.col("ingest_date").between(calendar_date(first), calendar_date(last))
     return (
         after.groupBy("ingest_date")
         .agg(F.count("*").alias("rows_after"), F.count_distinct("flight_id").alias("flights"))
         .join(before.groupBy("ingest_date").agg(F.count("*").alias("rows_before")), "ingest_date", "left")
         .fillna(0, ["rows_before"])
-        .select("ingest_date", rebuilt.alias("rebuilt"), "rows_before", "rows_after", "flights")
+        .select("ingest_date", _among_days(first, last).alias("rebuilt"), "rows_before", "rows_after", "flights")
     )

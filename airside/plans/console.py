@@ -1,7 +1,7 @@
 """The SQL console: an analyst's own statements, in Spark SQL, over a dataset's tables by name."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.model import ENTITIES, Entity
-from airside.plans.maintenance import delete_from, insert_into
+from airside.operators.constraints import ConstraintViolation
+from airside.operators.loading import LOADED, load_all_or_none
+from airside.plans.maintenance import delete_from
 from airside.scratch import checkpoint
 from airside.sources.dataset import is_stored, read_table, table_names
 from airside.sources.store import Store
@@ -19,6 +21,7 @@ from airside.sources.tables import ConcurrentWrite
 INSERT_TEMPLATE = re.compile(r"(?is)INSERT\s+INTO\s+`?(\w+)\b`?\s*(?:\(([\w\s,`]+)\))?\s*((?:VALUES|SELECT|WITH)\b.*)")
 DELETE_TEMPLATE = re.compile(r"(?is)DELETE\s+FROM\s+`?(\w+)`?(?:\s+WHERE\b(.+))?\s*")
 INSPECTION = re.compile(r"(?i)(SHOW|DESC|DESCRIBE)\b")
+SCRIPT_LOG = "statement_no int, ok boolean, error string, rows_changed long, rows_after long"
 
 TROUBLED_HUB_DEPARTURES = "departure_airport = 'SYD' AND (flight_status = 'Delayed' OR arrival_time <= departure_time)"
 
@@ -73,6 +76,7 @@ class Answer:
 
     rows: DataFrame | None = None
     error: str | None = None
+    rows_changed: int = 0
 
 
 class Refused(Exception):
@@ -82,8 +86,8 @@ class Refused(Exception):
 class Console:
     """Makes a dataset's or a store's tables available to SQL by name.
 
-    Queries run as they are. On a store, ``INSERT INTO`` and ``DELETE FROM`` change a table under its constraints, and
-    answer with the number of rows of each outcome. Every other command that could change anything is refused.
+    Queries run as they are. On a store, ``INSERT INTO`` and ``DELETE FROM`` change a table under its constraints, each
+    as a whole or not at all, and answer with their number of rows. Every other command that could write is refused.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -97,18 +101,32 @@ class Console:
 
         The result is computed on the cluster before this returns, so a failure on some row is reported too.
         """
-        statement, parameters = statement.strip().rstrip(";"), parameters and dict(parameters)
+        statement, parameters = _bare(statement), parameters and dict(parameters)
         try:
             if insert := INSERT_TEMPLATE.fullmatch(statement):
-                return Answer(rows=self._insert(*insert.groups(), parameters))
+                return self._insert(*insert.groups(), parameters)
             if delete := DELETE_TEMPLATE.fullmatch(statement):
-                return Answer(rows=self._delete(*delete.groups("true"), parameters))
+                return self._delete(*delete.groups("true"), parameters)
             return Answer(rows=checkpoint(self._query(statement, parameters)))
-        except (PySparkException, Refused, ConcurrentWrite) as failure:
+        except (PySparkException, Refused, ConstraintViolation, ConcurrentWrite) as failure:
             return Answer(error=str(failure))
         except Py4JJavaError as failure:
             return Answer(error=failure.java_exception.getMessage())
 
+    def run_script(self, statements: Iterable[str]) -> DataFrame:
+        """Run statements in order, going on after a failure, and give one row for each.
+
+        ``rows_after`` is the size of the table that an INSERT or DELETE names, read back; otherwise it is null.
+        """
+        log = []
+        for number, statement in enumerate(map(_bare, statements), 1):
+            answer = self.run(statement)
+            write = INSERT_TEMPLATE.fullmatch(statement) or DELETE_TEMPLATE.fullmatch(statement)
+            known = write and write[1].lower() in table_names(self.spark, self._data_dir)
+            size = read_table(self.spark, self._data_dir, write[1].lower()).count() if known else None
+            log.append((number, answer.error is None, answer.error, answer.rows_changed, size))
+        return self.spark.createDataFrame(log, SCRIPT_LOG)
+
     def _query(self, statement: str, parameters: dict | None) -> DataFrame:
         """Spark runs a command as soon as it is given one, so its parser is first asked whether this is a query."""
         self._parser.parsePlan(statement)
@@ -119,31 +137,37 @@ class Console:
                 raise Refused("The console runs queries, SHOW, DESCRIBE, INSERT INTO and DELETE FROM only") from None
         return self.spark.sql(statement, parameters)
 
-    def _insert(self, table: str, columns: str | None, source: str, parameters: dict | None) -> DataFrame:
+    def _insert(self, table: str, columns: str | None, source: str, parameters: dict | None) -> Answer:
         entity, rows = self._stored(table), self._query(source, parameters)
         names = [name.strip().strip("`").lower() for name in columns.split(",")] if columns else list(entity.columns)
         if len(names) != len(rows.columns) or len(entity.columns.keys() & names) != len(names):
             raise Refused(f"Name one column of {entity.name} for each value, from {', '.join(entity.columns)}")
         as_text = rows.toDF(*names).select(*(F.col(name).cast("string") for name in names))
-        return self._changed(entity, insert_into(Store(self.spark, self._data_dir), entity, as_text))
+        return self._changed(entity, LOADED, load_all_or_none(Store(self.spark, self._data_dir), entity, as_text))
 
-    def _delete(self, table: str, condition: str, parameters: dict | None) -> DataFrame:
+    def _delete(self, table: str, condition: str, parameters: dict | None) -> Answer:
         entity = self._stored(table)
-        return self._changed(entity, delete_from(Store(self.spark, self._data_dir), entity, condition, parameters))
+        counts = delete_from(Store(self.spark, self._data_dir), entity, condition, parameters, all_or_none=True)
+        return self._changed(entity, "deleted", counts["deleted"])
 
     def _stored(self, table: str) -> Entity:
         if table.lower() not in ENTITIES or not is_stored(self.spark, self._data_dir, table.lower()):
             raise Refused(f"{table} is no table of a store; a dataset's own files are read-only")
         return ENTITIES[table.lower()]
 
-    def _changed(self, entity: Entity, counts: Mapping[str, int]) -> DataFrame:
+    def _changed(self, entity: Entity, outcome: str, count: int) -> Answer:
         self._register(entity.name)
-        return self.spark.createDataFrame(list(counts.items()), "outcome string, rows long")
+        rows = self.spark.sql("SELECT :outcome AS outcome, bigint(:count) AS rows", {"outcome": outcome, "count": count})
+        return Answer(rows, rows_changed=count)
 
     def _register(self, name: str) -> None:
         read_table(self.spark, self._data_dir, name).createOrReplaceTempView(name)
 
 
+def _bare(statement: str) -> str:
+    return statement.strip().rstrip(";")
+
+
 def sql_console(spark: SparkSession, data_dir: str, statement: str = AIRLINE_OVERVIEW_SQL) -> DataFrame:
     """Run any SQL text and return its rows, or one row with the ``error``. The default sums up each airline."""
     answer = Console(spark, data_dir).run(statement)

@@ -13,6 +13,7 @@ from airside.concurrency import concurrently
 from airside.functions.clock import clock_time
 from airside.functions.columns import ColumnOrName, all_present
 from airside.model import AIRCRAFT, ENTITIES, FLIGHTS, TICKET, TICKETS, Entity
+from airside.operators.constraints import ConstraintViolation
 from airside.operators.joins import count_rows_by, flag_matches, hot_keys, join_null_safe, lookup, union_all
 from airside.operators.loading import load_rows
 from airside.operators.messages import complete_tickets, parse_flights, parse_messages
@@ -42,17 +43,19 @@ def delete_from(
     condition: str,
     parameters: Mapping[str, object] | None = None,
     children: Mapping[str, DataFrame] | None = None,
+    all_or_none: bool = False,
 ) -> dict[str, int]:
     """Delete the rows for which an SQL condition is true, except those that a row still refers to.
 
     Such rows are sought, by their foreign keys alone, in the store and in any ``children`` kept outside it. Nothing
-    cascades. Reports how many rows were ``deleted`` and how many ``protected``.
+    cascades. Reports how many rows were ``deleted`` and how many ``protected``. With ``all_or_none``, a protected row
+    raises ``ConstraintViolation`` instead.
     """
     table = store.table(entity)
     rows = table.read()
     selection = f"SELECT * FROM {{rows}} AS {entity.name} WHERE {condition.replace('{', '{{').replace('}', '}}')}"
     met = store.spark.sql(selection, parameters and dict(parameters), rows=rows)
-    chosen = met.select(*entity.key, F.lit(False).alias("protected"))
+    chosen = met.select(*entity.columns, F.lit(False).alias("protected"))
     for child in ENTITIES.values():
         for foreign_key in (key for key in child.foreign_keys if key.parent is entity):
             sources = [store.table(child).read(), *([children[child.name]] if child.name in (children or {}) else [])]
@@ -62,8 +65,11 @@ def delete_from(
     chosen = stage(chosen)
     counts = chosen.agg(F.count_if(~F.col("protected")).alias("deleted"), F.count_if("protected").alias("protected"))
     counts = counts.first().asDict()
+    if all_or_none and counts["protected"]:
+        in_use = counts["protected"]
+        raise ConstraintViolation(f"Nothing was deleted from {entity.name}: other rows refer to {in_use} of the chosen")
     if counts["deleted"]:
-        table.replace(join_null_safe(rows, chosen.where(~F.col("protected")), entity.key, "left_anti"))
+        table.replace(join_null_safe(rows, chosen.where(~F.col("protected")), [*entity.columns], "left_anti"))
     report(f"delete from {entity.name}", **counts)
     return counts
 

@@ -22,6 +22,8 @@ SETTING_PREFIX = "spark.airside.jdbc"
 DEFAULT_CONNECTIONS = 8
 ROWS_PER_EXCHANGE = 10_000
 INSERT_ATTEMPTS = 3
+# A CLOB cannot be compared until it is cast to this.
+LONGEST_COMPARABLE = "VARCHAR(32672)"
 
 # The column type for each Spark type, and where a database needs another.
 COMMON_TYPES = {
@@ -36,6 +38,8 @@ TYPES_BY_DATABASE = {
     "derby": {"string": "CLOB"},
     "mysql": {"string": "LONGTEXT", "bounded string": "VARCHAR({}) BINARY", "timestamp_ntz": "DATETIME(6)"},
 }
+# Derby measures text in UTF-16 units, of which one character may take two.
+UNITS_PER_CHARACTER = {"derby": 2}
 
 
 @dataclass(frozen=True)
@@ -68,20 +72,31 @@ class DatabaseTable:
         )
 
     def create_if_absent(
-        self, columns: Mapping[str, str], key: Sequence[str] = (), lengths: Mapping[str, int] | None = None
+        self,
+        columns: Mapping[str, str],
+        key: Sequence[str] = (),
+        lengths: Mapping[str, int] | None = None,
+        parents: Mapping[str, "DatabaseTable"] | None = None,
     ) -> None:
-        """Create the table. Text is unbounded except for the columns in ``lengths``, which a key's text must be."""
-        types = COMMON_TYPES | TYPES_BY_DATABASE.get(self.url.split(":")[1], {})
-        bounded = {name: types["bounded string"].format(length) for name, length in (lengths or {}).items()}
+        """Create the table. Text is unbounded except for the columns in ``lengths``, which a key's text must be.
+
+        Each column in ``parents`` refers to the key of the same name in that table.
+        """
+        database = self.url.split(":")[1]
+        types, units = COMMON_TYPES | TYPES_BY_DATABASE.get(database, {}), UNITS_PER_CHARACTER.get(database, 1)
+        bounded = {name: types["bounded string"].format(units * length) for name, length in (lengths or {}).items()}
         with self._statement() as statement:
             if self._exists(statement):
                 return
+            quoted = {name: _quoted(statement, name) for name in columns}
             parts = [
-                f"{_quoted(statement, name)} {bounded.get(name) or types[kind]}{' NOT NULL' if name in key else ''}"
+                f"{quoted[name]} {bounded.get(name) or types[kind]}{' NOT NULL' if name in key else ''}"
                 for name, kind in columns.items()
             ]
             if key:
-                parts.append(f"PRIMARY KEY ({', '.join(_quoted(statement, name) for name in key)})")
+                parts.append(f"PRIMARY KEY ({', '.join(quoted[name] for name in key)})")
+            for name, parent in (parents or {}).items():
+                parts.append(f"FOREIGN KEY ({quoted[name]}) REFERENCES {parent.name} ({quoted[name]})")
             statement.executeUpdate(f"CREATE TABLE {self.name} ({', '.join(parts)})")
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
@@ -111,6 +126,16 @@ class DatabaseTable:
                     raise
                 report("database insert interrupted", table=self.name, attempt=attempt)
 
+    def update(self, rows: DataFrame, key: str, length: int) -> None:
+        """In one transaction, give stored rows the values of ``rows``, which are unique in a text key of this length."""
+        with self._companion(rows, key, length) as changes, self._statement() as statement:
+            name = _quoted(statement, key)
+            source = f"FROM {changes.name} changed WHERE changed.{name} = {self.name}.{name}"
+            values = [_quoted(statement, column) for column in rows.columns if column != key]
+            assignments = ", ".join(f"{value} = (SELECT changed.{value} {source})" for value in values)
+            chosen = f"{name} IN (SELECT {name} FROM {changes.name})"
+            statement.executeUpdate(f"UPDATE {self.name} SET {assignments} WHERE {chosen}")
+
     def bounds(self, column: str) -> tuple[int, int]:
         """The least and the greatest value of an integer column; 0 for both if the table is empty."""
         with self._statement() as statement:
@@ -135,6 +160,12 @@ class DatabaseTable:
         cuts = {pairs[len(pairs) * part // self.connections] for part in range(1, self.connections)}
         return self._between(column, [None, *(f"'{cut}'" for cut in sorted(cuts)), None])
 
+    def all_parts(self, column: str) -> list[str]:
+        """Like ``text_parts``, with the nulls in the first part, so that every row is read."""
+        first, *others = self.text_parts(column)
+        with self._statement() as statement:
+            return [f"({first} OR {_quoted(statement, column)} IS NULL)", *others]
+
     @contextmanager
     def parts_among(self, values: DataFrame, length: int) -> Iterator[list[str]]:
         """Like ``text_parts``, but only for the values, of at most ``length`` characters, in a one-column DataFrame.
@@ -142,20 +173,29 @@ class DatabaseTable:
         For the length of the block they are held in a table of their own, so the database can use its index.
         """
         (column,) = values.columns
-        sought = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:16]}")
-        sought.create_if_absent({column: "string"}, [column], {column: length})
-        try:
-            sought.insert_new(values.distinct(), [column], self.text_parts(column))
+        with self._companion(values.distinct(), column, length) as sought:
             with self._statement() as statement:
                 name = _quoted(statement, column)
-            yield [f"{name} IN (SELECT {name} FROM {sought.name} WHERE {part})" for part in self.text_parts(column)]
+            yield [f"{name} IN (SELECT {name} FROM {sought.name} WHERE {part})" for part in sought.text_parts(column)]
+
+    @contextmanager
+    def _companion(self, rows: DataFrame, key: str, length: int) -> Iterator["DatabaseTable"]:
+        """A new table beside this one that holds the rows for the length of a block."""
+        table = replace(self, name=f"{self.name}_{uuid.uuid4().hex[:16]}")
+        table.create_if_absent(dict(rows.dtypes), [key], {key: length})
+        try:
+            table.insert_new(rows, [key], table.text_parts(key))
+            yield table
         finally:
             with self._statement() as statement:
-                statement.executeUpdate(f"DROP TABLE {sought.name}")
+                statement.executeUpdate(f"DROP TABLE {table.name}")
 
     def _between(self, column: str, cuts: Sequence[str | None]) -> list[str]:
         with self._statement() as statement:
             name = _quoted(statement, column)
+            described = statement.executeQuery(f"SELECT {name} FROM {self.name} WHERE 1 = 0").getMetaData()
+            if described.getColumnTypeName(1) == "CLOB":
+                name = f"CAST({name} AS {LONGEST_COMPARABLE})"
         return [
             " AND ".join([f"{name} >= {low}" if low else "1 = 1", f"{name} < {high}" if high else "1 = 1"])
             for low, high in pairwise(cuts)

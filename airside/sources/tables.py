@@ -16,6 +16,7 @@ from airside.scratch import stage
 from airside.sources.files import Folder, locate
 
 FIRST_SNAPSHOT = "_snapshots/0.json"
+RESTORED_NOTES = "_restored"
 BUCKETS_SETTING = "spark.airside.buckets"
 # A running job removes the folders that it wrote itself once they have been out of use for so many of its writes.
 WRITES_KEPT = 20
@@ -81,11 +82,32 @@ class AppendTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. Parquet's statistics skip what lies outside their range."""
-        if Folder(self.spark, self.path).exists("."):
-            low, high = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
-            rows = rows.join(self.read().where(F.col(self.key[0]).between(low, high)), self.key, "left_anti")
+        self.append(self._lacking(rows))
+
+    def restore(self, rows: DataFrame) -> None:
+        """``insert_new`` from outside the table's stream. How far the rows reach is noted first, for ``feed``."""
+        (reach,) = rows.agg(F.max(self.key[0])).first()
+        folder, note = Folder(self.spark, self.path), f"{RESTORED_NOTES}/{reach}"
+        if reach is not None and not folder.exists(note):
+            folder.create(note)
+        self.insert_new(rows)
+
+    def feed(self, rows: DataFrame) -> None:
+        """Add rows that the stream meets for the first time. Only those within a ``restore``'s reach are checked."""
+        notes = Folder(self.spark, f"{self.path}/{RESTORED_NOTES}").glob("*[0-9]")
+        if notes:
+            reached = F.col(self.key[0]) <= max(map(int, notes))
+            rows = rows.where(~reached).unionByName(self._lacking(rows.where(reached)))
         self.append(rows)
 
+    def _lacking(self, rows: DataFrame) -> DataFrame:
+        if not Folder(self.spark, self.path).exists("."):
+            return rows
+        low, high = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+        if low is None:
+            return rows
+        return rows.join(self.read().where(F.col(self.key[0]).between(low, high)), self.key, "left_anti")
+
 
 class Table:
     """A table whose rows change, created at ``path`` if it is absent.

@@ -127,11 +127,11 @@ class AppendingJob(MessageJob):
         return super().start(source, every)
 
     def append(self, table: AppendTable, rows: DataFrame) -> None:
-        """Add the batch's rows to a table, unless an interrupted run has added them already."""
+        """Add the batch's rows to a table, unless an interrupted run or a backfill has added them already."""
         if self._may_be_replay:
             table.insert_new(rows)
         else:
-            table.append(rows)
+            table.feed(rows)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         super()._apply(batch, batch_id)

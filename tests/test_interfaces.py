@@ -3,7 +3,9 @@
 import pytest
 
 from airside import catalog, cli
-from airside.plans import console, publishing, serving
+from airside.model import AIRLINES
+from airside.plans import console, exchange, publishing, serving
+from airside.sources.database import DatabaseTable
 from airside.sources.dataset import read_table
 from airside.sources.store import Store
 from tests.support import assert_matches_sql, bag, rows_of
@@ -60,15 +62,54 @@ def test_console_inserts_and_deletes_under_a_stores_constraints(spark, tmp_path)
         answer = session.run(statement, parameters)
         return answer.error or dict(rows_of(answer.rows))
 
-    assert run("INSERT INTO airlines VALUES ('A', 1), ('{B}', 2), (NULL, 3);") == {"loaded": 2, "bad_value": 1}
-    inserted = run("insert into Aircraft (airline_name, aircraft_id) values (:owner, 'AC1'), ('C', 'AC2')", owner="A")
-    assert inserted == {"loaded": 1, "unknown_airline": 1}
+    assert "airline_name:not_null (1)" in run("INSERT INTO airlines VALUES ('A', 1), ('{B}', 2), (NULL, 3);")
+    assert "repeated_key (1)" in run("INSERT INTO airlines VALUES ('A', 1), ('A', 1)")
+    assert run("SELECT * FROM airlines") == {}
+    assert run("INSERT INTO airlines VALUES ('A', 1), ('{B}', 2);") == {"loaded": 2}
+    assert "repeated_key (1)" in run("INSERT INTO airlines VALUES ('C', 1), ('A', 9)")
+    fleet = "insert into Aircraft (airline_name, aircraft_id) values (:owner, 'AC1')"
+    assert "unknown_airline (1)" in run(f"{fleet}, ('C', 'AC2')", owner="A")
+    assert run(fleet, owner="A") == {"loaded": 1}
     assert "Name one column" in run("INSERT INTO airlines (colour) VALUES ('red')")
-    deleted = run("DELETE FROM airlines WHERE airline_name = '{B}' OR aircraft_count < :size", size=2)
-    assert deleted == {"deleted": 1, "protected": 1}
+    removal = "DELETE FROM airlines WHERE airline_name = '{B}' OR aircraft_count < :size"
+    assert "other rows refer to 1" in run(removal, size=2)
+    assert run("SELECT * FROM airlines") == {"A": 1, "{B}": 2}
+    assert run(removal, size=1) == {"deleted": 1}
     assert run("SELECT * FROM airlines") == {"A": 1}
 
 
+def test_script_goes_on_after_a_failure_and_deletes_only_the_chosen_row_of_a_repeated_key(spark, dataset, tmp_path):
+    history = read_table(spark, dataset(airlines=[("O'Air", 1), ("O'Air", 2), ("B", None)]), "airlines")
+    Store(spark, str(tmp_path)).start_from(AIRLINES, history)
+    script = ["DELETE FROM hangars", "DELETE FROM airlines WHERE airline_name = 'O''Air' AND aircraft_count < 2;"]
+    log = console.Console(spark, str(tmp_path)).run_script([*script, "DROP TABLE airlines", "SELECT 1;"])
+    assert rows_of(log.drop("error")) == [(1, False, 0, None), (2, True, 1, 2), (3, False, 0, None), (4, True, 0, None)]
+
+
+def test_checkin_treats_the_request_as_a_value_and_keeps_tickets_without_a_holder(spark, dataset, tmp_path):
+    # The people are made up for the test.
+    people = [("Ann", "A", "2000-01-02", "NZL", "P1"), ("Bo", "B", "2001-02-30", "AUS", "p1 ")]
+    tickets = [("P1", "NZL", 1, "Q'_1"), ("P1", "NZL", 1, "q'_1 "), (None, None, None, "Q'_1"), ("P1", "NZL", 2, "Q'A1")]
+    data_dir = dataset(people=people, tickets=tickets)
+    for role in ("people", "tickets"):
+        rows, table = read_table(spark, data_dir, role), DatabaseTable.configured(spark, role, f"{tmp_path}/base")
+        table.create_if_absent(dict(rows.dtypes))
+        table.append(rows, ["passport_no"])
+
+    def checkin(request):
+        return bag(rows_of(exchange.database_checkin(spark, request, f"{tmp_path}/base")))
+
+    assert checkin("q'_1") == bag([("P1", "NZL", 1, True, "Bo", "B", None, "AUS"), (*[None] * 3, False, *[None] * 4)])
+    assert not checkin("%") and not checkin("' OR ''='")
+
+
+def test_single_request_is_no_pattern_and_null_finds_nothing(spark, dataset):
+    data_dir = dataset(people=[(None, None, None, "AUS", None)], aircraft=[("AC1",)])
+    aircraft, people = read_table(spark, data_dir, "aircraft"), read_table(spark, data_dir, "people")
+    assert rows_of(serving.find_aircraft(aircraft, "A%")) == [("A%", False, *[None] * 4)]
+    assert rows_of(serving.find_passenger(people, None)) == [(None, False, *[None] * 4)]
+
+
 def test_lookups_take_one_key_in_any_case(spark, dataset):
     # The people are made up for the test.
     people = [("Ann", "A", "2000-01-02", "NZL", "Pk1"), ("Bo", "B", None, "AUS", "p\u212a1 ")]

@@ -5,16 +5,18 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from airside.catalog import jobs
-from airside.model import FLIGHTS, PEOPLE
-from airside.plans import exchange
+from airside.model import AIRCRAFT, FLIGHTS, PEOPLE
+from airside.plans import backfill, exchange
+from airside.sources.database import DatabaseTable
 from airside.sources.dataset import stream_table
 from airside.sources.files import Folder
 from airside.sources.tables import AppendTable, Table
 from airside.sqlspec import expected_sql
-from airside.streaming import bookings, hygiene, keyed, relational, warehouse
+from airside.streaming import bookings, hygiene, keyed, recovery, relational, warehouse
 from tests.awkward import awkward_tables
 from tests.support import TABLES, assert_matches_sql, bag, rows_of, settings, side_by_side, write_rows
 
@@ -89,6 +91,7 @@ def test_batch_cuts_order_and_restarts_do_not_matter(after_three_shuffled_runs,
         ("stream_etl", "tickets"),
         ("stream_fan_out", "tickets"),
         ("stream_to_database", "pending_tickets"),
+        ("stream_to_database", "flight_claims"),
         ("stream_ticket_flight_join", "matches"),
         ("stream_parent_first", "pending_tickets"),
         ("stream_booking_sessions", "slots"),
@@ -155,9 +158,85 @@ def test_database_gets_tickets_after_their_flight_serves_them_and_a_replay_adds_
             (3, "flight", "bad_value"),
         ]
         topic.drain(job, flight(4))
-        assert rows_of(relational.stream_to_database(spark, topic.path)) == [("QA1", 1, 1)]
-        assert rows_of(exchange.database_board(spark)) == [("QA1", "Boarding", *[None] * 5)]
+        stored = ("QA1", "Boarding", *[None] * 5)
+        write_rows(f"{topic.path}/people.parquet", "people", [(None, None, None, "AUS", "P1")])
+        assert rows_of(relational.stream_to_database(spark, topic.path)) == [(*stored, "P1", "AUS", 1)]
+        DatabaseTable.configured(spark, "aircraft").create_if_absent(AIRCRAFT.columns)
+        assert rows_of(exchange.database_board(spark)) == [(*stored, False, None, None, None)]
         assert rows_of(exchange.database_manifest(spark, "qa1 ")) == [("P1", "AUS", 1)]
+        topic.drain(job, flight(5, flight_id="QA2"))
+        assert sorted(row[0] for row in rows_of(exchange.database_board(spark))) == ["QA1", "QA2"]
+
+
+def test_database_refuses_a_ticket_without_its_flight(spark):
+    job = relational.DatabaseFanOut(spark)
+    orphan = spark.sql("SELECT 'P1' passport_no, 'AUS' citizenship, '1' seat_no, 'QA9' flight_id")
+    with pytest.raises((Py4JJavaError, PySparkException), match="foreign key"):
+        job.tickets.append(orphan, ["flight_id"])
+
+
+def test_earlier_message_takes_over_a_database_flight_even_across_a_failure(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up database failure")
+
+    topic, job, planes = GrowingTopic(tmp_path), relational.DatabaseFanOut(spark, warehouse=True), "\U0001f6eb" * 10
+    topic.drain(job, flight(5, status="Landed"), flight(6), ticket(7))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up database failure"):
+        patch.setattr(DatabaseTable, "update", fail)
+        topic.drain(job, flight(2, status=planes))
+    topic.drain(job)
+    assert rows_of(job.stored()) == [("QA1", planes, *[None] * 5, "P1", "AUS", 1)]
+    losers = {row[0]: (row[2], json.loads(row[3])["Flight_Status"]) for row in rows_of(job.quarantine.read())}
+    assert losers == {5: ("repeated_key", "Landed"), 6: ("repeated_key", "Boarding")}
+    assert (job.warehouse_flights.read().count(), job.warehouse_tickets.read().count()) == (3, 1)
+
+
+def test_stream_does_not_repeat_what_a_backfill_restored(spark, tmp_path):
+    topic, archive, job = GrowingTopic(tmp_path), GrowingTopic(tmp_path / "archive"), warehouse.FlightWarehouse(spark)
+    topic.drain(job, flight(1))
+    archive.deliver(flight(1), flight(3), flight(3), flight(9, minute=24 * 60))
+    for restored in (True, False):
+        mended = backfill.backfill_flights(spark, archive.path, job.flights.path, "2025-03-10", "2025-03-10")
+        assert sorted(rows_of(mended.select("message_id", "restored"))) == [(1, False), (3, restored)]
+    topic.deliver(flight(4))
+    topic.deliver(flight(2), flight(3), flight(5))
+    job.drain(stream_table(spark, topic.path, "messages", files_per_batch=1))
+    assert sorted(row[0] for row in rows_of(spark.read.parquet(job.flights.path))) == [1, 2, 3, 4, 5]
+
+
+def test_replay_recovers_misspelled_keys_once_and_leaves_the_rest(spark, tmp_path):
+    def respelled(message, old, new):
+        return *message[:2], message[2].replace(old, new)
+
+    # The payloads are corrupted on purpose for the test.
+    no_seat = respelled(respelled(ticket(3), "Passport_No", "passport_no"), "Seat_No", "Row")
+    both_keys = respelled(flight(4, aircraft="kept"), '"Departure_airport"', '"aircraft_ID": "x", "Departure_Airport"')
+    topic, job = GrowingTopic(tmp_path), recovery.MessageWarehouse(spark)
+    topic.drain(
+        job,
+        respelled(flight(1, aircraft="AC1"), "Aircraft_ID", "aircraft_ID"),
+        respelled(ticket(2), "Passport_No", "passport_no"),
+        no_seat,
+        both_keys,
+        (5, NOON, "{"),
+        ticket(6),
+    )
+    for _ in range(2):
+        outcomes = recovery.replay_stored_quarantine(spark, job.folder)
+        assert sorted(rows_of(outcomes.select(*outcomes.columns[:4], "aircraft_id", "passport_no"))) == [
+            (1, True, False, False, "AC1", None),
+            (2, False, True, False, None, "P1"),
+            (3, False, False, True, None, None),
+            (4, True, False, False, "kept", None),
+            (5, False, False, True, None, None),
+        ]
+        assert (job.flights.read().count(), job.tickets.read().count()) == (2, 2)
+        assert sorted(row[:4] for row in rows_of(job.outstanding())) == [
+            (3, "ticket", "missing_key", no_seat[2]),
+            (5, "none", "not_object", "{"),
+        ]
+    recovery.replay_stored_quarantine(spark, job.folder, "passport_no=Passport_No,Row=Seat_No")
+    assert [row[0] for row in rows_of(job.outstanding())] == [5]
 
 
 def test_only_the_first_batch_of_a_run_reads_the_warehouse(spark, tmp_path, monkeypatch):

@@ -31,7 +31,7 @@ _DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_NUMBER = re.compile(r" ?(\(?[0-9][ ().0-9-]{5,18}[0-9])(?![0-9])")
 _LOGIN = re.compile(r"([^\s/@:]++:[^\s/@]++)@")
 _ASSIGNED = re.compile(r"""["']?[ \t]{0,3}[:=][ \t]{0,3}["']?([^\s"',;]{6,}+)""")
-_ISSUED_KEY = re.compile(r"(?:AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36})(?![A-Za-z0-9])")
+_ISSUED_KEY = re.compile(r"(?:AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36})(?=AKIA|ghp_|[^A-Za-z0-9]|\Z)")
 _LABEL = r"(?i: number| no\.?)?[ :#]{1,3}"
 _IBAN = re.compile(_LABEL + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")
 _ACCOUNT = re.compile(_LABEL + r"([0-9](?:[ -]?[0-9]){7,19})\b")
@@ -166,6 +166,7 @@ KINDS: dict[str, tuple[Iterable[str], Parser]] = {
     "passport": (["passport"], _after_cue(_PASSPORT)),
     "address": ([" street", " avenue", " road", " boulevard", " lane", " drive"], _street_address),
 }
+MARKS = {kind: f"<{kind.upper()}>" for kind in KINDS}
 
 
 class Scanner:
@@ -198,11 +199,23 @@ class Scanner:
         return sorted(spans, key=lambda span: (span.start, self._order[span.kind]))
 
     def redact(self, text: str) -> str | None:
-        """The text with a mark like ``<EMAIL>`` for each run of overlapping items, or None if it has none."""
+        """The text with a mark like ``<EMAIL>`` for each run of overlapping items, or None if it has none.
+
+        An item can hide its neighbour, as when a card number runs on into an IP address and so fails its check. A
+        marked text is therefore scanned again, until nothing more is found.
+        """
+        redacted = None
+        while (marked := self._marked(redacted or text)) is not None:
+            redacted = marked
+        return redacted
+
+    def _marked(self, text: str) -> str | None:
         parts, kept_from = [], 0
         for start, end, kind in self.scan(text):
+            if text[start:end] in MARKS.values():
+                continue
             if start >= kept_from:
-                parts += [text[kept_from:start], f"<{kind.upper()}>"]
+                parts += [text[kept_from:start], MARKS[kind]]
             kept_from = max(kept_from, end)
         return "".join([*parts, text[kept_from:]]) if parts else None
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from airside.llm.jobs import personal_data_report
-from airside.llm.personal_data import Scanner, find_personal_data, redact_personal_data
+from airside.llm.personal_data import MARKS, Scanner, find_personal_data, redact_personal_data
 from tests.llm.corpora import documents, odd_rows
 from tests.support import bag, rows_of
 
@@ -93,3 +93,25 @@ def test_report_counts_and_digests_each_document(spark, medium_dir):
         counts = ([span[2] for span in spans].count(kind) for kind in PATTERNS)
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert bag(rows_of(personal_data_report(spark, medium_dir).drop("spans"))) == bag(expected)
+
+
+def test_redaction_also_removes_an_item_that_its_neighbour_hid():
+    scanner = Scanner()
+    assert scanner.redact("paid 4111 1111 1111 1111 10.2.3.4 today") == "paid <CARD> <IP> today"
+    assert scanner.redact("token: ann@example.org password=hunter22") == "token: <EMAIL> password=<SECRET>"
+    assert scanner.redact("token: <EMAIL> password=<SECRET>") is None
+
+
+NEIGHBOURS = ["4111 1111 1111 1111", "10.2.3.4", "+61 2 5550 0100", "a@b.c", "token=", *" .-@7"]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(strategies.lists(strategies.sampled_from(NEIGHBOURS)))
+def test_redacted_text_has_no_item_left_but_marks(pieces):
+    scanner, text = Scanner(), "".join(pieces)
+    redacted = scanner.redact(text) or text
+    assert all(redacted[start:end] in MARKS.values() for start, end, _ in scanner.scan(redacted))
+
+
+def test_keys_that_run_together_are_found_in_one_scan():
+    assert [span.start for span in Scanner().scan(("AKIA" + "X" * 16) * 3)] == [0, 20, 40]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.llm.ball_tree import top_inner_products
+from airside.llm.chat import format_conversations, log_of_turns
 from airside.llm.documents import in_fold, long_id, read_corpus_table, read_documents
 from airside.llm.language_model import score_documents
 from airside.llm.mixing import Mix, cycle_weights
@@ -86,6 +87,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return MultiIndex(vectors).search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
 
 
+def chat_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``conversations`` as training texts, each with the ranges of the assistant's words."""
+    return format_conversations(log_of_turns(read_corpus_table(spark, data_dir, "conversations")))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, data_dir), SHINGLE_WORDS, BIT_RADIUS)

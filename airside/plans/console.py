@@ -157,8 +157,7 @@ class Console:
 
     def _changed(self, entity: Entity, outcome: str, count: int) -> Answer:
         self._register(entity.name)
-        rows = self.spark.sql("SELECT :outcome AS outcome, bigint(:count) AS rows", {"outcome": outcome, "count": count})
-        return Answer(rows, rows_changed=count)
+        return Answer(self.spark.sql("SELECT ? AS outcome, bigint(?) AS rows", [outcome, count]), rows_changed=count)
 
     def _register(self, name: str) -> None:
         read_table(self.spark, self._data_dir, name).createOrReplaceTempView(name)

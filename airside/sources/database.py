@@ -127,7 +127,7 @@ class DatabaseTable:
                 report("database insert interrupted", table=self.name, attempt=attempt)
 
     def update(self, rows: DataFrame, key: str, length: int) -> None:
-        """In one transaction, give stored rows the values of ``rows``, which are unique in a text key of this length."""
+        """In one transaction, give stored rows the values of ``rows``, unique in a text key of this length."""
         with self._companion(rows, key, length) as changes, self._statement() as statement:
             name = _quoted(statement, key)
             source = f"FROM {changes.name} changed WHERE changed.{name} = {self.name}.{name}"

@@ -89,8 +89,8 @@ def test_script_goes_on_after_a_failure_and_deletes_only_the_chosen_row_of_a_rep
 def test_checkin_treats_the_request_as_a_value_and_keeps_tickets_without_a_holder(spark, dataset, tmp_path):
     # The people are made up for the test.
     people = [("Ann", "A", "2000-01-02", "NZL", "P1"), ("Bo", "B", "2001-02-30", "AUS", "p1 ")]
-    tickets = [("P1", "NZL", 1, "Q'_1"), ("P1", "NZL", 1, "q'_1 "), (None, None, None, "Q'_1"), ("P1", "NZL", 2, "Q'A1")]
-    data_dir = dataset(people=people, tickets=tickets)
+    tickets = [("P1", "NZL", 1, "Q'_1"), ("P1", "NZL", 1, "q'_1 "), (None, None, None, "Q'_1")]
+    data_dir = dataset(people=people, tickets=[*tickets, ("P1", "NZL", 2, "Q'A1")])
     for role in ("people", "tickets"):
         rows, table = read_table(spark, data_dir, role), DatabaseTable.configured(spark, role, f"{tmp_path}/base")
         table.create_if_absent(dict(rows.dtypes))

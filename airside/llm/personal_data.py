@@ -166,7 +166,8 @@ KINDS: dict[str, tuple[Iterable[str], Parser]] = {
     "passport": (["passport"], _after_cue(_PASSPORT)),
     "address": ([" street", " avenue", " road", " boulevard", " lane", " drive"], _street_address),
 }
-MARKS = {kind: f"<{kind.upper()}>" for kind in KINDS}
+MARKS = {kind: f"<{kind.upper()}>" for kind in [*KINDS, "number"]}
+PATIENT_SCANS = 8
 
 
 class Scanner:
@@ -202,11 +203,13 @@ class Scanner:
         """The text with a mark like ``<EMAIL>`` for each run of overlapping items, or None if it has none.
 
         An item can hide its neighbour, as when a card number runs on into an IP address and so fails its check. A
-        marked text is therefore scanned again, until nothing more is found.
+        marked text is therefore scanned again, until nothing more is found. A chain of such items could take a scan
+        for each, so a text that still yields items after ``PATIENT_SCANS`` has all its numbers marked.
         """
-        redacted = None
+        redacted, scans = None, 0
         while (marked := self._marked(redacted or text)) is not None:
-            redacted = marked
+            scans += 1
+            redacted = marked if scans < PATIENT_SCANS else _DIGITS.sub(MARKS["number"], marked)
         return redacted
 
     def _marked(self, text: str) -> str | None:

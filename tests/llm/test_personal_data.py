@@ -115,3 +115,10 @@ def test_redacted_text_has_no_item_left_but_marks(pieces):
 
 def test_keys_that_run_together_are_found_in_one_scan():
     assert [span.start for span in Scanner().scan(("AKIA" + "X" * 16) * 3)] == [0, 20, 40]
+
+
+def test_long_chain_of_items_that_hide_each_other_is_redacted_in_few_scans(monkeypatch):
+    scan, scanned = Scanner.scan, []
+    monkeypatch.setattr(Scanner, "scan", lambda scanner, text: scanned.append(text) or scan(scanner, text))
+    assert not re.search("[0-9]", Scanner().redact("4111111111111111 1 A Road" * 500))
+    assert len(scanned) <= 10

@@ -4,23 +4,24 @@ The holding flight parks a large share of all tickets on a few hundred seats, so
 take time quadratic in the table. Neither job here lists them.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airside.concurrency import concurrently
-from airside.functions.clock import clock_time
 from airside.functions.columns import all_present
 from airside.model import PERSON, TICKET
 from airside.operators.graphs import until_settled
 from airside.operators.joins import hot_keys, lookup, union_all
+from airside.operators.partitions import Partitioning, tasks_for
 from airside.scratch import stage
 from airside.sources.dataset import read_table, read_tables
-from airside.views import flown_flights, persons
+from airside.views import TIMES, flown_flights, persons
 
 SEAT = ["flight_id", "seat_no"]
 CROWDED_SEAT = 8
+# A section is a run of 2**6 seats, so that any set of its seats is the bits of one long.
+SECTION = ["flight_id", "section"]
+SECTION_BITS = 6
 
 
 def _seats_at(*offsets: int, seat: str = "seat_no") -> Column:
@@ -28,6 +29,11 @@ def _seats_at(*offsets: int, seat: str = "seat_no") -> Column:
     return F.explode(F.array(*(F.col(seat).cast("long") + offset for offset in offsets)))
 
 
+def _bit(seat: Column) -> Column:
+    """A long with only the bit set that stands for the seat within its section."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(seat, 2**SECTION_BITS).cast("int"))
+
+
 def travel_companions(spark: SparkSession, data_dir: str, crowd: int = CROWDED_SEAT) -> DataFrame:
     """Find the pairs of persons who sat side by side on at least two flights.
 
@@ -121,37 +127,75 @@ def contact_tracing(spark: SparkSession, data_dir: str, airline: str = "Velmora
     becomes contagious only once.
     """
     staff, tickets, flights = read_tables(spark, data_dir, "staff", "tickets", "flights")
-    complete = tickets.where(all_present(*TICKET)).withColumn("seat_no", F.col("seat_no").cast("long"))
-    hot_flights = hot_keys(tickets, "flight_id")
-    flown = lookup(complete.distinct(), flown_flights(flights), "flight_id", hot=hot_flights)
-    seats = stage(flown.sortWithinPartitions("departure_time"))
-    spread = partial(_spread, seats=seats, hot_persons=hot_keys(seats, PERSON), hot_flights=hot_flights)
+    tracing = _Tracing(tickets.where(all_present(*TICKET)), flown_flights(flights), tasks_for(tickets, staff))
     # A source has no time of exposure, and null sorts before every time.
     no_time = F.lit(None).cast("timestamp_ntz")
     always = F.struct(no_time.alias("exposed_at"), F.lit("").alias("flight_id"))
     sources = persons(staff.where(F.col("airline_name") == airline))
-    start = sources.withColumns({"exposure": always, "formerly": no_time, "changed": F.lit(True)})
-    exposed = until_settled(start, spread)
-    return exposed.select(*PERSON, "exposure.*").where(F.isnotnull("exposed_at"))
+    until_settled(tracing.expose(sources.withColumns({"exposure": always, "formerly": no_time})), tracing.spread)
+    return tracing.exposed().select(*PERSON, "exposure.*").where(F.isnotnull("exposed_at"))
 
 
-def _spread(exposed: DataFrame, seats: DataFrame, hot_persons: list[int], hot_flights: list[int]) -> DataFrame:
-    """Pass exposure on over the flights between each changed person's time of exposure and their former one.
+class _Tracing:
+    """The tickets laid out once by section and once by person, with the seats and persons reached so far.
 
-    The seats are sorted by departure, so the scans skip the flights that left before any of these persons was exposed.
+    A step scans these where they lie, and moves and writes only its own news. So a ticket is passed on at most once
+    from its holder to its seat and once back, however many steps there are.
     """
-    since, departure = F.col("exposure.exposed_at"), F.col("departure_time")
-    if earliest := exposed.where("changed").agg(F.min("exposure").exposed_at.cast("string")).first()[0]:
-        seats = seats.where(departure >= clock_time(earliest))
-    outside = (departure < since) | (departure >= F.col("formerly"))
-    carriers = lookup(seats, exposed.where("changed"), PERSON, hot=hot_persons).where(~outside.eqNullSafe(True))
-    around = stage(carriers.select("flight_id", _seats_at(-1, 0, 1).alias("seat_no")).distinct())
-    exposure = F.struct(F.col("arrival_time").alias("exposed_at"), "flight_id")
-    beside = lookup(seats, around, SEAT, "left_semi", hot_flights, hot_by=["flight_id"])
-    contacts = beside.select(*PERSON, exposure.alias("exposure"))
-    return (
-        union_all([exposed.select(*PERSON, "exposure", since.alias("formerly")), contacts])
-        .groupBy(PERSON)
-        .agg(F.min("exposure").alias("exposure"), F.min("formerly").alias("formerly"))
-        .withColumn("changed", ~since.eqNullSafe(F.col("formerly")))
-    )
+
+    def __init__(self, tickets: DataFrame, flights: DataFrame, tasks: int):
+        self._by_section = by_section = Partitioning.sampled(tickets, SECTION, tasks, hot_by=["flight_id"])
+        self._by_person = by_person = Partitioning.sampled(tickets, PERSON, tasks)
+        self._reached, self._exposures = by_section.new_stage(), by_person.unsalted().new_stage()
+        self._seating = by_section.stage(by_section.deal(_with_section(tickets)))
+        flown = lookup(self._seating.select(by_section.columns).distinct(), flights, "flight_id")
+        sections = self._reached.add(flown.select(*by_section.columns, *TIMES, F.lit(0).cast("long").alias("seats")))
+        timed = self._seating.join(sections.hint("shuffle_hash"), by_section.columns)
+        self._itineraries = by_person.stage(by_person.deal(timed.select(*TICKET, "departure_time")))
+
+    def expose(self, exposed: DataFrame) -> DataFrame:
+        """Record new exposures, and give the seats ``around`` these persons from then up to their former exposure."""
+        departure = F.col("departure_time")
+        outside = (departure < F.col("exposure.exposed_at")) | (departure >= F.col("formerly"))
+        taken = self._by_person.lookup(self._itineraries, self._exposures.add(exposed).hint("shuffle_hash"))
+        around = taken.where(~outside.eqNullSafe(True)).select("flight_id", _seats_at(-1, 0, 1).alias("seat_no"))
+        seats = F.bit_or(_bit(F.col("seat_no")))
+        return _with_section(around).groupBy(SECTION).agg(seats.alias("around"), F.lit(True).alias("changed"))
+
+    def spread(self, around: DataFrame) -> DataFrame:
+        """Expose the holders of those seats that were not reached before, unless they were exposed earlier."""
+        section = self._by_section.columns
+        unreached = F.bit_or("around").bitwiseAND(F.bitwise_not(F.bit_or("seats")))
+        reached = self._reached.add(
+            self._reached.read()
+            .join(self._by_section.copy(around).hint("shuffle_hash"), section)
+            .groupBy(*section, *TIMES)
+            .agg(unreached.alias("seats"))
+            .where(F.col("seats") != 0)
+        )
+        contacts = (
+            self._seating.join(reached.hint("shuffle_hash"), section)
+            .where(F.col("seats").bitwiseAND(_bit(F.col("seat_no"))) != 0)
+            .select(*PERSON, F.struct(F.col("arrival_time").alias("exposed_at"), "flight_id").alias("exposure"))
+        )
+        earlier = (
+            self._by_person.aggregate(contacts, _first_exposures)
+            .hint("shuffle_hash")
+            .join(self._exposures.read().select(*PERSON, F.col("exposure").alias("known")), PERSON, "left")
+            .groupBy(PERSON)
+            .agg(F.min("exposure").alias("exposure"), F.min("known").alias("known"))
+            .where(F.isnull("known") | (F.col("exposure") < F.col("known")))
+        )
+        return self.expose(earlier.select(*PERSON, "exposure", F.col("known.exposed_at").alias("formerly")))
+
+    def exposed(self) -> DataFrame:
+        """Each person's earliest ``exposure`` so far."""
+        return _first_exposures(self._exposures.read())
+
+
+def _with_section(seats: DataFrame) -> DataFrame:
+    return seats.withColumn("section", F.shiftright(F.col("seat_no").cast("long"), SECTION_BITS))
+
+
+def _first_exposures(exposures: DataFrame) -> DataFrame:
+    return exposures.groupBy(PERSON).agg(F.min("exposure").alias("exposure"))

@@ -31,15 +31,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: str | Sequence[str], h
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, on: str | Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold at least ``HOT_SHARE`` of a sample of the rows, so of 50 keys at most.
+def hot_keys(rows: DataFrame, on: str | Sequence[str], share: float = HOT_SHARE) -> list[int]:
+    """Hashes of the keys that hold at least this share of a sample of the rows, so by default of 50 keys at most.
 
     This scans the key columns, so ask it of a stored table rather than of a join.
     """
     sampled = rows.select(F.xxhash64(*_names(on)).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(int(1 / HOT_SHARE) + 1))
+    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(int(1 / share) + 1))
     total = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count >= HOT_SHARE * total]
+    return [key for key, count in counts.items() if count >= share * total]
 
 
 def lookup(

@@ -5,7 +5,7 @@ Nothing a job needs later lives only on an executor, so losing one costs a recom
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -65,6 +65,49 @@ class LoopStage:
         return staged
 
 
+class BucketedStage:
+    """``stage`` in buckets by some columns, so that joining or grouping on them later needs no shuffle.
+
+    Rows can be added without rewriting those already there.
+    """
+
+    def __init__(self, columns: Sequence[str], buckets: int) -> None:
+        self._columns, self._buckets = list(columns), buckets
+        self._folder: str | None = None
+        self._added: DataFrame | None = None
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write more rows, with the same columns each time, and return just these as stored."""
+        spark = rows.sparkSession
+        self._folder = self._folder or _staging_folder(spark)
+        writer = rows.repartition(self._buckets, *self._columns).write.bucketBy(self._buckets, self._columns)
+        with _table_name(spark) as name:
+            writer.sortBy(self._columns).saveAsTable(name, "parquet", path=f"{self._folder}/{uuid.uuid4().hex}")
+            self._added = spark.table(name)
+        return self._added
+
+    def read(self) -> DataFrame:
+        """All rows added so far, after at least one call of ``add``."""
+        spark, columns = self._added.sparkSession, ", ".join(f"`{column}`" for column in self._columns)
+        with _table_name(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({self._added.schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
+                f"CLUSTERED BY ({columns}) INTO {self._buckets} BUCKETS LOCATION :folder",
+                {"folder": self._folder},
+            )
+            return spark.table(name)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. An external table's files and DataFrames outlast its name."""
+    name = f"airside_staged_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _staging_folder(spark: SparkSession) -> str:
     temporary = _temporary_folder.get()
     return f"{temporary}/{uuid.uuid4().hex}" if temporary else new_folder(spark, "staged")

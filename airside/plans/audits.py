@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from airside.functions.columns import all_present, as_json
 from airside.model import AIRPORTS, ENTITIES, FLIGHTS, PEOPLE, TICKETS, ForeignKey
 from airside.operators.constraints import broken_rules, column_rules
-from airside.operators.joins import labels, lookup, union_all
+from airside.operators.joins import labels, union_all
+from airside.operators.partitions import Partitioning, tasks_for
 from airside.scratch import new_folder, stage
 from airside.sources.dataset import read_table
 from airside.sources.outputs import save_report
 from airside.views import LARGE_AIRPORT, known_airports
 
 LARGE_ENTITIES = (FLIGHTS, TICKETS, PEOPLE)
+REFERRED_KEY = ["reference", "key"]
 
 
 def check_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,34 +94,32 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, output: str | None =
     """Count the rows without a parent under each of the nine foreign keys, and quarantine them.
 
     A row with a null in the foreign key passes. Every parent row counts, whether or not it is valid itself. One pass
-    over each table counts its keys, so a hot key is shuffled once per task, and a second fetches the orphans.
+    over each table counts its rows, and a second deals them out by key to meet their parents. No task holds more
+    than its fixed share of the keys.
     """
     tables = _entity_tables(spark, data_dir)
     parents = tables | {AIRPORTS.name: known_airports(read_table(spark, data_dir, "airport_codes"))}
-    names, uses, targets = [], [], []
+    names, uses, found = [], [], []
     for table, rows in tables.items():
         keys = {f"{table}.{key.name}": key for key in ENTITIES[table].foreign_keys}
         names += keys
-        targets += [parents[key.parent.name].select(_references({name: key.parent.key})) for name, key in keys.items()]
         if keys:
-            referring = _references({name: key.columns for name, key in keys.items()})
-            uses.append((rows.select(referring, F.struct(*rows.columns).alias("row")), keys))
-
-    used = [rows.select("reference", "key", F.lit(True).alias("is_use")) for rows, _ in uses]
-    by_key = union_all([*used, *targets]).groupBy("reference", "key")
-    counted = by_key.agg(F.count("is_use").alias("rows"), (F.count("*") == F.count("is_use")).alias("missing"))
-    is_null, key_counts = F.exists("key", F.isnull), stage(counted.where(F.col("rows") > 0))
-    is_orphan = F.col("missing") & ~is_null
-    missing_keys = stage(key_counts.where(is_orphan).select("reference", "key"))
-    save_report(union_all(_orphans(*use, missing_keys) for use in uses), output or new_folder(spark, "orphans"))
+            uses.append(rows.select(_references({name: key.columns for name, key in keys.items()})))
+            found.append(_orphans(rows, keys, parents))
+
+    orphans = stage(union_all(found))
+    save_report(orphans.drop("key"), output or new_folder(spark, "orphans"))
+    by_key = Partitioning.sampled(orphans, REFERRED_KEY, tasks_for(orphans))
+    missing_keys = by_key.aggregate(orphans, lambda rows: rows.groupBy(REFERRED_KEY).count())
+    used = union_all(uses).select("reference", F.exists("key", F.isnull).alias("has_null"))
     return (
-        union_all([labels(spark, "reference", names), key_counts])
+        union_all([labels(spark, "reference", names), used, missing_keys.drop("key")])
         .groupBy("reference")
         .agg(
-            F.zeroifnull(F.sum("rows")).alias("child_rows"),
-            F.zeroifnull(F.sum(F.when(is_null, F.col("rows")))).alias("null_rows"),
-            F.zeroifnull(F.sum(F.when(is_orphan, F.col("rows")))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_keys"),
+            F.count("has_null").alias("child_rows"),
+            F.count_if("has_null").alias("null_rows"),
+            F.zeroifnull(F.sum("count")).alias("orphan_rows"),
+            F.count("count").alias("orphan_keys"),
         )
     )
 
@@ -130,11 +130,20 @@ def _references(columns: Mapping[str, Sequence[str]]) -> Column:
     return F.inline(F.array(*entries))
 
 
-def _orphans(uses: DataFrame, keys: Mapping[str, ForeignKey], missing_keys: DataFrame) -> DataFrame:
-    orphans = lookup(uses, missing_keys, ["reference", "key"], "left_semi").select("reference", "row.*")
+def _orphans(rows: DataFrame, keys: Mapping[str, ForeignKey], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Each row as a ``record``, once for every ``reference`` whose ``key`` has no null and no parent."""
+    referring = _references({name: key.columns for name, key in keys.items()})
+    uses = rows.select(referring, F.struct(*rows.columns).alias("row")).where(~F.exists("key", F.isnull))
+    targets = union_all(
+        parents[key.parent.name].select(_references({name: key.parent.key})) for name, key in keys.items()
+    )
+    tasks = tasks_for(*(table for key in keys.values() for table in (rows, parents[key.parent.name])))
+    by_key = Partitioning.sampled(union_all([uses, targets]), REFERRED_KEY, tasks)
+    known = by_key.aggregate(targets, lambda repeated: repeated.distinct()).hint("shuffle_hash")
+    orphans = by_key.lookup(by_key.deal(uses), known, "left_anti").select(*REFERRED_KEY, "row.*")
     spelled = (F.when(F.col("reference") == name, as_json(*key.columns)) for name, key in keys.items())
-    record = as_json(*orphans.columns[1:]).alias("record")
-    return orphans.select("reference", F.coalesce(*spelled).alias("missing_key"), record)
+    record = as_json(*rows.columns).alias("record")
+    return orphans.select(*REFERRED_KEY, F.coalesce(*spelled).alias("missing_key"), record)
 
 
 def _entity_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from airside.analytics import neighbours
 from airside.operators import partitions
 from airside.operators.partitions import Partitioning, tasks_for
-from tests.support import bag, rows_of, settings
+from airside.plans import audits
+from airside.sqlspec import expected_sql
+from tests.support import assert_matches_sql, bag, rows_of, settings
 
 TICKETS = 24_000
 SHARE = 2_000
@@ -86,3 +88,13 @@ def test_tracing_does_not_move_the_tickets_again_at_each_step(spark, dataset, me
         found = rows_of(neighbours.contact_tracing(spark, data_dir))
     assert sorted(found) == [(f"C{link + 1}", "AUS", hour(link + 1), f"L{link}") for link in range(len(sides))]
     assert work.moved < 6 * TICKETS
+
+
+def test_foreign_key_audit_gives_each_task_a_bounded_share(spark, dataset, small_shares, measured):
+    tables = traffic()
+    tables["tickets"] += [(f"P{n}", "AUS", 1, "UNKNOWN") for n in range(3 * SHARE)] + [(None, "AUS", 1, None)]
+    data_dir = dataset(**tables, people=[(None, None, None, "AUS", f"P{n}") for n in range(5, TICKETS // 2)])
+    with settings(spark, NO_BROADCAST), measured() as work:
+        found = audits.check_foreign_keys(spark, data_dir)
+        assert_matches_sql(found, data_dir, expected_sql(audits.check_foreign_keys))
+    assert work.most < 2 * SHARE

@@ -4,20 +4,21 @@ The holding flight parks a large share of all tickets on a few hundred seats, so
 take time quadratic in the table. Neither job here lists them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airside.concurrency import concurrently
 from airside.functions.columns import all_present
 from airside.model import PERSON, TICKET
 from airside.operators.graphs import until_settled
-from airside.operators.joins import hot_keys, lookup, union_all
+from airside.operators.joins import lookup, union_all
 from airside.operators.partitions import Partitioning, tasks_for
 from airside.scratch import stage
 from airside.sources.dataset import read_table, read_tables
 from airside.views import TIMES, flown_flights, persons
 
 SEAT = ["flight_id", "seat_no"]
+COMPANION = ["passport_b", "citizenship_b"]
 CROWDED_SEAT = 8
 # A section is a run of 2**6 seats, so that any set of its seats is the bits of one long.
 SECTION = ["flight_id", "section"]
@@ -40,31 +41,75 @@ def travel_companions(spark: SparkSession, data_dir: str, crowd: int = CROWDED_S
     Neighbours are listed unless both sit in seats with more than ``crowd`` holders. A meeting in such seats only
     matters to a pair that also met on another flight: either in a listed meeting, and then just that pair is looked
     up, or in crowded seats again, and then the two match on both seats at once. ``crowd`` never changes the result.
+
+    Most flights have no crowded seat. Their tickets are shuffled once, and so are their meetings.
     """
-    tickets = read_table(spark, data_dir, "tickets").where(all_present(*TICKET))
-    distinct, hot_flights, hot_persons = concurrently(
+    stored = read_table(spark, data_dir, "tickets")
+    tickets, tasks = stored.where(all_present(*TICKET)), tasks_for(stored)
+    by_flight, by_person = concurrently(
         spark,
-        lambda: stage(tickets.distinct()),
-        lambda: hot_keys(tickets, "flight_id"),
-        lambda: hot_keys(tickets, PERSON),
+        lambda: Partitioning.sampled(tickets, ["flight_id"], tasks),
+        lambda: Partitioning.sampled(tickets, PERSON, tasks),
     )
-    seats = stage(_with_crowds_hidden(distinct, crowd, hot_flights, hot_persons))
+    distinct = by_flight.stage(_with_busy_flights_marked(tickets, by_flight, crowd))
+    busy = stage(distinct.where("busy").select(TICKET))
+    seats = stage(_with_crowds_hidden(busy, crowd, by_flight.hot, by_person.hot))
     hidden = seats.where("hidden")
-    listed = stage(_listed_meetings(seats, hot_flights))
-    meetings = union_all([listed, _hidden_meetings_of(listed, hidden), _repeated_hidden_meetings(hidden)])
-    lesser, greater = F.least("holder.person", "other.person"), F.greatest("holder.person", "other.person")
+
+    meetings = by_person.new_stage()
+    plain = [_quiet_meetings(distinct.where(~F.col("busy")), by_flight), _listed_meetings(seats, by_flight.hot)]
+    listed = meetings.add(by_person.deal(union_all(map(_lesser_first, plain)), COMPANION))
+    sought = stage(_pairs_that_may_hide_together(listed, hidden, by_person))
+    unlisted = [_hidden_meetings_of(sought, hidden), _repeated_hidden_meetings(hidden)]
+    meetings.add(by_person.deal(union_all(map(_lesser_first, unlisted)), COMPANION))
     return (
-        meetings.groupBy(
-            lesser.passport_no.alias("passport_a"),
-            lesser.citizenship.alias("citizenship_a"),
-            greater.passport_no.alias("passport_b"),
-            greater.citizenship.alias("citizenship_b"),
-        )
+        meetings.read()
+        .groupBy(*by_person.columns, *COMPANION)
         .agg(F.count_distinct("flight_id").alias("flights"))
         .where(F.col("flights") >= 2)
+        .select(*PERSON, *COMPANION, "flights")
+        .withColumnsRenamed({"passport_no": "passport_a", "citizenship": "citizenship_a"})
     )
 
 
+def _lesser_first(meetings: DataFrame) -> DataFrame:
+    """Each meeting under the lesser of its two persons, with the greater as their companion."""
+    lesser, greater = F.least("holder.person", "other.person"), F.greatest("holder.person", "other.person")
+    both = (person[name] for person in (lesser, greater) for name in PERSON)
+    return meetings.select(*both, "flight_id").toDF(*PERSON, *COMPANION, "flight_id")
+
+
+def _with_busy_flights_marked(tickets: DataFrame, by_flight: Partitioning, crowd: int) -> DataFrame:
+    """Each distinct ticket, ``busy`` if its flight has a crowded seat or is spread over several tasks."""
+    holders = F.count("*").over(Window.partitionBy(*by_flight.columns, "seat_no"))
+    busy = by_flight.is_hot | (F.max("holders").over(Window.partitionBy(by_flight.columns)) > crowd)
+    return by_flight.deal(tickets).distinct().withColumn("holders", holders).withColumn("busy", busy).drop("holders")
+
+
+def _quiet_meetings(tickets: DataFrame, by_flight: Partitioning) -> DataFrame:
+    """Each ``holder`` and ``other`` in adjacent seats of the flights that are not busy."""
+    next_seat = Window.partitionBy(by_flight.columns).orderBy(F.col("seat_no").cast("long")).rangeBetween(1, 1)
+    seats = tickets.withColumn("holder", F.struct(F.struct(*PERSON).alias("person")))
+    beside = seats.withColumn("others", F.collect_list("holder").over(next_seat))
+    return beside.select("holder", F.explode("others").alias("other"), "flight_id").where("holder != other")
+
+
+def _pairs_that_may_hide_together(listed: DataFrame, hidden: DataFrame, by_person: Partitioning) -> DataFrame:
+    """The listed pairs, as ``holder`` and ``other``, except those who cannot be adjacent in hidden seats.
+
+    A person's hidden seats are folded into the bits of one long, and the seats beside them into another. The two
+    longs of neighbours always share a bit, and those of other pairs seldom do.
+    """
+    slot = F.hash("flight_id").cast("long") + F.col("seat_no")
+    folded = F.bit_or(_bit(slot)).alias("own"), F.bit_or(_bit(slot - 1).bitwiseOR(_bit(slot + 1))).alias("beside")
+    seats = hidden.select("holder.person.*", "holder.held", *SEAT)
+    hiders = stage(by_person.aggregate(seats, lambda rows: rows.groupBy(*PERSON, "held").agg(*folded)))
+    holder = F.struct("held", F.struct(*PERSON).alias("person"))
+    one = by_person.lookup(listed, hiders).select(*COMPANION, holder, "beside").toDF(*PERSON, "other", "beside")
+    both = by_person.lookup(by_person.deal(one), hiders.drop("beside"))
+    return both.where(F.col("own").bitwiseAND(F.col("beside")) != 0).select(holder.alias("holder"), "other")
+
+
 def _with_crowds_hidden(distinct: DataFrame, crowd: int, hot_flights: list[int], hot_persons: list[int]) -> DataFrame:
     """Each distinct ticket as a seat and a ``holder``, ``hidden`` from the listing if the seat is crowded.
 

@@ -98,3 +98,18 @@ def test_foreign_key_audit_gives_each_task_a_bounded_share(spark, dataset, small
         found = audits.check_foreign_keys(spark, data_dir)
         assert_matches_sql(found, data_dir, expected_sql(audits.check_foreign_keys))
     assert work.most < 2 * SHARE
+
+
+def test_companions_shuffle_tickets_and_meetings_once(spark, dataset, measured):
+    data_dir = dataset(**traffic())
+    with settings(spark, NO_BROADCAST), measured() as work:
+        found = neighbours.travel_companions(spark, data_dir)
+        assert_matches_sql(found, data_dir, expected_sql(neighbours.travel_companions))
+    assert work.moved < 6 * TICKETS
+
+
+def test_companions_of_a_quiet_flight_are_found_again_in_any_crowded_seat(spark, dataset):
+    tickets = [(f"P{n}", "AUS", n % 4, f"F{n // 4}") for n in range(8000)]
+    data_dir = dataset(tickets=tickets + [(f"P{n}", "AUS", n % 131 - 3, "ZZ000") for n in range(2000)])
+    found = neighbours.travel_companions(spark, data_dir)
+    assert_matches_sql(found, data_dir, expected_sql(neighbours.travel_companions))

@@ -7,10 +7,11 @@ from airside.functions.clock import calendar_date, readable_date
 from airside.functions.columns import all_present
 from airside.model import PERSON
 from airside.operators.joins import hot_keys, lookup
+from airside.operators.partitions import Partitioning, tasks_for
 from airside.operators.ranking import top_per_key
 from airside.scratch import stage
 from airside.sources.dataset import read_tables
-from airside.views import distinct_flights, not_cancelled, persons, trips, trips_on, with_aircraft
+from airside.views import TRIP, distinct_flights, not_cancelled, persons, trips, trips_on, with_aircraft
 
 ADULT_AGE = 18
 SENIOR_AGE = 65
@@ -54,7 +55,8 @@ def staff_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     employees = staff.where(all_present(*employment)).select(employment).distinct()
     carriers = with_aircraft(distinct_flights(flights, "aircraft_id"), aircraft)
     staff_tickets = lookup(tickets, persons(employees), PERSON, "left_semi", hot_keys(tickets, PERSON))
-    staff_trips = lookup(trips(staff_tickets), carriers, "flight_id", hot=hot_keys(tickets, "flight_id"))
+    taken = trips(staff_tickets, Partitioning(TRIP, tasks_for(tickets)))
+    staff_trips = lookup(taken, carriers, "flight_id", hot=hot_keys(tickets, "flight_id"))
     by_carrier = stage(staff_trips.groupBy(employment).agg(F.count("*").alias("trips")))
     by_person = by_carrier.groupBy(PERSON).agg(
         F.sum("trips").alias("total"), F.sum(F.when(F.isnull("airline_name"), F.col("trips"))).alias("unknown")

@@ -11,6 +11,7 @@ from airside.concurrency import concurrently
 from airside.functions.draws import DEFAULT_SEED
 from airside.model import HUB, PERSON, ROUTE
 from airside.operators.joins import hot_keys, lookup
+from airside.operators.partitions import Partitioning, tasks_for
 from airside.reporting import report
 from airside.scratch import stage
 from airside.sources.dataset import read_tables
@@ -20,6 +21,8 @@ HABITS = ["flights", "destinations", "hub_share"]
 NEGLIGIBLE_VARIANCE = 1e-12
 # A single search often ends in a poor local optimum, so the best of several is kept.
 RESTARTS = 4
+# First centres are drawn without regard to weights, so common habits are cut into points of at most this share.
+SHARE_PER_POINT = 1e-4
 
 
 def segment_travellers(
@@ -31,22 +34,26 @@ def segment_travellers(
     their travellers. The objective is the same, and the iterations never touch the large table.
     """
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
-    travellers = stage(
-        trips_on(tickets, distinct_flights(flights, *ROUTE))
-        .groupBy(PERSON)
-        .agg(
-            F.count("*").alias("flights"),
-            F.count_distinct("destination_airport").alias("destinations"),
-            (F.count_if(F.array_contains(F.array(*ROUTE), hub)) / F.count("*")).alias("hub_share"),
-        )
-    )
-    segmented = _cluster(stage(travellers.groupBy(HABITS).agg(F.count("*").alias("travellers"))), segments, seed)
+    by_person = Partitioning.sampled(tickets, PERSON, tasks_for(tickets))
+    legs = trips_on(tickets, distinct_flights(flights, *ROUTE))
+    travellers = stage(by_person.aggregate(legs, partial(_habits, hub=hub)))
+    habits = travellers.groupBy(HABITS).agg(F.count("*").alias("travellers"))
+    # k-means draws its first centres by position, so the habits must not keep the order in which tasks met them.
+    segmented = _cluster(stage(habits.sortWithinPartitions(F.desc("travellers"), *HABITS)), segments, seed)
     centre = (_mean(F.col(name)).alias(name) for name in HABITS)
     for segment in sorted(segmented.groupBy("segment").agg(F.sum("travellers").alias("size"), *centre).collect()):
         report("traveller segment", **segment.asDict())
     return lookup(travellers, segmented.select(*HABITS, "segment"), HABITS, hot=hot_keys(travellers, HABITS))
 
 
+def _habits(legs: DataFrame, hub: str) -> DataFrame:
+    return legs.groupBy(PERSON).agg(
+        F.count("*").alias("flights"),
+        F.count_distinct("destination_airport").alias("destinations"),
+        (F.count_if(F.array_contains(F.array(*ROUTE), hub)) / F.count("*")).alias("hub_share"),
+    )
+
+
 def _mean(value: Column) -> Column:
     return F.sum(value * F.col("travellers")) / F.sum("travellers")
 
@@ -59,9 +66,12 @@ def _cluster(habits: DataFrame, segments: int, seed: int) -> DataFrame:
         return habits.withColumn("segment", F.lit(0))
     scales = (variance**-0.5 if variance > NEGLIGIBLE_VARIANCE else 0.0 for variance in variances)
     placed = habits.withColumn("features", array_to_vector(F.array(*(axis * by for axis, by in zip(axes, scales)))))
+    (total,) = habits.agg(F.sum("travellers")).first()
+    parts = F.ceil(F.col("travellers") / (total * SHARE_PER_POINT)).cast("int")
+    split = placed.withColumn("travellers", F.explode(F.array_repeat(F.col("travellers") / parts, parts)))
     searches = (
         KMeans(k=segments, seed=seed + attempt, weightCol="travellers", predictionCol="segment")
         for attempt in range(RESTARTS)
     )
-    models = concurrently(habits.sparkSession, *(partial(search.fit, placed) for search in searches))
+    models = concurrently(habits.sparkSession, *(partial(search.fit, split) for search in searches))
     return min(models, key=lambda model: model.summary.trainingCost).transform(placed)

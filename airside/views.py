@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from airside.functions.columns import ColumnOrName, all_present, nulls_last
 from airside.model import PERSON, ROUTE
-from airside.operators.joins import hot_keys, lookup
+from airside.operators.joins import lookup
+from airside.operators.partitions import Partitioning, tasks_for
 from airside.sources.dataset import read_tables
 
 LARGE_AIRPORT = "large_airport"
 UNUSABLE_CODES = ["", "0"]
 TIMES = ["departure_time", "arrival_time"]
+TRIP = [*PERSON, "flight_id"]
 
 
 def large_airports(airport_codes: DataFrame) -> DataFrame:
@@ -91,14 +93,20 @@ def ticket_order() -> list[Column]:
     return nulls_last("flight_id", "seat_no", *PERSON)
 
 
-def trips(tickets: DataFrame) -> DataFrame:
-    """Each person and flight once, however many seats or copies of a ticket there are."""
-    return tickets.where(all_present(*PERSON, "flight_id")).select(*PERSON, "flight_id").distinct()
+def trips(tickets: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
+    """Each person and flight once, however many seats or copies of a ticket there are.
+
+    Few tickets repeat, so they are dealt out first: a task that scans them would otherwise hold nearly all it reads.
+    Without a ``partitioning``, the tickets are counted to choose one.
+    """
+    partitioning = partitioning or Partitioning(TRIP, tasks_for(tickets))
+    return partitioning.deal(tickets.where(all_present(*TRIP)).select(TRIP)).distinct()
 
 
 def trips_on(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """The trips on the given distinct flights, with those flights' columns."""
-    return lookup(trips(tickets), flights, "flight_id", hot=hot_keys(tickets, "flight_id"))
+    by_flight = Partitioning.sampled(tickets, ["flight_id"], tasks_for(tickets))
+    return by_flight.lookup(trips(tickets, by_flight), flights).select(*TRIP, *flights.drop("flight_id").columns)
 
 
 def with_ticket_counts(flights: DataFrame, tickets: DataFrame) -> DataFrame:

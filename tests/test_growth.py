@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.analytics import neighbours
+from airside.learning import segments
 from airside.operators import partitions
 from airside.operators.partitions import Partitioning, tasks_for
 from airside.plans import audits
 from airside.sqlspec import expected_sql
+from airside.views import trips
 from tests.support import assert_matches_sql, bag, rows_of, settings
 
 TICKETS = 24_000
@@ -113,3 +115,17 @@ def test_companions_of_a_quiet_flight_are_found_again_in_any_crowded_seat(spark,
     data_dir = dataset(tickets=tickets + [(f"P{n}", "AUS", n % 131 - 3, "ZZ000") for n in range(2000)])
     found = neighbours.travel_companions(spark, data_dir)
     assert_matches_sql(found, data_dir, expected_sql(neighbours.travel_companions))
+
+
+def test_trips_give_each_task_a_bounded_share(spark, dataset, small_shares, measured):
+    tickets = spark.read.parquet(f"{dataset(**traffic())}/tickets.parquet")
+    with measured() as work:
+        assert trips(tickets).count() == TICKETS
+    assert work.most < 2 * SHARE
+
+
+def test_segments_give_each_task_a_bounded_share(spark, dataset, small_shares, measured):
+    with measured() as work:
+        found = rows_of(segments.segment_travellers(spark, dataset(**traffic())).select(segments.HABITS))
+    assert found == [(2, 2, 1.0)] * (TICKETS // 2)
+    assert work.most < 2 * SHARE

@@ -1,5 +1,7 @@
 """Where each traveller might fly next."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from airside.learning.features import DEFAULT_CUTOFF, departs_before
 from airside.model import PERSON
 from airside.operators.joins import lookup, union_all
 from airside.operators.ordered import number_rows
+from airside.operators.partitions import Partitioning, tasks_for
 from airside.operators.ranking import top_per_key
 from airside.reporting import report
 from airside.scratch import stage
@@ -25,22 +28,25 @@ def recommend_destinations(
     Travellers are similar if they share a home, the airport they use most. ``score`` is the share of them who
     visited the airport, drawn towards the share of all travellers where they are few. No traveller is scored
     against all airports: their best new ones are among their home's best, as many more as they have visited.
+    Travellers are dealt out once, a fixed share to a task, and are ranked and checked where they lie.
     """
     tickets, flights = read_tables(spark, data_dir, "tickets", "flights")
     inbound = flights.withColumnRenamed("destination_airport", "airport").where(F.isnotnull("airport"))
     earlier = distinct_flights(inbound.where(departs_before(cutoff)), "departure_airport", "airport")
-    usage = stage(_airport_usage(trips_on(tickets, earlier)))
-    visits = usage.where("visited").select(*PERSON, "airport")
-    home, depth = F.max(F.struct("uses", "airport")).airport, F.count_if("visited") + places
-    travellers = stage(usage.groupBy(PERSON).agg(home.alias("home"), depth.alias("depth")))
+    by_person = Partitioning.sampled(tickets, PERSON, tasks_for(tickets))
+    together = by_person.unsalted()
+    travellers = together.stage(by_person.aggregate(trips_on(tickets, earlier), partial(_travellers, places=places)))
 
     shortlists = travellers.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
-    options = lookup(shortlists, stage(_rankings_by_home(visits, travellers)), ["home", "rank"])
-    unvisited = options.join(visits, [*PERSON, "airport"], "left_anti")
-    recommended = stage(top_per_key(unvisited, PERSON, ["rank"], places).select(*PERSON, "place", "airport", "score"))
+    options = lookup(shortlists, stage(_rankings_by_home(travellers)), ["home", "rank"])
+    unvisited = together.deal(options.where(~F.array_contains("seen", F.col("airport"))))
+    best = top_per_key(unvisited, PERSON, ["rank"], places)
+    recommended = together.stage(best.select(*PERSON, "place", "airport", "score"))
 
     later_visits = trips_on(tickets, distinct_flights(inbound.where(~departs_before(cutoff)), "airport"))
-    hits = persons(recommended.join(later_visits.select(visits.columns).distinct(), visits.columns, "left_semi"))
+    went_to = F.collect_set("airport").alias("went_to")
+    later = by_person.aggregate(later_visits, lambda legs: legs.groupBy(PERSON).agg(went_to))
+    hits = persons(together.lookup(recommended, later).where(F.array_contains("went_to", F.col("airport"))))
     report("recommendations", travellers=travellers.count(), who_later_went=hits.count())
     return recommended
 
@@ -55,13 +61,26 @@ def _airport_usage(legs: DataFrame) -> DataFrame:
     )
 
 
-def _rankings_by_home(visits: DataFrame, travellers: DataFrame) -> DataFrame:
-    """Each home's airports with their ``score`` and ``rank``, complete down to its travellers' greatest ``depth``.
+def _travellers(legs: DataFrame, places: int) -> DataFrame:
+    """Each person's ``home``, the airports they have ``seen``, and the ``depth`` to which a ranking is needed."""
+    return (
+        _airport_usage(legs)
+        .groupBy(PERSON)
+        .agg(
+            F.max(F.struct("uses", "airport")).airport.alias("home"),
+            F.collect_list(F.when(F.col("visited"), F.col("airport"))).alias("seen"),
+            (F.count_if("visited") + places).alias("depth"),
+        )
+    )
+
+
+def _rankings_by_home(travellers: DataFrame) -> DataFrame:
+    """Each home's airports with their ``score`` and ``rank``, down to its travellers' greatest ``depth``.
 
     An airport that nobody from a home has visited ranks by overall popularity, so only the most popular ones need
     to be added to those that its travellers did visit. A home's window holds each airport once.
     """
-    local = stage(lookup(visits, travellers, PERSON).groupBy("home", "airport").count())
+    local = stage(travellers.select("home", F.explode("seen").alias("airport")).groupBy("home", "airport").count())
     overall = local.groupBy("airport").agg((F.sum("count") / travellers.count()).alias("popularity"))
     popular = number_rows(overall, [F.desc("popularity"), "airport"], "rank")
     homes = travellers.groupBy("home").agg(F.count("*").alias("residents"), F.max("depth").alias("depth"))
@@ -72,6 +91,8 @@ def _rankings_by_home(visits: DataFrame, travellers: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("home").orderBy(F.desc("score"), "airport")
     return (
         lookup(lookup(options, overall, "airport"), homes, "home")
-        .select("home", "airport", (visitors / (F.col("residents") + PRIOR_TRAVELLERS)).alias("score"))
+        .select("home", "airport", "depth", (visitors / (F.col("residents") + PRIOR_TRAVELLERS)).alias("score"))
         .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= F.col("depth"))
+        .drop("depth")
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airside.analytics import neighbours
-from airside.learning import segments
+from airside.learning import recommendations, segments
 from airside.operators import partitions
 from airside.operators.partitions import Partitioning, tasks_for
 from airside.plans import audits
@@ -129,3 +129,9 @@ def test_segments_give_each_task_a_bounded_share(spark, dataset, small_shares, m
         found = rows_of(segments.segment_travellers(spark, dataset(**traffic())).select(segments.HABITS))
     assert found == [(2, 2, 1.0)] * (TICKETS // 2)
     assert work.most < 2 * SHARE
+
+
+def test_recommendations_give_each_task_a_bounded_share(spark, dataset, small_shares, measured):
+    with measured() as work:
+        assert recommendations.recommend_destinations(spark, dataset(**traffic()), "2025-02-26").count() == 60_000
+    assert work.most < 2 * SHARE
